@@ -29,7 +29,8 @@ def dated_lookups(log: DataFrame, start: date | None = None, end: date | None =
     if start and end and 0 <= (end - start).days < _MAX_LISTED_DAYS:
         wanted = F.expr(f"date_text IN ({', '.join(map(sql_text, strict_date_texts(start, end)))})")
     else:
-        wanted = day.between(start or date.min, end or date.max) if start or end else day.isNotNull()
+        wanted = day >= start if start else day.isNotNull()
+        wanted = wanted & (day <= end) if end else wanted
     return log.where(wanted).withColumn("lookup_date", day)
 
 

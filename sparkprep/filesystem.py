@@ -31,9 +31,13 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return store, bucket.rstrip("/") + path_part(location)
 
 
-def is_folder(location: str) -> bool:
+def file_info(location: str) -> fs.FileInfo:
     store, path = locate(location)
-    return store.get_file_info(path).type == fs.FileType.Directory
+    return store.get_file_info(path)
+
+
+def is_folder(location: str) -> bool:
+    return file_info(location).type == fs.FileType.Directory
 
 
 ship_to_tasks(__name__)

@@ -7,8 +7,9 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkprep.functions.columns import as_rows, column, columns, named
+from sparkprep.functions.columns import as_rows, column, columns, named, quoted
 from sparkprep.functions.text import snake_case_name
 from sparkprep.operators.ordering import first_n
 from sparkprep.operators.prepare import select_fields
@@ -51,7 +52,7 @@ def cross_tab(df: DataFrame, rows: Sequence[str], col: str, measure: Column, val
 
     Listing the values keeps the schema stable and saves a pass. A group with only other values keeps its row.
     """
-    wide = df.groupBy(*columns(rows)).pivot(f"`{col}`", list(values)).agg(measure)
+    wide = df.groupBy(*columns(rows)).pivot(quoted(col), list(values)).agg(measure)
     return select_fields(wide, rename={value: snake_case_name(value) for value in values})
 
 
@@ -68,7 +69,7 @@ def weighted_average(df: DataFrame, value: str, weight: str, by: Sequence[str] =
     The average is null where the weights add up to 0.
     """
     usable_weight = F.when(column(value).isNotNull(), column(weight))
-    weighted_sum = F.sum(column(value) * column(weight)).cast("double")
+    weighted_sum = _sum_of_products(df, value, weight)
     return summarize(
         df,
         by,
@@ -102,8 +103,7 @@ def price_index(
     """
 
     def basket_ratio(quantity: str) -> Column:
-        now, then = (F.sum(column(price) * column(quantity)).cast("double") for price in (p1, p0))
-        return F.try_divide(now, then)
+        return F.try_divide(_sum_of_products(items, p1, quantity), _sum_of_products(items, p0, quantity))
 
     keys = dict.fromkeys(name for level in levels for name in level)
     measures = {"matched_items": F.count("*"), "laspeyres": basket_ratio(q0), "paasche": basket_ratio(q1)}
@@ -111,6 +111,12 @@ def price_index(
     return indices.withColumn("fisher", F.sqrt(F.col("laspeyres") * F.col("paasche")))
 
 
+def _sum_of_products(df: DataFrame, value: str, weight: str) -> Column:
+    """Summed exactly, and without overflow, unless a factor is floating-point already."""
+    whole = isinstance(df.schema[value].dataType, T.IntegralType)
+    return F.sum((column(value).cast("decimal(19,0)") if whole else column(value)) * column(weight)).cast("double")
+
+
 def _correlation(x: str, y: str) -> dict[str, Column]:
     a, b = F.when(column(y).isNotNull(), column(x)), F.when(column(x).isNotNull(), column(y))
     # Merging partial moments can leave a constant column a tiny variance, so its extremes decide.

@@ -14,8 +14,8 @@ from sparkprep.operators.windows import unique
 from sparkprep.quality.rules import Rule, check_filled, check_range, check_rules, check_unique, enforce
 from sparkprep.sinks.tables import write_table
 from sparkprep.sources.inline import small_table
-from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, with_lineage
-from sparkprep.sources.records import CSV_DIALECT, csv_schema, read_csv, tree_options
+from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, SOURCE_FILE, with_lineage
+from sparkprep.sources.records import csv_options, csv_schema, read_csv
 
 QUOTE_TYPES = {
     "quote_id": "bigint",
@@ -42,7 +42,8 @@ _SUMMARY_COMMENTS = {
 def run_price_summary(spark: SparkSession, folder: str, schema: str, *, stop: bool = True) -> DataFrame:
     """Append a folder of CSV quotes to bronze, then rebuild silver and the gold summary, which is returned.
 
-    Checks go to `quote_checks`; with `stop`, a failed blocking one ends the run.
+    Types are inferred from the first delivery. Checks go to `quote_checks`; with `stop`, a failed blocking one
+    ends the run.
     """
     batch_id = uuid.uuid4().hex
 
@@ -52,11 +53,14 @@ def run_price_summary(spark: SparkSession, folder: str, schema: str, *, stop: bo
         enforce(results, stop)
 
     bronze_table = f"{schema}.bronze_quotes"
-    layout = csv_schema(spark, folder, infer=True, keep_text=QUOTE_TEXTS)
+    if spark.catalog.tableExists(bronze_table):
+        layout = spark.table(bronze_table).drop(SOURCE_FILE, BATCH_ID, INGESTED_AT).schema
+    else:
+        layout = csv_schema(spark, folder, infer=True, keep_text=QUOTE_TEXTS)
     quotes, rejected = read_csv(spark, folder, layout)
     bronze = write_table(with_lineage(quotes, batch_id), bronze_table, "append", "Bronze: price quotes as delivered.")
     write_table(with_lineage(rejected, batch_id), f"{schema}.rejected_quotes", "append")
-    delivered = spark.read.schema(layout).options(**CSV_DIALECT, **tree_options("csv")).csv(folder).count()
+    delivered = spark.read.schema(layout).options(**csv_options()).csv(folder).count()
     gate(bronze.where(F.col(BATCH_ID) == batch_id), [Rule("bronze_complete", F.abs(F.count("*") - delivered))])
 
     silver = write_table(conform_quotes(bronze), f"{schema}.silver_quotes", comment="Silver: one typed row per quote.")

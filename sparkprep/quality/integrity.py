@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.operators.aggregate import count_records, summarize
+from sparkprep.operators.filters import drop_null_rows
 from sparkprep.operators.sets import distinct_rows
 
 
@@ -16,7 +17,7 @@ def check_references(
 ) -> DataFrame:
     """The child keys that no parent has, each with its `child_rows`. Keys with a null part are skipped."""
     known = distinct_rows(parent, parent_keys or keys).toDF(*keys)
-    return count_records(child, keys, "child_rows").dropna().join(known, list(keys), "left_anti")
+    return count_records(drop_null_rows(child, keys), keys, "child_rows").join(known, list(keys), "left_anti")
 
 
 def check_join_cardinality(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.filesystem import is_folder
+from sparkprep.filesystem import file_info, is_folder
 from sparkprep.functions.columns import case_when
 from sparkprep.functions.documents import as_struct, text_struct
 from sparkprep.functions.text import full_match
@@ -47,12 +47,12 @@ class Picked(NamedTuple):
 
 
 def source_kind(source: str) -> str:
-    """`table` for a name without a slash; else the path's extension in lower case, a folder being `parquet`."""
+    """`table` for a name without a slash that is no file; else the lower-cased extension, or `parquet` for a folder."""
+    if "/" not in source and not file_info(source).is_file:
+        return "table"
     extension = source.rpartition(".")[2].lower()
     if extension in (*TEXT_KINDS, "parquet"):
         return extension
-    if "/" not in source:
-        return "table"
     if is_folder(source):
         return "parquet"
     raise ValueError(f"cannot tell what kind of file this is: {source}")

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.filesystem import is_folder, locate, path_part, ship_to_tasks
+from sparkprep.filesystem import file_info, is_folder, locate, path_part, ship_to_tasks
 from sparkprep.functions.columns import any_of
 from sparkprep.functions.text import full_match
 from sparkprep.sources.inline import literal_table
@@ -65,8 +65,7 @@ def empty_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
     """The `file_path` of each empty file with the extension at or below `path`. Spark's readers skip these."""
     if is_folder(path):
         return list_files(spark, path, extension_glob(extension)).where("size_bytes = 0").select("file_path")
-    store, name = locate(path)
-    return literal_table(spark, [(path_part(path),)] if store.get_file_info(name).size == 0 else [], "file_path string")
+    return literal_table(spark, [(path_part(path),)] if file_info(path).size == 0 else [], "file_path string")
 
 
 def _matches(globs: list[str]) -> Column:

@@ -39,11 +39,24 @@ def tree_options(extension: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": extension_glob(extension)}
 
 
+def csv_options() -> dict[str, str]:
+    """Reader options for all CSV files of a folder tree."""
+    return {**CSV_DIALECT, **tree_options("csv"), "columnNameOfCorruptRecord": FAULT}
+
+
 def csv_schema(spark: SparkSession, path: str, infer: bool = False, keep_text: Sequence[str] = ()) -> T.StructType:
-    """The columns that the header names: all text, or with inferred types except for those in `keep_text`."""
-    found = spark.read.options(**CSV_DIALECT, **tree_options("csv"), inferSchema=infer)
-    fields = found.option("ignoreTrailingWhiteSpace", True).csv(path).schema
-    return T.StructType([T.StructField(f.name, T.StringType()) if f.name in keep_text else f for f in fields])
+    """The columns that the header names: all text, or with inferred types except for those in `keep_text`.
+
+    Whole numbers always get 64 bits, so that the larger ids of later files fit too.
+    """
+
+    def chosen(field: T.StructField) -> T.DataType:
+        if field.name in keep_text:
+            return T.StringType()
+        return T.LongType() if isinstance(field.dataType, T.IntegralType) else field.dataType
+
+    found = spark.read.options(**csv_options(), inferSchema=infer, ignoreTrailingWhiteSpace=True).csv(path)
+    return T.StructType([T.StructField(field.name, chosen(field)) for field in found.schema])
 
 
 def read_csv(
@@ -54,7 +67,7 @@ def read_csv(
     A record is rejected if it has too few or too many fields, or a value that is not of its column's type.
     """
     struct = csv_schema(spark, path) if schema is None else as_struct(schema)
-    reader = spark.read.schema(csv_scan_schema(struct)).options(**CSV_DIALECT, **tree_options("csv"))
+    reader = spark.read.schema(csv_scan_schema(struct)).options(**csv_options())
     return check_csv(scanned_csv(reader.csv([f"{path}/{glob}" for glob in globs] or path), path), struct)
 
 

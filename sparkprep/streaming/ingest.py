@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from sparkprep.functions.documents import as_struct, text_struct
 from sparkprep.sinks.tables import TableSpec, define_table, replace_partitions
 from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, REJECTED_SCHEMA, SOURCE_FILE, with_lineage
-from sparkprep.sources.records import CSV_DIALECT, check_csv, csv_scan_schema, scanned_csv, tree_options
+from sparkprep.sources.records import check_csv, csv_options, csv_scan_schema, scanned_csv
 from sparkprep.streaming.feed import Feed
 
 
@@ -33,5 +33,5 @@ def ingest_incremental(spark: SparkSession, feed: Feed, schema: T.StructType, ta
         finally:
             records.unpersist()
 
-    scan = feed.read(spark, csv_scan_schema(schema), "csv", **CSV_DIALECT, **tree_options("csv"))
+    scan = feed.read(spark, csv_scan_schema(schema), "csv", **csv_options())
     feed.run(scanned_csv(scan, feed.folder), append, list(targets))
