@@ -41,10 +41,10 @@ def rolling_repeats(log: DataFrame, roster: DataFrame, history_days: int = 30) -
     return not_by_senior_staff(linked.where(F.col("days_since") <= history_days).drop("_parties"), senior_staff(roster))
 
 
-def distinct_lookups(log: DataFrame) -> DataFrame:
-    """Each dated lookup once, however often it was delivered, reduced to what `repeat_groups` needs."""
+def comparable_lookups(log: DataFrame) -> DataFrame:
+    """The dated lookups, reduced to what `repeat_groups` needs."""
     lookups = dated_lookups(log).select("seq", *LOOKUP_PARTIES, "lookup_date")
-    return multi_field_formula(lookups, LOOKUP_PARTIES, null_as_empty).distinct()
+    return multi_field_formula(lookups, LOOKUP_PARTIES, null_as_empty)
 
 
 def repeat_groups(lookups: DataFrame) -> DataFrame:

@@ -105,5 +105,7 @@ def store_hits(
     hits: DataFrame, table: str, window: tuple[date, date] | None = None, spec: TableSpec = GOLD_HITS
 ) -> DataFrame:
     """Replace the window's dates in a gold table, or without a window its whole history. Returns the table."""
-    stored = replace_range(hits, table, spec, *window) if window else write_clustered(hits, table, spec)
+    # Behind a shuffle of their own, the hits are sampled for the layout without joining the log a second time.
+    found = hits.hint("rebalance")
+    stored = replace_range(found, table, spec, *window) if window else write_clustered(found, table, spec)
     return stored.select(*HIT_COLUMNS)

@@ -9,7 +9,7 @@ import sys
 from pyarrow import fs
 from pyspark import cloudpickle
 
-SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def ship_to_tasks(module_name: str) -> None:
@@ -19,12 +19,12 @@ def ship_to_tasks(module_name: str) -> None:
 
 def path_part(location: str) -> str:
     """The absolute path of a location, without scheme, host or trailing slash."""
-    return os.path.abspath(re.sub(SCHEME_AND_HOST, "", location) or "/").rstrip("/")
+    return os.path.abspath(re.sub(_SCHEME_AND_HOST, "", location) or "/").rstrip("/")
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a location as Spark spells it, and the location's path there."""
-    origin = re.match(SCHEME_AND_HOST, location)
+    origin = re.match(_SCHEME_AND_HOST, location)
     if origin is None or location.startswith("file:"):
         return fs.LocalFileSystem(), path_part(location)
     store, bucket = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", origin.group()))

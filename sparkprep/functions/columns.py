@@ -54,6 +54,11 @@ def case_when(branches: Sequence[tuple[Column, Any]], default: Any = None) -> Co
     return chain.otherwise(default)
 
 
+def computed_once(expression: Column) -> Column:
+    """An expensive expression as a generated column, so that later filters use it instead of repeating it."""
+    return F.explode(F.array(expression))
+
+
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     """Select this to turn each input row into one row per record. Values are columns or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records]

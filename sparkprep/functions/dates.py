@@ -32,7 +32,7 @@ MONTH_NAMES = (
 def strict_date(col: ColumnOrName) -> Column:
     """Text that is exactly dd/MM/yyyy and a real calendar day, as a date; anything else gives null.
 
-    Rearranging the text for a plain cast avoids a format parser, which throws internally on each bad value.
+    A plain cast of the rearranged text, unlike a format pattern, does not depend on the session's parser policy.
     """
     text = column(col)
     iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))

@@ -36,19 +36,20 @@ def text_struct(names: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def json_fields(col: ColumnOrName, schema: T.StructType) -> Column:
-    """The document as a struct with one more field, `FAULT`, which is set if anything in it did not fit."""
-    return F.from_json(column(col), T.StructType([*schema, *text_struct([FAULT])]), _JSON_OPTIONS)
+def json_document(col: ColumnOrName, schema: T.StructType) -> Column:
+    """Parse the text once, for `json_value` and `is_json_object`. Its `FAULT` is set if anything did not fit."""
+    return _from_wrapped_json(col, [T.StructField("values", T.ArrayType(schema))])
 
 
-def is_json_object(col: ColumnOrName, fault: Column) -> Column:
-    """Whether the text is one complete JSON object and nothing more. `fault` comes from `json_fields`."""
-    text = column(col)
-    in_list = F.concat(F.lit("["), text, F.lit("]"))
+def json_value(document: Column, name: str) -> Column:
+    return F.get(document["values"], 0)[name]
+
+
+def is_json_object(col: ColumnOrName, document: Column) -> Column:
+    """Whether the text is one complete JSON object and nothing more."""
     # A fault may be a mistyped value or broken syntax. Skipping over the text unread tells them apart.
-    skipped = json_fields(F.concat(F.lit('{"":'), in_list, F.lit("}")), T.StructType())
-    sound = fault.isNull() | skipped[FAULT].isNull()
-    return F.json_array_length(in_list).eqNullSafe(1) & trim_white_space(text).startswith("{") & sound
+    sound = document[FAULT].isNull() | _from_wrapped_json(col, [])[FAULT].isNull()
+    return F.size(document["values"]).eqNullSafe(1) & trim_white_space(col).startswith("{") & sound
 
 
 def xml_elements(col: ColumnOrName, tag: str, parts: Iterable[str]) -> Column:
@@ -75,3 +76,9 @@ def xml_part(element: Column, part: str) -> Column:
     """One part of an element from `xml_elements`, untrimmed. Missing and empty parts are null."""
     text = element[part]
     return empty_as_null(F.left(text, F.length(text) - 1) if part == OWN_TEXT else text)
+
+
+def _from_wrapped_json(col: ColumnOrName, fields: list[T.StructField]) -> Column:
+    """Inside a list, the parser has to read the text to its very end."""
+    wrapped = F.concat(F.lit('{"values":['), column(col), F.lit("]}"))
+    return F.from_json(wrapped, T.StructType([*fields, *text_struct([FAULT])]), _JSON_OPTIONS)

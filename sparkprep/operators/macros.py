@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators.sets import union_by_name
 from sparkprep.sources.inline import small_table
-from sparkprep.workspace import materialize
+from sparkprep.workspace import discard, new_folder, store_in
 
 # Each run is one branch of a single plan. More parameter sets than this belong in a join.
 MAX_BATCH_RUNS = 1_000
@@ -39,11 +39,16 @@ def iterate(
 ) -> DataFrame:
     """Apply `step` until `converged(previous, current)`. Reaching `max_passes` first raises `NotConverged`.
 
-    Every state is stored in the shared folder, so plans stay short and a lost executor repeats one pass at most.
+    Each state is stored in the shared folder until the next one is, so plans stay short and a lost executor
+    repeats part of one pass at most.
     """
-    current = materialize(df, "pass")
+    folder = new_folder(df.sparkSession, "pass")
+    current = store_in(df, folder)
     for _ in range(max_passes):
-        previous, current = current, materialize(step(current), "pass")
-        if converged(previous, current):
+        outdated, folder = folder, new_folder(df.sparkSession, "pass")
+        previous, current = current, store_in(step(current), folder)
+        done = converged(previous, current)
+        discard(outdated)
+        if done:
             return current
     raise NotConverged(f"the result was still changing after {max_passes} passes")

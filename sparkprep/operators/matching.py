@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import column, columns
+from sparkprep.functions.columns import column, columns, computed_once
 from sparkprep.functions.text import sound_key
 from sparkprep.operators.graphs import connected_groups
 from sparkprep.operators.joins import join_inner, without_clashes
@@ -59,12 +59,9 @@ def match_groups(df: DataFrame, col: str, max_distance: int = 1, max_passes: int
 
 def phonetic_match(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Every pair of rows whose names sound alike word by word, with their shared `sound_key`."""
-
-    def keyed(df: DataFrame, col: str) -> DataFrame:
-        # As a generated column the key is computed once, not again for the join's null filter.
-        return df.withColumn("sound_key", F.explode(F.array(sound_key(col))))
-
-    return skew_safe_join(keyed(left, left_on), without_clashes(keyed(right, right_on), left), ["sound_key"])
+    ours = left.withColumn("sound_key", computed_once(sound_key(left_on)))
+    theirs = right.withColumn("sound_key", computed_once(sound_key(right_on)))
+    return skew_safe_join(ours, without_clashes(theirs, left), ["sound_key"])
 
 
 def _close_pairs(texts: DataFrame, targets: DataFrame, edits: int, gaps: Sequence[int]) -> DataFrame:
@@ -87,24 +84,22 @@ def _close_pairs(texts: DataFrame, targets: DataFrame, edits: int, gaps: Sequenc
         if crowded.isEmpty():
             candidates.append(_meet(probes, index))
             break
+        probes = materialize(_in_buckets(probes, index.select("bucket").distinct()), "probes")
         candidates.append(_meet(probes, skew_safe_join(index, crowded, ["bucket"], "left_anti")))
-        index = skew_safe_join(index, crowded, ["bucket"], "left_semi")
-        probes = materialize(skew_safe_join(probes, crowded, ["bucket"], "left_semi"), "probes")
+        index, probes = _in_buckets(index, crowded), _in_buckets(probes, crowded)
     measured = union_by_name(candidates).withColumn("distance", F.levenshtein("text", "target", edits))
     return measured.where("distance >= 0").distinct()
 
 
 def _cut(df: DataFrame, edits: int, shifted: bool) -> DataFrame:
     """Move one segment of `rest` into `bucket`, for each segment and each place to which edits can shift it."""
-    placements = ", ".join(
-        f"named_struct('segment', {segment}, 'shift', {shift})"
-        for segment in range(edits + 1)
-        for shift in (range(-segment, segment + 1) if shifted else [0])
-    )
+    # Some untouched segment has at most as many edits before it as segments, and likewise after it.
+    shifts = f"sequence(greatest(-segment, gap - {edits} + segment), least(segment, gap + {edits} - segment))"
     return (
         df.selectExpr("*", "length(rest) - gap AS size")
-        .selectExpr("*", f"inline(array({placements}))")
-        .where(f"size >= 0 AND abs(gap - shift) <= {edits} - segment")
+        .where("size >= 0")
+        .selectExpr("*", f"explode(sequence(0, {edits})) AS segment")
+        .selectExpr("*", f"explode({shifts}) AS shift" if shifted else "0 AS shift")
         .selectExpr(
             "*",
             f"int(size * segment div {edits + 1}) + shift AS low",
@@ -121,6 +116,10 @@ def _cut(df: DataFrame, edits: int, shifted: bool) -> DataFrame:
     )
 
 
+def _in_buckets(df: DataFrame, buckets: DataFrame) -> DataFrame:
+    return skew_safe_join(df, buckets, ["bucket"], "left_semi")
+
+
 def _meet(probes: DataFrame, index: DataFrame) -> DataFrame:
     entries = index.select("bucket", F.col("block").alias("target_block"), F.col("text").alias("target"))
     met = skew_safe_join(probes.select("bucket", "block", "text"), entries, ["bucket"])

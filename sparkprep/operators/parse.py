@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.functions.columns import column
-from sparkprep.functions.documents import FAULT, as_struct, is_json_object, json_fields, xml_elements, xml_part
+from sparkprep.functions.documents import (
+    FAULT,
+    as_struct,
+    is_json_object,
+    json_document,
+    json_value,
+    xml_elements,
+    xml_part,
+)
 
 
 def regex_parse(df: DataFrame, col: str, pattern: str, names: Sequence[str], flag: str = "is_match") -> DataFrame:
@@ -39,8 +47,8 @@ def json_parse(df: DataFrame, col: str, schema: T.StructType | str, flag: str =
     """
     struct = as_struct(schema)
     document = F.col("_document")
-    parsed = df.withColumn("_document", json_fields(col, struct)).withColumn(flag, is_json_object(col, document[FAULT]))
-    fields = [F.when(column(flag), document[name]).alias(name) for name in struct.names]
+    parsed = df.withColumn("_document", json_document(col, struct)).withColumn(flag, is_json_object(col, document))
+    fields = [F.when(column(flag), json_value(document, name)).alias(name) for name in struct.names]
     return parsed.drop(col).select("*", *fields).drop("_document")
 
 

@@ -2,7 +2,8 @@
 
 Ordinary groups go through a plain window, at the cost of one shuffle. Hot groups, and the whole table when
 `by` is empty, are numbered and cut into blocks of bounded size; each block is then given what it needs
-from its neighbours. Nulls in `by` form a group. `order_by` should break all ties that matter.
+from its neighbours. Nulls in `by` form a group. `order_by` should break all ties that matter. The input is
+read once to find the hot groups and again for the result, so materialize one that is costly to compute.
 """
 
 from __future__ import annotations

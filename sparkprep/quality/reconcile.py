@@ -21,8 +21,8 @@ from sparkprep.workspace import materialize
 
 TOLERANCE = 1e-6
 
-# Wide enough for the sum of a trillion 64-bit ids.
-_EXACT = T.DecimalType(38, 7)
+# The widest decimal that Spark subtracts without rounding. Larger values are compared as doubles.
+_EXACT = T.DecimalType(37, 8)
 
 Measures = Mapping[tuple[str, str], Column]
 
@@ -175,8 +175,8 @@ def _statistics(df: DataFrame, names: Sequence[str]) -> dict[tuple[str, str], Co
     for name in names:
         values = column(name)
         whole = isinstance(df.schema[name].dataType, T.IntegralType)
-        measures[name, "sum"] = F.sum(values.cast("decimal(19,0)") if whole else values)
-        measures[name, "avg"] = F.avg(values.cast("decimal(25,6)") if whole else values)
+        measures[name, "sum"] = F.sum(values.cast("decimal(28,0)") if whole else values)
+        measures[name, "avg"] = F.avg(values.cast("decimal(28,4)") if whole else values)
         measures[name, "min"] = F.min(values)
         measures[name, "max"] = F.max(values)
     return measures

@@ -23,7 +23,7 @@ from sparkprep.queries.tables import (
 )
 from sparkprep.sources.lineage import SOURCE_FILE
 from sparkprep.sources.workbooks import read_workbooks
-from sparkprep.workspace import new_folder
+from sparkprep.workspace import materialize, new_folder, staged
 
 _REPORT_DAYS = f"SELECT unnest(generate_series(DATE '{FIRST_DAY}', DATE '{LAST_REPORT_DAY}', INTERVAL 1 DAY))::DATE"
 
@@ -32,8 +32,8 @@ def export_recent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the run's workbook of recent hits, or its no-records marker, as read back from the file."""
     folder = new_folder(spark, "reports")
     start, end = run_window(end=RUN_DATE)
-    recent = filter_recent(all_hits(spark, data_dir), "lookup_date", 1, end)
-    export_report(recent, folder, report_path(F.lit(end), since=F.lit(start)))
+    with staged(filter_recent(all_hits(spark, data_dir), "lookup_date", 1, end)) as recent:
+        export_report(recent, folder, report_path(F.lit(end), since=F.lit(start)))
 
     texts = ("actor", "subject_name", "date_text", "note")
     headers = {name: name for name in ("seq", *texts)} | {REPORT_SHEET.marker[0]: "marker"}
@@ -52,7 +52,8 @@ SELECT '2024/Março/2024-03-18_2024-03-19.xlsx' AS report_path, * FROM (
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of one workbook of hits per day."""
-    return write_daily_reports(all_hits(spark, data_dir), new_folder(spark, "reports"), FIRST_DAY, LAST_REPORT_DAY)
+    with staged(all_hits(spark, data_dir)) as hits:
+        return write_daily_reports(hits, new_folder(spark, "reports"), FIRST_DAY, LAST_REPORT_DAY)
 
 
 WRITE_REPORTS_SQL = f"""{WITH_AUDIT_LAYERS}, days(report_date) AS ({_REPORT_DAYS})
@@ -65,8 +66,8 @@ FROM days LEFT JOIN hits ON lookup_date = report_date GROUP BY report_date
 def render_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's hits as one HTML table."""
     shown = ["seq", "actor", "subject_name", "note"]
-    tables = render.render_tables(all_hits(spark, data_dir).select("lookup_date", *shown), ["lookup_date"], shown, ["seq"])
-    return tables.withColumnRenamed("rows", "hits")
+    hits = materialize(all_hits(spark, data_dir).select("lookup_date", *shown), "hits")
+    return render.render_tables(hits, ["lookup_date"], shown, ["seq"]).withColumnRenamed("rows", "hits")
 
 
 RENDER_TABLES_SQL = f"""{WITH_AUDIT_LAYERS},

@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 
 from sparkprep.functions.columns import column, columns, quoted, sql_text
 from sparkprep.functions.documents import as_struct
+from sparkprep.operators.ordering import sort_rows
+from sparkprep.workspace import discard, unused_folder
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_STANDBY = ".standby"
+_VERSION = ".version-"
 
 
 @dataclass(frozen=True)
@@ -69,19 +71,21 @@ def write_table(
     return spark.table(name)
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for a write: few files per partition, each sorted so that Parquet statistics can skip.
+def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Arrange rows for a write, in equal ranges of the partition and sort columns.
 
-    Adaptive execution splits a hot partition over many tasks and merges the small ones.
+    A quiet day lands in one task and a busy one in many, whose files cover separate ranges, so that Parquet
+    statistics can skip them. Spark finds the ranges from a sample, which reads `df` once more.
     """
-    return df.hint("rebalance", *columns(partition_by)).sortWithinPartitions(*columns([*partition_by, *sort_by]))
+    layout = [*spec.partition_by, *spec.sort_by]
+    return sort_rows(df, layout) if layout else df
 
 
 def write_clustered(df: DataFrame, name: str, spec: TableSpec, *, append: bool = False) -> DataFrame:
     """Replace the rows of the table that `spec` defines, or add to them, in its layout. Returns the stored table."""
     define_table(df.sparkSession, name, spec)
     with _overwrite_mode(df.sparkSession, "static"):
-        _insert(clustered(df, spec.partition_by, spec.sort_by), name, overwrite=not append)
+        _insert(clustered(df, spec), name, overwrite=not append)
     return df.sparkSession.table(name)
 
 
@@ -104,7 +108,7 @@ def replace_range(df: DataFrame, name: str, spec: TableSpec, start: date, end: d
 
     complaint = f"a row for {name} is not dated from {start} to {end}"
     checked = F.when(column(col).between(start, end), column(col)).otherwise(F.raise_error(F.lit(complaint)))
-    rows = clustered(df.withColumn(col, checked), spec.partition_by, spec.sort_by)
+    rows = clustered(df.withColumn(col, checked), spec)
     written = Observation()
     try:
         replace_partitions(rows.observe(written, F.collect_set(column(col)).cast("array<string>").alias("days")), name)
@@ -122,14 +126,20 @@ def replace_range(df: DataFrame, name: str, spec: TableSpec, start: date, end: d
 def swap_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the rows of an unpartitioned table in one step, even if `df` reads it. Returns the stored table.
 
-    The table alternates between two folders. The idle one is written and the catalog is then pointed at it,
-    so a failure leaves the table as it was, and running readers finish on the version they began with.
+    The new version is written beside the old one and the catalog is then pointed at it, so a failure leaves
+    the table as it was. The version that a process found is kept to roll back to; those that it wrote itself
+    are removed once superseded.
     """
     spark = df.sparkSession
-    live = describe_table(spark, name)["Location"]
-    idle = live.removesuffix(_STANDBY) if live.endswith(_STANDBY) else live + _STANDBY
-    df.to(spark.table(name).schema).write.mode("overwrite").parquet(idle)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(idle)}")
+    old = describe_table(spark, name)["Location"]
+    new = unused_folder(old.partition(_VERSION)[0] + _VERSION)
+    try:
+        df.to(spark.table(name).schema).write.parquet(new)
+    except Exception:
+        discard(new)
+        raise
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(new)}")
+    discard(old)
     return spark.table(name)
 
 

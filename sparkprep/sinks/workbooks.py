@@ -45,6 +45,7 @@ def write_reports(
 
     `expected` lists, in a column of the same name, paths that get a marker workbook if they have no rows. A
     report above the row limit gets no file at all. Returns the manifest: the path, its `rows` and its `outcome`.
+    `df` is counted before it is written, so it should be a stored table.
     """
     path = column(path_col).alias("_path")
     tallies = [df.select(path, F.lit(1).alias("rows")), *([] if expected is None else [expected.select(path)])]

@@ -13,13 +13,12 @@ from pyspark.sql import types as T
 from sparkprep.filesystem import file_info, is_folder
 from sparkprep.functions.columns import case_when
 from sparkprep.functions.documents import as_struct, text_struct
-from sparkprep.functions.text import full_match
 from sparkprep.operators.aggregate import count_records
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.sources.inline import literal_table
 from sparkprep.sources.lineage import REJECTED_SCHEMA, SOURCE_FILE, Loaded, source_file
-from sparkprep.sources.listing import glob_pattern, match_files
+from sparkprep.sources.listing import match_files, matches_any
 from sparkprep.sources.records import read_csv, read_json, read_xml
 from sparkprep.sources.workbooks import read_workbooks
 from sparkprep.workspace import materialize
@@ -115,7 +114,7 @@ def dynamic_input(
     A value without files is no error, and a file that several values pick counts for each.
     """
     globs = {value: template.replace("{}", value) for value in values}
-    picked_by = F.array(*(F.when(full_match("file_path", glob_pattern(glob)), value) for value, glob in globs.items()))
+    picked_by = F.array(*(F.when(matches_any("file_path", [glob]), value) for value, glob in globs.items()))
     listed = match_files(spark, root, list(globs.values()))
     files = materialize(listed.withColumn(name, F.explode(F.array_compact(picked_by))), "files")
     # Spark refuses a glob that matches nothing.

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.filesystem import SCHEME_AND_HOST, path_part
+from sparkprep.filesystem import is_folder, path_part
 
 SOURCE_FILE = "_source_file"
 BATCH_ID = "_batch_id"
@@ -25,11 +25,15 @@ class Loaded(NamedTuple):
 
 
 def source_file(root: str) -> Column:
-    """The path below `root` of the file being scanned, or its whole path if it does not lie below `root`."""
-    # Spark reports a URI, in which a plus sign is not a space.
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    path, prefix = F.regexp_replace(decoded, SCHEME_AND_HOST, ""), path_part(root) + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    """The path of the file being scanned: below `root` if that is a folder, otherwise in full."""
+    uri = F.replace("_metadata.file_path", F.lit("://"), F.lit(":"))
+    if is_folder(root):
+        start = F.length(F.substring_index(uri, "/", path_part(root).count("/") + 1)) + 2
+    else:
+        start = F.instr(uri, "/")
+    path = F.substr(uri, start)
+    # In a URI, unlike in a web form, a plus sign is not a space.
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def rejections(df: DataFrame, reason: Column | str, record: Column | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ Spark's `binaryFile` source leaves out empty and hidden files, which an inventor
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.filesystem import file_info, is_folder, locate, path_part, ship_to_tasks
-from sparkprep.functions.columns import any_of
 from sparkprep.functions.text import full_match
 from sparkprep.sources.inline import literal_table
 
@@ -35,6 +34,10 @@ def glob_pattern(glob: str) -> str:
     return re.sub(r"\[[^\]/]+]|.", translate, glob)
 
 
+def matches_any(col: str, globs: Iterable[str]) -> Column:
+    return full_match(col, "|".join(map(glob_pattern, globs)))
+
+
 def extension_glob(extension: str) -> str:
     """A glob for the file names that end in an extension, in any case."""
     return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
@@ -49,7 +52,7 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*", spread_levels
     entries = _root_entry(spark, root)
     for level in range(spread_levels + 1):
         entries = _open_folders(entries, root, spread=level > 0, recursive=level == spread_levels)
-    return _described(entries).where(full_match("file_name", glob_pattern(pattern)))
+    return _described(entries).where(matches_any("file_name", [pattern]))
 
 
 def match_files(spark: SparkSession, root: str, globs: list[str]) -> DataFrame:
@@ -57,8 +60,8 @@ def match_files(spark: SparkSession, root: str, globs: list[str]) -> DataFrame:
     entries = _root_entry(spark, root)
     for depth in range(1, max(glob.count("/") for glob in globs) + 2):
         prefixes = {"/".join(glob.split("/")[:depth]) for glob in globs}
-        entries = _open_folders(entries, root, spread=depth > 1, recursive=False).where(_matches(sorted(prefixes)))
-    return _described(entries).where(_matches(globs))
+        entries = _open_folders(entries, root, spread=depth > 1, recursive=False).where(matches_any("file_path", sorted(prefixes)))
+    return _described(entries).where(matches_any("file_path", globs))
 
 
 def empty_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
@@ -68,10 +71,6 @@ def empty_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
     return literal_table(spark, [(path_part(path),)] if file_info(path).size == 0 else [], "file_path string")
 
 
-def _matches(globs: list[str]) -> Column:
-    return any_of(full_match("file_path", glob_pattern(glob)) for glob in globs)
-
-
 def _root_entry(spark: SparkSession, root: str) -> DataFrame:
     if not is_folder(root):
         raise FileNotFoundError(f"no such folder: {root}")

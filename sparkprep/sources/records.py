@@ -6,6 +6,7 @@ begin with `_source_file`. Text is never trimmed, so ids keep their leading zero
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,19 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.functions.casts import from_text
-from sparkprep.functions.columns import any_of, column, columns
+from sparkprep.functions.columns import any_of, column, columns, computed_once, named
 from sparkprep.functions.documents import (
     FAULT,
     as_struct,
     is_json_object,
-    json_fields,
+    json_document,
+    json_value,
     text_struct,
     xml_elements,
     xml_part,
 )
-from sparkprep.functions.text import empty_as_null, regex_replace, trim_white_space
+from sparkprep.functions.text import empty_as_null, trim_white_space
 from sparkprep.sources.lineage import SOURCE_FILE, Loaded, rejections, source_file
-from sparkprep.sources.listing import empty_files, extension_glob
+from sparkprep.sources.listing import empty_files, extension_glob, matches_any
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and quoted fields may span lines. Naming the line
 # separator stops Spark from rewriting the line breaks inside fields.
@@ -68,7 +70,11 @@ def read_csv(
     """
     struct = csv_schema(spark, path) if schema is None else as_struct(schema)
     reader = spark.read.schema(csv_scan_schema(struct)).options(**csv_options())
-    return check_csv(scanned_csv(reader.csv([f"{path}/{glob}" for glob in globs] or path), path), struct)
+    if not globs:
+        return check_csv(scanned_csv(reader.csv(path), path), struct)
+    # Spark would list each globbed file in a task of its own. A filter on the path drops files before they are opened.
+    scan = reader.csv(sorted({f"{path}/{posixpath.dirname(glob)}" for glob in globs}))
+    return check_csv(scanned_csv(scan, path).where(matches_any(SOURCE_FILE, globs)), struct)
 
 
 def csv_scan_schema(schema: T.StructType) -> T.StructType:
@@ -81,7 +87,9 @@ def scanned_csv(scan: DataFrame, root: str) -> DataFrame:
     first, last = scan.columns[0], scan.columns[-2]
     blank_line = column(first).eqNullSafe("\r") & trim_white_space(FAULT).eqNullSafe("")
     records = scan.select(source_file(root).alias(SOURCE_FILE), "*").where(~blank_line)
-    return records.withColumn(last, empty_as_null(regex_replace(last, r"\r\z", "")))
+    text = column(last)
+    shortened = empty_as_null(F.left(text, F.length(text) - 1))
+    return records.withColumn(last, F.when(text.endswith("\r"), shortened).otherwise(text))
 
 
 def check_csv(records: DataFrame, schema: T.StructType) -> Loaded:
@@ -105,18 +113,21 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> Loa
     struct = as_struct(schema)
     dated = T.StructType([field for field in struct if isinstance(field.dataType, _WRITTEN_AS_TEXT)])
     as_written = T.StructType([T.StructField(f.name, T.StringType()) if f in dated else f for f in struct])
-    record = F.col("_record")
+    document = F.col("_document")
     lines = (
         spark.read.options(**tree_options("json"))
         .text(path, lineSep="\n")
         .where(trim_white_space("value") != "")
-        .select(source_file(path).alias(SOURCE_FILE), "value", _once(json_fields("value", as_written)).alias("_record"))
+        .withColumn(SOURCE_FILE, source_file(path))
+        .withColumn("_document", computed_once(json_document("value", as_written)))
     )
-    broken = ~is_json_object("value", record[FAULT])
-    bad = record[FAULT].isNotNull() | broken | _mistyped([record[name] for name in dated.names], dated)
-    values = [(from_text(record[f.name], f.dataType) if f in dated else record[f.name]).alias(f.name) for f in struct]
+    values = {name: json_value(document, name) for name in struct.names}
+    broken = ~is_json_object("value", document)
+    bad = document[FAULT].isNotNull() | broken | _mistyped([values[name] for name in dated.names], dated)
+    values |= {field.name: from_text(values[field.name], field.dataType) for field in dated}
     reason = F.when(broken, "not a complete JSON object").otherwise("a value does not fit its type")
-    return Loaded(lines.where(~bad).select(SOURCE_FILE, *values), rejections(lines.where(bad), reason, F.col("value")))
+    rejected = rejections(lines.where(bad), reason, F.col("value"))
+    return Loaded(lines.where(~bad).select(SOURCE_FILE, *named(values)), rejected)
 
 
 def read_xml(
@@ -133,7 +144,8 @@ def read_xml(
     files = (
         spark.read.options(**tree_options("xml"))
         .text(path, wholetext=True)
-        .select(source_file(path).alias(SOURCE_FILE), _once(xml_elements("value", row_tag, parts)).alias("_document"))
+        .withColumn(SOURCE_FILE, source_file(path))
+        .withColumn("_document", computed_once(xml_elements("value", row_tag, parts)))
     )
     elements = files.where(document[FAULT].isNull()).select(SOURCE_FILE, F.explode(document[row_tag]).alias("_row"))
     texts = elements.select(SOURCE_FILE, *(xml_part(F.col("_row"), part) for part in parts))
@@ -144,11 +156,6 @@ def read_xml(
     )
 
 
-def _once(parsed: Column) -> Column:
-    """Generate the value, so that filters on it are not pushed below it, where each would parse again."""
-    return F.explode(F.array(parsed))
-
-
 def _typed(texts: Sequence[Column], schema: T.StructType) -> list[Column]:
     return [from_text(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.audit.conform import conform_log, conform_watchlist
 from sparkprep.audit.hits import match_watchlist
-from sparkprep.audit.repeats import distinct_lookups, repeat_groups
+from sparkprep.audit.repeats import comparable_lookups, repeat_groups
 from sparkprep.audit.schema import LOG_SCHEMA
 from sparkprep.functions.columns import as_rows
 from sparkprep.operators.aggregate import count_records, summarize
@@ -71,7 +71,8 @@ def stream_alert_counts(spark: SparkSession, feed: Feed, roster: DataFrame, tabl
             F.lit(batch_no).alias("batch_no"),
             as_rows({"kind": name, "value": F.col(name)} for name in ("actor", "subject_id")),
         )
-        tallies = _remember(count_records(values, values.columns, "hits"), tally_table, HIT_TALLIES)
+        with staged(count_records(values, values.columns, "hits")) as counted:
+            tallies = _remember(counted, tally_table, HIT_TALLIES)
         per_value = summarize(tallies.distinct(), ["lookup_date", "kind", "value"], {"hits": F.sum("hits")})
         fresh = summarize(per_value, ["lookup_date"], measures)
         # Counts only grow, so the larger of the stored and the fresh one is current.
@@ -87,8 +88,8 @@ def stream_repeat_lookups(spark: SparkSession, feed: Feed, table: str, seen_tabl
     define_table(spark, seen_table, SEEN_LOOKUPS)
 
     def regroup(log: DataFrame, _: int) -> None:
-        groups = repeat_groups(_remember(distinct_lookups(log), seen_table, SEEN_LOOKUPS))
-        replace_partitions(clustered(groups, REPEAT_GROUPS.partition_by), table)
+        groups = repeat_groups(_remember(comparable_lookups(log), seen_table, SEEN_LOOKUPS))
+        replace_partitions(clustered(groups.hint("rebalance"), REPEAT_GROUPS), table)
 
     feed.run(feed.read(spark, LOG_SCHEMA), regroup, [table, seen_table])
 
@@ -98,7 +99,6 @@ def _remember(rows: DataFrame, table: str, spec: TableSpec) -> DataFrame:
 
     A replayed batch is appended twice, so callers count distinct rows.
     """
-    with staged(rows) as batch:
-        days = batch.agg(F.collect_set("lookup_date")).first()[0]
-        stored = write_clustered(batch, table, spec, append=True)
-    return stored.where(F.col("lookup_date").isin(days))
+    days = rows.agg(F.collect_set("lookup_date").cast("array<string>")).first()[0]
+    stored = write_clustered(rows, table, spec, append=True)
+    return stored.where(F.col("lookup_date").isin([F.lit(day).cast("date") for day in days]))

@@ -23,7 +23,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: T.StructType, file_format: str = "parquet", **options: str) -> DataFrame:
         reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, **options).load(self.folder)
+        # By default Spark ignores a file that was modified a week before the newest one that it has seen.
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", **options).load(self.folder)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], tables: Sequence[str]) -> None:
         """Pass each batch and its number to `handle`, which writes to `tables`."""

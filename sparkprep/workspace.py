@@ -15,6 +15,9 @@ from sparkprep.functions.columns import sql_text
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has named. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -27,9 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def unused_folder(prefix: str) -> str:
+    """A location that begins with `prefix` and that nothing else uses."""
+    folder = prefix + uuid.uuid4().hex
+    _own_folders.add(folder)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location below the shared folder."""
-    return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}"
+    return unused_folder(f"{shared_folder(spark)}/{label}_")
+
+
+def discard(folder: str) -> None:
+    """Remove a folder if this process got it from `unused_folder`; leave any other alone."""
+    if folder in _own_folders and is_folder(folder):
+        store, path = locate(folder)
+        store.delete_dir(path)
+    _own_folders.discard(folder)
 
 
 def new_schema(spark: SparkSession, label: str) -> str:
@@ -40,13 +58,19 @@ def new_schema(spark: SparkSession, label: str) -> str:
     return name
 
 
+def store_in(df: DataFrame, folder: str) -> DataFrame:
+    """Write `df` to a new Parquet folder and return it as read from there."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Compute `df` once and return it without its lineage.
 
     Unlike a checkpoint, the stored Parquet gives the optimizer its true size and lets later steps
     read single columns. Like a checkpoint, it stays until the shared folder is expired.
     """
-    return _store(df, new_folder(df.sparkSession, label))
+    return store_in(df, new_folder(df.sparkSession, label))
 
 
 @contextmanager
@@ -54,13 +78,6 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Materialize `df` for the length of a `with` block, and remove the copy however the block ends."""
     folder = new_folder(df.sparkSession, "staged")
     try:
-        yield _store(df, folder)
+        yield store_in(df, folder)
     finally:
-        if is_folder(folder):
-            store, path = locate(folder)
-            store.delete_dir(path)
-
-
-def _store(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+        discard(folder)

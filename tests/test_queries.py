@@ -83,8 +83,10 @@ def test_xml_parse(spark, folder):
 
 def test_write_clustered(spark, folder):
     result = storage.write_clustered(spark, folder)
-    _, expected = run_sql(f"{WITH_AUDIT_LAYERS} SELECT lookup_date, count(*), min(actor), max(actor), 1 FROM parsed GROUP BY 1", folder)
-    assert_rows(result, expected)
+    sql = f"{WITH_AUDIT_LAYERS} SELECT lookup_date, count(*), min(actor), max(actor) FROM parsed GROUP BY 1"
+    assert_rows(result.drop("file_count"), run_sql(sql, folder)[1])
+    stored = Counter(name.split("lookup_date=")[1][:10] for name in result.inputFiles())
+    assert {str(row.lookup_date or "__HIVE_DEF"): row.file_count for row in result.collect()} == stored
 
 
 def test_profile_approximate(spark, folder):

@@ -70,6 +70,13 @@ def test_clustered_files_hold_one_date_each_in_order(spark, schema):
         assert numbers == sorted(numbers)
 
 
+def test_a_hot_date_is_spread_over_files_with_separate_ranges(spark, schema, as_if_huge):
+    tables.write_clustered(spark.range(400).selectExpr("date'2024-03-01' day", "hash(id) `n.o`"), f"{schema}.t", DAILY)
+    files = sorted(folder_of(spark, f"{schema}.t").glob("day=*/*.parquet"))
+    numbers = [number for path in files for number in pq.ParquetFile(path).read()[0].to_pylist()]
+    assert len(files) == 4 and numbers == sorted(numbers)
+
+
 def test_replace_range_touches_only_its_dates(spark, schema, table):
     name = f"{schema}.t"
 
@@ -116,6 +123,8 @@ def test_merges_respect_versions_and_a_failure_changes_nothing(spark, schema, ta
         tables.swap_table(failing(spark.table(name)), name)
     assert_rows(spark.table(name), expected)
     assert spark.catalog.getTable(name).description == "Kept."
+    current = folder_of(spark, name)
+    assert set(current.parent.iterdir()) == {current.parent / "t", current}
 
 
 def test_a_csv_export_loses_nothing_and_replaces_the_last_one(spark, table, tmp_path):

@@ -73,13 +73,14 @@ def test_the_listing_has_empty_hidden_and_deep_files(spark, tmp_path, configure)
         list_files(spark, f"{root}/missing")
 
 
-def test_dynamic_input_opens_only_the_picked_files(spark, tmp_path):
+def test_dynamic_input_opens_only_the_picked_files(spark, tmp_path, configure):
     picked = {"01-a/x.csv": "n\n1\n", "01-b/y.csv": "n\n2\n", "01-b/empty.csv": ""}
     root = put_files(tmp_path, picked | {"02-a/x.csv": "n\n3\n", "01-a/deeper/x.csv": "n\n4\n", "01-a/x.txt": "n\n5\n"})
-    files, rows, _ = dynamic_input(spark, root, "{}*/*.csv", ["01", "01-a", "09"], "n int")
+    files, rows, rejected = dynamic_input(spark, root, "{}*/*.csv", ["01", "01-a", "09"], "n int")
     assert values_of(files, "value") == ["01", "01", "01", "01-a"]
     assert_rows(rows.select("value", "n"), [("01", 1), ("01", 2), ("01-a", 1)])
-    assert {path.split(f"{root}/")[1] for path in rows.inputFiles() if root in path} <= set(picked)
+    configure({"spark.sql.files.openCostInBytes": "1g"})
+    assert rejected.rdd.getNumPartitions() == 2, "there is one task per file that is opened"
     assert dynamic_input(spark, root, "{}*/*.csv", ["09"], "n int").rows.isEmpty()
 
 

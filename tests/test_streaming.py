@@ -1,5 +1,6 @@
 """Each job is stopped between arrivals, and made to replay a batch as it would after a crash."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -53,6 +54,7 @@ def test_each_landed_file_is_ingested_once(spark, schema, feed):
     put_files(Path(feed.folder), {"day 1/a.csv": text, "day 1/b.csv.tmp": text})
     job(feed)
     put_files(Path(feed.folder), {"day 2/again.CSV": text})
+    os.utime(f"{feed.folder}/day 2/again.CSV", (0, 0))
     crash_and_restart(feed, job)
     job(feed)
     stored = spark.table(bronze)

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from sparkprep.filesystem import path_part
-from sparkprep.workspace import materialize, shared_folder
+from sparkprep.workspace import discard, materialize, shared_folder
 
 
 def session_on(master, settings):
@@ -26,6 +26,11 @@ def test_a_materialized_result_depends_only_on_the_shared_folder(spark):
     assert all(path_part(name).startswith(path_part(shared_folder(spark))) for name in stored.inputFiles())
 
 
+def test_a_folder_of_someone_else_is_never_discarded(tmp_path):
+    discard(str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("location", ["/a/b c", "/a/x/../b c/", "file:/a/b c", "file:///a/b c", "s3a://bucket/a/b c/"])
 def test_path_part(location):
     assert path_part(location) == "/a/b c"
