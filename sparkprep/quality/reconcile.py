@@ -6,7 +6,7 @@ compared with their case; column order does not matter.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import any_of, as_rows, case_when, column, columns
+from sparkprep.functions.columns import any_of, as_rows, case_when, column, columns, named
 from sparkprep.operators.sets import union_by_name
 from sparkprep.sources.inline import literal_table
 from sparkprep.workspace import materialize
@@ -24,7 +24,8 @@ TOLERANCE = 1e-6
 # The widest decimal that Spark subtracts without rounding. Larger values are compared as doubles.
 _EXACT = T.DecimalType(37, 8)
 
-Measures = Mapping[tuple[str, str], Column]
+# Aggregates in the form of `_result`, by column name and statistic.
+Measures = dict[tuple[str, str], Column]
 
 
 class Reconciliation(NamedTuple):
@@ -39,9 +40,8 @@ class Reconciliation(NamedTuple):
 
 def compare_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row with both row counts, their `difference` (actual minus expected) and `passed`."""
-    return _compared(expected, actual, _row_count(), _row_count()).select(
-        *_counts("rows"), (F.col("a.exact") - F.col("e.exact")).cast("bigint").alias("difference"), "passed"
-    )
+    compared = _compared(expected, actual, _row_count(), _row_count())
+    return compared.select(*_counts("rows"), _surplus().alias("difference"), "passed")
 
 
 def compare_types(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -74,11 +74,8 @@ def compare_numeric(expected: DataFrame, actual: DataFrame, tolerance: float = T
     """
     shared = _shared_numeric(expected, actual)
     measures = [_row_count() | _statistics(side, shared) for side in (expected, actual)]
-    return (
-        _compared(expected, actual, *measures, tolerance)
-        .where("statistic != 'rows'")
-        .select("column_name", "statistic", F.col("e.value").alias("expected"), F.col("a.value").alias("actual"), "passed")
-    )
+    compared = _compared(expected, actual, *measures, tolerance).where("statistic != 'rows'")
+    return compared.selectExpr("column_name", "statistic", "expected.value expected", "actual.value actual", "passed")
 
 
 def compare_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,9 +83,10 @@ def compare_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) ->
     sides = {"only_expected": expected, "only_actual": actual}
     stacked = union_by_name(df.select(*columns(keys), F.lit(side).alias("_side")) for side, df in sides.items())
     counts = stacked.groupBy(*columns(keys)).agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
-    unmatched = counts.where(any_of([*(key.isNull() for key in columns(keys)), *(F.col(side) == 0 for side in sides)]))
-    listed = unmatched.select(*columns(keys), as_rows({"side": side, "row_count": F.col(side)} for side in sides))
-    return listed.where("row_count > 0").select("side", *columns(keys), "row_count")
+    unmatched = any_of([*(key.isNull() for key in columns(keys)), *(F.col(side) == 0 for side in sides)])
+    per_side = as_rows({"side": side, "row_count": F.col(side)} for side in sides)
+    listed = counts.where(unmatched).select(*columns(keys), per_side).where("row_count > 0")
+    return listed.select("side", *columns(keys), "row_count")
 
 
 def reconcile(
@@ -100,18 +98,19 @@ def reconcile(
     with an unmatched key. That of `overall` is the number of failed checks.
     """
     checks = ["row_count", "schema", "data_types", "null_counts", "numeric_aggregations"]
-    findings = [_schema_findings(expected, actual), _measure_findings(expected, actual, tolerance)]
+    parts = [_schema_findings(expected, actual), _measure_findings(expected, actual, tolerance)]
     if keys and set(keys) <= set(expected.columns) & set(actual.columns):
         checks.append("row_diff")
-        findings.append(_key_findings(expected, actual, keys))
-    found = materialize(union_by_name(findings), "findings")
+        parts.append(_key_findings(expected, actual, keys))
+    findings = materialize(union_by_name(parts), "findings")
+
+    def total_of(check: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("check_name") == check, F.col("difference"))), F.lit(0))
 
-    totals = {name: F.coalesce(F.sum(F.when(F.col("check_name") == name, F.col("difference"))), F.lit(0)) for name in checks}
+    totals = {check: total_of(check) for check in checks}
     totals["overall"] = sum((total != 0).cast("bigint") for total in totals.values())
-    verdicts = found.agg(*(total.alias(name) for name, total in totals.items())).select(
-        as_rows({"check_name": name, "difference": F.col(name), "passed": F.col(name) == 0} for name in totals)
-    )
-    return Reconciliation(verdicts, found)
+    verdicts = as_rows({"check_name": name, "difference": F.col(name), "passed": F.col(name) == 0} for name in totals)
+    return Reconciliation(findings.agg(*named(totals)).select(verdicts), findings)
 
 
 def _schema_findings(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -133,22 +132,18 @@ def _measure_findings(expected: DataFrame, actual: DataFrame, tolerance: float)
     counts = _row_count() | _null_counts([name for name in expected.columns if name in actual.columns])
     numeric = _shared_numeric(expected, actual)
     measures = [counts | _statistics(side, numeric) for side in (expected, actual)]
-    statistic = F.col("statistic")
-    check = case_when([(statistic == "rows", "row_count"), (statistic == "nulls", "null_counts")], "numeric_aggregations")
-    surplus = (F.col("a.exact") - F.col("e.exact")).cast("bigint")
+    of_rows, of_nulls = F.col("statistic") == "rows", F.col("statistic") == "nulls"
+    check = case_when([(of_rows, "row_count"), (of_nulls, "null_counts")], "numeric_aggregations")
 
-    def values(side: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.format_string("%s=%s", statistic, f"{side}.text"))), ", ")
+    def listed(side: str) -> Column:
+        results = F.collect_list(F.format_string("%s=%s", "statistic", f"{side}.text"))
+        return F.array_join(F.sort_array(results), ", ").alias(side)
 
     return (
         _compared(expected, actual, *measures, tolerance)
         .where(~F.col("passed"))
         .groupBy(check.alias("check_name"), F.col("column_name").alias("subject"))
-        .agg(
-            values("e").alias("expected"),
-            values("a").alias("actual"),
-            F.max(F.when(statistic == "rows", surplus).otherwise(1)).alias("difference"),
-        )
+        .agg(listed("expected"), listed("actual"), F.max(F.when(of_rows, _surplus()).otherwise(1)).alias("difference"))
     )
 
 
@@ -157,58 +152,66 @@ def _key_findings(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -
     return by_side.agg(F.sum("row_count").alias("difference")).withColumn("check_name", F.lit("row_diff"))
 
 
-def _row_count() -> dict[tuple[str, str], Column]:
-    return {("*", "rows"): F.count("*")}
+def _result(aggregate: Column, as_double: Column | None = None) -> Column:
+    """An aggregate as a double to show, an exact decimal to compare and text to report."""
+    value = aggregate.cast("double") if as_double is None else as_double
+    return F.struct(*named({"value": value, "exact": aggregate.try_cast(_EXACT), "text": aggregate.cast("string")}))
 
 
-def _null_counts(names: Sequence[str]) -> dict[tuple[str, str], Column]:
-    return {(name, "nulls"): F.count_if(column(name).isNull()) for name in names}
+def _row_count() -> Measures:
+    return {("*", "rows"): _result(F.count("*"))}
 
 
-def _shared_numeric(expected: DataFrame, actual: DataFrame) -> list[str]:
-    old, new = ([f.name for f in df.schema if isinstance(f.dataType, T.NumericType)] for df in (expected, actual))
-    return [name for name in old if name in new]
+def _null_counts(names: Sequence[str]) -> Measures:
+    return {(name, "nulls"): _result(F.count_if(column(name).isNull())) for name in names}
 
 
-def _statistics(df: DataFrame, names: Sequence[str]) -> dict[tuple[str, str], Column]:
+def _statistics(df: DataFrame, names: Sequence[str]) -> Measures:
     measures = {}
     for name in names:
-        values = column(name)
-        whole = isinstance(df.schema[name].dataType, T.IntegralType)
-        measures[name, "sum"] = F.sum(values.cast("decimal(28,0)") if whole else values)
-        measures[name, "avg"] = F.avg(values.cast("decimal(28,4)") if whole else values)
-        measures[name, "min"] = F.min(values)
-        measures[name, "max"] = F.max(values)
+        kind, values = df.schema[name].dataType, column(name)
+        addends = values
+        if isinstance(kind, T.IntegralType) or (isinstance(kind, T.DecimalType) and kind.scale < 4):
+            # This keeps sums from overflowing and gives means eight decimals.
+            addends = values.cast("decimal(34,4)")
+        measures[name, "sum"] = _result(F.sum(addends))
+        measures[name, "avg"] = _result(F.avg(addends), F.try_divide(F.sum(addends).cast("double"), F.count(values)))
+        measures[name, "min"] = _result(F.min(values))
+        measures[name, "max"] = _result(F.max(values))
     return measures
 
 
+def _shared_numeric(expected: DataFrame, actual: DataFrame) -> list[str]:
+    old, new = ([f.name for f in df.schema if isinstance(f.dataType, T.NumericType)] for df in (expected, actual))
+    return [name for name in old if name in new]
+
+
 def _counts(suffix: str) -> list[Column]:
-    return [F.col(f"{name[0]}.exact").cast("bigint").alias(f"{name}_{suffix}") for name in ("expected", "actual")]
+    return [F.col(f"{side}.exact").cast("bigint").alias(f"{side}_{suffix}") for side in ("expected", "actual")]
 
 
-def _measured(df: DataFrame, measures: Measures, side: str) -> DataFrame:
-    """One row per measure, with its result in the struct `side` as a double, as an exact decimal and as text."""
-    results = df.agg(*(measure.alias(f"measure_{place}") for place, measure in enumerate(measures.values())))
+def _surplus() -> Column:
+    return (F.col("actual.exact") - F.col("expected.exact")).cast("bigint")
 
-    def forms(result: Column) -> Column:
-        return F.struct(
-            result.cast("double").alias("value"), result.try_cast(_EXACT).alias("exact"), result.cast("string").alias("text")
-        )
 
+def _measured(df: DataFrame, measures: Measures, side: str) -> DataFrame:
+    results = df.agg(*(measure.alias(f"measure_{place}") for place, measure in enumerate(measures.values())))
     return results.select(
         as_rows(
-            {"column_name": name, "statistic": statistic, side: forms(F.col(result))}
+            {"column_name": name, "statistic": statistic, side: F.col(result)}
             for (name, statistic), result in zip(measures, results.columns)
         )
     )
 
 
-def _compared(expected: DataFrame, actual: DataFrame, old: Measures, new: Measures, tolerance: float = 0.0) -> DataFrame:
-    paired = _measured(expected, old, "e").join(_measured(actual, new, "a"), ["column_name", "statistic"], "full")
+def _compared(expected: DataFrame, actual: DataFrame, old: Measures, new: Measures, tolerance: float = 0) -> DataFrame:
+    """One row per measure of either side with its `expected` and `actual` result, and whether they `passed`."""
+
+    def gap(form: str) -> Column:
+        return F.abs(F.col(f"expected.{form}") - F.col(f"actual.{form}"))
+
     allowed = F.when(F.col("statistic").isin("rows", "nulls"), 0).otherwise(Decimal(str(tolerance)))
-    close = F.coalesce(
-        F.abs(F.try_subtract("e.exact", "a.exact")) <= allowed,
-        F.col("e.value").eqNullSafe(F.col("a.value")) | (F.abs(F.col("e.value") - F.col("a.value")) <= allowed),
-        F.lit(False),
-    )
-    return paired.withColumn("passed", close)
+    close_as_doubles = F.col("expected.value").eqNullSafe(F.col("actual.value")) | (gap("value") <= allowed)
+    ours, theirs = _measured(actual, new, "actual"), _measured(expected, old, "expected")
+    paired = theirs.join(ours, ["column_name", "statistic"], "full")
+    return paired.withColumn("passed", F.coalesce(gap("exact") <= allowed, close_as_doubles, F.lit(False)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,13 +141,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.correlation_matrix(load(spark, data_dir, "terminal_sessions"), SESSION_MEASURES)
 
 
-CORRELATION_MATRIX_SQL = f"""
-WITH measures AS ({TRANSPOSE_SQL})
-SELECT a.measure_name AS measure_a, b.measure_name AS measure_b,
-       regr_count(a.measure_value, b.measure_value)::BIGINT AS pairs,
-       nullif(corr(a.measure_value, b.measure_value), 'NaN') AS correlation
-FROM measures a JOIN measures b ON a.session_id = b.session_id AND a.measure_name < b.measure_name GROUP BY ALL
-"""
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, regr_count({a}, {b})::BIGINT AS pairs,
+               nullif(corr({a}, {b}), 'NaN') AS correlation
+        FROM terminal_sessions"""
+    for a, b in combinations(sorted(SESSION_MEASURES), 2)
+)
 
 
 def frequency(spark: SparkSession, data_dir: str) -> DataFrame:
