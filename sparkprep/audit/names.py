@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkprep.audit.conform import senior_staff
 from sparkprep.functions.ids import normalize_id
 from sparkprep.functions.text import full_match, sound_key
 from sparkprep.operators.aggregate import count_records
-from sparkprep.operators.joins import join_semi
 from sparkprep.operators.learned_matching import NameModel, candidate_names, fit_name_model
 from sparkprep.operators.matching import fuzzy_match, match_groups, phonetic_match
 from sparkprep.operators.sets import union_by_name
@@ -17,7 +16,8 @@ from sparkprep.operators.skew import skew_safe_join
 from sparkprep.operators.windows import multi_row_formula
 from sparkprep.workspace import materialize
 
-PAIR = ["subject_name", "full_name"]
+PAIR = ("subject_name", "full_name")
+MAX_EDITS = 2
 
 
 def looked_up_names(log: DataFrame) -> DataFrame:
@@ -31,17 +31,17 @@ def senior_names(roster: DataFrame) -> DataFrame:
     return senior_staff(roster).where("full_name != ''").select(F.upper("full_name").alias("full_name")).distinct()
 
 
-def misspelt_lookups(log: DataFrame, roster: DataFrame, max_distance: int = 2) -> DataFrame:
+def misspelt_lookups(log: DataFrame, roster: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:
     """The pairs of a looked-up name and a senior name that are at most `max_distance` edits apart."""
     names = materialize(looked_up_names(log), "names")
-    pairs = fuzzy_match(names, senior_names(roster), "subject_name", "full_name", max_distance)
-    return pairs.select("subject_name", "full_name", "distance", "lookups")
+    pairs = fuzzy_match(names, senior_names(roster), *PAIR, max_distance)
+    return pairs.select(*PAIR, "distance", "lookups")
 
 
 def sound_alike_lookups(log: DataFrame, roster: DataFrame) -> DataFrame:
     """The pairs of a looked-up name and a senior name that sound alike."""
-    pairs = phonetic_match(looked_up_names(log), senior_names(roster), "subject_name", "full_name")
-    return pairs.select("subject_name", "full_name", "sound_key", "lookups")
+    pairs = phonetic_match(looked_up_names(log), senior_names(roster), *PAIR)
+    return pairs.select(*PAIR, "sound_key", "lookups")
 
 
 def spelling_groups(log: DataFrame) -> DataFrame:
@@ -60,11 +60,12 @@ def learned_lookups(
     """
     names = materialize(looked_up_names(log), "names")
     candidates = materialize(candidate_names(names, senior_names(roster), *PAIR), "candidates")
-    if model is None:
-        examples = None if candidates.isEmpty() else labelled_pairs(candidates, log, roster)
-        model = NameModel({}, 0.0) if examples is None else fit_name_model(examples, *PAIR, "same")
-    matches = materialize(model.score(candidates, *PAIR), "scores").where(F.col("score") >= min_score)
-    beyond_rules = (F.levenshtein(*PAIR) > 2) & (sound_key("subject_name") != sound_key("full_name"))
+    if candidates.isEmpty():
+        model = NameModel(weights={}, intercept=0.0)
+    elif model is None:
+        model = fit_name_model(labelled_pairs(candidates, log, roster), *PAIR, "same")
+    matches = model.score(candidates, *PAIR).where(F.col("score") >= min_score)
+    beyond_rules = (F.levenshtein(*PAIR) > MAX_EDITS) & (sound_key("subject_name") != sound_key("full_name"))
     return matches.join(names, "subject_name").select(*PAIR, "score", beyond_rules.alias("beyond_rules"), "lookups")
 
 
@@ -75,26 +76,25 @@ def labelled_pairs(candidates: DataFrame, log: DataFrame, roster: DataFrame) ->
     share one. Few candidates differ, so each known spelling is also paired with its owner's neighbours in the
     alphabetical list of all staff, who tend to have the same first name.
     """
+    spellings = materialize(_with_tax_ids(log, "subject_name", "subject_id"), "spellings")
+    seniors = _with_tax_ids(senior_staff(roster), "full_name", "tax_id")
+    same = materialize(skew_safe_join(spellings, seniors, ["tax_id"]).select(*PAIR).distinct(), "same")
+    neighbours = _alphabetical_neighbours(_with_tax_ids(roster, "full_name", "tax_id"))
+    near_misses = same.join(neighbours, "full_name").select("subject_name", F.explode("neighbours").alias("full_name"))
+    judged = candidates.join(spellings, "subject_name", "left_semi").join(seniors, "full_name", "left_semi")
+    pairs = union_by_name([same.withColumn("same", F.lit(True)), near_misses, judged])
+    return pairs.groupBy(*PAIR).agg((F.count("same") > 0).alias("same"))
 
-    def identities(df: DataFrame, name: str, tax_id: str) -> DataFrame:
-        named = df.select(F.upper(name).alias(name), normalize_id(tax_id).alias("tax_id"))
-        return named.where((F.col(name) != "") & full_match("tax_id", "[0-9]+"))
 
-    spellings = identities(log, "subject_name", "subject_id")
-    seniors = identities(senior_staff(roster), "full_name", "tax_id").distinct()
-    same = materialize(skew_safe_join(spellings, seniors, ["tax_id"]).select(*PAIR).distinct(), "same")
+def _with_tax_ids(df: DataFrame, name: str, tax_id: str) -> DataFrame:
+    identities = df.select(F.upper(name).alias(name), normalize_id(tax_id).alias("tax_id"))
+    return identities.where((F.col(name) != "") & full_match("tax_id", "[0-9]+")).distinct()
 
-    staff = identities(roster, "full_name", "tax_id").select("full_name", F.substring("full_name", 1, 1).alias("initial"))
-    neighbours = multi_row_formula(
-        staff,
-        ["initial"],
-        ["full_name"],
-        lambda window: {"others": F.array(F.lag("full_name").over(window), F.lead("full_name").over(window))},
-        before=1,
-        after=1,
-        distinct=True,
-    )
-    near_misses = same.join(neighbours, "full_name").select("subject_name", F.explode("others").alias("full_name"))
-    judged = join_semi(join_semi(candidates, spellings, "subject_name", "subject_name"), seniors, "full_name", "full_name")
-    pairs = union_by_name([same.withColumn("same", F.lit(True)), near_misses.dropna(), judged])
-    return pairs.groupBy(*PAIR).agg((F.count("same") > 0).alias("same"))
+
+def _alphabetical_neighbours(staff: DataFrame) -> DataFrame:
+    def adjacent(window: WindowSpec) -> dict[str, Column]:
+        before, after = F.lag("full_name").over(window), F.lead("full_name").over(window)
+        return {"neighbours": F.array_compact(F.array(before, after))}
+
+    listed = staff.select("full_name", F.substring("full_name", 1, 2).alias("heading"))
+    return multi_row_formula(listed, ["heading"], ["full_name"], adjacent, before=1, after=1, distinct=True)

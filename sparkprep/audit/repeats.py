@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from sparkprep.operators.windows import duplicates, multi_row_formula
 
 def same_day_repeats(silver_log: DataFrame) -> DataFrame:
     """Every row but the first of each day's identical lookups. A row that was delivered twice repeats itself."""
-    keyed = silver_log.withColumn("_parties", _compared(LOOKUP_PARTIES))
+    keyed = silver_log.withColumn("_parties", _parties())
     return duplicates(keyed, ["lookup_date", "_parties"], ["seq"]).drop("_parties")
 
 
@@ -36,7 +34,7 @@ def rolling_repeats(log: DataFrame, roster: DataFrame, history_days: int = 30) -
             "days_since": F.datediff("lookup_date", F.lag("lookup_date").over(window)),
         }
 
-    lookups = dated_lookups(log).select("seq", "actor", "subject_id", "lookup_date", _compared(LOOKUP_PARTIES).alias("_parties"))
+    lookups = dated_lookups(log).select("seq", "actor", "subject_id", "lookup_date", _parties().alias("_parties"))
     linked = multi_row_formula(lookups, ["_parties"], ["lookup_date", "seq"], predecessor, before=1, distinct=True)
     return not_by_senior_staff(linked.where(F.col("days_since") <= history_days).drop("_parties"), senior_staff(roster))
 
@@ -61,7 +59,7 @@ def lookups_by_senior_staff(log: DataFrame, roster: DataFrame) -> DataFrame:
     counted = count_records(own, [*LOOKUP_PARTIES, "lookup_date"])
     measures = {
         "lookups": F.sum("records"),
-        "repeats": F.sum("records") - F.count_distinct(_compared(LOOKUP_PARTIES), "lookup_date"),
+        "repeats": F.sum("records") - F.count_distinct(_parties(), "lookup_date"),
         "subjects": F.count_distinct("subject_id"),
         "first_date": F.min("lookup_date"),
         "last_date": F.max("lookup_date"),
@@ -69,7 +67,7 @@ def lookups_by_senior_staff(log: DataFrame, roster: DataFrame) -> DataFrame:
     return summarize(counted, ["actor"], measures)
 
 
-def _compared(cols: Sequence[str]) -> Column:
-    """One text that is equal exactly when all parts are: each part follows its own length."""
-    parts = [null_as_empty(name) for name in cols]
+def _parties() -> Column:
+    """One text that is equal exactly when all of `LOOKUP_PARTIES` are: each part follows its own length."""
+    parts = [null_as_empty(name) for name in LOOKUP_PARTIES]
     return F.concat_ws(":", *(piece for part in parts for piece in (F.octet_length(part), part)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkprep.functions.dates import report_path, report_subject
+from sparkprep.operators.filters import filter_date_range
 from sparkprep.operators.render import render_tables
 from sparkprep.sinks.workbooks import MARKER, TOO_LARGE, SheetFormat, write_reports
 from sparkprep.sources.inline import generate_rows, literal_table
@@ -41,12 +42,12 @@ def export_report(
 
 def write_daily_reports(hits: DataFrame, folder: str, first: date, last: date) -> DataFrame:
     """Write a workbook for each day from `first` to `last`, with or without hits, and return the manifest."""
-    days = generate_rows(
-        hits.sparkSession, (last - first).days + 1, {"report_date": F.date_add(F.lit(first), F.col("row_no").cast("int"))}
-    ).withColumn("report_path", report_path("report_date"))
-    reported = hits.where(F.col("lookup_date").between(first, last)).withColumn("report_path", report_path("lookup_date"))
+    day = F.date_add(F.lit(first), F.col("row_no").cast("int"))
+    calendar = {"report_date": day, "report_path": report_path(day)}
+    days = generate_rows(hits.sparkSession, (last - first).days + 1, calendar)
+    reported = filter_date_range(hits, "lookup_date", first, last).withColumn("report_path", report_path("lookup_date"))
     manifest = write_reports(reported, folder, "report_path", REPORT_SHEET, days)
-    return days.join(manifest, "report_path").select("report_date", "report_path", F.col("rows").alias("hits"), "outcome")
+    return days.join(manifest, "report_path").selectExpr("report_date", "report_path", "rows AS hits", "outcome")
 
 
 def report_message(rows: DataFrame, report: Row, run_date: date) -> DataFrame:

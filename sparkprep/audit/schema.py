@@ -6,10 +6,13 @@ from pyspark.sql import types as T
 
 from sparkprep.functions.documents import text_struct
 
+# Who looked up whom. With the date, these identify a lookup.
+LOOKUP_PARTIES = ("actor", "actor_name", "subject_name", "subject_id")
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
-        *text_struct(["actor", "actor_name", "subject_name", "subject_id", "date_text", "time_text", "note", "file_name"]),
+        *text_struct([*LOOKUP_PARTIES, "date_text", "time_text", "note", "file_name"]),
         T.StructField("loaded_at", T.TimestampNTZType()),
         T.StructField("loaded_by", T.StringType()),
         T.StructField("flag", T.IntegerType()),
@@ -17,9 +20,6 @@ LOG_SCHEMA = T.StructType(
 )
 LOG_COLUMNS = tuple(LOG_SCHEMA.names)
 
-# Who looked up whom. With the date, these identify a lookup.
-LOOKUP_PARTIES = ("actor", "actor_name", "subject_name", "subject_id")
-
 # The staff workbook's sheet, and its headers in sheet order with their column names.
 ROSTER_SHEET = "INDEX"
 ROSTER_HEADERS = {

@@ -18,7 +18,9 @@ from sparkprep.sources.lineage import Loaded, with_lineage
 logger = logging.getLogger(__name__)
 
 GOLD_HITS = TableSpec(
-    schema=T.StructType([T.StructField("lookup_date", T.DateType()), *LOG_SCHEMA, T.StructField("lookup_key", T.StringType())]),
+    schema=T.StructType(
+        [T.StructField("lookup_date", T.DateType()), *LOG_SCHEMA, T.StructField("lookup_key", T.StringType())]
+    ),
     comment="Gold: one row per lookup and watched member of staff whose name was looked up.",
     column_comments={
         "lookup_date": "The day of the lookup, not of the run.",
@@ -79,7 +81,7 @@ class AuditTables:
 
 def store_roster(roster: Loaded, tables: AuditTables, batch_id: str) -> DataFrame:
     """Replace the bronze roster and the list of what could not be read."""
-    write_table(roster.rejected, tables.rejected_roster, comment="Bronze: roster files and records that were not loaded.")
+    write_table(roster.rejected, tables.rejected_roster, comment="Bronze: roster input that was not loaded.")
     return write_table(
         with_lineage(roster.rows, batch_id), tables.roster, comment="Bronze: the latest staff roster, as delivered."
     )
@@ -95,7 +97,8 @@ def store_log(log: DataFrame, tables: AuditTables, start: date | None = None, en
 
 def store_watchlist(roster: DataFrame, tables: AuditTables) -> DataFrame:
     """Replace the silver watchlist."""
-    stored = write_table(conform_watchlist(roster), tables.watchlist, comment="Silver: senior staff, terminated or not.")
+    watchlist = conform_watchlist(roster)
+    stored = write_table(watchlist, tables.watchlist, comment="Silver: senior staff, terminated or not.")
     if stored.isEmpty():
         logger.warning("the watchlist is empty, so the audit can find nothing")
     return stored

@@ -44,6 +44,7 @@ def daily_audit(spark: SparkSession, args: Arguments) -> None:
         tables=_audit_tables(args),
         start=args.start,
         end=args.end,
+        loaded_since=args.loaded_since,
         roster_kind=args.roster_kind,
         report_folder=args.report_folder,
         export_days=args.export_days,
@@ -145,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--roster-kind", choices=["xlsx", "csv"], help="what to read if --roster is a folder of such files")
     option("--start", type=date.fromisoformat, help="default: the day before --end")
     option("--end", type=date.fromisoformat, help="default: today")
+    option("--loaded-since", type=date.fromisoformat, help="skip the log rows loaded before this day")
     option("--report-folder", help="default: write no workbook")
     option("--export-days", type=int, default=1)
     option("--baseline", help="the old system's result, as workbook, CSV file or table")
@@ -185,8 +187,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sparkprep").setLevel(logging.INFO)
-    # One run's tables must still be in the catalog when the next one starts.
-    args.job(spark or session_builder().enableHiveSupport().getOrCreate(), args)
+    spark = spark or session_builder().getOrCreate()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("the catalog is in memory, so a later run will not know this run's tables")
+    args.job(spark, args)
 
 
 def _audit_tables(args: Arguments) -> AuditTables:

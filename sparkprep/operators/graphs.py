@@ -61,14 +61,14 @@ def connected_groups(links: DataFrame, a: str, b: str, max_passes: int = 100) ->
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(len(renamings)), end).alias("rank"), F.col(end).alias("node"))
 
-    def contract(edges: DataFrame) -> DataFrame:
+    def shrink(edges: DataFrame) -> DataFrame:
         first = F.min(F.least(ranked("a"), ranked("b")))["node"]
         renaming = materialize(edges.groupBy(F.col("a").alias("node")).agg(first.alias("group")), "renaming")
         renamings.append(renaming)
         return _rename(_rename(edges, "a", renaming), "b", renaming).where("a != b").distinct()
 
     both_ways = links.select(as_rows([{"a": column(a), "b": column(b)}, {"a": column(b), "b": column(a)}]))
-    iterate(both_ways.dropna(), contract, lambda _, edges: edges.isEmpty(), max_passes)
+    iterate(both_ways.dropna(), shrink, lambda _, edges: edges.isEmpty(), max_passes)
     # Composing from the last renaming, which is the smallest, touches the largest one only once.
     return reduce(lambda later, earlier: materialize(_rename(earlier, "group", later), "groups"), reversed(renamings))
 

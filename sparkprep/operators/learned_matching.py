@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import column
+from sparkprep.functions.columns import column, computed_once
 from sparkprep.functions.text import name_words
 from sparkprep.operators.matching import fuzzy_match
 from sparkprep.operators.sets import union_by_name
@@ -38,7 +38,8 @@ class NameModel:
         """Add `score`, the probability that the two names mean the same person."""
         similarities = _similarities()
         odds = sum((similarities[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        return _with_words(pairs, left, right).withColumn("score", 1 / (1 + F.exp(-odds))).drop(*_WORDS)
+        probability = computed_once(1 / (1 + F.exp(-odds)))
+        return _with_words(pairs, left, right).withColumn("score", probability).drop(*_WORDS)
 
 
 def fit_name_model(examples: DataFrame, left: str, right: str, same: str) -> NameModel:
@@ -64,7 +65,8 @@ def candidate_names(left: DataFrame, right: DataFrame, left_on: str, right_on: s
 
     def described(df: DataFrame, col: str, side: str) -> DataFrame:
         names = df.select(column(col).alias(side), _main_words(col).alias("words"))
-        return materialize(names.withColumn(f"{side}_plain", F.array_join("words", " ")), "words").where("size(words) > 0")
+        worded = materialize(names, "words").where("size(words) > 0")
+        return worded.withColumn(f"{side}_plain", F.array_join("words", " "))
 
     def word_sets(names: DataFrame, side: str, leave_one_out: bool) -> DataFrame:
         words = F.sort_array("words")
@@ -86,9 +88,9 @@ def _main_words(col: str) -> Column:
 
 
 def _with_words(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    # Generated columns are computed once, however many similarities and filters use them.
-    words = F.struct(*(_main_words(col).alias(name) for col, name in zip((left, right), _WORDS)))
-    return pairs.select("*", F.inline(F.array(words)))
+    for name, col in zip(_WORDS, (left, right)):
+        pairs = pairs.withColumn(name, computed_once(_main_words(col)))
+    return pairs
 
 
 def _similarities() -> dict[str, Column]:
@@ -99,7 +101,8 @@ def _similarities() -> dict[str, Column]:
         return 1 - F.try_divide(F.levenshtein(x, y), F.greatest(F.length(x), F.length(y)))
 
     def worst_word(words: Column, others: Column) -> Column:
-        return F.array_min(F.transform(words, lambda word: F.array_max(F.transform(others, lambda o: spelling(word, o)))))
+        best_fits = F.transform(words, lambda word: F.array_max(F.transform(others, lambda x: spelling(word, x))))
+        return F.array_min(best_fits)
 
     def overlap(x: Column, y: Column) -> Column:
         return F.try_divide(F.size(F.array_intersect(x, y)), F.least(F.size(x), F.size(y)))

@@ -43,6 +43,7 @@ class AuditRun:
 
     `log` is a table name or Parquet path and is read in place. `roster` and `baseline` may also be a workbook
     or CSV file; for a folder of those, say which in `roster_kind`. The window defaults to yesterday and today.
+    Bad dates are sought in the whole log, unless `loaded_since` lets the scan skip the rows loaded before it.
     The report covers the last `export_days` and is skipped without a `report_folder`. Unless `enforce` is off,
     a failed blocking check stops the run; it is recorded either way.
     """
@@ -52,6 +53,7 @@ class AuditRun:
     tables: AuditTables
     start: date | None = None
     end: date | None = None
+    loaded_since: date | None = None
     roster_kind: str | None = None
     report_folder: str | None = None
     export_days: int = 1
@@ -73,12 +75,12 @@ def bronze(spark: SparkSession, run: AuditRun) -> None:
     roster = store_roster(read_roster(spark, run.roster, run.roster_kind), run.tables, run.run_id)
     rejected = count_records(spark.table(run.tables.rejected_roster))
     unread = checks.check_rows(rejected, {"rejected_roster_input": F.col("records")}, ["rejected_roster_input"])
-    _gate(run, "bronze", checks.source_checks(read_table(spark, run.log), roster).union(unread))
+    _gate(run, "bronze", checks.source_checks(_source_log(spark, run), roster).union(unread))
 
 
 def silver(spark: SparkSession, run: AuditRun) -> None:
     """Conform the window's lookups and the watchlist."""
-    log = store_log(read_table(spark, run.log), run.tables, run.start, run.end)
+    log = store_log(_source_log(spark, run), run.tables, run.start, run.end)
     watchlist = store_watchlist(spark.table(run.tables.roster), run.tables)
     _gate(run, "silver", checks.silver_checks(log, spark.table(run.tables.bad_dates), watchlist))
     spark.sql(f"ALTER TABLE {run.tables.log} SET TBLPROPERTIES ('{_WINDOW_PROPERTY}' = '{run.window_label}')")
@@ -159,7 +161,7 @@ def resume_audit(spark: SparkSession, run: AuditRun) -> list[str]:
 def layer_counts(spark: SparkSession, run: AuditRun) -> DataFrame:
     """Account for the stored rows: one row per table with its `row_count` and, if it is dated, its date span."""
     stored = {
-        "source_log": read_table(spark, run.log),
+        "source_log": _source_log(spark, run),
         "bronze_roster": spark.table(run.tables.roster),
         "silver_log": spark.table(run.tables.log),
         "bad_dates": spark.table(run.tables.bad_dates),
@@ -174,13 +176,18 @@ def layer_counts(spark: SparkSession, run: AuditRun) -> DataFrame:
     return union_by_name(account(name, df) for name, df in stored.items())
 
 
+def _source_log(spark: SparkSession, run: AuditRun) -> DataFrame:
+    log, loaded_at = read_table(spark, run.log), F.col("loaded_at")
+    return log.where(loaded_at.isNull() | (loaded_at >= run.loaded_since)) if run.loaded_since else log
+
+
 def _gate(run: AuditRun, stage: str, results: DataFrame) -> None:
     evaluated = small_table(results)
     _record(run, evaluated.select(F.lit(stage).alias("stage"), "*"), run.tables.checks)
     enforce(evaluated, stop=run.enforce)
 
 
-def _log_outcome(spark: SparkSession, run: AuditRun, stages: list[str], outcome: str, detail: str | None = None) -> None:
+def _log_outcome(spark: SparkSession, run: AuditRun, stages: list[str], outcome: str, detail: str = "") -> None:
     rows = [(stage, outcome, detail, run.start, run.end) for stage in stages]
     _record(run, literal_table(spark, rows, _RUN_LOG_SCHEMA), run.tables.runs)
 

@@ -11,7 +11,7 @@ from sparkprep.functions.casts import money
 from sparkprep.operators.aggregate import price_index, summarize
 from sparkprep.operators.prepare import enforce_schema
 from sparkprep.operators.windows import unique
-from sparkprep.quality.rules import Rule, check_filled, check_range, check_rules, check_unique, enforce
+from sparkprep.quality.rules import Rule, check_filled, check_range, check_rules, check_that, check_unique, enforce
 from sparkprep.sinks.tables import write_table
 from sparkprep.sources.inline import small_table
 from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, SOURCE_FILE, with_lineage
@@ -66,8 +66,12 @@ def run_price_summary(spark: SparkSession, folder: str, schema: str, *, stop: bo
     silver = write_table(conform_quotes(bronze), f"{schema}.silver_quotes", comment="Silver: one typed row per quote.")
     gate(silver, _silver_rules())
 
-    comment = "Gold: quotes per area, category and day."
-    return write_table(summarize_quotes(silver), f"{schema}.gold_quote_summary", "overwrite", comment, _SUMMARY_COMMENTS)
+    return write_table(
+        summarize_quotes(silver),
+        f"{schema}.gold_quote_summary",
+        comment="Gold: quotes per area, category and day.",
+        column_comments=_SUMMARY_COMMENTS,
+    )
 
 
 def conform_quotes(bronze: DataFrame) -> DataFrame:
@@ -93,7 +97,8 @@ def monthly_price_indices(quotes: DataFrame) -> DataFrame:
     The quotes are read and cleansed once, and nothing is stored on the way.
     """
     usable = (
-        quotes.select("quote_id", *ITEM, F.trunc("quoted_on", "month").alias("month_start"), "quantity", money("price_text").alias("price"))
+        quotes.withColumns({"month_start": F.trunc("quoted_on", "month"), "price": money("price_text")})
+        .select("quote_id", *ITEM, "month_start", "quantity", "price")
         .where("price > 0 AND quantity > 0")
         .dropna(subset=[*ITEM, "month_start"])
         .distinct()
@@ -102,8 +107,9 @@ def monthly_price_indices(quotes: DataFrame) -> DataFrame:
     monthly = summarize(usable, [*ITEM, "month_start"], {"p1": mean_price, "q1": F.sum("quantity")})
     # An item now has one row per month, however many quotes it had.
     series = Window.partitionBy(*ITEM).orderBy("month_start")
-    earlier = {name: F.lag(source).over(series) for name, source in (("before", "month_start"), ("p0", "p1"), ("q0", "q1"))}
-    matched = monthly.withColumns(earlier).where(F.add_months("before", 1) == F.col("month_start"))
+    base = {"base_month": F.lag("month_start"), "p0": F.lag("p1"), "q0": F.lag("q1")}
+    paired = monthly.withColumns({name: earlier.over(series) for name, earlier in base.items()})
+    matched = paired.where(F.add_months("base_month", 1) == F.col("month_start"))
     return price_index(matched, [("month_start", *level) for level in INDEX_LEVELS])
 
 
@@ -116,6 +122,7 @@ def run_price_index(quotes: DataFrame, schema: str) -> DataFrame:
 def _silver_rules() -> list[Rule]:
     watched = ("product_id", "outlet_id", "area", "category", "quoted_on", "quantity", "price")
     return [
+        check_that("has_quotes", F.count("*") > 0, blocking=False),
         check_unique("quote_id_unique", ["quote_id"]),
         *(check_filled(f"{name}_filled", name, max_share=_MAX_NULL_SHARE, blocking=False) for name in watched),
         check_range("price_range", "price", 0, 1_000_000, blocking=False),

@@ -36,7 +36,7 @@ def run_repeat_audit(
     """Store the repeats `since_yesterday`, or of the whole log, and report the recent ones. Returns gold."""
     window = None if full_history else since_yesterday(run_date)
     lookups = conform_log(log, *window) if window else conform_log(log)
-    repeats = write_table(same_day_repeats(lookups), tables.repeats, comment="Silver: the latest run's repeated lookups.")
+    repeats = write_table(same_day_repeats(lookups), tables.repeats, comment="Silver: the latest run's repeats.")
     found = not_by_senior_staff(repeats, store_watchlist(roster, tables))
     stored = store_hits(found, tables.repeat_hits, window, GOLD_REPEATS)
 

@@ -30,5 +30,6 @@ def merge_roster_changes(changes: DataFrame, table: str, rejected_table: str) ->
     define_table(spark, table, CURRENT_ROSTER)
     define_table(spark, rejected_table, REJECTED_CHANGES)
     winners, keyless = latest_changes(changes)
-    write_table(keyless.distinct().join(spark.table(rejected_table), "change_id", "left_anti"), rejected_table, "append")
+    newly_rejected = keyless.distinct().join(spark.table(rejected_table), "change_id", "left_anti")
+    write_table(newly_rejected, rejected_table, "append")
     return merge_into(winners, table, [STAFF_KEY], CHANGE_VERSION)

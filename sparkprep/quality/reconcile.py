@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.functions.columns import any_of, as_rows, case_when, column, columns, named
+from sparkprep.operators.filters import drop_null_rows
 from sparkprep.operators.sets import union_by_name
 from sparkprep.sources.inline import literal_table
 from sparkprep.workspace import materialize
@@ -89,6 +90,33 @@ def compare_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) ->
     return listed.select("side", *columns(keys), "row_count")
 
 
+def compare_values(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key on both sides and shared `column_name` whose values differ, each side's lowest as text.
+
+    This finds the drift that totals cannot: trimmed names, lost accents, null for empty text. A repeated key is
+    not joined copy by copy; its lowest and highest value and whether it has nulls must agree.
+    """
+    shared = [name for name in expected.columns if name in actual.columns and name not in keys]
+    sides = {"expected": expected, "actual": actual}
+    stacked = union_by_name(
+        drop_null_rows(df, keys).select(*columns([*keys, *shared]), F.lit(side).alias("_side"))
+        for side, df in sides.items()
+    )
+
+    def span(name: str, side: str) -> Column:
+        here = F.col("_side") == side
+        text = F.when(here, column(name).cast("string"))
+        return F.struct(*named({"low": F.min(text), "high": F.max(text), "nulls": F.bool_or(here & text.isNull())}))
+
+    spans = [
+        F.struct(F.lit(name).alias("column_name"), *(span(name, side).alias(side) for side in sides)) for name in shared
+    ]
+    on_both_sides = F.min("_side") != F.max("_side")
+    per_key = stacked.groupBy(*columns(keys)).agg(F.when(on_both_sides, F.array(*spans)).alias("_spans"))
+    differing = per_key.select(*columns(keys), F.inline("_spans")).where("expected != actual")
+    return differing.withColumns({side: F.col(f"{side}.low") for side in sides})
+
+
 def reconcile(
     expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), tolerance: float = TOLERANCE
 ) -> Reconciliation:

@@ -120,5 +120,6 @@ FROM (SELECT session_id, CASE WHEN json_valid(client_json) AND regexp_matches(cl
 def xml_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per permission that a session was granted."""
     sessions = load(spark, data_dir, "terminal_sessions").select("session_id", "grants_xml")
-    grants = parse.xml_parse(sessions, "grants_xml", "grant", {"grant_name": OWN_TEXT, "grant_level": "@level"}, "grant_no")
+    parts = {"grant_name": OWN_TEXT, "grant_level": "@level"}
+    grants = parse.xml_parse(sessions, "grants_xml", "grant", parts, "grant_no")
     return grants.withColumn("grant_level", from_text("grant_level", T.IntegerType()))

@@ -90,8 +90,9 @@ SELECT seq, upper(subject_name) AS subject_name, lower(actor_name) AS actor_name
 
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote's price and class as numbers, with the count of its values that are none."""
-    quotes = load(spark, data_dir, "price_quotes").selectExpr("quote_id", "price_text AS price", "class_code AS class_no")
-    return prepare.safe_cast(quotes, {"price": MONEY, "class_no": "int"}, failures="failed_casts")
+    quotes = load(spark, data_dir, "price_quotes")
+    texts = quotes.selectExpr("quote_id", "price_text AS price", "class_code AS class_no")
+    return prepare.safe_cast(texts, {"price": MONEY, "class_no": "int"}, failures="failed_casts")
 
 
 SAFE_CAST_SQL = rf"""{WITH_PRICES}
@@ -106,7 +107,8 @@ FROM priced
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster rows that are left after dropping those with any, or with all, identifying fields null."""
     roster = load(spark, data_dir, "roster").select(*IDENTIFYING)
-    return union_by_position({how: filters.drop_null_rows(roster, IDENTIFYING, how) for how in ("any", "all")}, "drop_rule")
+    kept = {how: filters.drop_null_rows(roster, IDENTIFYING, how) for how in ("any", "all")}
+    return union_by_position(kept, "drop_rule")
 
 
 DROP_NULL_ROWS_SQL = """

@@ -109,8 +109,8 @@ seen AS (
     SELECT run_date, count(*) AS hits, count(DISTINCT actor) AS actors, count(DISTINCT subject_id) AS subjects
     FROM days JOIN hits ON lookup_date BETWEEN run_date - 1 AND run_date GROUP BY run_date)
 SELECT *, strftime(run_date, 'Monitoramento%d_%m_%Y') AS subject_line,
-       printf('The audit found %d lookup(s) of senior staff, made by %d user(s) on %d tax id(s). They are listed in %s.',
-              seen.hits, actors, subjects, {report_path_sql("run_date")}) AS body
+       printf('The audit found %d lookup(s) of senior staff, made by %d user(s) on %d tax id(s).', seen.hits, actors,
+              subjects) || ' They are listed in ' || {report_path_sql("run_date")} || '.' AS body
 FROM seen
 """
 
@@ -131,7 +131,8 @@ FROM hits GROUP BY lookup_date
 def with_empty_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits in which senior staff looked up their own name, or one row saying that there are none."""
     own = all_hits(spark, data_dir).where(F.upper("actor_name") == F.upper("subject_name"))
-    return sets.with_empty_marker(own.select("lookup_date", "seq", "actor", "subject_name"), "marker", REPORT_SHEET.marker[1])
+    _, no_records = REPORT_SHEET.marker
+    return sets.with_empty_marker(own.select("lookup_date", "seq", "actor", "subject_name"), "marker", no_records)
 
 
 WITH_EMPTY_MARKER_SQL = f"""{WITH_AUDIT_LAYERS},

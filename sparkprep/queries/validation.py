@@ -123,6 +123,24 @@ def compare_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPARE_KEYS_SQL = f"{_WITH_COMPARISONS} SELECT * FROM by_key"
 
 
+def compare_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that differ between the rows that both sides have."""
+    return reconcile.compare_values(*_both_sides(spark, data_dir), ["seq"])
+
+
+COMPARE_VALUES_SQL = f"""{_WITH_COMPARISONS},
+texts AS (
+    SELECT 'expected' AS side, seq, COLUMNS(* EXCLUDE (seq, export_batch))::VARCHAR FROM legacy_extract
+    UNION ALL BY NAME SELECT 'actual' AS side, seq, COLUMNS(* EXCLUDE (seq, file_name))::VARCHAR FROM actual),
+cells AS (
+    SELECT side, seq, column_name, list_sort(list(DISTINCT cell)) AS seen
+    FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (side, seq)))) GROUP BY ALL)
+SELECT seq, column_name, e.seen[1] AS expected, a.seen[1] AS actual
+FROM cells e JOIN cells a USING (seq, column_name)
+WHERE e.side = 'expected' AND a.side = 'actual' AND e.seen IS DISTINCT FROM a.seen
+"""
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, blanks, distinct values and range of every log column."""
     return profile.profile(load(spark, data_dir, "access_log"))
@@ -139,7 +157,8 @@ PROFILE_COLUMNS_SQL = " UNION ALL ".join(
 
 def profile_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and estimated distinct users, tax ids and lookup keys."""
-    lookups = conform_log(load(spark, data_dir, "access_log")).withColumn("month_start", F.trunc("lookup_date", "month"))
+    log = load(spark, data_dir, "access_log")
+    lookups = conform_log(log).withColumn("month_start", F.trunc("lookup_date", "month"))
     distinct = {"actors": "actor", "subjects": "subject_id", "lookup_keys": "lookup_key"}
     return profile.profile_approximate(lookups, ["month_start"], distinct)
 
@@ -179,8 +198,10 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys without a parent in each of `RELATIONS`."""
 
     def orphans(relation: str, child: str, key: str, parent: str, parent_key: str) -> DataFrame:
-        found = integrity.check_references(load(spark, data_dir, child), load(spark, data_dir, parent), [key], [parent_key])
-        return found.select(F.lit(relation).alias("relation"), F.col(key).cast("string").alias("orphan_key"), "child_rows")
+        children, parents = load(spark, data_dir, child), load(spark, data_dir, parent)
+        return integrity.check_references(children, parents, [key], [parent_key]).select(
+            F.lit(relation).alias("relation"), F.col(key).cast("string").alias("orphan_key"), "child_rows"
+        )
 
     return union_by_name(orphans(relation, *ends) for relation, ends in RELATIONS.items())
 

@@ -107,7 +107,12 @@ def file_outcomes(files: DataFrame, rows: Sequence[DataFrame], rejected: DataFra
 
 
 def dynamic_input(
-    spark: SparkSession, root: str, template: str, values: Sequence[str], schema: T.StructType | str, name: str = "value"
+    spark: SparkSession,
+    root: str,
+    template: str,
+    values: Sequence[str],
+    schema: T.StructType | str,
+    name: str = "value",
 ) -> Picked:
     """Read, in one scan, the CSV files below `root` that a glob picks once `{}` in it is replaced by a value.
 

@@ -60,7 +60,8 @@ def match_files(spark: SparkSession, root: str, globs: list[str]) -> DataFrame:
     entries = _root_entry(spark, root)
     for depth in range(1, max(glob.count("/") for glob in globs) + 2):
         prefixes = {"/".join(glob.split("/")[:depth]) for glob in globs}
-        entries = _open_folders(entries, root, spread=depth > 1, recursive=False).where(matches_any("file_path", sorted(prefixes)))
+        contents = _open_folders(entries, root, spread=depth > 1, recursive=False)
+        entries = contents.where(matches_any("file_path", sorted(prefixes)))
     return _described(entries).where(matches_any("file_path", globs))
 
 

@@ -109,7 +109,8 @@ def under_standard_headers(sheets: Loaded) -> Loaded:
     The lineage columns begin with an underscore, which no standard name does; so does `_unnamed`, the column
     of a header without letters or digits.
     """
-    clashes = standard_headers(sheets.rows).where("collides").groupBy(SOURCE_FILE).agg(F.min("column_name").alias("name"))
+    colliding = standard_headers(sheets.rows).where("collides")
+    clashes = colliding.groupBy(SOURCE_FILE).agg(F.min("column_name").alias("name"))
     clean = skew_safe_join(sheets.rows, clashes.select(SOURCE_FILE), [SOURCE_FILE], "left_anti")
     renamed = clean.withColumn("header", F.transform("header", lambda text: snake_case(text)))
     names = {name: name or "_unnamed" for name in _headers_in_use(renamed)}
@@ -128,9 +129,8 @@ def _data_rows(cells: DataFrame) -> DataFrame:
 
 
 def _pick(headers: Mapping[str, str]) -> list[Column]:
-    return [
-        F.get("cells", F.array_position("header", header).cast("int") - 1).alias(name) for header, name in headers.items()
-    ]
+    places = {name: F.array_position("header", header).cast("int") for header, name in headers.items()}
+    return [F.get("cells", place - 1).alias(name) for name, place in places.items()]
 
 
 def _headers_in_use(cells: DataFrame) -> list[str]:

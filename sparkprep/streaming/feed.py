@@ -21,8 +21,8 @@ class Feed:
     files_per_batch: int = 1_000
     interval: str | None = None
 
-    def read(self, spark: SparkSession, schema: T.StructType, file_format: str = "parquet", **options: str) -> DataFrame:
-        reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    def read(self, spark: SparkSession, schema: T.StructType, kind: str = "parquet", **options: str) -> DataFrame:
+        reader = spark.readStream.format(kind).schema(schema).option("recursiveFileLookup", True)
         # By default Spark ignores a file that was modified a week before the newest one that it has seen.
         return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", **options).load(self.folder)
 

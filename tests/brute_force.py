@@ -54,7 +54,8 @@ def sound_key(name: str) -> str:
 
 def ring_contains(ring: list[tuple[float, float]], x: float, y: float) -> bool:
     edges = zip(ring, ring[1:] + ring[:1])
-    return sum((ay > y) != (by > y) and x < ax + (bx - ax) * (y - ay) / (by - ay) for (ax, ay), (bx, by) in edges) % 2 == 1
+    crossings = [ax + (bx - ax) * (y - ay) / (by - ay) for (ax, ay), (bx, by) in edges if (ay > y) != (by > y)]
+    return sum(x < crossing for crossing in crossings) % 2 == 1
 
 
 def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:

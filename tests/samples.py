@@ -63,7 +63,9 @@ def roster_of(spark: SparkSession, staff: list[tuple] = STAFF, hr_status: str =
     """A roster from rows of name, title, access status and, optionally, tax id and login."""
     given = ("full_name", "title", "access_status", "tax_id", "login")
     rows = ({"hr_status": hr_status} | dict(zip(given, person)) for person in staff)
-    return literal_table(spark, ([row.get(name) for name in ROSTER_COLUMNS] for row in rows), text_struct(ROSTER_COLUMNS))
+    return literal_table(
+        spark, ([row.get(name) for name in ROSTER_COLUMNS] for row in rows), text_struct(ROSTER_COLUMNS)
+    )
 
 
 def put_files(root: Path, files: Mapping[str, str | bytes]) -> str:
@@ -82,21 +84,25 @@ def workbook(sheets: Mapping[str, list[list] | str], **parts: str) -> bytes:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
-    def markup(rows: list[list]) -> str:
-        return "".join(
-            f'<row r="{no}">' + "".join(cell(f"{chr(65 + place)}{no}", value) for place, value in enumerate(row)) + "</row>"
-            for no, row in enumerate(rows, 1)
-        )
+    def markup(no: int, row: list) -> str:
+        cells = "".join(cell(f"{chr(65 + place)}{no}", value) for place, value in enumerate(row))
+        return f'<row r="{no}">{cells}</row>'
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         names = "".join(f'<sheet name="{name}" r:id="id{no}"/>' for no, name in enumerate(sheets, 1))
-        links = "".join(f'<Relationship Id="id{no}" Target="worksheets/sheet{no}.xml"/>' for no, _ in enumerate(sheets, 1))
-        archive.writestr("xl/workbook.xml", f'<workbook {space} xmlns:r="urn:links"><sheets>{names}</sheets></workbook>')
+        links = "".join(
+            f'<Relationship Id="id{no}" Target="worksheets/sheet{no}.xml"/>' for no, _ in enumerate(sheets, 1)
+        )
+        archive.writestr(
+            "xl/workbook.xml", f'<workbook {space} xmlns:r="urn:links"><sheets>{names}</sheets></workbook>'
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         for no, rows in enumerate(sheets.values(), 1):
-            body = rows if isinstance(rows, str) else markup(rows)
-            archive.writestr(f"xl/worksheets/sheet{no}.xml", f"<worksheet {space}><sheetData>{body}</sheetData></worksheet>")
+            body = rows if isinstance(rows, str) else "".join(markup(no, row) for no, row in enumerate(rows, 1))
+            archive.writestr(
+                f"xl/worksheets/sheet{no}.xml", f"<worksheet {space}><sheetData>{body}</sheetData></worksheet>"
+            )
         for name, body in parts.items():
             archive.writestr(f"xl/{name}.xml", f"<part {space}>{body}</part>")
     return content.getvalue()

@@ -27,7 +27,9 @@ def test_frequency_and_top_groups_treat_null_as_a_value(table):
 
 
 def test_cross_tab_and_transpose(table):
-    sales = table([(1, "Saúde", 2), (1, "Saúde", -1), (1, "Lazer", None), (None, "other", 5)], "shop int, `a.b` string, n int")
+    sales = table(
+        [(1, "Saúde", 2), (1, "Saúde", -1), (1, "Lazer", None), (None, "other", 5)], "shop int, `a.b` string, n int"
+    )
     wide = aggregate.cross_tab(sales, ["shop"], "a.b", F.sum("n"), ["Saúde", "Lazer"])
     assert wide.columns == ["shop", "saude", "lazer"]
     assert_rows(wide, [(1, 1, None), (None, None, None)])
@@ -36,7 +38,9 @@ def test_cross_tab_and_transpose(table):
 
 
 def test_the_weight_of_a_missing_value_does_not_count(table):
-    rows = [("a", 10, 1), ("a", 20, 3), ("a", None, 50), ("a", 7, None), ("zero", 5, 1), ("zero", 6, -1), ("none", None, 1)]
+    rows = [
+        ("a", 10, 1), ("a", 20, 3), ("a", None, 50), ("a", 7, None), ("zero", 5, 1), ("zero", 6, -1), ("none", None, 1)
+    ]
     averages = aggregate.weighted_average(table(rows, "key string, v int, w int"), "v", "w", ["key"])
     assert_rows(averages, [("a", 2, 4, 17.5), ("zero", 2, 0, None), ("none", 0, 0, None)])
 
@@ -61,13 +65,17 @@ def test_pearson_is_null_where_it_is_undefined(table):
 
 def test_each_cell_of_the_matrix_uses_its_own_complete_pairs(table):
     df = table([(1, 2, None), (2, 4, 9), (3, 6, 8)], "b int, a int, c int")
-    assert_rows(aggregate.correlation_matrix(df, df.columns), [("a", "b", 3, 1.0), ("a", "c", 2, -1.0), ("b", "c", 2, -1.0)])
+    assert_rows(
+        aggregate.correlation_matrix(df, df.columns), [("a", "b", 3, 1.0), ("a", "c", 2, -1.0), ("b", "c", 2, -1.0)]
+    )
 
 
 def test_price_index_at_two_levels(table):
     items = table([("x", 1.0, 10, 2.0, 5), ("y", 4.0, 5, 4.0, 10)], "kind string, p0 double, q0 int, p1 double, q1 int")
     overall = (None, 2, 40 / 30, 50 / 45, math.sqrt(40 / 30 * 50 / 45))
-    assert_rows(aggregate.price_index(items, [["kind"], []]), [("x", 1, 2.0, 2.0, 2.0), ("y", 1, 1.0, 1.0, 1.0), overall])
+    assert_rows(
+        aggregate.price_index(items, [["kind"], []]), [("x", 1, 2.0, 2.0, 2.0), ("y", 1, 1.0, 1.0, 1.0), overall]
+    )
 
 
 def test_tables_are_ordered_escaped_and_whole(table, any_size):

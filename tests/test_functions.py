@@ -50,7 +50,9 @@ def test_times_ignore_the_session_time_zone(check, configure):
     check(lambda col: dates.seconds_between(start, col), gaps, "timestamp_ntz")
 
 
-@pytest.mark.parametrize("pattern, good", [("dd/MM/yyyy", "01/02/2024"), ("yyyyMMdd", "20240201"), ("d MMM yyyy", "1 Feb 2024")])
+@pytest.mark.parametrize(
+    "pattern, good", [("dd/MM/yyyy", "01/02/2024"), ("yyyyMMdd", "20240201"), ("d MMM yyyy", "1 Feb 2024")]
+)
 def test_parse_datetime_gives_null_for_bad_text(check, pattern, good):
     bad = dict.fromkeys(["1/2/2024", "31/02/2024", good + " later", "", None])
     check(lambda col: dates.parse_datetime(col, pattern), {good: date(2024, 2, 1), **bad})
@@ -66,7 +68,9 @@ def test_report_labels(check):
 
 
 def test_money_rounds_half_away_from_zero_and_refuses_other_text(check):
-    good = {" 12.305 ": "12.31", "-0.005": "-0.01", "+7": "7.00", "9999999999.994": "9999999999.99", "0." + "4" * 60: "0.44"}
+    good = {
+        " 12.305 ": "12.31", "-0.005": "-0.01", "+7": "7.00", "9999999999.994": "9999999999.99", "0." + "4" * 60: "0.44"
+    }
     bad = ["12,30", "R$ 12.30", "#N/D", "1e3", "12.", ".5", "\t1", "9999999999.995", "9" * 60, "", None]
     check(casts.money, {**{written: Decimal(value) for written, value in good.items()}, **dict.fromkeys(bad)})
 
@@ -80,7 +84,10 @@ def test_from_text_is_stricter_than_a_cast(check):
 
 
 def test_tax_ids(check):
-    check(ids.normalize_id, {"001.200.300-40": "120030040", "000.000.000-00": "", "#N/D": "#N/D", " 01": " 01", None: None})
+    check(
+        ids.normalize_id,
+        {"001.200.300-40": "120030040", "000.000.000-00": "", "#N/D": "#N/D", " 01": " 01", None: None},
+    )
     check(ids.format_id, {"120030040": "001.200.300-40", **dict.fromkeys(["123456789012", "12#", "", None])})
 
 
@@ -92,7 +99,10 @@ def test_prefix_flag_ignores_case_but_not_spaces(check):
 
 def test_cleanse_text(check):
     options = {"strip_digits": True, "strip_punctuation": True, "case": "upper"}
-    check(lambda col: text.cleanse_text(col, **options), {"\t d'Ávila  (2)\n": "DÁVILA", "a\u00a0 b": "A\u00a0 B", None: ""})
+    check(
+        lambda col: text.cleanse_text(col, **options),
+        {"\t d'Ávila  (2)\n": "DÁVILA", "a\u00a0 b": "A\u00a0 B", None: ""},
+    )
     check(lambda col: text.cleanse_text(col, collapse_spaces=True, **options), {"\u00a0a - \tb«": "A B«"})
     check(lambda col: text.cleanse_text(col, case="title"), {" ana LIMA 2": "Ana Lima 2"})
 
@@ -103,18 +113,25 @@ def test_small_text_helpers(check):
     check(lambda col: text.regex_replace(col, "(ç)a", "$1", ignore_case=True), {"ÇA ça": "Ç ç"})
     check(lambda col: text.composite_key([col, F.lit(1), col], "|"), {"a": "a|1|a", None: "|1|"})
     check(text.escape_markup, {'<a href="x">&lt;': '&lt;a href="x"&gt;&amp;lt;'})
-    check(lambda col: case_when([(text.is_empty(col), "empty"), (F.lit(None).cast("boolean"), "never")], "full"), {"": "empty", "a": "full"})
+    check(
+        lambda col: case_when([(text.is_empty(col), "empty"), (F.lit(None).cast("boolean"), "never")], "full"),
+        {"": "empty", "a": "full"},
+    )
 
 
 def test_snake_case_is_the_same_for_values_and_for_names(check):
-    cases = {"Gestor(a) E-mail": "gestor_a_e_mail", " Data de Admissa\u0303o ": "data_de_admissao", "Nº 1": "n_1", "#": ""}
+    cases = {
+        "Gestor(a) E-mail": "gestor_a_e_mail", " Data de Admissa\u0303o ": "data_de_admissao", "Nº 1": "n_1", "#": ""
+    }
     cases |= {"LoginAD": "loginad", "SERVIÇOS": "servicos", "already_done": "already_done"}
     check(text.snake_case, cases)
     assert {header: text.snake_case_name(header) for header in cases} == cases
 
 
 def test_sound_key_follows_american_soundex(check):
-    names = ["Ashcraft", "Tymczak", "Pfister", "Honeyman", "Érica d'Ávila", "Conceic\u0327a\u0303o", "Whwh b-b", "Lee2x"]
+    names = [
+        "Ashcraft", "Tymczak", "Pfister", "Honeyman", "Érica d'Ávila", "Conceic\u0327a\u0303o", "Whwh b-b", "Lee2x"
+    ]
     assert [brute_force.sound_key(name) for name in names[:4]] == ["A261", "T522", "P236", "H555"]
     check(text.sound_key, {**{name: brute_force.sound_key(name) for name in names}, "123": None, "": None, None: None})
 

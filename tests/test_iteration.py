@@ -43,11 +43,15 @@ def test_a_long_chain_takes_few_passes_and_loops_are_exposed(table):
 
 
 def test_only_another_known_person_counts_as_manager(table, any_size):
-    rows = [("Top", "top"), ("a", "TOP"), ("A", "0 unknown"), ("b", "top"), ("b", "a"), ("lone", ""), ("", "a"), (None, "a")]
+    rows = [
+        ("Top", "top"), ("a", "TOP"), ("A", "0 unknown"), ("b", "top"), ("b", "a"), ("lone", ""), ("", "a"), (None, "a")
+    ]
     rows += [(f"c{no}", "b") for no in range(9)]
     expected = [("top", "top", 0), ("a", "top", 1), ("b", "top", 2), ("lone", "lone", 0)]
     expected += [(f"c{no}", "top", 3) for no in range(9)]
-    assert_rows(management_chains(table(rows, "email string, manager_email string")), [(*row, False) for row in expected])
+    assert_rows(
+        management_chains(table(rows, "email string, manager_email string")), [(*row, False) for row in expected]
+    )
 
 
 def test_connected_groups_of_a_path_a_star_and_random_links(table):

@@ -3,6 +3,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkprep.audit.store import AuditTables
 from sparkprep.cli import main
@@ -31,7 +32,9 @@ def new_run(spark, schema, tables, tmp_path):
     def build(lookups, **options):
         write_table(log_of(spark, lookups), f"{schema}.log")
         write_table(roster_of(spark), f"{schema}.roster")
-        return AuditRun(f"{schema}.log", f"{schema}.roster", tables, end=END, report_folder=f"{tmp_path}/out", **options)
+        return AuditRun(
+            f"{schema}.log", f"{schema}.roster", tables, end=END, report_folder=f"{tmp_path}/out", **options
+        )
 
     return build
 
@@ -66,8 +69,11 @@ def test_a_clean_run_from_a_workbook_passes_and_matches_its_own_report(spark, ne
     assert "baseline_overall" in values_of(spark.table(tables.checks), "check_name")
     assert values_of(spark.table(tables.profiles), "hits") == [4, 4]
     assert sorted(outcomes(spark, run)) == sorted((stage, "succeeded") for stage in [*daily_audit.STAGES, "run"])
-    assert rows_of(spark.table(tables.roster).select("_source_file", "_batch_id").distinct()) == [(run.roster, run.run_id)]
-    assert all(spark.catalog.getTable(name).description for name in (tables.roster, tables.log, tables.watchlist, tables.hits))
+    lineage = spark.table(tables.roster).select("_source_file", "_batch_id").distinct()
+    assert rows_of(lineage) == [(run.roster, run.run_id)]
+    assert all(
+        spark.catalog.getTable(name).description for name in (tables.roster, tables.log, tables.watchlist, tables.hits)
+    )
 
     for _ in range(2):
         command("alert", f"--run-date {END}")
@@ -105,6 +111,14 @@ def test_a_stopped_run_resumes_from_stored_silver_and_keeps_history(spark, new_r
     assert values_of(spark.table(tables.hits), "seq") == [1, 2, 3, 6, 16]
 
 
+def test_a_bad_date_loaded_long_ago_need_not_stop_a_run(spark, new_run, tables):
+    run = new_run([], loaded_since=START)
+    long_ago = F.lit("2020-01-01").cast("timestamp_ntz")
+    write_table(log_of(spark).withColumn("loaded_at", F.when(F.col("seq") == 12, long_ago)), run.log)
+    run_audit(spark, run, ["bronze", "silver"])
+    assert spark.table(tables.bad_dates).isEmpty() and spark.table(tables.log).count() == 13
+
+
 def test_the_roster_may_be_a_csv_file_with_sheet_headers(spark, new_run, tables, tmp_path):
     put_files(tmp_path, {"staff.csv": "Matricula,Nome ,Status FA\r\n007,Ana Lima,DESLIGADO\r\ncut\r\n"})
     with pytest.raises(QualityError, match="nobody_active"):
@@ -156,11 +170,18 @@ def test_indices_compare_only_items_sold_in_consecutive_months(table):
     def quote(quote_id, product, month, price, quantity):
         return quote_id, product, 1, "N", "food", date(2024, month, 9), price, quantity
 
-    rows = [quote(1, 1, 1, "1.00", 1), *[quote(2, 1, 1, "3.00", 1)] * 2, quote(3, 1, 2, "3.00", 7), quote(4, 1, 2, "0", 9)]
+    rows = [
+        quote(1, 1, 1, "1.00", 1), *[quote(2, 1, 1, "3.00", 1)] * 2, quote(3, 1, 2, "3.00", 7), quote(4, 1, 2, "0", 9)
+    ]
     rows += [quote(5, 2, 1, "1.00", 1), quote(6, 2, 3, "9.00", 1), quote(7, None, 1, "1", 1), quote(8, None, 2, "9", 1)]
-    layout = "quote_id int, product_id int, outlet_id int, area string, category string, quoted_on date, price_text string, quantity int"
+    layout = (
+        "quote_id int, product_id int, outlet_id int, area string, category string, "
+        "quoted_on date, price_text string, quantity int"
+    )
     levels = [("N", "food"), ("N", None), (None, "food"), (None, None)]
-    assert_rows(monthly_price_indices(table(rows, layout)), [(date(2024, 2, 1), *level, 1, 1.5, 1.5, 1.5) for level in levels])
+    assert_rows(
+        monthly_price_indices(table(rows, layout)), [(date(2024, 2, 1), *level, 1, 1.5, 1.5, 1.5) for level in levels]
+    )
 
 
 def test_the_window_defaults_to_the_day_before_the_end(tables):

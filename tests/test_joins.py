@@ -55,7 +55,9 @@ def test_every_row_is_in_one_of_the_three_outputs(left, right, any_size):
     assert_rows(outputs.left_only, left_only)
     assert_rows(outputs.right_only, RIGHT[4:])
     tagged = [("matched", *pair) for pair in pairs] + [("left_only", *row, None, None) for row in left_only]
-    assert_rows(joins.join_tagged(left, right, "key", "key"), tagged + [("right_only", None, None, *r) for r in RIGHT[4:]])
+    assert_rows(
+        joins.join_tagged(left, right, "key", "key"), tagged + [("right_only", None, None, *r) for r in RIGHT[4:]]
+    )
 
 
 def test_join_normalized_returns_the_values_as_written(table):
@@ -69,7 +71,10 @@ def test_a_table_can_be_joined_to_itself(table):
 
 
 def test_join_multiple_keeps_the_keys_of_all_inputs(table):
-    inputs = [table([(key, 1) for key in keys], f"key string, {name} int") for name, keys in dict(x="ab", y="bc", z="c").items()]
+    inputs = [
+        table([(key, 1) for key in keys], f"key string, {name} int")
+        for name, keys in dict(x="ab", y="bc", z="c").items()
+    ]
     assert_rows(joins.join_multiple(inputs, ["key"]), [("a", 1, None, None), ("b", 1, 1, None), ("c", None, 1, 1)])
 
 

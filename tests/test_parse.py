@@ -12,7 +12,9 @@ def documents(table, texts):
 def test_regex_parse_tells_an_empty_group_from_no_match(table):
     df = documents(table, ["x k1=a\nb k2=c", "k3=", "none", None])
     parsed = parse.regex_parse(df, "the.text", "(?s)k([0-9])=(.*)", ["key", "rest"]).drop("the.text")
-    assert_rows(parsed, [(0, True, "1", "a\nb k2=c"), (1, True, "3", ""), (2, False, None, None), (3, False, None, None)])
+    assert_rows(
+        parsed, [(0, True, "1", "a\nb k2=c"), (1, True, "3", ""), (2, False, None, None), (3, False, None, None)]
+    )
 
 
 def test_text_to_columns_takes_the_delimiter_literally(table):
@@ -41,15 +43,23 @@ def test_json_parse_nulls_only_the_mistyped_value(table):
     nothing = (True, None, None, None)
     assert_rows(
         parsed,
-        [(0, True, "é\n", 1, []), (1, True, None, None, ["b", "a"]), (2, True, "", None, None), (3, *nothing), (4, *nothing)],
+        [
+            (0, True, "é\n", 1, []),
+            (1, True, None, None, ["b", "a"]),
+            (2, True, "", None, None),
+            (3, *nothing),
+            (4, *nothing),
+        ],
     )
 
 
 def test_xml_parse_agrees_with_a_strict_parser(table):
     one = '<all><g level="1">a</g></all>'
     texts = [
-        '<all><g level="2"> a &amp; b </g><g/><g level=""> </g><g></g ><x><g>nested</g></x><g><![CDATA[<c>]]> d</g></all>',
-        '<?xml version="1.0"?>\n<!-- <g>no</g> -->\n<root a="1">text<g>a<!-- c -->b</g><gg>no</gg></root >\n<!-- end -->\n',
+        '<all><g level="2"> a &amp; b </g><g/><g level=""> </g><g></g >'
+        '<x><g>nested</g></x><g><![CDATA[<c>]]> d</g></all>',
+        '<?xml version="1.0"?>\n<!-- <g>no</g> -->\n'
+        '<root a="1">text<g>a<!-- c -->b</g><gg>no</gg></root >\n<!-- end -->\n',
         "<g><g>inner</g></g>",
         '<g level="1">the root itself</g>',
         "<all/>",
@@ -67,4 +77,6 @@ def test_xml_parse_agrees_with_a_strict_parser(table):
         for no, element in enumerate(root.findall("g"), 1)
     ]
     assert len(expected) == 8
-    assert_rows(parse.xml_parse(documents(table, texts), "the.text", "g", {"name": "#text", "level": "@level"}), expected)
+    assert_rows(
+        parse.xml_parse(documents(table, texts), "the.text", "g", {"name": "#text", "level": "@level"}), expected
+    )

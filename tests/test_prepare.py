@@ -23,7 +23,8 @@ def test_select_fields_passes_unlisted_columns_through(table):
 
 
 def test_snake_case_columns_refuses_a_collision(table):
-    assert prepare.snake_case_columns(table([], "`Data de Admissão` date, `a.b` int")).columns == ["data_de_admissao", "a_b"]
+    renamed = prepare.snake_case_columns(table([], "`Data de Admissão` date, `a.b` int"))
+    assert renamed.columns == ["data_de_admissao", "a_b"]
     with pytest.raises(ValueError, match="e_mail"):
         prepare.snake_case_columns(table([], "`E-mail` string, `e mail` string"))
 
@@ -82,7 +83,8 @@ def test_a_keyed_sample_takes_whole_keys_whatever_the_layout(spark):
 
 
 def test_unions(table):
-    narrow, wide = table([(1, "a"), (1, "a")], "n int, s string"), table([("", 2**40, 1.5)], "s string, n bigint, x double")
+    narrow = table([(1, "a"), (1, "a")], "n int, s string")
+    wide = table([("", 2**40, 1.5)], "s string, n bigint, x double")
     assert_rows(sets.union_by_name([narrow, wide], distinct=True), [(1, "a", None), (2**40, "", 1.5)])
     stacked = sets.union_by_position({"old": narrow.limit(1), "new": table([(2, "b")], "other int, names string")})
     assert stacked.columns == ["source", "n", "s"]
@@ -102,7 +104,8 @@ def test_a_small_table_must_be_small(spark):
 
 
 @pytest.mark.parametrize(
-    "values, median", [([3, 1, 2], 2.0), ([1, 2, 2, 9, None], 2.0), ([-1, -1, 4, 8], 1.5), (range(30), 14.5), ([None], None)]
+    "values, median",
+    [([3, 1, 2], 2.0), ([1, 2, 2, 9, None], 2.0), ([-1, -1, 4, 8], 1.5), (range(30), 14.5), ([None], None)],
 )
 def test_exact_median(table, as_if_huge, values, median):
     assert_rows(exact_median(table([(value,) for value in values], "`a.b` bigint"), "a.b"), [(median,)])

@@ -75,6 +75,15 @@ def test_null_keys_never_match_and_copies_do_not_matter(table):
     assert_rows(reconcile.compare_keys(old, new, ["id"]), expected)
 
 
+def test_compare_values_finds_drift_that_totals_miss(table):
+    old = table(
+        [(1, "é", 7), (1, "é", 7), (2, None, 1), (3, "x", 2), (3, None, 2), (4, "gone", 0)], "id int, s string, n int"
+    )
+    new = table([(1, "e", 7), (2, "", 2), (3, "x", 1), (None, "keyless", 0)], "id int, s string, n bigint")
+    expected = [(1, "s", "é", "e"), (2, "s", None, ""), (2, "n", "1", "2"), (3, "n", "2", "1"), (3, "s", "x", "x")]
+    assert_rows(reconcile.compare_values(old, new, ["id"]), expected)
+
+
 def test_a_baseline_may_be_a_workbook_a_csv_file_or_a_table(orders, schema, tmp_path):
     lines = [["Key", "unit.price", "weight", "note"], [1, 1.5, 0.25, "a"], [2, 2.5, 0.5, None], [3, None, 0.75, None]]
     text = "".join(",".join(str(value or "") for value in line) + "\r\n" for line in lines)
@@ -90,7 +99,9 @@ def test_a_baseline_may_be_a_workbook_a_csv_file_or_a_table(orders, schema, tmp_
 
 
 def test_every_rule_is_evaluated_and_only_blocking_ones_stop(table, caplog):
-    df = table([(1, "a/b", "A/B"), (1, None, None), (None, "c", None), (9, "d", "D")], "id int, `a.b` string, loud string")
+    df = table(
+        [(1, "a/b", "A/B"), (1, None, None), (None, "c", None), (9, "d", "D")], "id int, `a.b` string, loud string"
+    )
     results = rules.check_rules(
         df,
         [
@@ -118,14 +129,19 @@ def test_orphans_are_counted_per_key(table):
 
 
 def test_lost_and_multiplied_rows_do_not_cancel_out(table):
-    df, lookup = (table([(key,) for key in keys], "key string") for keys in (["one", "two", None], ["one", "two", "two", None]))
+    df, lookup = (
+        table([(key,) for key in keys], "key string") for keys in (["one", "two", None], ["one", "two", "two", None])
+    )
     assert rows_of(integrity.check_join_cardinality(df, lookup, ["key"])) == [(3, 1, 1, 1, 3, False)]
     assert rows_of(integrity.check_join_cardinality(df.limit(0), lookup, ["key"])) == [(0, 0, 0, 0, 0, True)]
 
 
 def test_profile_orders_each_column_in_its_own_type(table):
     moment = datetime(2024, 3, 1, 1, 2, 3, 900_000)
-    df = table([(9, "", moment, None), (10, "b", None, None), (10, "B", moment, None)], "n int, `a.b` string, at timestamp_ntz, x int")
+    df = table(
+        [(9, "", moment, None), (10, "b", None, None), (10, "B", moment, None)],
+        "n int, `a.b` string, at timestamp_ntz, x int",
+    )
     expected = [
         ("n", 3, 0, 0, 2, "9", "10"),
         ("a.b", 3, 0, 1, 3, "", "b"),

@@ -14,7 +14,9 @@ from sparkprep.queries.tables import WITH_AUDIT_LAYERS
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of, rows_of, run_sql, table_rows
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+MODULES = [
+    importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)
+]
 STATED_IN_SQL = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
     for module in MODULES
@@ -33,7 +35,11 @@ def looked_up(folder):
 
 
 def senior_names(folder):
-    senior = (row for row in table_rows(folder, "roster") if (row["title"] or "").upper().startswith(("DIR", "MEMBRO", "PRES")))
+    senior = (
+        row
+        for row in table_rows(folder, "roster")
+        if (row["title"] or "").upper().startswith(("DIR", "MEMBRO", "PRES"))
+    )
     return {row["full_name"].upper() for row in senior if row["full_name"]}
 
 
@@ -54,7 +60,12 @@ def test_fuzzy_match(spark, folder):
 def test_phonetic_match(spark, folder):
     seniors = {name: brute_force.sound_key(name) for name in senior_names(folder)}
     sounds = ((name, brute_force.sound_key(name), count) for name, count in looked_up(folder).items())
-    expected = [(name, senior, key, count) for name, key, count in sounds for senior in seniors if key and key == seniors[senior]]
+    expected = [
+        (name, senior, key, count)
+        for name, key, count in sounds
+        for senior in seniors
+        if key and key == seniors[senior]
+    ]
     assert_rows(matching.phonetic_match(spark, folder), expected)
 
 

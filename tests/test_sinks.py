@@ -25,7 +25,9 @@ from tests.samples import log_of
 from tests.support import assert_rows, rows_of, values_of
 
 # Made up to trip writers: quotes, separators, line breaks, markup and the usual null markers.
-ODD_TEXTS = ["", None, " a ", "007", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "é😀", "\\N", "#", "<&>"]
+ODD_TEXTS = [
+    "", None, " a ", "007", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "é😀", "\\N", "#", "<&>"
+]
 
 DAILY = tables.TableSpec("day date, `n.o` int", "It's daily.", {"n.o": "A number."}, ["day"], ["n.o"])
 
@@ -61,7 +63,9 @@ def test_write_table_replaces_rows_and_schema_or_appends(spark, schema, table):
 
 
 def test_clustered_files_hold_one_date_each_in_order(spark, schema):
-    rows = spark.range(300).selectExpr("nullif(date'2024-03-01' + int(id % 3), date'2024-03-03') AS day", "hash(id) AS `n.o`")
+    rows = spark.range(300).selectExpr(
+        "nullif(date'2024-03-01' + int(id % 3), date'2024-03-03') AS day", "hash(id) AS `n.o`"
+    )
     assert rows_of(tables.write_clustered(rows, f"{schema}.t", DAILY).select("day", "`n.o`")) == rows_of(rows)
     files = list(folder_of(spark, f"{schema}.t").glob("day=*/*.parquet"))
     assert len(files) == 3
@@ -84,7 +88,9 @@ def test_replace_range_touches_only_its_dates(spark, schema, table):
         stored = tables.replace_range(table(rows, DAILY.schema), name, DAILY, march(2), march(4))
         return rows_of(stored.select(F.day("day"), "`n.o`"))
 
-    tables.write_clustered(table([(day, 1) for day in (None, march(1), march(2), march(3), march(5))], DAILY.schema), name, DAILY)
+    tables.write_clustered(
+        table([(day, 1) for day in (None, march(1), march(2), march(3), march(5))], DAILY.schema), name, DAILY
+    )
     outside = set(folder_of(spark, name).glob("day=2024-03-0[15]/*"))
     for _ in range(2):
         assert replace([(march(2), 2), (march(4), 2)]) == [(None, 1), (1, 1), (2, 2), (4, 2), (5, 1)]
@@ -99,7 +105,8 @@ def test_replace_range_touches_only_its_dates(spark, schema, table):
 def test_a_range_is_emptied_by_a_result_that_turns_out_empty(spark, schema, table):
     name = f"{schema}.t"
     tables.write_clustered(table([(march(2), 1)], DAILY.schema), name, DAILY)
-    nothing = spark.range(9).join(spark.range(9).where("id * id < 0"), "id").selectExpr("date'2024-03-02' day", "int(id) `n.o`")
+    unmatched = spark.range(9).join(spark.range(9).where("id * id < 0"), "id")
+    nothing = unmatched.selectExpr("date'2024-03-02' day", "int(id) `n.o`")
     assert tables.replace_range(nothing, name, DAILY, march(2), march(2)).isEmpty()
 
 
@@ -128,7 +135,9 @@ def test_merges_respect_versions_and_a_failure_changes_nothing(spark, schema, ta
 
 
 def test_a_csv_export_loses_nothing_and_replaces_the_last_one(spark, table, tmp_path):
-    rows = [(text, no, datetime(2024, 3, 10, 2, 30, 0, no), Decimal(no) / 100, text) for no, text in enumerate(ODD_TEXTS)]
+    rows = [
+        (text, no, datetime(2024, 3, 10, 2, 30, 0, no), Decimal(no) / 100, text) for no, text in enumerate(ODD_TEXTS)
+    ]
     df = table([*rows, (None,) * 5], "`a.b` string, no int, at timestamp_ntz, price decimal(5,2), last string")
     write_csv(df.union(df), str(tmp_path))
     write_csv(df, str(tmp_path))
@@ -147,7 +156,10 @@ def test_fan_out_gives_all_sinks_one_result_and_cleans_up_after_a_failure(spark)
         raise OSError("the disk is full")
 
     with pytest.raises(OSError):
-        fan_out(spark.range(5).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("id")), [keep, keep, fail, keep])
+        fan_out(
+            spark.range(5).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("id")),
+            [keep, keep, fail, keep],
+        )
     assert len(seen) == 2 and seen[0] == seen[1]
     copy = Path(path_part(seen[0][1][0])).parent
     assert copy.parent == Path(path_part(shared_folder(spark))) and not copy.exists()
@@ -155,7 +167,9 @@ def test_fan_out_gives_all_sinks_one_result_and_cleans_up_after_a_failure(spark)
 
 def test_a_database_table_is_replaced_appended_to_and_read_in_shares(spark, table):
     database = embedded_database()
-    df = table([(no * no or None, text, march(1)) for no, text in enumerate(ODD_TEXTS)], "id bigint, text string, day date")
+    df = table(
+        [(no * no or None, text, march(1)) for no, text in enumerate(ODD_TEXTS)], "id bigint, text string, day date"
+    )
     for mode in ("overwrite", "overwrite", "append"):
         write_jdbc(df, database, "texts", mode, connections=2)
     with pytest.raises(SparkRuntimeException):
@@ -169,7 +183,9 @@ def test_a_database_table_is_replaced_appended_to_and_read_in_shares(spark, tabl
 def test_the_database_itself_picks_the_month(spark):
     database = embedded_database()
     texts = ["01/02/2024", "29/02/2024", "30/02/2024", "01/02/2024 ", "1/02/2024", "01/02/2023", "ab/02/2024", "", None]
-    write_jdbc(log_of(spark, [(seq, "u", "x", text) for seq, text in enumerate(texts)]), database, "access_log", "append")
+    write_jdbc(
+        log_of(spark, [(seq, "u", "x", text) for seq, text in enumerate(texts)]), database, "access_log", "append"
+    )
     assert values_of(extract_month(spark, database, "access_log", date(2024, 2, 10)), "seq") == [0, 1]
 
 
@@ -180,11 +196,16 @@ def test_a_connection_does_not_print_its_credentials():
 
 def test_workbooks_keep_every_text_and_long_numbers(spark, table, tmp_path):
     texts = [*ODD_TEXTS, "\x00\x1b", "_x0041_", "_x0041\x01", "x" * 40_000]
-    df = table([("Março/r.xlsx", 2**62 + no, text, no / 4) for no, text in enumerate(texts)], "path string, id bigint, `a.b` string, x double")
+    df = table(
+        [("Março/r.xlsx", 2**62 + no, text, no / 4) for no, text in enumerate(texts)],
+        "path string, id bigint, `a.b` string, x double",
+    )
     write_reports(df, str(tmp_path), "path", SheetFormat("A & B", {"a.b": "<Text>"}, order_by=["id"]))
     read = read_workbooks(spark, str(tmp_path), "A & B").rows
     assert read.columns[2:] == ["id", "<Text>", "x"]
-    assert_rows(read, [("Março/r.xlsx", no + 2, str(2**62 + no), text or None, f"{no / 4:g}") for no, text in enumerate(texts)])
+    assert_rows(
+        read, [("Março/r.xlsx", no + 2, str(2**62 + no), text or None, f"{no / 4:g}") for no, text in enumerate(texts)]
+    )
 
 
 def test_each_report_is_written_marked_or_refused(table, tmp_path, any_size):
@@ -194,8 +215,12 @@ def test_each_report_is_written_marked_or_refused(table, tmp_path, any_size):
     for rows in (df.withColumn("n", F.lit(0)), df):
         manifest = write_reports(rows, str(tmp_path), "path", sheet, expected)
     assert_rows(manifest, [("a.xlsx", 2, "written"), ("big.xlsx", 9, "too_large"), ("sub/none.xlsx", 0, "marker")])
-    written = {path.name: brute_force.workbook_cells(path.read_bytes())["S"] for path in tmp_path.rglob("*") if path.is_file()}
-    assert written == {"a.xlsx": {1: {1: "n"}, 2: {1: "1"}, 3: {1: "2"}}, "none.xlsx": {1: {1: "LOG"}, 2: {1: "nothing"}}}
+    written = {
+        path.name: brute_force.workbook_cells(path.read_bytes())["S"] for path in tmp_path.rglob("*") if path.is_file()
+    }
+    assert written == {
+        "a.xlsx": {1: {1: "n"}, 2: {1: "1"}, 3: {1: "2"}}, "none.xlsx": {1: {1: "LOG"}, 2: {1: "nothing"}}
+    }
 
 
 @pytest.mark.parametrize("path", [None, "../outside.xlsx"])

@@ -23,7 +23,12 @@ MOMENT = datetime(2024, 3, 1, 10, 0, 7)
 def test_csv_keeps_text_whole_and_sets_bad_records_aside(spark, tmp_path):
     good = f'1," a,""b""\r\nc\\",{MOMENT}\r\n\r\n,007 ,\n\n2,"","{MOMENT}"\r\n3,#,\r\n'
     bad = "1,few\n1,many,,\nx,mistyped,\n1,mistyped,2024-03-01\n"
-    files = {"a b+%/x.CSV": "id,text,at\r\n" + good + bad, "header.csv": "id,text,at\n", "empty.csv": "", "x.csv.tmp": "h\n9,a,\n"}
+    files = {
+        "a b+%/x.CSV": "id,text,at\r\n" + good + bad,
+        "header.csv": "id,text,at\n",
+        "empty.csv": "",
+        "x.csv.tmp": "h\n9,a,\n",
+    }
     rows, rejected = records.read_csv(spark, put_files(tmp_path, files), TYPED)
     expected = [(1, ' a,"b"\r\nc\\', MOMENT), (None, "007 ", None), (2, None, MOMENT), (3, "#", None)]
     assert_rows(rows, [("a b+%/x.CSV", *row) for row in expected])
@@ -45,7 +50,9 @@ def test_inference_spares_the_columns_kept_as_text(spark, tmp_path):
 
 def test_a_broken_json_line_spares_its_neighbours(spark, tmp_path):
     good = [f'{{"id": 1, "text": " \\u00e9\\n", "at": "{MOMENT}", "extra": [1]}}\r', '{"text": "", "id": null}', "{}"]
-    bad = ['{"id": 2, "text": "cu', '{"id": "3"}', '{"id": 1.5}', '{"at": "today"}', '[{"id": 4}]', '{"id": 5} x', "null"]
+    bad = [
+        '{"id": 2, "text": "cu', '{"id": "3"}', '{"id": 1.5}', '{"at": "today"}', '[{"id": 4}]', '{"id": 5} x', "null"
+    ]
     lines = [good[0], *bad[:4], "", good[1], *bad[4:], good[2]]
     rows, rejected = records.read_json(spark, put_files(tmp_path, {"x.Json": "\n".join(lines), "e.json": ""}), TYPED)
     assert_rows(rows.drop("_source_file"), [(1, " é\n", MOMENT), (None, "", None), (None, None, None)])
@@ -53,21 +60,41 @@ def test_a_broken_json_line_spares_its_neighbours(spark, tmp_path):
 
 
 def test_a_broken_xml_file_gives_no_rows_at_all(spark, tmp_path):
-    body = f'<r id="1"><text> a &amp; b </text><at>{MOMENT}</at></r>\n<r id="x"><text> </text><at>no</at></r><r><text/></r>'
+    body = f'<r id="1"><text> a &amp; b </text><at>{MOMENT}</at></r>\n'
+    body += '<r id="x"><text> </text><at>no</at></r><r><text/></r>'
     whole = f'<?xml version="1.0" encoding="UTF-8"?>\n<all>{body}</all>\n'
-    files = {"good.XML": whole, "none.xml": "<all/>", "cut.xml": whole[:-9], "twice.xml": f"<all>{body}</all>" * 2, "empty.xml": ""}
+    files = {
+        "good.XML": whole,
+        "none.xml": "<all/>",
+        "cut.xml": whole[:-9],
+        "twice.xml": f"<all>{body}</all>" * 2,
+        "empty.xml": "",
+    }
     rows, rejected = records.read_xml(spark, put_files(tmp_path, files), TYPED, "r", attributes=["id"])
-    assert_rows(rows, [("good.XML", 1, " a & b ", MOMENT), ("good.XML", None, " ", None), ("good.XML", None, None, None)])
+    assert_rows(
+        rows, [("good.XML", 1, " a & b ", MOMENT), ("good.XML", None, " ", None), ("good.XML", None, None, None)]
+    )
     assert values_of(rejected, "_source_file") == ["cut.xml", "empty.xml", "twice.xml"]
 
 
 def test_the_listing_has_empty_hidden_and_deep_files(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    files = {"top.csv": "é", "a/_hidden.csv": "", "a/b/c/d/e f.csv": "xyz", "a/no.CSV": "", "a/no.csv.tmp": "", "dir.csv/x": ""}
+    files = {
+        "top.csv": "é",
+        "a/_hidden.csv": "",
+        "a/b/c/d/e f.csv": "xyz",
+        "a/no.CSV": "",
+        "a/no.csv.tmp": "",
+        "dir.csv/x": "",
+    }
     root = put_files(tmp_path, files)
     for name in files:
         os.utime(tmp_path / name, (0, 86_400.9))
-    expected = [("top.csv", "", "top.csv", 2), ("a/_hidden.csv", "a", "_hidden.csv", 0), ("a/b/c/d/e f.csv", "a/b/c/d", "e f.csv", 3)]
+    expected = [
+        ("top.csv", "", "top.csv", 2),
+        ("a/_hidden.csv", "a", "_hidden.csv", 0),
+        ("a/b/c/d/e f.csv", "a/b/c/d", "e f.csv", 3),
+    ]
     assert_rows(list_files(spark, f"file:{root}/", "*.csv"), [(*row, datetime(1970, 1, 2)) for row in expected])
     with pytest.raises(FileNotFoundError):
         list_files(spark, f"{root}/missing")
@@ -85,7 +112,9 @@ def test_dynamic_input_opens_only_the_picked_files(spark, tmp_path, configure):
 
 
 def test_workbook_columns_are_found_by_trimmed_header(spark, tmp_path):
-    sheet = [["Extra", " Id ", None, "Name", "Name"], ["x", "007", "unnamed", " Ana ", "second"], [], [None, ""], [None, 42]]
+    sheet = [
+        ["Extra", " Id ", None, "Name", "Name"], ["x", "007", "unnamed", " Ana ", "second"], [], [None, ""], [None, 42]
+    ]
     files = {
         "a b/staff.XLSX": workbook({"Notes": [["Id"], ["no"]], "Staff": sheet}),
         "headless.xlsx": workbook({"Staff": [[], ["lost"]]}),
@@ -97,11 +126,16 @@ def test_workbook_columns_are_found_by_trimmed_header(spark, tmp_path):
     }
     root = put_files(tmp_path, files)
     rows, rejected = workbooks.read_workbooks(spark, root, "Staff", {"Name": "name", "Id": "id", "Missing": "missing"})
-    expected = [("a b/staff.XLSX", 2, " Ana ", "007"), ("a b/staff.XLSX", 5, None, "42"), ("headless.xlsx", 2, None, None)]
+    expected = [
+        ("a b/staff.XLSX", 2, " Ana ", "007"), ("a b/staff.XLSX", 5, None, "42"), ("headless.xlsx", 2, None, None)
+    ]
     assert_rows(rows, [(*row, None) for row in expected])
     reasons = {row._source_file: row.reason.split(":")[0] for row in rejected.collect()}
-    assert reasons == {"other.xlsx": "no sheet named Staff", **dict.fromkeys(["cut.xlsx", "torn.xlsx", "empty.xlsx"], "unreadable")}
-    assert workbooks.read_workbooks(spark, f"{root}/a b/staff.XLSX", "Staff").rows.columns[2:] == ["Extra", "Id", "Name"]
+    assert reasons == {
+        "other.xlsx": "no sheet named Staff", **dict.fromkeys(["cut.xlsx", "torn.xlsx", "empty.xlsx"], "unreadable")
+    }
+    as_headed = workbooks.read_workbooks(spark, f"{root}/a b/staff.XLSX", "Staff")
+    assert as_headed.rows.columns[2:] == ["Extra", "Id", "Name"]
 
 
 def test_every_kind_of_cell_is_read_as_text(spark, tmp_path):
@@ -120,8 +154,10 @@ def test_every_kind_of_cell_is_read_as_text(spark, tmp_path):
     }
     content = workbook(
         {"S": f"<row>{''.join(cells)}</row>"},
-        sharedStrings="<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si><si><t>a_x000D_b_x005F_x0041_</t></si>",
-        styles='<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0"/></numFmts>'
+        sharedStrings="<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si>"
+        "<si><t>a_x000D_b_x005F_x0041_</t></si>",
+        styles='<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0"/></numFmts>'
         '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>',
     )
     read = workbooks.read_cells(spark, put_files(tmp_path, {"x.xlsx": content}), ["S"])

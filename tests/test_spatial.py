@@ -10,12 +10,16 @@ RINGS = "zone int, vertices array<struct<x: double, y: double>>"
 
 
 def points_table(table, positions):
-    return table([(no, *position) for no, position in enumerate(positions + NO_POSITIONS)], "id int, lon double, lat double")
+    return table(
+        [(no, *position) for no, position in enumerate(positions + NO_POSITIONS)], "id int, lon double, lat double"
+    )
 
 
 def test_spatial_match_equals_testing_every_pair(table, any_size):
     chance = random.Random(1)
-    star = [(math.cos(no * math.pi / 50) * (1 + no % 2), math.sin(no * math.pi / 50) * (1 + no % 2)) for no in range(100)]
+    star = [
+        (math.cos(no * math.pi / 50) * (1 + no % 2), math.sin(no * math.pi / 50) * (1 + no % 2)) for no in range(100)
+    ]
     rings = [
         star,
         [*reversed(star), star[-1]],
@@ -26,7 +30,9 @@ def test_spatial_match_equals_testing_every_pair(table, any_size):
         [(1.0, 1.0)] * 3,
     ]
     square = [(-9.0, -9.0), (9.0, -9.0), (9.0, 9.0), (-9.0, 9.0)]
-    invalid = [None, [], square[:2], *([*square, odd] for odd in (None, (None, 0.0), (math.nan, 0.0), (0.0, -math.inf)))]
+    invalid = [
+        None, [], square[:2], *([*square, odd] for odd in (None, (None, 0.0), (math.nan, 0.0), (0.0, -math.inf)))
+    ]
     positions = [(0.0, 0.0), (180.0, 90.0), (-180.0, -90.0), *[(0.25, 0.5)] * 9]
     positions += [(chance.uniform(-2.5, 2.5), chance.uniform(-2.5, 2.5)) for _ in range(400)]
 
@@ -53,7 +59,9 @@ def test_trade_area_equals_measuring_every_pair(table, any_size):
             near = (lon + chance.uniform(-spread, spread) + 180) % 360 - 180, lat + chance.uniform(-0.7, 0.7)
             positions.append((near[0], max(-90.0, min(90.0, near[1]))))
 
-    centres = table([(no, *c) for no, c in enumerate(circles + invalid)], "centre int, lon double, lat double, radius_km double")
+    centres = table(
+        [(no, *c) for no, c in enumerate(circles + invalid)], "centre int, lon double, lat double, radius_km double"
+    )
     expected = [
         (centre, no, distance)
         for centre, (*middle, radius) in enumerate(circles)

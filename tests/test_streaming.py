@@ -58,7 +58,10 @@ def test_each_landed_file_is_ingested_once(spark, schema, feed):
     crash_and_restart(feed, job)
     job(feed)
     stored = spark.table(bronze)
-    assert_rows(stored.select("_source_file", "id", "note"), [(name, "01", " a\nb") for name in ("day 1/a.csv", "day 2/again.CSV")])
+    assert_rows(
+        stored.select("_source_file", "id", "note"),
+        [(name, "01", " a\nb") for name in ("day 1/a.csv", "day 2/again.CSV")],
+    )
     assert len(set(values_of(stored, "_batch_id"))) == 2 and None not in values_of(stored, "_ingested_at")
     assert values_of(spark.table(rejected), "_source_file") == ["day 1/a.csv", "day 2/again.CSV"]
 
@@ -95,9 +98,14 @@ def test_a_redelivery_in_a_later_batch_is_no_repeat(spark, schema, feed):
         audit.stream_repeat_lookups(spark, source, f"{schema}.repeats", f"{schema}.seen")
 
     once = (1, "u", "x", "01/03/2024")
-    arrive(feed, log_of(spark, [once, (5, None, "y", "01/03/2024"), (6, "u", "z", "29/02/2024"), (7, "u", "z", "29/02/2024")]))
+    arrive(
+        feed,
+        log_of(spark, [once, (5, None, "y", "01/03/2024"), (6, "u", "z", "29/02/2024"), (7, "u", "z", "29/02/2024")]),
+    )
     job(feed)
-    arrive(feed, log_of(spark, [once, (2, "", "y", "01/03/2024"), (9, "", "y", "01/03/2024"), (8, "u", "x", "1/3/2024")]))
+    arrive(
+        feed, log_of(spark, [once, (2, "", "y", "01/03/2024"), (9, "", "y", "01/03/2024"), (8, "u", "x", "1/3/2024")])
+    )
     crash_and_restart(feed, job)
     groups = spark.table(f"{schema}.repeats").select("first_seq", "actor", "lookup_date", "repeats", "last_seq")
     assert_rows(groups, [(2, "", END, 2, 9), (6, "u", START, 1, 7)])
@@ -105,7 +113,10 @@ def test_a_redelivery_in_a_later_batch_is_no_repeat(spark, schema, feed):
 
 def test_an_older_change_never_overwrites_a_newer_one(spark, schema, table, feed):
     def changes(*rows):
-        given = [dict(change_id=no, changed_at=datetime(2024, 3, day), employee_no=key, title=title) for no, day, key, title in rows]
+        given = [
+            dict(change_id=no, changed_at=datetime(2024, 3, day), employee_no=key, title=title)
+            for no, day, key, title in rows
+        ]
         return table([[row.get(name) for name in CHANGE_SCHEMA.names] for row in given], CHANGE_SCHEMA)
 
     def job(source):
@@ -113,7 +124,12 @@ def test_an_older_change_never_overwrites_a_newer_one(spark, schema, table, feed
 
     arrive(feed, changes((1, 5, "a", "newest"), (2, 5, "b", "first"), (3, 5, "", "keyless")))
     job(feed)
-    arrive(feed, changes((4, 4, "a", "late"), (5, 5, "b", None), (5, 5, "b", None), (6, 1, "c", "hired"), (7, 1, None, "keyless")))
+    arrive(
+        feed,
+        changes(
+            (4, 4, "a", "late"), (5, 5, "b", None), (5, 5, "b", None), (6, 1, "c", "hired"), (7, 1, None, "keyless")
+        ),
+    )
     crash_and_restart(feed, job)
     current = spark.table(f"{schema}.roster").select("employee_no", "change_id", "title")
     assert_rows(current, [("a", 1, "newest"), ("b", 5, None), ("c", 6, "hired")])
