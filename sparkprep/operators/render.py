@@ -1,59 +1,60 @@
-"""Rows as HTML tables, for report messages."""
+"""Rows as HTML tables, for report messages. Rows ascend by `order_by`, and null shows as empty."""
 
 from __future__ import annotations
 
 import html
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import column, columns
 from sparkprep.functions.text import escape_markup, null_as_empty
-from sparkprep.operators.ordering import POSITION
 from sparkprep.operators.skew import group_rows
-from sparkprep.operators.windows import BLOCK, Order, block_of, by_group_size
+from sparkprep.operators.windows import BLOCK, Order, block_of, by_group_size, with_group_measures
 
 # One text value cannot pass 2 GB, and building it takes a multiple of its size.
 MAX_TABLE_BYTES = 1 << 30
 
 
 def render_pages(df: DataFrame, by: Sequence[str], cols: Sequence[str], order_by: Order) -> DataFrame:
-    """Each group's `<tr>` rows as `html` pages of bounded length, each with its `rows` and its `page_no` from 1.
+    """Each group's `<tr>` rows as `html` pages of bounded length, with their `rows` and their `page_no` from 1.
 
     An ordinary group is one page. A hot group's pages are rendered by many tasks, so any size works.
+    `group_bytes` is the size of all pages of the group.
     """
     cells = [null_as_empty(escape_markup(column(name).cast("string"))) for name in cols]
     table_row = F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
-    page = [F.min(POSITION).alias("_first"), F.count("*").alias("rows"), _joined(table_row, POSITION).alias("html")]
+    page = [F.count("*").alias("rows"), _joined(table_row, order_by).alias("html")]
+    page_bytes = F.octet_length("html").cast("bigint")
 
-    def ordinary(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn(POSITION, F.row_number().over(window)).groupBy(*columns(by)).agg(*page)
+    def ordinary(rows: DataFrame, _: WindowSpec) -> DataFrame:
+        return rows.groupBy(*columns(by)).agg(*page).withColumns({"page_no": F.lit(1), "group_bytes": page_bytes})
 
-    def hot(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*columns(by), block_of(group_rows(df.sparkSession)).alias(BLOCK)).agg(*page)
+    def hot(rows: DataFrame, _: int) -> DataFrame:
+        blocks = rows.withColumn(BLOCK, block_of(group_rows(df.sparkSession)))
+        extent = {"_first": F.min(BLOCK), "group_bytes": F.sum(F.octet_length(table_row))}
+        page_no = (F.col(BLOCK) - F.col("_first") + 1).cast("int").alias("page_no")
+        return with_group_measures(blocks, by, extent).groupBy(*columns(by), page_no, "group_bytes").agg(*page)
 
-    page_no = F.row_number().over(Window.partitionBy(*columns(by)).orderBy("_first"))
-    return by_group_size(df, by, order_by, ordinary, hot).withColumn("page_no", page_no).drop("_first")
+    return by_group_size(df, by, order_by, ordinary, hot)
 
 
 def render_tables(
     df: DataFrame, by: Sequence[str], cols: Sequence[str], order_by: Order, max_bytes: int = MAX_TABLE_BYTES
 ) -> DataFrame:
-    """One row per group with its number of `rows` and its complete `html` table. Null shows as empty.
+    """One row per group with its number of `rows` and its complete `html` table.
 
     A table is a single value, so one beyond `max_bytes` fails the job rather than an executor. It is never
     cut short; deliver such groups with `render_pages`.
     """
     head = "".join(f"<th>{html.escape(name, quote=False)}</th>" for name in cols)
-    size = F.sum(F.octet_length("html")).over(Window.partitionBy(*columns(by)))
     too_large = F.raise_error(F.lit(f"a table is larger than {max_bytes} bytes; use render_pages"))
-    pages = render_pages(df, by, cols, order_by).withColumn(
-        "html", F.when(size <= max_bytes, F.col("html")).otherwise(too_large)
-    )
-    table = F.concat(F.lit(f"<table><tr>{head}</tr>"), _joined(F.col("html"), "page_no"), F.lit("</table>"))
+    page = F.when(F.col("group_bytes") <= max_bytes, F.col("html")).otherwise(too_large)
+    table = F.concat(F.lit(f"<table><tr>{head}</tr>"), _joined(page, ["page_no"]), F.lit("</table>"))
+    pages = render_pages(df, by, cols, order_by)
     return pages.groupBy(*columns(by)).agg(F.sum("rows").alias("rows"), table.alias("html"))
 
 
-def _joined(text: Column, place: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))["text"], "")
+def _joined(text: Column, order_by: Order) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*columns(order_by), text.alias("_text"))))["_text"], "")

@@ -8,12 +8,13 @@ read once to find the hot groups and again for the result, so materialize one th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ColumnOrName, column, columns
+from sparkprep.functions.columns import ColumnOrName, column, columns, named
 from sparkprep.operators.ordering import POSITION, number_rows
 from sparkprep.operators.skew import group_rows, hot_keys, join_hot_keys, skew_safe_join
 
@@ -27,17 +28,16 @@ def by_group_size(
     by: Sequence[str],
     order_by: Order,
     ordinary: Callable[[DataFrame, WindowSpec], DataFrame],
-    hot: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame, int], DataFrame],
     distinct: bool = False,
 ) -> DataFrame:
-    """Stack `ordinary(rows, window)` for the groups that fit a task and `hot(numbered rows)` for the others."""
+    """Stack `ordinary(rows, window)` for groups that fit a task and `hot(numbered rows, count)` for the others."""
 
     def once(rows: DataFrame) -> DataFrame:
         return rows.distinct() if distinct else rows
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        numbered, _ = number_rows(once(rows), [*by, *order_by])
-        return hot(numbered).drop(POSITION, BLOCK)
+        return hot(*number_rows(once(rows), [*by, *order_by])).drop(POSITION, BLOCK)
 
     if not by:
         return in_blocks(df)
@@ -54,6 +54,16 @@ def block_of(size: int, shift: int = 0) -> Column:
     return F.expr(f"({POSITION} + {shift}) div {size}")
 
 
+def with_group_measures(df: DataFrame, by: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates of each row's whole group, without bringing the group's rows together as a window would."""
+    if not by:
+        totals = df.agg(F.struct(*named(measures))).scalar()
+        return df.withColumn("_totals", totals).select("*", "_totals.*").drop("_totals")
+    # Inside a struct, null keys match each other.
+    keyed = df.withColumn("_group", F.struct(*columns(by)))
+    return skew_safe_join(keyed, keyed.groupBy("_group").agg(*named(measures)), ["_group"]).drop("_group")
+
+
 def multi_row_formula(
     df: DataFrame,
     by: Sequence[str],
@@ -75,7 +85,7 @@ def multi_row_formula(
     def ordinary(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns(dict(formulas(window)))
 
-    def hot(rows: DataFrame) -> DataFrame:
+    def hot(rows: DataFrame, _: int) -> DataFrame:
         overlapping = rows.withColumn(BLOCK, F.explode(F.sequence(block_of(size, -after), block_of(size, before))))
         return ordinary(overlapping, _block_window(by)).where(F.col(BLOCK) == block_of(size))
 
@@ -111,13 +121,11 @@ def tile(df: DataFrame, n: int, by: Sequence[str], order_by: Order, name: str =
     def ordinary(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn(name, F.ntile(n).over(window))
 
-    def hot(rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *columns(by)))
-        extents = keyed.groupBy("_group").agg(F.min(POSITION).alias("_first"), F.count("*").alias("_rows"))
+    def hot(rows: DataFrame, _: int) -> DataFrame:
+        measured = with_group_measures(rows, by, {"_first": F.min(POSITION), "_rows": F.count("*")})
         place, size, larger = f"({POSITION} - _first)", f"(_rows div {n})", f"(_rows % {n})"
         number = f"greatest({place} div ({size} + 1), ({place} - {larger}) div nullif({size}, 0)) + 1"
-        tiled = skew_safe_join(keyed, extents, ["_group"]).withColumn(name, F.expr(number).cast("int"))
-        return tiled.drop("_group", "_first", "_rows")
+        return measured.withColumn(name, F.expr(number).cast("int")).drop("_group", "_first", "_rows")
 
     if n < 1:
         raise ValueError("there must be at least one tile")
@@ -158,24 +166,27 @@ def _accumulate(
     per_block: Callable[[Column], Column],
     distinct: bool = False,
 ) -> DataFrame:
-    """Run `so_far` from each group's start. A block begins with a seed row that stands for all blocks before it."""
+    """Run the window function `so_far` from each group's start. `per_block` is the same as an aggregate."""
+    size, carried = max(group_rows(df.sparkSession), 2), F.col("_carried")
+
+    def from_start(values: Column, window: WindowSpec) -> Column:
+        return so_far(values).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     def ordinary(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn(name, so_far(value).over(window.rowsBetween(Window.unboundedPreceding, 0)))
-
-    def hot(rows: DataFrame) -> DataFrame:
-        carried = F.col("_carried")
-        blocks = rows.withColumns({BLOCK: block_of(group_rows(df.sparkSession)), "_carried": value})
-        earlier = Window.partitionBy("_group").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        seeds = (
-            blocks.groupBy(BLOCK, *columns(by))
-            .agg(per_block(carried).alias("_carried"))
-            .withColumn("_group", F.struct(F.col(BLOCK) >= 0, *columns(by)))
-            .select(BLOCK, *columns(by), so_far(carried).over(earlier).alias("_carried"))
-        )
-        from_seed = so_far(carried).over(_block_window(by).rowsBetween(Window.unboundedPreceding, 0))
-        result_type = rows.select(so_far(value)).schema[0].dataType
-        seeded = blocks.unionByName(seeds, allowMissingColumns=True).withColumn(name, from_seed.cast(result_type))
-        return seeded.where(F.col(POSITION).isNotNull()).drop("_carried")
+        return rows.withColumn(name, from_start(value, window))
+
+    def carry(rows: DataFrame, count: int) -> DataFrame:
+        """Each block begins with a seed row for all blocks before it, found by carrying the blocks' summaries."""
+        blocks = rows.withColumn(BLOCK, block_of(size))
+        if count > size:
+            summaries = blocks.groupBy(BLOCK, *columns(by)).agg(per_block(carried).alias("_carried"))
+            through = carry(summaries.withColumnRenamed(BLOCK, POSITION), math.ceil(count / size))
+            seeds = through.select((F.col(POSITION) + 1).alias(BLOCK), *columns(by), carried)
+            blocks = blocks.unionByName(seeds, allowMissingColumns=True)
+        return blocks.withColumn("_carried", from_start(carried, _block_window(by))).where(F.col(POSITION).isNotNull())
+
+    def hot(rows: DataFrame, count: int) -> DataFrame:
+        result = carried.cast(rows.select(so_far(value)).schema[0].dataType)
+        return carry(rows.withColumn("_carried", value), count).withColumn(name, result).drop("_carried")
 
     return by_group_size(df, by, order_by, ordinary, hot, distinct)

@@ -21,9 +21,10 @@ ALERT_OUTBOX = TableSpec(
 
 def run_alert(spark: SparkSession, tables: AuditTables, run_date: date, days: int = 1, threshold: int = 0) -> DataFrame:
     """Evaluate one run date's alert, queue its message if it fires, and return the one-row summary."""
-    summary = materialize(alert_summary(spark.table(tables.hits), run_date, days, threshold), "alert")
-    _queue(alert_messages(summary.withColumn("run_date", F.lit(run_date)), threshold), tables.alerts)
-    return summary
+    summary = alert_summary(spark.table(tables.hits), run_date, days, threshold)
+    evaluated = materialize(summary.withColumn("run_date", F.lit(run_date)), "alert")
+    _queue(alert_messages(evaluated, threshold), tables.alerts)
+    return evaluated.drop("run_date")
 
 
 def backfill_alerts(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -81,14 +81,21 @@ def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
     return sort_rows(df, layout) if layout else df
 
 
-def write_clustered(df: DataFrame, name: str, spec: TableSpec, *, append: bool = False) -> DataFrame:
-    """Replace the rows of the table that `spec` defines, or add to them, in its layout. Returns the stored table."""
+def write_clustered(df: DataFrame, name: str, spec: TableSpec) -> DataFrame:
+    """Replace all rows of the table that `spec` defines, in its layout. Returns the stored table."""
     define_table(df.sparkSession, name, spec)
     with _overwrite_mode(df.sparkSession, "static"):
-        _insert(clustered(df, spec), name, overwrite=not append)
+        _insert(clustered(df, spec), name, overwrite=True)
     return df.sparkSession.table(name)
 
 
+def append_by_date(df: DataFrame, name: str, spec: TableSpec) -> set[date]:
+    """Add rows to a table that is partitioned by one date column, and return the dates that got any."""
+    rows, written = _noting_dates(df, spec)
+    _insert(rows, name, overwrite=False)
+    return written()
+
+
 def replace_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions that `df` has rows for. They are swapped only after every task succeeded."""
     with _overwrite_mode(df.sparkSession, "dynamic"):
@@ -108,16 +115,15 @@ def replace_range(df: DataFrame, name: str, spec: TableSpec, start: date, end: d
 
     complaint = f"a row for {name} is not dated from {start} to {end}"
     checked = F.when(column(col).between(start, end), column(col)).otherwise(F.raise_error(F.lit(complaint)))
-    rows = clustered(df.withColumn(col, checked), spec)
-    written = Observation()
+    rows, written = _noting_dates(df.withColumn(col, checked), spec)
     try:
-        replace_partitions(rows.observe(written, F.collect_set(column(col)).cast("array<string>").alias("days")), name)
+        replace_partitions(rows, name)
     except SparkRuntimeException as error:
         if complaint in str(error):
             raise ValueError(complaint) from error
         raise
 
-    if emptied := stored and stored - {date.fromisoformat(day) for day in written.get["days"]}:
+    if emptied := stored - written():
         partitions = ", ".join(f"PARTITION ({quoted(col)} = '{day}')" for day in sorted(emptied))
         spark.sql(f"ALTER TABLE {name} DROP {partitions}")
     return spark.table(name)
@@ -152,6 +158,14 @@ def _insert(df: DataFrame, name: str, overwrite: bool) -> None:
     df.select(*columns(df.sparkSession.table(name).columns)).write.insertInto(name, overwrite)
 
 
+def _noting_dates(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Callable[[], set[date]]]:
+    """The clustered rows, and a function that gives their dates once they are written, without another scan."""
+    (col,) = spec.partition_by
+    seen = Observation()
+    rows = clustered(df, spec).observe(seen, F.collect_set(column(col)).cast("array<string>").alias("days"))
+    return rows, lambda: set(map(date.fromisoformat, seen.get["days"]))
+
+
 def _stored_dates(spark: SparkSession, name: str) -> list[date]:
     values = (row.partition.rpartition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
     return [date.fromisoformat(value) for value in values if value[0].isdigit()]

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from sparkprep.functions.columns import case_when, column, columns
 from sparkprep.functions.text import escape_markup
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
-from sparkprep.sinks.xlsx import write_workbook
+from sparkprep.sinks.xlsx import NUMBER_CELL, ROW, TEXT_CELL, cell_start, text_row, write_workbook
 from sparkprep.workspace import materialize
 
 WRITTEN, MARKER, TOO_LARGE = "written", "marker", "too_large"
@@ -44,72 +44,75 @@ def write_reports(
     """Write one workbook per value of `path_col`, a path below `folder`, replacing earlier files.
 
     `expected` lists, in a column of the same name, paths that get a marker workbook if they have no rows. A
-    report above the row limit gets no file at all. Returns the manifest: the path, its `rows` and its `outcome`.
-    `df` is counted before it is written, so it should be a stored table.
+    report above the row limit gets no file at all, which bounds what one task has to pack. `df` is counted
+    before it is written, so it should be a stored table. Returns the manifest: path, `rows` and `outcome`.
     """
-    path = column(path_col).alias("_path")
-    tallies = [df.select(path, F.lit(1).alias("rows")), *([] if expected is None else [expected.select(path)])]
-    rows = F.count("rows")
-    outcome = case_when([(rows == 0, MARKER), (rows > sheet.max_rows, TOO_LARGE)], WRITTEN)
-    manifest = union_by_name(tallies).groupBy("_path").agg(rows.alias("rows"), outcome.alias("outcome"))
-    manifest = materialize(manifest, "manifest")
-    if stray := manifest.where(F.col("_path").isNull() | F.col("_path").rlike(r"(^|/)\.\.(/|$)")).first():
-        raise ValueError(f"a report path must lie below the folder, but one is {stray[0]!r}")
-
-    def having(wanted: str) -> DataFrame:
-        return manifest.where(F.col("outcome") == wanted).select("_path")
-
-    fields = [member for member in df.schema if member.name != path_col]
-    # Only reports within the row limit get here, which bounds each window partition.
-    row_no = F.row_number().over(Window.partitionBy("_path").orderBy(*columns(sheet.order_by or ["_path"]))) + 1
-    reported = skew_safe_join(df.withColumn("_path", path), having(WRITTEN), ["_path"], "left_semi")
-    header = _text_row([sheet.headers.get(member.name, member.name) for member in fields], 1)
-    record = _row([_value_cell(member) for member in fields], F.col("_row_no"))
-    records = reported.withColumn("_row_no", row_no).select(
-        "_path", "_row_no", F.concat_ws("", F.when(F.col("_row_no") == 2, header), record).alias("markup")
-    )
-    marker = F.concat(_text_row([sheet.marker[0]], 1), _text_row([sheet.marker[1]], 2))
-    markup = records.sortWithinPartitions("_path", "_row_no").union(having(MARKER).select("_path", F.lit(2), marker))
-    markup.mapInArrow(partial(_write_files, folder, sheet.name), "files bigint").agg(F.sum("files")).first()
+    manifest = _plan_reports(df, path_col, expected, sheet.max_rows)
+    strays = F.count_if(F.col("_path").isNull() | F.col("_path").rlike(r"(^|/)\.\.(/|$)"))
+    outcomes, stray_paths = manifest.agg(F.collect_set("outcome"), strays).first()
+    if stray_paths:
+        raise ValueError(f"{stray_paths} report path(s) are missing or do not lie below the folder")
+
+    def paths(outcome: str) -> DataFrame:
+        return manifest.where(F.col("outcome") == outcome).select("_path")
+
+    if WRITTEN in outcomes:
+        rows = df.withColumn("_path", column(path_col))
+        if TOO_LARGE in outcomes:
+            rows = skew_safe_join(rows, paths(TOO_LARGE), ["_path"], "left_anti")
+        fields = [member for member in df.schema if member.name != path_col]
+        headers = [sheet.headers.get(member.name, member.name) for member in fields]
+        _pack(rows, _record(fields), sheet.order_by, partial(_write_files, folder, sheet.name, headers))
+    if MARKER in outcomes:
+        header, text = sheet.marker
+        _pack(paths(MARKER), F.lit(text_row([text])), [], partial(_write_files, folder, sheet.name, [header]))
     return manifest.withColumnRenamed("_path", path_col)
 
 
-def _text_cell(text: Column) -> Column:
-    return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), escape_markup(text), F.lit("</t></is></c>"))
+def _plan_reports(df: DataFrame, path_col: str, expected: DataFrame | None, max_rows: int) -> DataFrame:
+    path, rows = column(path_col).alias("_path"), F.count("present")
+    mentions = [df.select(path, F.lit(True).alias("present"))]
+    if expected is not None:
+        mentions.append(expected.select(path))
+    outcome = case_when([(rows == 0, MARKER), (rows > max_rows, TOO_LARGE)], WRITTEN)
+    manifest = union_by_name(mentions).groupBy("_path").agg(rows.alias("rows"), outcome.alias("outcome"))
+    return materialize(manifest, "manifest")
 
 
-def _value_cell(member: T.StructField) -> Column:
+def _record(fields: Sequence[T.StructField]) -> Column:
+    """The markup of one sheet row. Null values get no cell."""
+    cells = [F.concat(F.lit(cell_start(no)), _cell_content(member)) for no, member in enumerate(fields, 1)]
+    return _enclosed(F.concat_ws("", *cells), ROW)
+
+
+def _cell_content(member: T.StructField) -> Column:
     text = column(member.name).cast("string")
+    as_text = _enclosed(escape_markup(text), TEXT_CELL)
     if not isinstance(member.dataType, T.NumericType):
-        return _text_cell(text)
+        return as_text
     is_float = isinstance(member.dataType, (T.FloatType, T.DoubleType))
     fits = F.abs(column(member.name)) < float("inf") if is_float else text.rlike(_EXACT_NUMBER)
-    return F.when(fits, F.concat(F.lit("><v>"), text, F.lit("</v></c>"))).otherwise(_text_cell(text))
-
-
-def _row(cells: Sequence[Column], row_no: Column) -> Column:
-    """A `<row>`. Each cell is the markup that follows its address, or null to leave it out."""
-    addressed = [
-        F.concat(F.lit(f'<c r="{_column_letters(no)}'), row_no, F.lit('"'), cell) for no, cell in enumerate(cells, 1)
-    ]
-    return F.concat_ws("", F.lit('<row r="'), row_no, F.lit('">'), *addressed, F.lit("</row>"))
+    return F.when(fits, _enclosed(text, NUMBER_CELL)).otherwise(as_text)
 
 
-def _text_row(texts: Sequence[str], row_no: int) -> Column:
-    return _row([_text_cell(F.lit(text)) for text in texts], F.lit(row_no))
+def _enclosed(content: Column, template: str) -> Column:
+    before, after = template.split("{}")
+    return F.concat(F.lit(before), content, F.lit(after))
 
 
-def _column_letters(no: int) -> str:
-    return _column_letters((no - 1) // 26) + chr(ord("A") + (no - 1) % 26) if no else ""
+def _pack(rows: DataFrame, markup: Column, order_by: Sequence[str], write: partial) -> None:
+    rendered = rows.select("_path", markup.alias("_markup"), *columns(order_by))
+    ordered = rendered.repartition("_path").sortWithinPartitions("_path", *columns(order_by))
+    ordered.select("_path", "_markup").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _write_files(folder: str, sheet: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[2].to_pylist()))
-    files = 0
+def _write_files(
+    folder: str, sheet: str, headers: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
     for path, report in groupby(rows, itemgetter(0)):
-        write_workbook(f"{folder}/{path}", sheet, map(itemgetter(1), report))
-        files += 1
-    yield pa.record_batch({"files": [files]})
+        write_workbook(f"{folder}/{path}", sheet, chain([text_row(headers)], map(itemgetter(1), report)))
+        yield pa.record_batch({"path": [path]})
 
 
 ship_to_tasks(__name__)

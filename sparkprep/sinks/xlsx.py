@@ -1,4 +1,4 @@
-"""Packing rendered sheet rows into one .xlsx file. Runs inside tasks and holds only one chunk at a time."""
+"""Packing rendered sheet rows into one .xlsx file. Runs inside tasks and holds only one row at a time."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterable
-from xml.sax.saxutils import quoteattr
+from xml.sax.saxutils import escape, quoteattr
 
 from sparkprep.filesystem import locate, ship_to_tasks
 
@@ -20,6 +20,22 @@ _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 # What XML cannot hold, and underscores that would be taken for the start of such a character's code.
 _NEEDS_CODE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
+# Stands for the row's number until the row is written. Escaped text cannot contain it.
+_ROW_NO = "<>"
+
+ROW = f'<row r="{_ROW_NO}">{{}}</row>'
+TEXT_CELL = ' t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
+NUMBER_CELL = "><v>{}</v></c>"
+
+
+def cell_start(column_no: int) -> str:
+    """The markup that `TEXT_CELL` or `NUMBER_CELL` continues."""
+    return f'<c r="{_column_letters(column_no)}{_ROW_NO}"'
+
+
+def text_row(texts: Iterable[str]) -> str:
+    return ROW.format("".join(cell_start(no) + TEXT_CELL.format(escape(text)) for no, text in enumerate(texts, 1)))
+
 
 def write_workbook(location: str, sheet: str, row_markup: Iterable[str]) -> None:
     """Write a one-sheet workbook under a hidden name, then move it into place, so none is ever half-written."""
@@ -34,9 +50,9 @@ def write_workbook(location: str, sheet: str, row_markup: Iterable[str]) -> None
                 archive.writestr(part, markup)
             with archive.open("xl/worksheets/sheet1.xml", "w") as rows:
                 rows.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-                for chunk in row_markup:
-                    coded = _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", chunk)
-                    rows.write(coded.replace("\r", "&#13;").encode())
+                for no, row in enumerate(row_markup, 1):
+                    coded = _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", row)
+                    rows.write(coded.replace("\r", "&#13;").replace(_ROW_NO, str(no)).encode())
                 rows.write(b"</sheetData></worksheet>")
         store.move(draft, path)
     except BaseException:
@@ -44,6 +60,10 @@ def write_workbook(location: str, sheet: str, row_markup: Iterable[str]) -> None
         raise
 
 
+def _column_letters(no: int) -> str:
+    return _column_letters((no - 1) // 26) + chr(ord("A") + (no - 1) % 26) if no else ""
+
+
 def _fixed_parts(sheet: str) -> dict[str, str]:
     def link(kind: str, target: str) -> str:
         return (

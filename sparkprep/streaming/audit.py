@@ -11,9 +11,8 @@ from sparkprep.audit.repeats import comparable_lookups, repeat_groups
 from sparkprep.audit.schema import LOG_SCHEMA
 from sparkprep.functions.columns import as_rows
 from sparkprep.operators.aggregate import count_records, summarize
-from sparkprep.sinks.tables import TableSpec, clustered, define_table, replace_partitions, swap_table, write_clustered
+from sparkprep.sinks.tables import TableSpec, append_by_date, clustered, define_table, replace_partitions, swap_table
 from sparkprep.streaming.feed import Feed
-from sparkprep.workspace import staged
 
 _PARTIES = "actor string, actor_name string, subject_name string, subject_id string"
 
@@ -71,8 +70,7 @@ def stream_alert_counts(spark: SparkSession, feed: Feed, roster: DataFrame, tabl
             F.lit(batch_no).alias("batch_no"),
             as_rows({"kind": name, "value": F.col(name)} for name in ("actor", "subject_id")),
         )
-        with staged(count_records(values, values.columns, "hits")) as counted:
-            tallies = _remember(counted, tally_table, HIT_TALLIES)
+        tallies = _remember(count_records(values, values.columns, "hits"), tally_table, HIT_TALLIES)
         per_value = summarize(tallies.distinct(), ["lookup_date", "kind", "value"], {"hits": F.sum("hits")})
         fresh = summarize(per_value, ["lookup_date"], measures)
         # Counts only grow, so the larger of the stored and the fresh one is current.
@@ -99,6 +97,5 @@ def _remember(rows: DataFrame, table: str, spec: TableSpec) -> DataFrame:
 
     A replayed batch is appended twice, so callers count distinct rows.
     """
-    days = rows.agg(F.collect_set("lookup_date").cast("array<string>")).first()[0]
-    stored = write_clustered(rows, table, spec, append=True)
-    return stored.where(F.col("lookup_date").isin([F.lit(day).cast("date") for day in days]))
+    days = [F.expr(f"DATE '{day}'") for day in append_by_date(rows, table, spec)]
+    return rows.sparkSession.table(table).where(F.col("lookup_date").isin(days))

@@ -84,7 +84,7 @@ def test_tables_are_ordered_escaped_and_whole(table, any_size):
     head = "<table><tr><th>no</th><th>a&lt;b</th></tr>"
     long = head + "".join(f"<tr><td>{no}</td><td>x</td></tr>" for no in reversed(range(11))) + "</table>"
     odd = head + '<tr><td>2</td><td></td></tr><tr><td>1</td><td>&lt;b&gt; &amp; "\n</td></tr></table>'
-    assert_rows(render_tables(df, ["key"], ["no", "a<b"], [F.desc("no")]), [("long", 11, long), (None, 2, odd)])
+    assert_rows(render_tables(df, ["key"], ["no", "a<b"], [-F.col("no")]), [("long", 11, long), (None, 2, odd)])
 
 
 def test_an_oversized_table_is_refused_but_can_be_paged(spark, as_if_huge):
