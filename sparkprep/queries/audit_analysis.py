@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkprep.audit import checks, conform, hits, repeats
 from sparkprep.audit.store import store_hits, store_log, store_watchlist
+from sparkprep.quality import rules
 from sparkprep.queries.tables import (
     FIRST_DAY,
     IN_PERIOD,
@@ -28,9 +29,12 @@ CONTROL_ROWS = (
 )
 
 
-def bronze_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of both raw sources, and whether the audit may go on."""
-    return checks.source_profile(*log_and_roster(spark, data_dir))
+def bronze_source_checks(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """The profile of both raw sources, and whether the audit may go on. With `enforce`, a failed check raises."""
+    log, roster = log_and_roster(spark, data_dir)
+    if enforce:
+        rules.enforce(checks.source_checks(log, roster))
+    return checks.source_profile(log, roster)
 
 
 BRONZE_SOURCE_CHECKS_SQL = f"""{WITH_AUDIT_LAYERS}
@@ -45,11 +49,13 @@ POSITIONAL JOIN (
 """
 
 
-def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the period's silver log and of the watchlist, and whether the audit may go on."""
+def silver_quality_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """The profile of the period's silver tables, and whether the audit may go on. With `enforce`, a failure raises."""
     log, roster = log_and_roster(spark, data_dir)
-    silver_log = conform.conform_log(log, FIRST_DAY, LAST_DAY)
-    return checks.silver_profile(silver_log, conform.bad_dates(log), conform.conform_watchlist(roster))
+    silver = conform.conform_log(log, FIRST_DAY, LAST_DAY), conform.bad_dates(log), conform.conform_watchlist(roster)
+    if enforce:
+        rules.enforce(checks.silver_checks(*silver))
+    return checks.silver_profile(*silver)
 
 
 SILVER_QUALITY_GATE_SQL = f"""{WITH_AUDIT_LAYERS}
@@ -80,13 +86,16 @@ FROM hits
 """
 
 
-def gold_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five invariants, tested on silver and gold tables that hold the whole log."""
+def gold_invariants(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """The five invariants of silver and gold tables that hold the whole log. With `enforce`, a failure raises."""
     log, roster = log_and_roster(spark, data_dir)
     tables = new_tables(spark)
     silver_log, watchlist = store_log(log, tables), store_watchlist(roster, tables)
     gold = store_hits(hits.match_watchlist(silver_log, watchlist), tables.hits)
-    return checks.gold_invariants(gold, silver_log, watchlist).drop("blocking")
+    results = checks.gold_invariants(gold, silver_log, watchlist)
+    if enforce:
+        rules.enforce(results)
+    return results.drop("blocking")
 
 
 GOLD_INVARIANTS_SQL = f"""{WITH_AUDIT_LAYERS}

@@ -67,10 +67,10 @@ def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return load(spark, data_dir, "legacy_extract"), _migrated(spark, data_dir)
 
 
-def reconcile_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six checks and one verdict on whether the log's February equals the old system's."""
+def reconcile_baseline(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """Six checks on whether the log's February equals the old system's. With `enforce`, a failed verdict raises."""
     baseline = table_path(data_dir, "legacy_extract")
-    return validate_against_baseline(_migrated(spark, data_dir), baseline, ["seq"], stop=False)
+    return validate_against_baseline(_migrated(spark, data_dir), baseline, ["seq"], stop=enforce)
 
 
 RECONCILE_BASELINE_SQL = f"""{_WITH_COMPARISONS},

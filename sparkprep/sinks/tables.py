@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Literal
@@ -13,12 +12,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import column, columns, quoted, sql_text
+from sparkprep.functions.columns import column, quoted, sql_text
 from sparkprep.functions.documents import as_struct
 from sparkprep.operators.ordering import sort_rows
 from sparkprep.workspace import discard, unused_folder
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _VERSION = ".version-"
 
 
@@ -84,22 +82,20 @@ def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
 def write_clustered(df: DataFrame, name: str, spec: TableSpec) -> DataFrame:
     """Replace all rows of the table that `spec` defines, in its layout. Returns the stored table."""
     define_table(df.sparkSession, name, spec)
-    with _overwrite_mode(df.sparkSession, "static"):
-        _insert(clustered(df, spec), name, overwrite=True)
+    _insert(clustered(df, spec), name, overwrite="static")
     return df.sparkSession.table(name)
 
 
 def append_by_date(df: DataFrame, name: str, spec: TableSpec) -> set[date]:
     """Add rows to a table that is partitioned by one date column, and return the dates that got any."""
     rows, written = _noting_dates(df, spec)
-    _insert(rows, name, overwrite=False)
+    _insert(rows, name)
     return written()
 
 
 def replace_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions that `df` has rows for. They are swapped only after every task succeeded."""
-    with _overwrite_mode(df.sparkSession, "dynamic"):
-        _insert(df, name, overwrite=True)
+    _insert(df, name, overwrite="dynamic")
 
 
 def replace_range(df: DataFrame, name: str, spec: TableSpec, start: date, end: date) -> DataFrame:
@@ -154,8 +150,10 @@ def _define_schema_of(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
 
 
-def _insert(df: DataFrame, name: str, overwrite: bool) -> None:
-    df.select(*columns(df.sparkSession.table(name).columns)).write.insertInto(name, overwrite)
+def _insert(df: DataFrame, name: str, overwrite: Literal["static", "dynamic"] | None = None) -> None:
+    """Insert by column name. `insertInto` could take the overwrite mode only from the shared session's settings."""
+    target = f"OVERWRITE {name} WITH (partitionOverwriteMode = '{overwrite}')" if overwrite else f"INTO {name}"
+    df.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=df)
 
 
 def _noting_dates(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Callable[[], set[date]]]:
@@ -169,13 +167,3 @@ def _noting_dates(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Callable[[
 def _stored_dates(spark: SparkSession, name: str) -> list[date]:
     values = (row.partition.rpartition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
     return [date.fromisoformat(value) for value in values if value[0].isdigit()]
-
-
-@contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
-    before = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, before)

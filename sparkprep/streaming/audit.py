@@ -46,8 +46,8 @@ def stream_watchlist_hits(spark: SparkSession, feed: Feed, roster: DataFrame, ta
     watchlist = conform_watchlist(roster)
 
     def append(log: DataFrame, batch_no: int) -> None:
-        hits = match_watchlist(conform_log(log), watchlist, "title")
-        replace_partitions(hits.withColumn("batch_no", F.lit(batch_no)), table)
+        hits = match_watchlist(conform_log(log), watchlist, "title").withColumn("batch_no", F.lit(batch_no))
+        replace_partitions(hits.select(*spark.table(table).columns), table)
 
     feed.run(feed.read(spark, LOG_SCHEMA), append, [table])
 

@@ -9,6 +9,12 @@ from sparkprep.session import session_builder
 from sparkprep.sources.inline import literal_table
 from sparkprep.workspace import new_schema
 
+ONE_MACHINE = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # With these, a handful of rows takes the plans that are meant for huge tables.
 AS_IF_HUGE = {
     GROUP_ROWS_SETTING: "4",
@@ -20,8 +26,7 @@ AS_IF_HUGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = session_builder("sparkprep-tests").master("local[4]").config("spark.sql.shuffle.partitions", "4")
-    session = builder.config("spark.driver.memory", "4g").getOrCreate()
+    session = session_builder("sparkprep-tests").master("local[4]").config(map=ONE_MACHINE).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,3 +1,4 @@
+import itertools
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -5,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sparkprep.filesystem import path_part
@@ -81,6 +83,15 @@ def test_a_hot_date_is_spread_over_files_with_separate_ranges(spark, schema, as_
     assert len(files) == 4 and numbers == sorted(numbers)
 
 
+def test_the_sessions_overwrite_mode_does_not_matter(spark, schema, table, configure):
+    name = f"{schema}.t"
+    for mode in ("static", "dynamic"):
+        configure({"spark.sql.sources.partitionOverwriteMode": mode})
+        assert tables.write_clustered(table([(march(1), 1)], DAILY.schema), name, DAILY).count() == 1
+        tables.replace_partitions(table([(march(2), 2)], DAILY.schema), name)
+        assert values_of(spark.table(name), "`n.o`") == [1, 2]
+
+
 def test_replace_range_touches_only_its_dates(spark, schema, table):
     name = f"{schema}.t"
 
@@ -180,6 +191,27 @@ def test_a_database_table_is_replaced_appended_to_and_read_in_shares(spark, tabl
     assert read_jdbc(spark, database, query="SELECT * FROM texts WHERE 1 = 0", split_by="id").collect() == []
 
 
+def test_rows_that_were_committed_twice_do_not_pass_unnoticed(spark, monkeypatch):
+    database, real_save = embedded_database(), DataFrameWriter.save
+
+    def double_the_write(no):
+        calls = itertools.count(1)
+
+        def save(writer):
+            real_save(writer)
+            if next(calls) == no:
+                real_save(writer.mode("append"))
+
+        monkeypatch.setattr(DataFrameWriter, "save", save)
+
+    double_the_write(1)
+    write_jdbc(spark.range(3), database, "ids", "overwrite")
+    assert values_of(read_jdbc(spark, database, "ids"), "id") == [0, 1, 2]
+    double_the_write(2)
+    with pytest.raises(RuntimeError, match="should hold 6 rows after the write, but holds 9"):
+        write_jdbc(spark.range(3), database, "ids", "append")
+
+
 def test_the_database_itself_picks_the_month(spark):
     database = embedded_database()
     texts = ["01/02/2024", "29/02/2024", "30/02/2024", "01/02/2024 ", "1/02/2024", "01/02/2023", "ab/02/2024", "", None]
