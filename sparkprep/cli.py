@@ -21,6 +21,7 @@ from sparkprep.plans.landing_load import load_landing
 from sparkprep.plans.prices import run_price_index, run_price_summary
 from sparkprep.plans.repeat_audit import run_repeat_audit
 from sparkprep.plans.roster_merge import merge_roster_changes, start_roster
+from sparkprep.quality.rules import QualityError
 from sparkprep.session import session_builder
 from sparkprep.sinks.tables import write_table
 from sparkprep.sources.landing import read_table
@@ -190,7 +191,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or session_builder().getOrCreate()
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         logger.warning("the catalog is in memory, so a later run will not know this run's tables")
-    args.job(spark, args)
+    try:
+        args.job(spark, args)
+    except QualityError as error:
+        raise SystemExit(f"stopped by failed checks: {', '.join(error.failed)}") from error
 
 
 def _audit_tables(args: Arguments) -> AuditTables:

@@ -35,10 +35,10 @@ class NameModel:
     intercept: float
 
     def score(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
-        """Add `score`, the probability that the two names mean the same person."""
+        """Add `score`, the probability, to four decimals, that the two names mean the same person."""
         similarities = _similarities()
         odds = sum((similarities[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        probability = computed_once(1 / (1 + F.exp(-odds)))
+        probability = computed_once(F.round(1 / (1 + F.exp(-odds)), 4))
         return _with_words(pairs, left, right).withColumn("score", probability).drop(*_WORDS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import column, columns, computed_once
 from sparkprep.functions.text import sound_key
+from sparkprep.operators.filters import drop_null_rows
 from sparkprep.operators.graphs import connected_groups
 from sparkprep.operators.joins import join_inner, without_clashes
 from sparkprep.operators.sets import union_by_name
@@ -26,18 +27,17 @@ def fuzzy_match(
 
     Texts are compared as written, by code point. `block` names columns of both sides that must be equal too.
     """
+    # A struct needs a field even where there are no block columns.
+    block_key = F.struct(F.lit(True), *columns(block))
 
     def texts(df: DataFrame, col: str) -> DataFrame:
-        return df.select(column(col).alias("text"), F.struct(F.lit(0), *columns(block)).alias("block")).dropna()
-
-    def keys(text: str, pair_side: bool = False) -> list:
-        return [text, *(F.col("_block")[name] if pair_side else name for name in block)]
+        return drop_null_rows(df, [col, *block]).select(column(col).alias("text"), block_key.alias("block")).distinct()
 
     gaps = range(-max_distance, max_distance + 1)
-    pairs = _close_pairs(texts(left, left_on).distinct(), texts(right, right_on).distinct(), max_distance, gaps)
+    pairs = _close_pairs(texts(left, left_on), texts(right, right_on), max_distance, gaps)
     pairs = materialize(pairs.toDF("_block", "_left", "_right", "_distance"), "pairs")
-    partners = join_inner(right, pairs, keys(right_on), keys("_right", pair_side=True))
-    matched = join_inner(left, partners, keys(left_on), keys("_left", pair_side=True))
+    partners = join_inner(right, pairs, [right_on, block_key], ["_right", "_block"])
+    matched = join_inner(left, partners, [left_on, block_key], ["_left", "_block"])
     return matched.drop("_block", "_left", "_right").withColumnRenamed("_distance", "distance")
 
 

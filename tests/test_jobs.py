@@ -15,7 +15,7 @@ from sparkprep.quality.rules import QualityError
 from sparkprep.sinks.tables import write_table
 from tests import brute_force
 from tests.samples import CLEAN_LOOKUPS, END, LOOKUPS, STAFF, START, log_of, put_files, roster_of, workbook
-from tests.support import assert_rows, rows_of, values_of
+from tests.support import assert_rows, data_dir, rows_of, values_of
 
 QUOTE_HEADER = "quote_id,product_id,outlet_id,area,category,class_code,quoted_on,price_text,quantity,quote_status\n"
 
@@ -184,5 +184,21 @@ def test_indices_compare_only_items_sold_in_consecutive_months(table):
     )
 
 
+def test_a_failed_reconciliation_ends_the_command_with_its_causes(spark, schema):
+    write_table(spark.range(2), f"{schema}.old")
+    write_table(spark.range(3), f"{schema}.new")
+    with pytest.raises(SystemExit, match="row_count, numeric_aggregations, row_diff, overall"):
+        main(f"reconcile --table {schema}.new --baseline {schema}.old --keys id".split(), spark)
+
+
+def test_a_merge_and_the_change_stream_keep_the_same_table(spark, schema, command, tmp_path):
+    folder = data_dir("sf0.001")
+    command("merge-roster", f"--snapshot {folder}/roster.parquet --changes {folder}/roster_changes.parquet")
+    stored = [rows_of(spark.table(f"{schema}.{name}")) for name in ("current_roster", "rejected_changes")]
+    spark.read.parquet(f"{folder}/roster_changes.parquet").write.parquet(f"{tmp_path}/feed")
+    command("stream", f"roster --folder {tmp_path}/feed --checkpoint {tmp_path}/progress")
+    assert [rows_of(spark.table(f"{schema}.{name}")) for name in ("current_roster", "rejected_changes")] == stored
+
+
 def test_the_window_defaults_to_the_day_before_the_end(tables):
     assert AuditRun("log", "roster", tables, end=END).start == START
