@@ -81,7 +81,9 @@ def labelled_pairs(candidates: DataFrame, log: DataFrame, roster: DataFrame) ->
     same = materialize(skew_safe_join(spellings, seniors, ["tax_id"]).select(*PAIR).distinct(), "same")
     neighbours = _alphabetical_neighbours(_with_tax_ids(roster, "full_name", "tax_id"))
     near_misses = same.join(neighbours, "full_name").select("subject_name", F.explode("neighbours").alias("full_name"))
-    judged = candidates.join(spellings, "subject_name", "left_semi").join(seniors, "full_name", "left_semi")
+    judged = candidates
+    for name, identified in zip(PAIR, (spellings, seniors)):
+        judged = judged.join(identified.select(name).distinct(), name, "left_semi")
     pairs = union_by_name([same.withColumn("same", F.lit(True)), near_misses, judged])
     return pairs.groupBy(*PAIR).agg((F.count("same") > 0).alias("same"))
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprep.functions import dates
 from sparkprep.functions.casts import from_text
-from sparkprep.functions.dates import at_time, strict_date
 from sparkprep.functions.documents import OWN_TEXT
 from sparkprep.functions.ids import format_id, normalize_id
 from sparkprep.operators import parse, prepare
-from sparkprep.queries.tables import WITH_AUDIT_LAYERS, load, month_name_sql
+from sparkprep.queries.tables import RUN_DATE, WITH_AUDIT_LAYERS, load, month_name_sql
 
 REVIEW_DAYS = 30
+PROBATION_DAYS = 90
 TICKET_PATTERN = r"(?s)PROT-([0-9]{7}) canal=([A-Za-z]+) motivo=(.*)"
 CLIENT_SCHEMA = "app string, build int, device struct<os: string, managed: boolean>, tags array<string>"
 
@@ -57,8 +58,8 @@ FROM (SELECT seq, coalesce(regexp_matches(note, '{TICKET_PATTERN}'), false) AS i
 def parse_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup's date and time, how late it was loaded, when its review is due and its calendar labels."""
     steps = [
-        ("lookup_date", strict_date("date_text")),
-        ("looked_up_at", at_time("lookup_date", "time_text")),
+        ("lookup_date", dates.strict_date("date_text")),
+        ("looked_up_at", dates.at_time("lookup_date", "time_text")),
         ("delay_days", F.datediff("loaded_at", "lookup_date")),
         ("review_by", F.date_add("lookup_date", REVIEW_DAYS)),
     ]
@@ -76,6 +77,29 @@ FROM parsed
 """
 
 
+def date_math(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employment's length on the run date, the end of its probation and the days since it ended."""
+    today = F.lit(RUN_DATE)
+    steps = [
+        ("hired_on", dates.parse_datetime("hired_on", "d/M/yyyy")),
+        ("left_on", dates.parse_datetime("left_on", "d/M/yyyy")),
+        ("days_employed", F.datediff(F.least("left_on", today), "hired_on")),
+        ("probation_ends", F.date_add("hired_on", PROBATION_DAYS)),
+        ("days_since_leaving", F.datediff(today, "left_on")),
+    ]
+    return prepare.formula(load(spark, data_dir, "roster"), steps).select("employee_no", "access_status", *dict(steps))
+
+
+DATE_MATH_SQL = rf"""
+SELECT employee_no, access_status, hired_on, left_on,
+       (least(left_on, DATE '{RUN_DATE}') - hired_on)::INT AS days_employed, hired_on + 90 AS probation_ends,
+       (DATE '{RUN_DATE}' - left_on)::INT AS days_since_leaving
+FROM (SELECT employee_no, access_status,
+             try_strptime(regexp_extract(COLUMNS(['hired_on', 'left_on']), '^\d+/\d+/\d{{4}}$'), '%d/%m/%Y')::DATE
+      FROM roster)
+"""
+
+
 def text_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's workstation code as site, storey and desk."""
     pieces = ["site", "storey", "desk"]
