@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,7 +18,7 @@ from sparkprep.functions.documents import as_struct
 from sparkprep.operators.ordering import sort_rows
 from sparkprep.workspace import discard, unused_folder
 
-_VERSION = ".version-"
+_PARTITIONED = "# Partition Information"
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,8 @@ def append_by_date(df: DataFrame, name: str, spec: TableSpec) -> set[date]:
 
 def replace_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions that `df` has rows for. They are swapped only after every task succeeded."""
+    if _PARTITIONED not in describe_table(df.sparkSession, name):
+        raise ValueError(f"{name} is not partitioned, so all its rows would be replaced")
     _insert(df, name, overwrite="dynamic")
 
 
@@ -133,8 +136,11 @@ def swap_table(df: DataFrame, name: str) -> DataFrame:
     are removed once superseded.
     """
     spark = df.sparkSession
-    old = describe_table(spark, name)["Location"]
-    new = unused_folder(old.partition(_VERSION)[0] + _VERSION)
+    facts = describe_table(spark, name)
+    if _PARTITIONED in facts:
+        raise ValueError(f"{name} is partitioned, and its partitions would not move with it")
+    old = facts["Location"]
+    new = unused_folder(re.sub(r"\.version-\w+$", "", old) + ".version-")
     try:
         df.to(spark.table(name).schema).write.parquet(new)
     except Exception:

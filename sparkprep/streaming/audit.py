@@ -71,7 +71,8 @@ def stream_alert_counts(spark: SparkSession, feed: Feed, roster: DataFrame, tabl
             as_rows({"kind": name, "value": F.col(name)} for name in ("actor", "subject_id")),
         )
         tallies = _remember(count_records(values, values.columns, "hits"), tally_table, HIT_TALLIES)
-        per_value = summarize(tallies.distinct(), ["lookup_date", "kind", "value"], {"hits": F.sum("hits")})
+        per_batch = summarize(tallies, values.columns, {"hits": F.max("hits")})
+        per_value = summarize(per_batch, ["lookup_date", "kind", "value"], {"hits": F.sum("hits")})
         fresh = summarize(per_value, ["lookup_date"], measures)
         # Counts only grow, so the larger of the stored and the fresh one is current.
         both = log.sparkSession.table(table).unionByName(fresh)
@@ -95,7 +96,7 @@ def stream_repeat_lookups(spark: SparkSession, feed: Feed, table: str, seen_tabl
 def _remember(rows: DataFrame, table: str, spec: TableSpec) -> DataFrame:
     """Append a batch's rows and return all that the table holds for their days.
 
-    A replayed batch is appended twice, so callers count distinct rows.
+    A replayed batch is appended twice, which callers must not count twice.
     """
     days = [F.expr(f"DATE '{day}'") for day in append_by_date(rows, table, spec)]
     return rows.sparkSession.table(table).where(F.col("lookup_date").isin(days))

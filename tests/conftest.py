@@ -26,7 +26,8 @@ AS_IF_HUGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = session_builder("sparkprep-tests").master("local[4]").config(map=ONE_MACHINE).getOrCreate()
+    """Four threads, and two attempts for each task."""
+    session = session_builder("sparkprep-tests").master("local[4,2]").config(map=ONE_MACHINE).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -92,6 +92,16 @@ def test_the_sessions_overwrite_mode_does_not_matter(spark, schema, table, confi
         assert values_of(spark.table(name), "`n.o`") == [1, 2]
 
 
+def test_a_write_that_does_not_suit_the_tables_layout_is_refused(schema, table):
+    rows = table([(march(1), 1)], DAILY.schema)
+    tables.write_table(rows, f"{schema}.flat")
+    tables.write_clustered(rows, f"{schema}.daily", DAILY)
+    with pytest.raises(ValueError, match="not partitioned"):
+        tables.replace_partitions(rows, f"{schema}.flat")
+    with pytest.raises(ValueError, match="is partitioned"):
+        tables.swap_table(rows, f"{schema}.daily")
+
+
 def test_replace_range_touches_only_its_dates(spark, schema, table):
     name = f"{schema}.t"
 
