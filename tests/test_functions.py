@@ -1,3 +1,5 @@
+import calendar
+import itertools
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -28,6 +30,14 @@ def test_strict_date_takes_only_real_days_in_the_exact_form(check):
     check(dates.strict_date, {"29/02/2024": date(2024, 2, 29), "31/12/9999": date.max, **dict.fromkeys(bad)})
 
 
+def test_strict_date_knows_the_whole_calendar(check):
+    def exists(day, month, year):
+        return year > 0 and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]
+
+    days = [*itertools.product(range(40), range(20), (2023, 2024)), *((29, 2, year) for year in range(10_000))]
+    check(dates.strict_date, {f"{d:02}/{m:02}/{y:04}": date(y, m, d) if exists(d, m, y) else None for d, m, y in days})
+
+
 def test_strict_date_texts_are_the_inverse_of_strict_date():
     assert dates.strict_date_texts(date(2024, 2, 28), date(2024, 3, 1)) == ["28/02/2024", "29/02/2024", "01/03/2024"]
 
