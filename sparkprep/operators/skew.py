@@ -21,6 +21,7 @@ GROUP_ROWS_SETTING = "spark.sparkprep.groupRows"
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_HOT_KEY = 100
 _ROW_OVERHEAD_BYTES = 32
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -34,10 +35,8 @@ def fits_broadcast(df: DataFrame) -> bool:
     Spark's own estimate ignores filters and counts compressed bytes, so it errs in both directions.
     """
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(64 << 20)))
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(df.columns)).cast("bigint")
-    for field in df.schema:
-        if not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType)):
-            row_bytes += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
+    overhead = F.lit(_ROW_OVERHEAD_BYTES).cast("bigint")
+    row_bytes = sum((_bytes_of(column(field.name), field.dataType) for field in df.schema), overhead)
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -85,6 +84,17 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
     return dealt.drop("_parts").join(repeated.drop("_parts"), [*on, "_salt"], how).drop("_salt")
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
+    """A value's size in a row: an eight-byte slot, plus its content if that varies in length."""
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), 8)
+    if isinstance(kind, _FIXED_WIDTH):
+        return 8
+    if isinstance(kind, T.ArrayType) and isinstance(each := _bytes_of(F.get(value, 0), kind.elementType), int):
+        return 8 + F.coalesce(F.array_size(value), F.lit(0)).cast("bigint") * each
+    return 8 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+
+
 def _salt_count(spark: SparkSession) -> Column:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return F.least(F.coalesce("_parts", F.lit(1)), F.lit(4 * tasks))

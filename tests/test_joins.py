@@ -41,6 +41,14 @@ def test_a_lookup_is_broadcast_only_below_the_measured_limit(left, table, config
     assert "Broadcast" not in plan_of(skew_safe_join(left, large, ["key"]))
 
 
+def test_nested_values_count_toward_the_broadcast_limit(table, configure):
+    configure({BROADCAST_BYTES_SETTING: "1000"})
+    layout = "ring array<struct<x: double, y: double>>, about struct<text: string>"
+    assert fits_broadcast(table([([(0.0, 0.0)] * 3, ("x",)), (None, None)], layout))
+    assert not fits_broadcast(table([([(0.0, 0.0)] * 50, None)], layout))
+    assert not fits_broadcast(table([(None, ("x" * 1_000,))], layout))
+
+
 def test_outer_joins_that_salting_would_corrupt_are_refused(left, right):
     with pytest.raises(ValueError, match="join_split"):
         skew_safe_join(left, right, ["key"], "full")
