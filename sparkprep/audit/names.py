@@ -72,13 +72,15 @@ def learned_lookups(
 def labelled_pairs(candidates: DataFrame, log: DataFrame, roster: DataFrame) -> DataFrame:
     """Training examples that need no labelling by hand, because most lookups carry a tax id beside the name.
 
-    Two names are the `same` person if they ever share an id, and different people if both have ids but never
-    share one. Few candidates differ, so each known spelling is also paired with its owner's neighbours in the
-    alphabetical list of all staff, who tend to have the same first name.
+    A candidate pair is the `same` person if its names ever share an id, and two people if both have ids but never
+    share one. Unlike names that share an id are no candidates, so wrong ids teach nothing. Few candidates differ,
+    so each known spelling is also paired with its owner's neighbours in the alphabetical list of all staff, who
+    tend to have the same first name.
     """
     spellings = materialize(_with_tax_ids(log, "subject_name", "subject_id"), "spellings")
     seniors = _with_tax_ids(senior_staff(roster), "full_name", "tax_id")
-    same = materialize(skew_safe_join(spellings, seniors, ["tax_id"]).select(*PAIR).distinct(), "same")
+    sharing_an_id = skew_safe_join(spellings, seniors, ["tax_id"]).select(*PAIR).distinct()
+    same = materialize(candidates.join(sharing_an_id, list(PAIR), "left_semi"), "same")
     neighbours = _alphabetical_neighbours(_with_tax_ids(roster, "full_name", "tax_id"))
     near_misses = same.join(neighbours, "full_name").select("subject_name", F.explode("neighbours").alias("full_name"))
     judged = candidates

@@ -94,6 +94,8 @@ def test_a_learned_model_finds_held_out_variants(spark):
             lookups.append((name, str(no) if labelled else None))
             truth |= set() if labelled else {(name, " ".join(person))}
         lookups += [(name, str(1_000 + no) if labelled else None) for name in strangers(*person)]
+    # One person's id was typed in by mistake for many unrelated names.
+    lookups += [(f"{word()} {word()} {word()}", "1") for _ in range(400)]
     log = log_of(spark, [(seq, "u", name, "01/03/2024", tax_id) for seq, (name, tax_id) in enumerate(lookups)])
     roster = roster_of(spark, [(" ".join(person), "DIRETOR", "ATIVO", str(no)) for no, person in enumerate(people, 1)])
 
