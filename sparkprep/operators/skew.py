@@ -20,6 +20,7 @@ GROUP_ROWS_SETTING = "spark.sparkprep.groupRows"
 # With this many keys split, any other key holds less than 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_HOT_KEY = 100
+_SALTS_PER_TASK = 4
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -29,6 +30,10 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, "100000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure the uncompressed rows against the broadcast limit, 64 MB by default.
 
@@ -77,7 +82,7 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
     hot = hot_keys(rows, on)
     if hot is None:
         return rows.join(lookup, list(on), how)
-    salts = _salt_count(rows.sparkSession)
+    salts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)))
     # A row's input split parts even exact copies and, unlike a random number, is the same when a task is retried.
     dealt = join_hot_keys(rows, hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
     repeated = join_hot_keys(lookup, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -93,8 +98,3 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.ArrayType) and isinstance(each := _bytes_of(F.get(value, 0), kind.elementType), int):
         return 8 + F.coalesce(F.array_size(value), F.lit(0)).cast("bigint") * each
     return 8 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
-
-
-def _salt_count(spark: SparkSession) -> Column:
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return F.least(F.coalesce("_parts", F.lit(1)), F.lit(4 * tasks))

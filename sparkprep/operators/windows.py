@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import ColumnOrName, column, columns, named
 from sparkprep.operators.ordering import POSITION, number_rows
-from sparkprep.operators.skew import group_rows, hot_keys, join_hot_keys, skew_safe_join
+from sparkprep.operators.skew import group_rows, hot_keys, join_hot_keys, shuffle_tasks, skew_safe_join
 
 BLOCK = "_block"
 
@@ -33,20 +33,22 @@ def by_group_size(
 ) -> DataFrame:
     """Stack `ordinary(rows, window)` for groups that fit a task and `hot(numbered rows, count)` for the others."""
 
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.distinct() if distinct else rows
+    def in_groups(rows: DataFrame) -> DataFrame:
+        if distinct:
+            # Copies share their group, so one shuffle serves both their removal and the window.
+            rows = rows.repartition(*columns(by)).distinct()
+        return ordinary(rows, Window.partitionBy(*columns(by)).orderBy(*columns(order_by)))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        return hot(*number_rows(once(rows), [*by, *order_by])).drop(POSITION, BLOCK)
+        return hot(*number_rows(rows.distinct() if distinct else rows, [*by, *order_by])).drop(POSITION, BLOCK)
 
     if not by:
         return in_blocks(df)
-    window = Window.partitionBy(*columns(by)).orderBy(*columns(order_by))
     keys = hot_keys(df, by)
     if keys is None:
-        return ordinary(once(df), window)
-    small = ordinary(once(join_hot_keys(df, keys, by, "left_anti")), window)
-    return small.unionByName(in_blocks(join_hot_keys(df, keys, by, "left_semi")))
+        return in_groups(df)
+    small, large = (join_hot_keys(df, keys, by, how) for how in ("left_anti", "left_semi"))
+    return in_groups(small).unionByName(in_blocks(large))
 
 
 def block_of(size: int, shift: int = 0) -> Column:
@@ -85,9 +87,9 @@ def multi_row_formula(
     def ordinary(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns(dict(formulas(window)))
 
-    def hot(rows: DataFrame, _: int) -> DataFrame:
+    def hot(rows: DataFrame, count: int) -> DataFrame:
         overlapping = rows.withColumn(BLOCK, F.explode(F.sequence(block_of(size, -after), block_of(size, before))))
-        return ordinary(overlapping, _block_window(by)).where(F.col(BLOCK) == block_of(size))
+        return ordinary(_spread(overlapping, count, size), _block_window(by)).where(F.col(BLOCK) == block_of(size))
 
     return by_group_size(df, by, order_by, ordinary, hot, distinct)
 
@@ -152,6 +154,12 @@ def duplicates(df: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame
     return mark_duplicates(df, keys, order_by, "_later").where("_later").drop("_later")
 
 
+def _spread(blocks: DataFrame, count: int, size: int) -> DataFrame:
+    """Deal blocks to tasks. Rows of one key compress so well that adaptive execution would merge them again."""
+    tasks = min(count // size + 1, shuffle_tasks(blocks.sparkSession))
+    return blocks.repartition(tasks, BLOCK) if tasks > 1 else blocks
+
+
 def _block_window(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(BLOCK, *columns(by)).orderBy(POSITION)
 
@@ -183,7 +191,8 @@ def _accumulate(
             through = carry(summaries.withColumnRenamed(BLOCK, POSITION), math.ceil(count / size))
             seeds = through.select((F.col(POSITION) + 1).alias(BLOCK), *columns(by), carried)
             blocks = blocks.unionByName(seeds, allowMissingColumns=True)
-        return blocks.withColumn("_carried", from_start(carried, _block_window(by))).where(F.col(POSITION).isNotNull())
+        totals = _spread(blocks, count, size).withColumn("_carried", from_start(carried, _block_window(by)))
+        return totals.where(F.col(POSITION).isNotNull())
 
     def hot(rows: DataFrame, count: int) -> DataFrame:
         result = carried.cast(rows.select(so_far(value)).schema[0].dataType)

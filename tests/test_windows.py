@@ -68,6 +68,11 @@ def test_fill_down(df, any_size, by):
     assert rows_of(windows.fill_down(df, "value", by, order(), "known")) == rows_of(expected)
 
 
+def test_ordinary_groups_need_one_shuffle_even_to_drop_copies(df):
+    filled = windows.fill_down(df.union(df), "value", ["key"], order(), "known", distinct=True)
+    assert plan_of(filled).count("hashpartitioning") == 1 and filled.count() == 50
+
+
 @pytest.mark.parametrize("by, n", [([], 7), ([], 60), (["key"], 1), (["key"], 20)])
 def test_tile(df, as_if_huge, by, n):
     assert rows_of(windows.tile(df, n, by, order())) == rows_of(df.withColumn("tile_no", F.ntile(n).over(plain(by))))
