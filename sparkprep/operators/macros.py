@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators.sets import union_by_name
 from sparkprep.sources.inline import small_table
-from sparkprep.workspace import discard, new_folder, store_in
+from sparkprep.workspace import discard, scratch_folder, store_in
 
 # Each run is one branch of a single plan. More parameter sets than this belong in a join.
 MAX_BATCH_RUNS = 1_000
@@ -42,10 +42,10 @@ def iterate(
     Each state is stored in the shared folder until the next one is, so plans stay short and a lost executor
     repeats part of one pass at most.
     """
-    folder = new_folder(df.sparkSession, "pass")
+    folder = scratch_folder(df.sparkSession, "pass")
     current = store_in(df, folder)
     for _ in range(max_passes):
-        outdated, folder = folder, new_folder(df.sparkSession, "pass")
+        outdated, folder = folder, scratch_folder(df.sparkSession, "pass")
         previous, current = current, store_in(step(current), folder)
         done = converged(previous, current)
         discard(outdated)

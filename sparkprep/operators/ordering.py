@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import ColumnOrName, column, columns
 from sparkprep.sources.inline import literal_table
-from sparkprep.workspace import new_folder
+from sparkprep.workspace import scratch_folder
 
 POSITION = "_position"
 
@@ -51,7 +51,7 @@ def read_sorted(spark: SparkSession, folder: str, position: str) -> DataFrame:
 
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
     """The rows with their place in the order, from 0, in `POSITION`, and their number."""
-    folder = new_folder(df.sparkSession, "sorted")
+    folder = scratch_folder(df.sparkSession, "sorted")
     write_sorted(df, folder, order_by)
     return _number_stored(df.sparkSession.read.schema(df.schema).parquet(folder))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +19,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folders that this process has named. No others are ever removed.
 _own_folders: set[str] = set()
+# The intermediate folders of the innermost `scratch` block, if there is one.
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave it unset. It then gets a new folder, which goes when the process ends.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkprep-"))
+    folder = unused_folder(f"{tempfile.gettempdir()}/sparkprep-")
+    atexit.register(discard, folder)
+    spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -42,6 +51,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return unused_folder(f"{shared_folder(spark)}/{label}_")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused location for intermediate data, which the enclosing `scratch` block removes."""
+    folder = new_folder(spark, label)
+    _remove_with(_scratch_folders.get(), folder)
+    return folder
+
+
 def discard(folder: str) -> None:
     """Remove a folder if this process got it from `unused_folder`; leave any other alone."""
     if folder in _own_folders and is_folder(folder):
@@ -68,9 +84,34 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Compute `df` once and return it without its lineage.
 
     Unlike a checkpoint, the stored Parquet gives the optimizer its true size and lets later steps
-    read single columns. Like a checkpoint, it stays until the shared folder is expired.
+    read single columns. It stays until the enclosing `scratch` block ends, or for good without one.
     """
-    return store_in(df, new_folder(df.sparkSession, label))
+    return store_in(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate data made in a block or a decorated function, however it ends.
+
+    The block is given a function that materializes a result so that it outlives the block.
+    """
+    outer, own = _scratch_folders.get(), []
+
+    def keep(df: DataFrame) -> DataFrame:
+        folder = new_folder(df.sparkSession, "result")
+        own.append(folder)
+        stored = store_in(df, folder)
+        own.remove(folder)
+        _remove_with(outer, folder)
+        return stored
+
+    token = _scratch_folders.set(own)
+    try:
+        yield keep
+    finally:
+        _scratch_folders.reset(token)
+        for folder in own:
+            discard(folder)
 
 
 @contextmanager
@@ -81,3 +122,8 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         yield store_in(df, folder)
     finally:
         discard(folder)
+
+
+def _remove_with(block: list[str] | None, folder: str) -> None:
+    if block is not None:
+        block.append(folder)

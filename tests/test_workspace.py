@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from sparkprep.filesystem import path_part
-from sparkprep.workspace import discard, materialize, shared_folder
+from sparkprep.workspace import discard, materialize, scratch, shared_folder
 
 
 def session_on(master, settings):
@@ -26,6 +27,27 @@ def test_a_materialized_result_depends_only_on_the_shared_folder(spark):
     assert all(path_part(name).startswith(path_part(shared_folder(spark))) for name in stored.inputFiles())
 
 
+def stored_files(df):
+    return [Path(path_part(name)) for name in df.inputFiles()]
+
+
+def test_a_scratch_block_leaves_only_what_it_keeps_until_the_outer_one_ends(spark):
+    with scratch():
+        with scratch() as keep:
+            step = materialize(spark.range(4))
+            result = keep(step.where("id > 1"))
+        assert not any(path.exists() for path in stored_files(step))
+        assert result.count() == 2
+    assert not any(path.exists() for path in stored_files(result))
+
+
+def test_a_scratch_block_cleans_up_after_a_failure(spark):
+    with pytest.raises(KeyError), scratch():
+        step = materialize(spark.range(4))
+        raise KeyError
+    assert not any(path.exists() for path in stored_files(step))
+
+
 def test_a_folder_of_someone_else_is_never_discarded(tmp_path):
     discard(str(tmp_path))
     assert tmp_path.exists()
