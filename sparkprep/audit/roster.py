@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.audit.schema import ROSTER_COLUMNS, ROSTER_HEADERS, ROSTER_SHEET
-from sparkprep.functions.columns import column
+from sparkprep.audit.conform import dated_lookups
+from sparkprep.audit.schema import ROSTER_COLUMNS, ROSTER_HEADERS, ROSTER_SHEET, TERMINATED
+from sparkprep.functions.columns import case_when, column
+from sparkprep.functions.dates import mixed_date
 from sparkprep.functions.text import is_empty
+from sparkprep.operators.aggregate import summarize
 from sparkprep.operators.filters import Filtered, filter_rows
 from sparkprep.operators.graphs import climb_to_top
-from sparkprep.operators.joins import join_lookup
+from sparkprep.operators.joins import join_lookup, join_normalized
+from sparkprep.operators.parse import BLANK, UNREADABLE, parse_dates
+from sparkprep.operators.prepare import formula
 from sparkprep.operators.windows import unique
 from sparkprep.sources.landing import Layout, read_any
 from sparkprep.sources.lineage import SOURCE_FILE, Loaded
@@ -18,6 +25,8 @@ from sparkprep.sources.workbooks import SHEET_ROW
 
 ROSTER_LAYOUT = Layout(sheet=ROSTER_SHEET, headers=ROSTER_HEADERS)
 
+PROBATION_DAYS = 90
+
 STAFF_KEY = "employee_no"
 # Of two changes the one that took effect later wins, and within the same hour the one delivered later.
 CHANGE_VERSION = ("changed_at", "change_id")
@@ -26,7 +35,8 @@ CHANGE_VERSION = ("changed_at", "change_id")
 def read_roster(spark: SparkSession, source: str, kind: str | None = None) -> Loaded:
     """The roster as text, from workbooks, CSV or a table that uses either the sheet's headers or the column names."""
     rows, rejected = read_any(spark, source, ROSTER_LAYOUT, kind)
-    given = {ROSTER_HEADERS.get(name.strip(), name): column(name) for name in reversed(rows.columns)}
+    known = {header.lower(): name for header, name in ROSTER_HEADERS.items()}
+    given = {known.get(name.strip().lower(), name.lower()): column(name) for name in reversed(rows.columns)}
     origin = [name for name in (SOURCE_FILE, SHEET_ROW) if name in given]
     texts = [given.get(name, F.lit(None)).cast("string").alias(name) for name in ROSTER_COLUMNS]
     return Loaded(rows.select(*origin, *texts), rejected)
@@ -38,6 +48,38 @@ def latest_changes(changes: DataFrame) -> Filtered:
     return Filtered(unique(keyed, [STAFF_KEY], [F.desc(name) for name in CHANGE_VERSION]), keyless)
 
 
+def employment_lengths(roster: DataFrame, as_of: date) -> DataFrame:
+    """Each employment's dates, its length on `as_of`, the end of its probation and the days since it ended.
+
+    Where the hand-typed dates give no length, it is null and `date_problem` says why.
+    """
+    hired_on, left_on, today = F.col("hired_on"), F.col("left_on"), F.lit(as_of)
+    problems = [
+        (F.col("hired") == BLANK, "no hiring date"),
+        (F.col("hired") == UNREADABLE, "unreadable hiring date"),
+        (F.col("left") == UNREADABLE, "unreadable leaving date"),
+        (left_on < hired_on, "left before hired"),
+        (hired_on > today, "not hired yet"),
+    ]
+    steps = {
+        "date_problem": case_when(problems),
+        "days_employed": F.when(F.col("date_problem").isNull(), F.datediff(F.least(left_on, today), hired_on)),
+        "probation_ends": F.date_add(hired_on, PROBATION_DAYS),
+        "days_since_leaving": F.when(left_on <= today, F.datediff(today, left_on)),
+    }
+    dated = parse_dates(parse_dates(roster, "hired_on", "hired_on", "hired"), "left_on", "left_on", "left")
+    return formula(dated, steps.items()).select(STAFF_KEY, "access_status", hired_on, left_on, *steps)
+
+
+def lookups_after_leaving(log: DataFrame, roster: DataFrame) -> DataFrame:
+    """The lookups made with a login, in any case, after every employment that held it had been terminated."""
+    employments = roster.where("login != ''").withColumns({"login": F.lower("login"), "left_on": mixed_date("left_on")})
+    ended = F.col("left_on").isNotNull() & F.upper("access_status").eqNullSafe(TERMINATED)
+    leavers = summarize(employments, ["login"], {"left_on": F.max("left_on"), "gone": F.bool_and(ended)}).where("gone")
+    used = join_normalized(dated_lookups(log), leavers, "actor", "login", F.lower)
+    return used.where("lookup_date > left_on").select("seq", "actor", "lookup_date", "left_on", "subject_id")
+
+
 def management_chains(roster: DataFrame) -> DataFrame:
     """For each lower-cased `email`, the `top_email` of its chain of managers and its `depth`, unless it `loops`.
 

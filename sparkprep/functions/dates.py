@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import Literal
@@ -28,6 +29,20 @@ MONTH_NAMES = (
     "Dezembro",
 )
 
+# The forms in which people and spreadsheets write dates. The month never comes first.
+HAND_TYPED_FORMATS = ("d/M/yyyy", "d-M-yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+
+_FIELD_PATTERNS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
 
 def strict_date(col: ColumnOrName) -> Column:
     """Text that is exactly dd/MM/yyyy and a real calendar day, as a date; anything else gives null.
@@ -39,6 +54,24 @@ def strict_date(col: ColumnOrName) -> Column:
     return F.when(full_match(text, "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"), iso.try_cast("date"))
 
 
+def mixed_date(col: ColumnOrName, formats: Sequence[str] = HAND_TYPED_FORMATS) -> Column:
+    """Text, without its outer spaces, as a real day by the first of the formats that fits; otherwise null.
+
+    A format has `yyyy`, `MM` or `M`, `dd` or `d`, and perhaps `HH`, `mm` and `ss`. A time must be valid and is dropped.
+    """
+    text = F.trim(column(col))
+
+    def parsed(form: str) -> Column:
+        pieces = re.split("([A-Za-z]+)", form)
+        if not set(pieces[1::2]) <= set(_FIELD_PATTERNS) or not set("yMd") <= set(form):
+            raise ValueError(f"not a date format: {form}")
+        pattern = "".join(_FIELD_PATTERNS.get(piece) or re.escape(piece) for piece in pieces)
+        iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+        return F.when(full_match(text, pattern), iso.try_cast("date"))
+
+    return F.coalesce(*map(parsed, formats))
+
+
 def strict_date_texts(start: date, end: date) -> list[str]:
     """The only texts that `strict_date` reads as a day from `start` to `end` inclusive."""
     days = (start + timedelta(days=offset) for offset in range((end - start).days + 1))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import column
+from sparkprep.functions.columns import case_when, column
+from sparkprep.functions.dates import HAND_TYPED_FORMATS, mixed_date
 from sparkprep.functions.documents import (
     FAULT,
     as_struct,
@@ -19,6 +20,9 @@ from sparkprep.functions.documents import (
     xml_elements,
     xml_part,
 )
+from sparkprep.functions.text import is_empty
+
+PARSED, BLANK, UNREADABLE = "parsed", "blank", "unreadable"
 
 
 def regex_parse(df: DataFrame, col: str, pattern: str, names: Sequence[str], flag: str = "is_match") -> DataFrame:
@@ -28,6 +32,18 @@ def regex_parse(df: DataFrame, col: str, pattern: str, names: Sequence[str], fla
     return df.withColumn(flag, text.rlike(pattern).eqNullSafe(True)).withColumns(groups)
 
 
+def parse_dates(
+    df: DataFrame, col: str, name: str, outcome: str, formats: Sequence[str] = HAND_TYPED_FORMATS
+) -> DataFrame:
+    """Add the date in a column of mixed `formats` as `name`, and as `outcome` whether it was parsed, blank or unreadable.
+
+    A blank end date means that something still goes on, whereas an unreadable one means that nobody knows.
+    """
+    day = mixed_date(col, formats)
+    verdict = case_when([(day.isNotNull(), PARSED), (is_empty(F.trim(column(col))), BLANK)], UNREADABLE)
+    return df.withColumns({name: day, outcome: verdict})
+
+
 def text_to_columns(df: DataFrame, col: str, delimiter: str, names: Sequence[str]) -> DataFrame:
     """Add the first pieces between literal delimiters. Missing pieces are null; empty ones stay empty."""
     pieces = F.split(column(col), re.escape(delimiter), len(names) + 1)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkprep.audit import roster as staff_audit
 from sparkprep.audit.conform import dated_lookups
-from sparkprep.audit.schema import TERMINATED
-from sparkprep.functions.dates import parse_datetime
 from sparkprep.functions.text import empty_as_null
 from sparkprep.operators import joins, sets
 from sparkprep.operators.aggregate import summarize
-from sparkprep.queries.tables import WITH_AUDIT_LAYERS, load, log_and_roster
+from sparkprep.queries.tables import WITH_AUDIT_LAYERS, load, log_and_roster, mixed_date_sql
 from sparkprep.sources.inline import literal_table
 
 SESSION_LIMITS = (("short", 60), ("normal", 600), ("long", 3600))
@@ -33,20 +32,12 @@ FROM access_log FULL JOIN roster ON actor = nullif(login, '')
 
 def lookups_after_leaving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups made with a login, in any case, after the last employment that held it had ended."""
-    log, roster = log_and_roster(spark, data_dir)
-    employments = roster.where("login != ''").select(
-        F.lower("login").alias("login"), parse_datetime("left_on", "dd/MM/yyyy").alias("left_on"), "access_status"
-    )
-    ended = F.col("left_on").isNotNull() & F.upper("access_status").eqNullSafe(TERMINATED)
-    leavers = summarize(employments, ["login"], {"left_on": F.max("left_on"), "gone": F.bool_and(ended)}).where("gone")
-    used = joins.join_normalized(dated_lookups(log), leavers, "actor", "login", F.lower)
-    return used.where("lookup_date > left_on").select("seq", "actor", "lookup_date", "left_on", "subject_id")
+    return staff_audit.lookups_after_leaving(*log_and_roster(spark, data_dir))
 
 
-LOOKUPS_AFTER_LEAVING_SQL = rf"""{WITH_AUDIT_LAYERS},
+LOOKUPS_AFTER_LEAVING_SQL = f"""{WITH_AUDIT_LAYERS},
 employments AS (
-    SELECT lower(login) AS login, access_status, CASE WHEN regexp_full_match(left_on, '\d\d/\d\d/\d{{4}}')
-           THEN try_strptime(left_on, '%d/%m/%Y')::DATE END AS last_day FROM roster WHERE login <> ''),
+    SELECT lower(login) AS login, access_status, {mixed_date_sql("left_on")} AS last_day FROM roster WHERE login <> ''),
 leavers AS (
     SELECT login, max(last_day) AS left_on FROM employments GROUP BY login
     HAVING count(last_day) FILTER (upper(access_status) = 'DESLIGADO COMPLETAMENTE') = count(*))

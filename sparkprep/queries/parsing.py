@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprep.audit.roster import employment_lengths
 from sparkprep.functions import dates
 from sparkprep.functions.casts import from_text
 from sparkprep.functions.documents import OWN_TEXT
 from sparkprep.functions.ids import format_id, normalize_id
 from sparkprep.operators import parse, prepare
-from sparkprep.queries.tables import RUN_DATE, WITH_AUDIT_LAYERS, load, month_name_sql
+from sparkprep.operators.sets import union_by_name
+from sparkprep.queries.tables import RUN_DATE, WITH_AUDIT_LAYERS, load, log_and_roster, mixed_date_sql, month_name_sql
 
 REVIEW_DAYS = 30
-PROBATION_DAYS = 90
 TICKET_PATTERN = r"(?s)PROT-([0-9]{7}) canal=([A-Za-z]+) motivo=(.*)"
 CLIENT_SCHEMA = "app string, build int, device struct<os: string, managed: boolean>, tags array<string>"
 
@@ -77,26 +78,43 @@ FROM parsed
 """
 
 
-def date_math(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employment's length on the run date, the end of its probation and the days since it ended."""
-    today = F.lit(RUN_DATE)
-    steps = [
-        ("hired_on", dates.parse_datetime("hired_on", "d/M/yyyy")),
-        ("left_on", dates.parse_datetime("left_on", "d/M/yyyy")),
-        ("days_employed", F.datediff(F.least("left_on", today), "hired_on")),
-        ("probation_ends", F.date_add("hired_on", PROBATION_DAYS)),
-        ("days_since_leaving", F.datediff(today, "left_on")),
-    ]
-    return prepare.formula(load(spark, data_dir, "roster"), steps).select("employee_no", "access_status", *dict(steps))
+def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date cell of the log and the roster with its day, or whether it is blank or unreadable."""
+    log, roster = log_and_roster(spark, data_dir)
+    cells = union_by_name(
+        df.unpivot([F.col(key).cast("string").alias("record_key")], names, "column_name", "raw_text")
+        for df, key, names in ((log, "seq", ["date_text"]), (roster, "employee_no", ["hired_on", "left_on"]))
+    )
+    return parse.parse_dates(cells.select("column_name", "record_key", "raw_text"), "raw_text", "parsed_date", "outcome")
+
+
+PARSE_MIXED_DATES_SQL = f"""
+WITH cells(column_name, record_key, raw_text) AS (
+    SELECT 'date_text', seq::VARCHAR, date_text FROM access_log
+    UNION ALL SELECT 'hired_on', employee_no, hired_on FROM roster
+    UNION ALL SELECT 'left_on', employee_no, left_on FROM roster)
+SELECT *, {mixed_date_sql("raw_text")} AS parsed_date,
+       CASE WHEN parsed_date IS NOT NULL THEN 'parsed' WHEN trim(raw_text, ' ') <> '' THEN 'unreadable'
+            ELSE 'blank' END AS outcome
+FROM cells
+"""
 
 
-DATE_MATH_SQL = rf"""
-SELECT employee_no, access_status, hired_on, left_on,
-       (least(left_on, DATE '{RUN_DATE}') - hired_on)::INT AS days_employed, hired_on + 90 AS probation_ends,
-       (DATE '{RUN_DATE}' - left_on)::INT AS days_since_leaving
-FROM (SELECT employee_no, access_status,
-             try_strptime(regexp_extract(COLUMNS(['hired_on', 'left_on']), '^\d+/\d+/\d{{4}}$'), '%d/%m/%Y')::DATE
-      FROM roster)
+def date_math(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employment's length on the run date, the end of its probation and the days since it ended."""
+    return employment_lengths(load(spark, data_dir, "roster"), RUN_DATE)
+
+
+DATE_MATH_SQL = f"""
+SELECT employee_no, access_status, began AS hired_on, ended AS left_on,
+       CASE WHEN coalesce(trim(cells.hired_on, ' '), '') = '' THEN 'no hiring date'
+            WHEN began IS NULL THEN 'unreadable hiring date'
+            WHEN ended IS NULL AND trim(cells.left_on, ' ') <> '' THEN 'unreadable leaving date'
+            WHEN ended < began THEN 'left before hired' WHEN began > today THEN 'not hired yet' END AS date_problem,
+       CASE WHEN date_problem IS NULL THEN (least(ended, today) - began)::INT END AS days_employed,
+       began + 90 AS probation_ends, CASE WHEN ended <= today THEN (today - ended)::INT END AS days_since_leaving
+FROM (SELECT *, DATE '{RUN_DATE}' AS today, {mixed_date_sql("hired_on")} AS began, {mixed_date_sql("left_on")} AS ended
+      FROM roster) cells
 """
 
 

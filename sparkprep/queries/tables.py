@@ -68,6 +68,15 @@ def cleansed_name_sql(col: str) -> str:
     return rf"upper(trim(regexp_replace(coalesce({col}, ''), '[0-9[:punct:]]', '', 'g'), E' \t\r\n'))"
 
 
+def mixed_date_sql(col: str) -> str:
+    text = f"trim({col}, ' ')"
+    return rf"""CASE WHEN {text} LIKE '%0000%' THEN NULL
+        WHEN regexp_full_match({text}, '\d\d?(/\d\d?/|-\d\d?-)\d{{4}}')
+            THEN try_strptime(replace({text}, '-', '/'), '%d/%m/%Y')::DATE
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+            THEN try_cast({text}[:10] AS DATE) END"""
+
+
 def month_name_sql(day: str) -> str:
     return f"""['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',
         'Outubro', 'Novembro', 'Dezembro'][month({day})]"""
