@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -34,6 +34,19 @@ def columns(cols: Iterable[ColumnOrName]) -> list[Column]:
     return [column(col) for col in cols]
 
 
+def field_name(df: DataFrame, name: str) -> str:
+    """The table's own spelling of a name that is given in any case. It must fit exactly one column."""
+    fitting = [own for own in df.columns if own.lower() == name.lower()]
+    if len(fitting) != 1:
+        raise ValueError(f"{name!r} fits several columns: {fitting}" if fitting else f"no such columns: {[name]}")
+    return fitting[0]
+
+
+def field_of(df: DataFrame, name: str) -> Column:
+    """The column that `field_name` finds, whether or not the session is case-sensitive."""
+    return column(field_name(df, name))
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.functions.casts import from_text
-from sparkprep.functions.columns import column
+from sparkprep.functions.columns import column, field_name
 from sparkprep.functions.dates import day_label, month_name, report_path, report_subject
 from sparkprep.functions.text import cleanse_text, empty_as_null, snake_case_name, trim_white_space
 
@@ -26,13 +26,13 @@ def select_fields(
     cast: Types | None = None,
     keep_others: bool = True,
 ) -> DataFrame:
-    """Keep, drop, retype and rename columns, all by their present names.
+    """Keep, drop, retype and rename columns, all by their present names in any case.
 
     The columns in `keep` come first. With `keep_others` the unlisted ones follow, so that a column added at
-    the source passes through. Naming a column that does not exist is an error.
+    the source passes through. A name that fits no column, or several, is an error.
     """
-    rename, cast = rename or {}, cast or {}
-    _require_columns(df, [*keep, *drop, *rename, *cast])
+    keep, drop = ([field_name(df, name) for name in names] for names in (keep, drop))
+    rename, cast = _by_own_names(df, rename or {}), _by_own_names(df, cast or {})
     others = [name for name in df.columns if keep_others and name not in keep]
     chosen = [name for name in (*keep, *others) if name not in drop]
     typed = df.select(*(column(name).cast(cast[name]) if name in cast else column(name) for name in chosen))
@@ -53,7 +53,8 @@ def formula(df: DataFrame, steps: Iterable[tuple[str, Column | str]]) -> DataFra
 
 def multi_field_formula(df: DataFrame, cols: Iterable[str], expression: Callable[[Column], Column]) -> DataFrame:
     """Overwrite many columns with one expression of each, in a single projection."""
-    return df.withColumns({name: expression(column(name)) for name in cols})
+    names = [field_name(df, name) for name in cols]
+    return df.withColumns({name: expression(column(name)) for name in names})
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -70,12 +71,19 @@ def blank_to_null(df: DataFrame, cols: Sequence[str] | None = None, *, trim: boo
 
 
 def cleanse(df: DataFrame, cols: Sequence[str], **options: Any) -> DataFrame:
-    """Cleanse text columns with the options of `cleanse_text`, and fill the nulls of numeric columns with 0."""
-    _require_columns(df, cols)
-    texts = text_columns(df)
-    return df.withColumns(
-        {name: cleanse_text(name, **options) if name in texts else F.coalesce(column(name), F.lit(0)) for name in cols}
-    )
+    """Cleanse text columns with the options of `cleanse_text`, and fill the nulls of numeric columns with 0.
+
+    Columns of other types, such as dates, have no neutral value and stay as they are.
+    """
+
+    def cleansed(name: str) -> Column:
+        kind = df.schema[name].dataType
+        if isinstance(kind, T.StringType):
+            return cleanse_text(name, **options)
+        return F.coalesce(column(name), F.lit(0).cast(kind)) if isinstance(kind, T.NumericType) else column(name)
+
+    names = [field_name(df, name) for name in cols]
+    return df.withColumns({name: cleansed(name) for name in names})
 
 
 def enforce_schema(df: DataFrame, types: Types) -> DataFrame:
@@ -86,7 +94,7 @@ def enforce_schema(df: DataFrame, types: Types) -> DataFrame:
         complaint = F.concat(F.lit(f"column {name} cannot hold the value "), value.cast("string"))
         return F.when(value.isNotNull(), F.coalesce(result, F.raise_error(complaint)))
 
-    return df.withColumns({name: converted(name, data_type) for name, data_type in types.items()})
+    return df.withColumns({name: converted(name, kind) for name, kind in _by_own_names(df, types).items()})
 
 
 def safe_cast(df: DataFrame, types: Types, failures: str | None = None) -> DataFrame:
@@ -96,7 +104,7 @@ def safe_cast(df: DataFrame, types: Types, failures: str | None = None) -> DataF
     """
     typed = {
         name: from_text(F.trim(column(name)), T.DataType.fromDDL(kind) if isinstance(kind, str) else kind)
-        for name, kind in types.items()
+        for name, kind in _by_own_names(df, types).items()
     }
     if failures:
         lost = [(column(name).isNotNull() & value.isNull()).cast("int") for name, value in typed.items()]
@@ -125,9 +133,8 @@ def report_names(df: DataFrame, date_col: str, title: str, since_col: str | None
     )
 
 
-def _require_columns(df: DataFrame, names: Iterable[str]) -> None:
-    if unknown := sorted(set(names) - set(df.columns)):
-        raise ValueError(f"no such columns: {unknown}")
+def _by_own_names(df: DataFrame, settings: Mapping[str, Any]) -> dict[str, Any]:
+    return {field_name(df, name): setting for name, setting in settings.items()}
 
 
 def _with_names(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -23,9 +23,9 @@ TRACEABLE = ("actor", "subject_name", "subject_id")
 
 
 def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old system's extract in the log's own types, ready to be shared: ids first, free text left out."""
+    """The old system's extract, ready to be shared: ids first, free text left out, and load days for load times."""
     return prepare.select_fields(
-        prepare.enforce_schema(load(spark, data_dir, "legacy_extract"), {"seq": "bigint", "flag": "decimal(19,0)"}),
+        prepare.enforce_schema(load(spark, data_dir, "legacy_extract"), {"seq": "bigint", "flag": "bigint"}),
         keep=["export_batch", "seq"],
         drop=["note"],
         rename={"export_batch": "export_run", "loaded_at": "loaded_on"},
@@ -35,7 +35,7 @@ def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SELECT_FIELDS_SQL = """
 SELECT export_batch AS export_run, seq, actor, actor_name, subject_name, subject_id, date_text, time_text,
-       loaded_at::DATE AS loaded_on, loaded_by, flag::DECIMAL(19, 0) AS flag
+       loaded_at::DATE AS loaded_on, loaded_by, flag
 FROM legacy_extract
 """
 
