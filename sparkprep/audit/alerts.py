@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.audit.checks import date_span
 from sparkprep.audit.hits import hit_counts
 from sparkprep.audit.reports import REPORT_TITLE
-from sparkprep.functions.dates import report_path
+from sparkprep.functions.dates import report_path, report_subject
 from sparkprep.operators.aggregate import summarize
 from sparkprep.operators.filters import filter_date_range, filter_recent
-from sparkprep.operators.prepare import report_names
+from sparkprep.operators.render import row_as_table
 
-_BODY = "The audit found %d lookup(s) of senior staff, made by %d user(s) on %d tax id(s). They are listed in %s."
+_INTRODUCTION = "<p>The audit found lookups of senior staff.</p>"
 
 
 def alert_summary(hits: DataFrame, run_date: date, days: int = 1, threshold: int = 0) -> DataFrame:
     """Exactly one row about the hits dated at most `days` before the run date, and whether the alert `fires`."""
-    summary = summarize(filter_recent(hits, "lookup_date", days, run_date), [], hit_counts() | date_span())
+    summary = summarize(filter_recent(hits, "lookup_date", days, run_date), [], alert_measures())
     return summary.withColumns({"report_path": report_path(F.lit(run_date)), "fires": F.col("hits") > threshold})
 
 
@@ -28,11 +28,19 @@ def replay_alerts(hits: DataFrame, first: date, last: date, days: int = 1) -> Da
     """The counts that each `run_date` from `first` to `last` saw on its own day and the `days` before it."""
     seen_on = F.explode(F.sequence("lookup_date", F.date_add("lookup_date", days)))
     seen = filter_date_range(hits.withColumn("run_date", seen_on), "run_date", first, last)
-    return summarize(seen, ["run_date"], hit_counts())
+    return summarize(seen, ["run_date"], alert_measures())
 
 
 def alert_messages(summaries: DataFrame, threshold: int = 0) -> DataFrame:
     """One message for each `run_date` whose hits are above the threshold."""
-    firing = report_names(summaries.where(F.col("hits") > threshold), "run_date", REPORT_TITLE)
-    body = F.format_string(_BODY, "hits", "actors", "subjects", "report_path")
-    return firing.select("run_date", "hits", "actors", "subjects", "subject_line", body.alias("body"))
+    subject = report_subject(REPORT_TITLE, "run_date").alias("subject_line")
+    return summaries.where(F.col("hits") > threshold).select("run_date", *hit_counts(), subject, alert_body())
+
+
+def alert_body() -> Column:
+    """The `body` of a message about a row of `alert_measures`. It names no workbook, since the alert writes none."""
+    return F.concat(F.lit(_INTRODUCTION), row_as_table(list(alert_measures()))).alias("body")
+
+
+def alert_measures() -> dict[str, Column]:
+    return hit_counts() | date_span()

@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.functions.dates import report_path, report_subject
 from sparkprep.operators.filters import filter_date_range
-from sparkprep.operators.render import render_tables
-from sparkprep.sinks.workbooks import MARKER, TOO_LARGE, SheetFormat, write_reports
+from sparkprep.operators.render import render_pages
+from sparkprep.sinks.workbooks import TOO_LARGE, SheetFormat, in_volumes, write_reports, write_workbooks
 from sparkprep.sources.inline import generate_rows, literal_table
+from sparkprep.workspace import materialize, scratch
 
 # The wording that the auditors know: the report's title, the key's header and the content of an empty report.
 REPORT_TITLE = "Monitoramento"
@@ -25,19 +26,33 @@ class ReportTooLarge(RuntimeError):
     """A report has more rows than a workbook may hold."""
 
 
-def export_report(
-    rows: DataFrame, folder: str, path: Column, *, max_rows: int = REPORT_SHEET.max_rows, required: bool = True
-) -> Row:
-    """Write the rows, or the no-records marker, to one workbook below `folder`. Returns its manifest row.
+def export_report(rows: DataFrame, folder: str, path: Column, max_rows: int = REPORT_SHEET.max_rows) -> None:
+    """Write the rows, or the no-records marker, to exactly one workbook below `folder`.
 
-    Beyond `max_rows` no file is written, which raises `ReportTooLarge` if the report is `required`.
+    Beyond `max_rows` no file is written and `ReportTooLarge` is raised.
     """
     expected = rows.sparkSession.range(1, numPartitions=1).select(path.alias("report_path"))
     sheet = replace(REPORT_SHEET, max_rows=max_rows)
-    report = write_reports(rows.withColumn("report_path", path), folder, "report_path", sheet, expected).first()
-    if required and report.outcome == TOO_LARGE:
+    with scratch():
+        report = write_reports(rows.withColumn("report_path", path), folder, "report_path", sheet, expected).first()
+    if report.outcome == TOO_LARGE:
         raise ReportTooLarge(f"{report.report_path} would have {report.rows} rows; the limit is {max_rows}")
-    return report
+
+
+def deliver_report(rows: DataFrame, folder: str, path: Column, max_rows: int = REPORT_SHEET.max_rows) -> DataFrame:
+    """Write all stored `rows`, or the no-records marker, to a workbook and as many continuations as they need.
+
+    The workbooks are written in parallel. Returns their content, each row with the `report_path` that holds it.
+    """
+    sheet, count = replace(REPORT_SHEET, max_rows=max_rows), rows.count()
+    if not count:
+        header, no_records = sheet.marker
+        rows, sheet = literal_table(rows.sparkSession, [(no_records,)], f"{header} string"), replace(sheet, order_by=())
+    content = rows.withColumn("report_path", path)
+    if count > max_rows:
+        content = materialize(in_volumes(content, "report_path", sheet), "volumes")
+    write_workbooks(content, folder, "report_path", sheet)
+    return content
 
 
 def write_daily_reports(hits: DataFrame, folder: str, first: date, last: date) -> DataFrame:
@@ -50,16 +65,10 @@ def write_daily_reports(hits: DataFrame, folder: str, first: date, last: date) -
     return days.join(manifest, "report_path").selectExpr("report_date", "report_path", "rows AS hits", "outcome")
 
 
-def report_message(rows: DataFrame, report: Row, run_date: date) -> DataFrame:
-    """The one message that goes with an exported report: its subject, the same content as HTML, and its path."""
-    header, no_records = REPORT_SHEET.marker
-    notices = {MARKER: no_records, TOO_LARGE: f"{report.rows} rows are too many for a report"}
-    if report.outcome in notices:
-        rows = literal_table(rows.sparkSession, [(notices[report.outcome],)], f"{header} string")
-    dated = rows.withColumn("run_date", F.lit(run_date))
-    return render_tables(dated, ["run_date"], rows.columns, rows.columns).select(
-        "run_date",
-        report_subject(REPORT_TITLE, "run_date").alias("subject_line"),
-        F.col("html").alias("body"),
-        F.lit(report.report_path).alias("report_path"),
-    )
+def report_messages(delivered: DataFrame, run_date: date) -> DataFrame:
+    """The result of `deliver_report` as pages of a message, each with the subject, an HTML table and its workbook."""
+    shown = delivered.drop("report_path").columns
+    order_by = [name for name in REPORT_SHEET.order_by if name in shown] or shown
+    pages = render_pages(delivered, ["report_path"], shown, order_by).withColumn("run_date", F.lit(run_date))
+    subject = report_subject(REPORT_TITLE, "run_date").alias("subject_line")
+    return pages.select("run_date", subject, F.col("html").alias("body"), "report_path", "page_no", "page_count")

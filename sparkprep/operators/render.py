@@ -5,55 +5,61 @@ from __future__ import annotations
 import html
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import column, columns
 from sparkprep.functions.text import escape_markup, null_as_empty
-from sparkprep.operators.skew import group_rows
-from sparkprep.operators.windows import BLOCK, Order, block_of, by_group_size, with_group_measures
+from sparkprep.operators.windows import Order, paginate
 
+PAGE_ROWS = 1_000
 # One text value cannot pass 2 GB, and building it takes a multiple of its size.
 MAX_TABLE_BYTES = 1 << 30
 
 
-def render_pages(df: DataFrame, by: Sequence[str], cols: Sequence[str], order_by: Order) -> DataFrame:
-    """Each group's `<tr>` rows as `html` pages of bounded length, with their `rows` and their `page_no` from 1.
+def render_pages(
+    df: DataFrame, by: Sequence[str], cols: Sequence[str], order_by: Order, page_rows: int = PAGE_ROWS
+) -> DataFrame:
+    """Each group as complete `html` tables of at most `page_rows` `rows`, with `page_no` from 1 and `page_count`.
 
-    An ordinary group is one page. A hot group's pages are rendered by many tasks, so any size works.
-    `group_bytes` is the size of all pages of the group.
+    A hot group's pages are rendered by many tasks, so any size works.
     """
-    cells = [null_as_empty(escape_markup(column(name).cast("string"))) for name in cols]
-    table_row = F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
-    page = [F.count("*").alias("rows"), _joined(table_row, order_by).alias("html")]
-    page_bytes = F.octet_length("html").cast("bigint")
-
-    def ordinary(rows: DataFrame, _: WindowSpec) -> DataFrame:
-        return rows.groupBy(*columns(by)).agg(*page).withColumns({"page_no": F.lit(1), "group_bytes": page_bytes})
-
-    def hot(rows: DataFrame, _: int) -> DataFrame:
-        blocks = rows.withColumn(BLOCK, block_of(group_rows(df.sparkSession)))
-        extent = {"_first": F.min(BLOCK), "group_bytes": F.sum(F.octet_length(table_row))}
-        page_no = (F.col(BLOCK) - F.col("_first") + 1).cast("int").alias("page_no")
-        return with_group_measures(blocks, by, extent).groupBy(*columns(by), page_no, "group_bytes").agg(*page)
-
-    return by_group_size(df, by, order_by, ordinary, hot)
+    return _pages(df, by, cols, order_by, page_rows).withColumn("html", _as_table(cols, F.col("html")))
 
 
 def render_tables(
     df: DataFrame, by: Sequence[str], cols: Sequence[str], order_by: Order, max_bytes: int = MAX_TABLE_BYTES
 ) -> DataFrame:
-    """One row per group with its number of `rows` and its complete `html` table.
+    """One row per group with its number of `rows` and its complete `html` table, as `part_no` 1.
 
-    A table is a single value, so one beyond `max_bytes` fails the job rather than an executor. It is never
-    cut short; deliver such groups with `render_pages`.
+    One task puts a group's table together, so prefer `render_pages` for large groups. A table that outgrows
+    `max_bytes`, as no single value may do by much, goes on in further parts. No row is ever left out.
     """
+    earlier = Window.partitionBy(*columns(by)).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    bytes_before = F.coalesce(F.sum(F.octet_length("html")).over(earlier), F.lit(0))
+    pages = _pages(df, by, cols, order_by, PAGE_ROWS).withColumn("part_no", (bytes_before / max_bytes).cast("int") + 1)
+    table = _as_table(cols, _joined(F.col("html"), ["page_no"]))
+    return pages.groupBy(*columns(by), "part_no").agg(F.sum("rows").alias("rows"), table.alias("html"))
+
+
+def row_as_table(cols: Sequence[str]) -> Column:
+    """Some columns of a single row, such as a summary, as a complete HTML table."""
+    return _as_table(cols, _as_row(cols))
+
+
+def _pages(df: DataFrame, by: Sequence[str], cols: Sequence[str], order_by: Order, page_rows: int) -> DataFrame:
+    pages = paginate(df, page_rows, by, order_by).groupBy(*columns(by), "page_no", "page_count")
+    return pages.agg(F.count("*").alias("rows"), _joined(_as_row(cols), order_by).alias("html"))
+
+
+def _as_row(cols: Sequence[str]) -> Column:
+    cells = [null_as_empty(escape_markup(column(name).cast("string"))) for name in cols]
+    return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
+
+
+def _as_table(cols: Sequence[str], table_rows: Column) -> Column:
     head = "".join(f"<th>{html.escape(name, quote=False)}</th>" for name in cols)
-    too_large = F.raise_error(F.lit(f"a table is larger than {max_bytes} bytes; use render_pages"))
-    page = F.when(F.col("group_bytes") <= max_bytes, F.col("html")).otherwise(too_large)
-    table = F.concat(F.lit(f"<table><tr>{head}</tr>"), _joined(page, ["page_no"]), F.lit("</table>"))
-    pages = render_pages(df, by, cols, order_by)
-    return pages.groupBy(*columns(by)).agg(F.sum("rows").alias("rows"), table.alias("html"))
+    return F.concat(F.lit(f"<table><tr>{head}</tr>"), table_rows, F.lit("</table>"))
 
 
 def _joined(text: Column, order_by: Order) -> Column:

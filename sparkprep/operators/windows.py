@@ -134,6 +134,28 @@ def tile(df: DataFrame, n: int, by: Sequence[str], order_by: Order, name: str =
     return by_group_size(df, by, order_by, ordinary, hot)
 
 
+def paginate(
+    df: DataFrame, size: int, by: Sequence[str], order_by: Order, number: str = "page_no", count: str = "page_count"
+) -> DataFrame:
+    """Fill pages of `size` rows in each group's order, adding the page's `number` from 1 and the group's `count`."""
+
+    def paged(rows: DataFrame) -> DataFrame:
+        numbers = {number: F.expr(f"int(_place div {size} + 1)"), count: F.expr(f"int((_rows - 1) div {size} + 1)")}
+        return rows.withColumns(numbers).drop("_place", "_rows", "_first")
+
+    def ordinary(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return paged(rows.withColumns({"_place": F.row_number().over(window) - 1, "_rows": F.count("*").over(whole)}))
+
+    def hot(rows: DataFrame, _: int) -> DataFrame:
+        measured = with_group_measures(rows, by, {"_first": F.min(POSITION), "_rows": F.count("*")})
+        return paged(measured.withColumn("_place", F.col(POSITION) - F.col("_first")))
+
+    if size < 1:
+        raise ValueError("a page must hold at least one row")
+    return by_group_size(df, by, order_by, ordinary, hot)
+
+
 def unique(df: DataFrame, keys: Sequence[str], order_by: Order = ()) -> DataFrame:
     """One row per key: the first in `order_by`, or any. Each task drops its surplus rows before the shuffle."""
     if not order_by:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.audit import checks
 from sparkprep.audit.hits import HIT_COLUMNS, match_watchlist
-from sparkprep.audit.reports import REPORT_SHEET, export_report
+from sparkprep.audit.reports import REPORT_SHEET, deliver_report
 from sparkprep.audit.roster import read_roster
 from sparkprep.audit.store import AuditTables, store_hits, store_log, store_roster, store_watchlist
 from sparkprep.functions.dates import report_path, run_window
@@ -26,14 +26,12 @@ from sparkprep.operators.sets import union_by_name
 from sparkprep.plans.baseline import compare_with_baseline
 from sparkprep.quality.rules import enforce
 from sparkprep.sinks.tables import write_table
-from sparkprep.sinks.workbooks import TOO_LARGE
 from sparkprep.sources.inline import literal_table, small_table
 from sparkprep.sources.landing import read_table
 
 SUCCEEDED, FAILED = "succeeded", "failed"
 
 _RUN_LOG_SCHEMA = "stage string, outcome string, detail string, start_date date, end_date date"
-_CHECK_SCHEMA = "check_name string, violations bigint, passed boolean, blocking boolean"
 _WINDOW_PROPERTY = "audit.window"
 
 
@@ -57,6 +55,7 @@ class AuditRun:
     roster_kind: str | None = None
     report_folder: str | None = None
     export_days: int = 1
+    workbook_rows: int = REPORT_SHEET.max_rows
     baseline: str | None = None
     baseline_sheet: str = REPORT_SHEET.name
     enforce: bool = True
@@ -96,14 +95,12 @@ def gold(spark: SparkSession, run: AuditRun) -> None:
 
 
 def report(spark: SparkSession, run: AuditRun) -> None:
-    """Export the latest hits, or the no-records marker, to the workbook named for the window."""
+    """Export all the latest hits, or the no-records marker, to the window's workbook and its continuations."""
     if run.report_folder is None:
         return
     recent = filter_recent(spark.table(run.tables.hits), "lookup_date", run.export_days, run.end)
     path = report_path(F.lit(run.end), since=F.lit(run.start))
-    exported = export_report(recent.select(*HIT_COLUMNS), run.report_folder, path, required=False)
-    if exported.outcome == TOO_LARGE:
-        _gate(run, "report", literal_table(spark, [("report_too_large", exported.rows, False, True)], _CHECK_SCHEMA))
+    deliver_report(recent.select(*HIT_COLUMNS), run.report_folder, path, run.workbook_rows)
 
 
 def validation(spark: SparkSession, run: AuditRun) -> None:

@@ -8,27 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.audit.hits import watchlist_hits_detailed
-from sparkprep.audit.reports import export_report, report_message
+from sparkprep.audit.reports import REPORT_SHEET, deliver_report, report_messages
 from sparkprep.audit.store import AuditTables
 from sparkprep.functions.dates import report_path
-from sparkprep.sinks.tables import TableSpec, replace_range
-from sparkprep.workspace import materialize
+from sparkprep.sinks.tables import TableSpec, replace_partition
+from sparkprep.workspace import materialize, scratch
 
 REPORT_OUTBOX = TableSpec(
-    "run_date date, subject_line string, body string, report_path string",
-    "One message per run date for the mailer: the report as an HTML table, and the workbook to attach.",
+    "run_date date, subject_line string, body string, report_path string, page_no int, page_count int",
+    "Each run date's message for the mailer, in pages: rows as an HTML table, and the workbook that holds them.",
     partition_by=["run_date"],
 )
 
 
 def run_detailed_audit(
-    log: DataFrame, roster: DataFrame, tables: AuditTables, run_date: date, report_folder: str
+    log: DataFrame,
+    roster: DataFrame,
+    tables: AuditTables,
+    run_date: date,
+    report_folder: str,
+    workbook_rows: int = REPORT_SHEET.max_rows,
 ) -> DataFrame:
-    """Write the run date's workbook and only then its message, both from the same rows, which are returned.
+    """Write the run date's workbook and only then its message, both with all the rows that are returned.
 
-    If the rows are too many for a workbook, the message says so instead of listing them.
+    Rows beyond `workbook_rows` go on in numbered workbooks.
     """
     hits = materialize(watchlist_hits_detailed(log, roster, run_date), "detailed_hits")
-    report = export_report(hits, report_folder, report_path(F.lit(run_date)), required=False)
-    replace_range(report_message(hits, report, run_date), tables.messages, REPORT_OUTBOX, run_date, run_date)
+    with scratch():
+        delivered = deliver_report(hits, report_folder, report_path(F.lit(run_date)), workbook_rows)
+        replace_partition(report_messages(delivered, run_date), tables.messages, REPORT_OUTBOX, run_date)
     return hits

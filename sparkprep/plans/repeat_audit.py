@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from datetime import date
 
@@ -12,18 +11,20 @@ from pyspark.sql import functions as F
 from sparkprep.audit.conform import conform_log
 from sparkprep.audit.hits import since_yesterday
 from sparkprep.audit.repeats import not_by_senior_staff, same_day_repeats
-from sparkprep.audit.reports import export_report
+from sparkprep.audit.reports import REPORT_SHEET, deliver_report
 from sparkprep.audit.store import GOLD_HITS, AuditTables, store_hits, store_watchlist
 from sparkprep.functions.dates import report_path
 from sparkprep.operators.filters import filter_recent
 from sparkprep.sinks.tables import write_table
-from sparkprep.sinks.workbooks import TOO_LARGE
+from sparkprep.workspace import scratch
 
-logger = logging.getLogger(__name__)
+# Keeps these workbooks apart from those of the other audits, which are named by the same dates.
+REPORT_SUBFOLDER = "repeats"
 
 GOLD_REPEATS = replace(GOLD_HITS, comment="Gold: same-day repeats of a lookup by users who are not senior staff.")
 
 
+@scratch()
 def run_repeat_audit(
     log: DataFrame,
     roster: DataFrame,
@@ -32,8 +33,9 @@ def run_repeat_audit(
     report_folder: str,
     *,
     full_history: bool = False,
+    workbook_rows: int = REPORT_SHEET.max_rows,
 ) -> DataFrame:
-    """Store the repeats `since_yesterday`, or of the whole log, and report the recent ones. Returns gold."""
+    """Store the repeats `since_yesterday`, or of the whole log, and report all recent ones. Returns gold."""
     window = None if full_history else since_yesterday(run_date)
     lookups = conform_log(log, *window) if window else conform_log(log)
     repeats = write_table(same_day_repeats(lookups), tables.repeats, comment="Silver: the latest run's repeats.")
@@ -41,7 +43,5 @@ def run_repeat_audit(
     stored = store_hits(found, tables.repeat_hits, window, GOLD_REPEATS)
 
     recent = filter_recent(stored, "lookup_date", 1, run_date)
-    report = export_report(recent, report_folder, report_path(F.lit(run_date)), required=False)
-    if report.outcome == TOO_LARGE:
-        logger.warning("%d repeats are too many for a workbook; see %s", report.rows, tables.repeat_hits)
+    deliver_report(recent, f"{report_folder}/{REPORT_SUBFOLDER}", report_path(F.lit(run_date)), workbook_rows)
     return stored

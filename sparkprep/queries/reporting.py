@@ -25,6 +25,9 @@ from sparkprep.sources.lineage import SOURCE_FILE
 from sparkprep.sources.workbooks import read_workbooks
 from sparkprep.workspace import materialize, new_folder, staged
 
+SHOWN_COLUMNS = ("seq", "actor", "subject_name", "note")
+HITS_PER_PAGE = 20
+
 _REPORT_DAYS = f"SELECT unnest(generate_series(DATE '{FIRST_DAY}', DATE '{LAST_REPORT_DAY}', INTERVAL 1 DAY))::DATE"
 
 
@@ -63,24 +66,43 @@ FROM days LEFT JOIN hits ON lookup_date = report_date GROUP BY report_date
 """
 
 
+def _shown_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(all_hits(spark, data_dir).select("lookup_date", *SHOWN_COLUMNS), "hits")
+
+
 def render_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's hits as one HTML table."""
-    shown = ["seq", "actor", "subject_name", "note"]
-    hits = materialize(all_hits(spark, data_dir).select("lookup_date", *shown), "hits")
-    return render.render_tables(hits, ["lookup_date"], shown, ["seq"]).withColumnRenamed("rows", "hits")
+    tables = render.render_tables(_shown_hits(spark, data_dir), ["lookup_date"], SHOWN_COLUMNS, ["seq"])
+    return tables.selectExpr("lookup_date", "rows AS hits", "html")
 
 
-RENDER_TABLES_SQL = f"""{WITH_AUDIT_LAYERS},
+_WITH_ESCAPED_HITS = f"""{WITH_AUDIT_LAYERS},
 escaped AS (
     SELECT lookup_date, seq, replace(replace(replace(coalesce(COLUMNS(['actor', 'subject_name', 'note']), ''),
                                                      '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
     FROM hits)
-SELECT lookup_date, count(*) AS hits,
-       '<table><tr><th>seq</th><th>actor</th><th>subject_name</th><th>note</th></tr>'
-       || string_agg(printf('<tr><td>%d</td><td>%s</td><td>%s</td><td>%s</td></tr>', seq, actor, subject_name, note),
-                     '' ORDER BY seq)
-       || '</table>' AS html
-FROM escaped GROUP BY lookup_date
+"""
+_HTML_TABLE = """'<table><tr><th>seq</th><th>actor</th><th>subject_name</th><th>note</th></tr>'
+    || string_agg(printf('<tr><td>%d</td><td>%s</td><td>%s</td><td>%s</td></tr>', seq, actor, subject_name, note),
+                  '' ORDER BY seq)
+    || '</table>'"""
+
+RENDER_TABLES_SQL = f"""{_WITH_ESCAPED_HITS}
+SELECT lookup_date, count(*) AS hits, {_HTML_TABLE} AS html FROM escaped GROUP BY lookup_date
+"""
+
+
+def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's hits as numbered HTML pages, however busy the day."""
+    pages = render.render_pages(_shown_hits(spark, data_dir), ["lookup_date"], SHOWN_COLUMNS, ["seq"], HITS_PER_PAGE)
+    return pages.withColumnRenamed("rows", "hits")
+
+
+RENDER_PAGES_SQL = f"""{_WITH_ESCAPED_HITS}
+SELECT lookup_date, page_no, max(page_no) OVER (PARTITION BY lookup_date) AS page_count, count(*) AS hits,
+       {_HTML_TABLE} AS html
+FROM (SELECT *, ceil(row_number() OVER (PARTITION BY lookup_date ORDER BY seq) / 20)::INT AS page_no FROM escaped)
+GROUP BY lookup_date, page_no
 """
 
 
@@ -106,11 +128,13 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERT_OUTBOX_SQL = f"""{WITH_AUDIT_LAYERS}, days(run_date) AS ({_REPORT_DAYS}),
 seen AS (
-    SELECT run_date, count(*) AS hits, count(DISTINCT actor) AS actors, count(DISTINCT subject_id) AS subjects
+    SELECT run_date, count(*) AS hits, count(DISTINCT actor) AS actors, count(DISTINCT subject_id) AS subjects,
+           min(lookup_date) AS first_date, max(lookup_date) AS last_date
     FROM days JOIN hits ON lookup_date BETWEEN run_date - 1 AND run_date GROUP BY run_date)
-SELECT *, strftime(run_date, 'Monitoramento%d_%m_%Y') AS subject_line,
-       printf('The audit found %d lookup(s) of senior staff, made by %d user(s) on %d tax id(s).', seen.hits, actors,
-              subjects) || ' They are listed in ' || {report_path_sql("run_date")} || '.' AS body
+SELECT * EXCLUDE (first_date, last_date), strftime(run_date, 'Monitoramento%d_%m_%Y') AS subject_line,
+       '<p>The audit found lookups of senior staff.</p><table><tr><th>hits</th><th>actors</th><th>subjects</th>'
+       || '<th>first_date</th><th>last_date</th></tr><tr><td>'
+       || concat_ws('</td><td>', seen.hits, actors, subjects, first_date, last_date) || '</td></tr></table>' AS body
 FROM seen
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import column, quoted, sql_text
+from sparkprep.functions.columns import column, columns, quoted, sql_text
 from sparkprep.functions.documents import as_struct
 from sparkprep.operators.ordering import sort_rows
 from sparkprep.workspace import discard, unused_folder
@@ -52,6 +52,15 @@ def describe_table(spark: SparkSession, name: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Note something about a table in the catalog, in one step."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({sql_text(key)} = {sql_text(value)})")
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -101,6 +110,16 @@ def replace_partitions(df: DataFrame, name: str) -> None:
     _insert(df, name, overwrite="dynamic")
 
 
+def replace_partition(df: DataFrame, name: str, spec: TableSpec, value: object) -> DataFrame:
+    """Make `df`, even if it is empty, the one partition in which the partition column is `value`, and return that."""
+    spark = df.sparkSession
+    (col,) = spec.partition_by
+    define_table(spark, name, spec)
+    rows = df.select(*columns(spark.table(name).drop(col).columns))
+    spark.sql(f"INSERT OVERWRITE {name} PARTITION ({quoted(col)} = {sql_text(str(value))}) TABLE {{rows}}", rows=rows)
+    return spark.table(name).where(column(col) == value)
+
+
 def replace_range(df: DataFrame, name: str, spec: TableSpec, start: date, end: date) -> DataFrame:
     """Make `df` the table's whole content from `start` to `end` inclusive. Returns the stored table.
 

@@ -18,6 +18,7 @@ from sparkprep.functions.columns import case_when, column, columns
 from sparkprep.functions.text import escape_markup
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
+from sparkprep.operators.windows import paginate
 from sparkprep.sinks.xlsx import NUMBER_CELL, ROW, TEXT_CELL, cell_start, text_row, write_workbook
 from sparkprep.workspace import materialize
 
@@ -38,14 +39,23 @@ class SheetFormat:
     max_rows: int = 500_000
 
 
+def in_volumes(df: DataFrame, path_col: str, sheet: SheetFormat) -> DataFrame:
+    """Move the rows beyond a workbook's limit to continuations: `a.xlsx` goes on in `a_part-2-of-3.xlsx`."""
+    paged = paginate(df, sheet.max_rows, [path_col], sheet.order_by or df.columns, "_volume", "_volumes")
+    continued = F.regexp_replace(column(path_col), r"(?i)\.xlsx\z", F.format_string("_part-%d-of-%d$0", "_volume", "_volumes"))
+    path = F.when(F.col("_volume") > 1, continued).otherwise(column(path_col))
+    return paged.withColumn(path_col, path).drop("_volume", "_volumes")
+
+
 def write_reports(
     df: DataFrame, folder: str, path_col: str, sheet: SheetFormat = SheetFormat(), expected: DataFrame | None = None
 ) -> DataFrame:
     """Write one workbook per value of `path_col`, a path below `folder`, replacing earlier files.
 
     `expected` lists, in a column of the same name, paths that get a marker workbook if they have no rows. A
-    report above the row limit gets no file at all, which bounds what one task has to pack. `df` is counted
-    before it is written, so it should be a stored table. Returns the manifest: path, `rows` and `outcome`.
+    report above the row limit is not written, which bounds what one task has to pack, and whatever lies at its
+    path stays; `in_volumes` prevents that. `df` is counted before it is written, so it should be a stored table.
+    Returns the manifest: path, `rows` and `outcome`.
     """
     manifest = _plan_reports(df, path_col, expected, sheet.max_rows)
     strays = F.count_if(F.col("_path").isNull() | F.col("_path").rlike(r"(^|/)\.\.(/|$)"))
@@ -60,15 +70,20 @@ def write_reports(
         rows = df.withColumn("_path", column(path_col))
         if TOO_LARGE in outcomes:
             rows = skew_safe_join(rows, paths(TOO_LARGE), ["_path"], "left_anti")
-        fields = [member for member in df.schema if member.name != path_col]
-        headers = [sheet.headers.get(member.name, member.name) for member in fields]
-        _pack(rows, _record(fields), sheet.order_by, partial(_write_files, folder, sheet.name, headers))
+        write_workbooks(rows.drop("_path"), folder, path_col, sheet)
     if MARKER in outcomes:
         header, text = sheet.marker
         _pack(paths(MARKER), F.lit(text_row([text])), [], partial(_write_files, folder, sheet.name, [header]))
     return manifest.withColumnRenamed("_path", path_col)
 
 
+def write_workbooks(df: DataFrame, folder: str, path_col: str, sheet: SheetFormat) -> None:
+    """Write one workbook per value of `path_col`, for rows that are known to respect the sheet's limit."""
+    fields = [member for member in df.schema if member.name != path_col]
+    write = partial(_write_files, folder, sheet.name, [sheet.headers.get(member.name, member.name) for member in fields])
+    _pack(df.withColumn("_path", column(path_col)), _record(fields), sheet.order_by, write)
+
+
 def _plan_reports(df: DataFrame, path_col: str, expected: DataFrame | None, max_rows: int) -> DataFrame:
     path, rows = column(path_col).alias("_path"), F.count("present")
     mentions = [df.select(path, F.lit(True).alias("present"))]
