@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.audit.conform import bad_dates, conform_log, conform_watchlist
 from sparkprep.audit.hits import HIT_COLUMNS
+from sparkprep.audit.progress import Progress
 from sparkprep.audit.schema import LOG_SCHEMA
-from sparkprep.sinks.tables import TableSpec, replace_range, write_clustered, write_table
+from sparkprep.sinks.tables import TableSpec, replace_partition, replace_range, write_clustered, write_table
 from sparkprep.sources.lineage import Loaded, with_lineage
 
 logger = logging.getLogger(__name__)
@@ -88,13 +90,31 @@ def store_roster(roster: Loaded, tables: AuditTables, batch_id: str) -> DataFram
 
 
 def store_log(log: DataFrame, tables: AuditTables, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Replace the silver log with the window's rows. Bad dates are set aside first, or the window would hide them."""
-    set_aside = write_table(bad_dates(log), tables.bad_dates, comment="Silver: log rows without a usable date.")
-    if count := set_aside.count():
-        logger.warning("%d log rows have a bad date; see %s", count, tables.bad_dates)
+    """Replace the silver log with the window's rows. `store_bad_dates` keeps those that no window can hold."""
     return write_table(conform_log(log, start, end), tables.log, comment="Silver: the dated lookups of the latest run.")
 
 
+def store_bad_dates(log: DataFrame, tables: AuditTables, run_id: str) -> DataFrame:
+    """Set aside the rows with a bad date that were loaded since the last search. Returns those that `run_id` found.
+
+    The first search reads the whole log. One that fails is replaced by the next, so no row is stored twice.
+    """
+    spark = log.sparkSession
+    progress = Progress.of(spark, tables.bad_dates)
+    unread, reached = progress.unread(log)
+    found = bad_dates(unread).withColumn("run_id", F.lit(run_id))
+    if count := replace_partition(found, tables.bad_dates, bad_dates_spec(found), progress.reads + 1).count():
+        logger.warning("%d newly loaded log rows have a bad date; see %s", count, tables.bad_dates)
+    reached().save(spark, tables.bad_dates)
+    return spark.table(tables.bad_dates).where(F.col("run_id") == run_id)
+
+
+def bad_dates_spec(rows: DataFrame) -> TableSpec:
+    """Such rows are kept with the source's own columns and types, in one partition per run."""
+    schema = T.StructType([*rows.schema, T.StructField("run_no", T.IntegerType())])
+    return TableSpec(schema, "Silver: log rows without a usable date.", partition_by=["run_no"])
+
+
 def store_watchlist(roster: DataFrame, tables: AuditTables) -> DataFrame:
     """Replace the silver watchlist."""
     watchlist = conform_watchlist(roster)

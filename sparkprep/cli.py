@@ -29,6 +29,7 @@ from sparkprep.streaming.audit import stream_alert_counts, stream_repeat_lookups
 from sparkprep.streaming.feed import Feed
 from sparkprep.streaming.ingest import ingest_incremental
 from sparkprep.streaming.roster import stream_upsert_roster
+from sparkprep.workspace import scratch
 
 logger = logging.getLogger(__name__)
 
@@ -147,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--roster-kind", choices=["xlsx", "csv"], help="what to read if --roster is a folder of such files")
     option("--start", type=date.fromisoformat, help="default: the day before --end")
     option("--end", type=date.fromisoformat, help="default: today")
-    option("--loaded-since", type=date.fromisoformat, help="skip the log rows loaded before this day")
+    option("--loaded-since", type=date.fromisoformat, help="seek no bad dates in the rows loaded before it")
     option("--report-folder", help="default: write no workbook")
     option("--export-days", type=int, default=1)
     option("--baseline", help="the old system's result, as workbook, CSV file or table")
@@ -192,7 +193,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         logger.warning("the catalog is in memory, so a later run will not know this run's tables")
     try:
-        args.job(spark, args)
+        with scratch():
+            args.job(spark, args)
     except QualityError as error:
         raise SystemExit(f"stopped by failed checks: {', '.join(error.failed)}") from error
 

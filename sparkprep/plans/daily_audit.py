@@ -25,9 +25,10 @@ from sparkprep.operators.filters import filter_date_range, filter_recent
 from sparkprep.operators.sets import union_by_name
 from sparkprep.plans.baseline import compare_with_baseline
 from sparkprep.quality.rules import enforce
-from sparkprep.sinks.tables import write_table
+from sparkprep.sinks.tables import set_property, table_properties, write_table
 from sparkprep.sources.inline import literal_table, small_table
 from sparkprep.sources.landing import read_table
+from sparkprep.workspace import scratch
 
 SUCCEEDED, FAILED = "succeeded", "failed"
 
@@ -41,9 +42,10 @@ class AuditRun:
 
     `log` is a table name or Parquet path and is read in place. `roster` and `baseline` may also be a workbook
     or CSV file; for a folder of those, say which in `roster_kind`. The window defaults to yesterday and today.
-    Bad dates are sought in the whole log, unless `loaded_since` lets the scan skip the rows loaded before it.
-    The report covers the last `export_days` and is skipped without a `report_folder`. Unless `enforce` is off,
-    a failed blocking check stops the run; it is recorded either way.
+    Bad dates are sought in the rows loaded since the last run, and never in those loaded before `loaded_since`;
+    the window is always audited in full. The report covers the last `export_days`, in workbooks of `workbook_rows`,
+    and is skipped without a `report_folder`. Unless `enforce` is off, a failed blocking check stops the run; it is
+    recorded either way.
     """
 
     log: str
@@ -74,21 +76,23 @@ def bronze(spark: SparkSession, run: AuditRun) -> None:
     roster = store_roster(read_roster(spark, run.roster, run.roster_kind), run.tables, run.run_id)
     rejected = count_records(spark.table(run.tables.rejected_roster))
     unread = checks.check_rows(rejected, {"rejected_roster_input": F.col("records")}, ["rejected_roster_input"])
-    _gate(run, "bronze", checks.source_checks(_source_log(spark, run), roster).union(unread))
+    gate(run, "bronze", checks.source_checks(read_table(spark, run.log), roster).union(unread))
 
 
 def silver(spark: SparkSession, run: AuditRun) -> None:
-    """Conform the window's lookups and the watchlist."""
-    log = store_log(_source_log(spark, run), run.tables, run.start, run.end)
+    """Conform the window's lookups and the watchlist. Only bad dates that no earlier run found count against this one."""
+    source, loaded_at = read_table(spark, run.log), F.col("loaded_at")
+    searched = source.where(loaded_at.isNull() | (loaded_at >= run.loaded_since)) if run.loaded_since else source
+    bad_dates = store_bad_dates(searched, run.tables, run.run_id)
+    log = store_log(source, run.tables, run.start, run.end)
     watchlist = store_watchlist(spark.table(run.tables.roster), run.tables)
-    _gate(run, "silver", checks.silver_checks(log, spark.table(run.tables.bad_dates), watchlist))
-    spark.sql(f"ALTER TABLE {run.tables.log} SET TBLPROPERTIES ('{_WINDOW_PROPERTY}' = '{run.window_label}')")
+    gate(run, "silver", checks.silver_checks(log, bad_dates, watchlist))
+    set_property(spark, run.tables.log, _WINDOW_PROPERTY, run.window_label)
 
 
 def gold(spark: SparkSession, run: AuditRun) -> None:
     """Replace the window's hits. Silver from another window would wipe these dates, so it is refused."""
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {run.tables.log}").collect())
-    if properties.get(_WINDOW_PROPERTY) != run.window_label:
+    if table_properties(spark, run.tables.log).get(_WINDOW_PROPERTY) != run.window_label:
         raise RuntimeError(f"silver has not been completed for {run.window_label}")
     hits = match_watchlist(spark.table(run.tables.log), spark.table(run.tables.watchlist))
     store_hits(hits, run.tables.hits, (run.start, run.end))
@@ -107,16 +111,16 @@ def validation(spark: SparkSession, run: AuditRun) -> None:
     """Profile the window's hits, test their invariants and compare them with the baseline, if there is one."""
     tables = run.tables
     hits = filter_date_range(spark.table(tables.hits), "lookup_date", run.start, run.end)
-    _record(run, checks.gold_profile(hits), tables.profiles)
+    record(run, checks.gold_profile(hits), tables.profiles)
     results = checks.gold_invariants(hits, spark.table(tables.log), spark.table(tables.watchlist))
     if run.baseline:
         renames = {header: name for name, header in REPORT_SHEET.headers.items()}
         verdicts, findings = compare_with_baseline(
             hits, run.baseline, ["seq"], sheet=run.baseline_sheet, rename=renames, ignore=["lookup_date"]
         )
-        _record(run, findings, tables.findings)
-        results = results.union(verdicts.selectExpr("'baseline_' || check_name", "abs(difference)", "passed", "true"))
-    _gate(run, "validation", results)
+        record(run, findings, tables.findings)
+        results = results.union(checks.baseline_checks(verdicts))
+    gate(run, "validation", results)
 
 
 STAGES: dict[str, Callable[[SparkSession, AuditRun], None]] = {
@@ -134,7 +138,8 @@ def run_audit(spark: SparkSession, run: AuditRun, stages: Sequence[str] = tuple(
         raise ValueError(f"no such stages: {unknown}")
     for name in stages:
         try:
-            STAGES[name](spark, run)
+            with scratch():
+                STAGES[name](spark, run)
         except Exception as error:
             _log_outcome(spark, run, [name, "run"], FAILED, f"{name}: {error}")
             raise
@@ -158,7 +163,7 @@ def resume_audit(spark: SparkSession, run: AuditRun) -> list[str]:
 def layer_counts(spark: SparkSession, run: AuditRun) -> DataFrame:
     """Account for the stored rows: one row per table with its `row_count` and, if it is dated, its date span."""
     stored = {
-        "source_log": _source_log(spark, run),
+        "source_log": read_table(spark, run.log),
         "bronze_roster": spark.table(run.tables.roster),
         "silver_log": spark.table(run.tables.log),
         "bad_dates": spark.table(run.tables.bad_dates),
@@ -173,23 +178,19 @@ def layer_counts(spark: SparkSession, run: AuditRun) -> DataFrame:
     return union_by_name(account(name, df) for name, df in stored.items())
 
 
-def _source_log(spark: SparkSession, run: AuditRun) -> DataFrame:
-    log, loaded_at = read_table(spark, run.log), F.col("loaded_at")
-    return log.where(loaded_at.isNull() | (loaded_at >= run.loaded_since)) if run.loaded_since else log
-
-
-def _gate(run: AuditRun, stage: str, results: DataFrame) -> None:
+def gate(run: AuditRun, stage: str, results: DataFrame) -> None:
+    """Record check results and, if the run enforces them, stop it on a failed blocking one."""
     evaluated = small_table(results)
-    _record(run, evaluated.select(F.lit(stage).alias("stage"), "*"), run.tables.checks)
+    record(run, evaluated.select(F.lit(stage).alias("stage"), "*"), run.tables.checks)
     enforce(evaluated, stop=run.enforce)
 
 
 def _log_outcome(spark: SparkSession, run: AuditRun, stages: list[str], outcome: str, detail: str = "") -> None:
     rows = [(stage, outcome, detail, run.start, run.end) for stage in stages]
-    _record(run, literal_table(spark, rows, _RUN_LOG_SCHEMA), run.tables.runs)
+    record(run, literal_table(spark, rows, _RUN_LOG_SCHEMA), run.tables.runs)
 
 
-def _record(run: AuditRun, summary: DataFrame, table: str) -> None:
+def record(run: AuditRun, summary: DataFrame, table: str) -> None:
     """Append a few summary rows, as one file, to one of the run's history tables."""
     stamp = [F.lit(run.run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).alias("recorded_at")]
     write_table(summary.select(*stamp, "*").coalesce(1), table, "append")

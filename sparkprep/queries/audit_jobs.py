@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.audit import hits
-from sparkprep.audit.store import store_hits, store_log, store_watchlist
+from sparkprep.audit.store import store_bad_dates, store_hits, store_log, store_watchlist
 from sparkprep.operators.aggregate import summarize
 from sparkprep.plans.daily_audit import AuditRun, layer_counts, resume_audit, run_audit
 from sparkprep.plans.detailed_audit import run_detailed_audit
@@ -89,8 +89,10 @@ SELECT lookup_date, count(*) AS hits, count(DISTINCT seq) AS lookups FROM hits W
 
 
 def conform_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored silver log of the period."""
-    return store_log(load(spark, data_dir, "access_log"), new_tables(spark), FIRST_DAY, LAST_DAY)
+    """The stored silver log of the period. Rows with a bad date are set aside and counted first."""
+    log, tables = load(spark, data_dir, "access_log"), new_tables(spark)
+    store_bad_dates(log, tables, uuid.uuid4().hex)
+    return store_log(log, tables, FIRST_DAY, LAST_DAY)
 
 
 CONFORM_LOG_SQL = f"{WITH_AUDIT_LAYERS} SELECT * FROM silver WHERE {IN_PERIOD}"
