@@ -15,8 +15,10 @@ from sparkprep.audit.store import AuditTables
 from sparkprep.functions.documents import text_struct
 from sparkprep.plans.alerting import run_alert
 from sparkprep.plans.baseline import validate_against_baseline
+from sparkprep.plans.cutover import validate_cutover
 from sparkprep.plans.daily_audit import STAGES, AuditRun, resume_audit, run_audit
 from sparkprep.plans.detailed_audit import run_detailed_audit
+from sparkprep.plans.incremental_audit import run_incremental_audit
 from sparkprep.plans.landing_load import load_landing
 from sparkprep.plans.prices import run_price_index, run_price_summary
 from sparkprep.plans.repeat_audit import run_repeat_audit
@@ -61,6 +63,17 @@ def daily_audit(spark: SparkSession, args: Arguments) -> None:
         run_audit(spark, run, args.stages)
 
 
+def incremental_audit(spark: SparkSession, args: Arguments) -> None:
+    """Audit the log rows loaded since the last run, however late, and queue a message about new hits."""
+    run_incremental_audit(read_table(spark, args.log), read_table(spark, args.roster), args.schema)
+
+
+def cutover(spark: SparkSession, args: Arguments) -> None:
+    """Audit a period and compare each day with the old system's dated workbook."""
+    run = AuditRun(args.log, args.roster, _audit_tables(args), args.start, args.end, enforce=not args.record_only)
+    validate_cutover(spark, run, args.baseline_folder).orderBy("lookup_date").show((run.end - run.start).days + 1)
+
+
 def detailed_audit(spark: SparkSession, args: Arguments) -> None:
     """Report the recent lookups of senior staff by cleansed name, with staff details."""
     sources = read_table(spark, args.log), read_table(spark, args.roster)
@@ -135,12 +148,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for option in required:
             command.add_argument(option, required=True)
-        if job in (daily_audit, detailed_audit, repeat_audit, alert):
+        if job in (daily_audit, cutover, detailed_audit, repeat_audit, alert):
             command.add_argument("--silver-schema", help="default: --schema")
             command.add_argument("--gold-schema", help="default: --schema")
         if job in (detailed_audit, repeat_audit, alert):
             command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-        if job in (daily_audit, reconcile, price_summary):
+        if job in (daily_audit, cutover, reconcile, price_summary):
             command.add_argument("--record-only", action="store_true", help="do not stop on a failed check")
         return command.add_argument
 
@@ -156,6 +169,12 @@ def build_parser() -> argparse.ArgumentParser:
     option("--stages", nargs="+", choices=list(STAGES), default=list(STAGES))
     option("--resume", action="store_true", help="begin at the first stage of --run-id that has not succeeded")
 
+    add(incremental_audit, "--log", "--roster", "--schema")
+
+    option = add(cutover, "--log", "--roster", "--schema", "--baseline-folder")
+    option("--start", type=date.fromisoformat, required=True)
+    option("--end", type=date.fromisoformat, required=True)
+
     add(detailed_audit, "--log", "--roster", "--schema", "--report-folder")
 
     option = add(repeat_audit, "--log", "--roster", "--schema", "--report-folder")

@@ -39,12 +39,17 @@ def compare_with_baseline(
     expected = expected.withColumnsRenamed(dict(rename or {})).drop(SOURCE_FILE, SHEET_ROW, *ignore)
     actual = actual.drop(*ignore)
     if source_kind(baseline) in TEXT_KINDS:
-        shared = [field for field in actual.schema if field.name in expected.columns]
-        expected = expected.withColumns({field.name: column(field.name).try_cast(field.dataType) for field in shared})
-        actual = blank_to_null(actual)
+        expected, actual = comparable_with_text(expected, actual)
     return reconcile(expected, actual, keys)
 
 
+def comparable_with_text(expected: DataFrame, actual: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A baseline of text in the types of `actual`, and `actual` with null for empty text."""
+    shared = [field for field in actual.schema if field.name in expected.columns]
+    typed = expected.withColumns({field.name: column(field.name).try_cast(field.dataType) for field in shared})
+    return typed, blank_to_null(actual)
+
+
 def validate_against_baseline(
     actual: DataFrame, baseline: str, keys: Sequence[str] = (), *, sheet: str | None = None, stop: bool = True
 ) -> DataFrame:
