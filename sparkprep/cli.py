@@ -20,6 +20,7 @@ from sparkprep.plans.daily_audit import STAGES, AuditRun, resume_audit, run_audi
 from sparkprep.plans.detailed_audit import run_detailed_audit
 from sparkprep.plans.incremental_audit import run_incremental_audit
 from sparkprep.plans.landing_load import load_landing
+from sparkprep.plans.log_merge import merge_corrections, start_log
 from sparkprep.plans.prices import run_price_index, run_price_summary
 from sparkprep.plans.repeat_audit import run_repeat_audit
 from sparkprep.plans.roster_merge import merge_roster_changes, start_roster
@@ -110,6 +111,14 @@ def merge_roster(spark: SparkSession, args: Arguments) -> None:
     merge_roster_changes(read_table(spark, args.changes), table, f"{args.schema}.rejected_changes")
 
 
+def merge_log(spark: SparkSession, args: Arguments) -> None:
+    """Merge corrections and missing rows into the stored log, which --snapshot first starts afresh."""
+    table = f"{args.schema}.corrected_log"
+    if args.snapshot:
+        start_log(read_table(spark, args.snapshot), table)
+    merge_corrections(read_table(spark, args.changes), table, f"{args.schema}.rejected_corrections")
+
+
 def price_summary(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of CSV price quotes through bronze and silver into a daily summary."""
     run_price_summary(spark, args.folder, args.schema, stop=not args.record_only)
@@ -190,8 +199,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(landing, "--folder", "--schema")
 
-    option = add(merge_roster, "--changes", "--schema")
-    option("--snapshot")
+    for merge in (merge_roster, merge_log):
+        option = add(merge, "--changes", "--schema")
+        option("--snapshot")
 
     add(price_summary, "--folder", "--schema")
     add(price_index, "--quotes", "--schema")

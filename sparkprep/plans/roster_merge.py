@@ -7,27 +7,28 @@ from pyspark.sql import functions as F
 
 from sparkprep.audit.roster import CHANGE_VERSION, STAFF_KEY, latest_changes
 from sparkprep.audit.schema import CHANGE_SCHEMA, ROSTER_COLUMNS
-from sparkprep.sinks.merge import merge_into
-from sparkprep.sinks.tables import TableSpec, define_table, swap_table, write_table
+from sparkprep.sinks.merge import define_parts, merge_into, store_in_parts
+from sparkprep.sinks.tables import TableSpec, define_table, write_table
 
 CURRENT_ROSTER = TableSpec(
     CHANGE_SCHEMA,
     "The staff roster with all changes applied.",
     {"change_id": "The change that the row comes from, if any.", "changed_at": "When that change took effect."},
 )
+ROSTER_PARTS = f"pmod(xxhash64({STAFF_KEY}), 16)"
 REJECTED_CHANGES = TableSpec(CHANGE_SCHEMA, "Changes that name no employee.")
 
 
 def start_roster(roster: DataFrame, table: str) -> None:
     """Make a roster snapshot the table's content. Any change counts as newer than its rows."""
-    define_table(roster.sparkSession, table, CURRENT_ROSTER)
-    swap_table(roster.select(*ROSTER_COLUMNS, *(F.lit(None).alias(name) for name in CHANGE_VERSION)), table)
+    unversioned = roster.select(*ROSTER_COLUMNS, *(F.lit(None).alias(name) for name in CHANGE_VERSION))
+    store_in_parts(unversioned, table, CURRENT_ROSTER, ROSTER_PARTS)
 
 
 def merge_roster_changes(changes: DataFrame, table: str, rejected_table: str) -> DataFrame:
     """Update known staff and insert new ones. Repeated and outdated changes have no effect. Returns the table."""
     spark = changes.sparkSession
-    define_table(spark, table, CURRENT_ROSTER)
+    define_parts(spark, table, CURRENT_ROSTER, ROSTER_PARTS)
     define_table(spark, rejected_table, REJECTED_CHANGES)
     winners, keyless = latest_changes(changes)
     newly_rejected = keyless.distinct().join(spark.table(rejected_table), "change_id", "left_anti")

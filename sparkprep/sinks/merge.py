@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkprep.functions.columns import any_of, column, columns
+from sparkprep.functions.columns import all_of, any_of, column, columns
+from sparkprep.functions.documents import as_struct
 from sparkprep.operators.aggregate import count_records
+from sparkprep.operators.ordering import sort_rows
 from sparkprep.operators.skew import skew_safe_join
-from sparkprep.sinks.tables import swap_table
-from sparkprep.workspace import staged
+from sparkprep.sinks.tables import (
+    TableSpec,
+    define_table,
+    replace_partitions,
+    set_property,
+    swap_table,
+    table_properties,
+    write_clustered,
+)
+from sparkprep.workspace import discard, materialize, new_folder, scratch
+
+PART = "_part"
+
+_PART_RULE, _PENDING = "merge.part", "merge.pending"
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
@@ -20,23 +36,92 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], version:
     Changes must have complete, unique keys; the target need not. With `version` columns, a row is replaced
     only by a change that sorts after it, so late and repeated changes have no effect.
     """
+    return _merged(target, changes, keys, version).drop("_changed")
+
+
+def define_parts(spark: SparkSession, table: str, spec: TableSpec, part_rule: str) -> None:
+    """Create, unless it exists, a table that is stored in parts, for merges that leave most of them alone.
+
+    `part_rule` is Spark SQL that gives a row's part, as an integer, from its key alone. It is noted on the table.
+    """
+    define_table(spark, table, _in_parts(spec))
+    if _PART_RULE not in table_properties(spark, table):
+        set_property(spark, table, _PART_RULE, part_rule)
+
+
+def store_in_parts(df: DataFrame, table: str, spec: TableSpec, part_rule: str) -> None:
+    """Make `df` the whole content of a table as in `define_parts`."""
+    spark = df.sparkSession
+    write_clustered(df.withColumn(PART, F.expr(part_rule)), table, _in_parts(spec))
+    set_property(spark, table, _PENDING, "")
+    set_property(spark, table, _PART_RULE, part_rule)
+
+
+def parts_for(changes: DataFrame, table: str) -> DataFrame:
+    """The stored rows that the changes could match: those of their parts, or all if the table has no parts.
+
+    A merge that failed while it swapped its parts is completed first.
+    """
+    spark = changes.sparkSession
+    noted = table_properties(spark, table)
+    if _PART_RULE not in noted:
+        return spark.table(table)
+    if noted.get(_PENDING):
+        _swap_in(spark, noted[_PENDING], table)
+    parts = changes.agg(F.collect_set(F.expr(noted[_PART_RULE]))).first()[0]
+    return spark.table(table).where(F.col(PART).isin(parts)).drop(PART)
+
+
+@scratch()
+def merge_into(changes: DataFrame, table: str, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """`upsert` into a stored table, and return that. A failed merge loses no row and can be repeated.
+
+    Of a table in parts, only those in which a row really changes are rewritten. They go to the shared folder first,
+    which is noted on the table until all are in place. Any other table is rewritten whole.
+    """
+    spark, changes = changes.sparkSession, materialize(changes, "changes")
+    merged = _merged(parts_for(changes, table), changes, keys, version)
+    part_rule = table_properties(spark, table).get(_PART_RULE)
+    if part_rule is None:
+        return swap_table(merged.drop("_changed"), table)
+
+    merged = merged.withColumn(PART, F.expr(part_rule).cast("bigint"))
+    if touched := merged.where("_changed").agg(F.collect_set(PART)).first()[0]:
+        folder = new_folder(spark, "merge")
+        try:
+            rewritten = merged.where(F.col(PART).isin(touched)).drop("_changed")
+            sort_rows(rewritten, [PART, *keys]).write.parquet(folder)
+        except Exception:
+            discard(folder)
+            raise
+        set_property(spark, table, _PENDING, folder)
+        _swap_in(spark, folder, table)
+    return spark.table(table).drop(PART)
+
+
+def _merged(target: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The result of `upsert`, and whether each row has `_changed`."""
     unusable = (F.col("records") > 1) | any_of(key.isNull() for key in columns(keys))
     if offender := count_records(changes, keys).where(unusable).first():
         raise ValueError(f"changes need complete and unique keys, but there is {offender.asDict()}")
 
     change = F.col("_change")
-    applies = change.isNotNull()
+    applies = change.isNotNull() & ~all_of(change[name].eqNullSafe(column(name)) for name in target.columns)
     if version:
         applies &= F.struct(*(change[name].alias(name) for name in version)) > F.struct(*columns(version))
     packed = changes.select(*columns(keys), F.struct(*columns(target.columns)).alias("_change"))
-    updated = skew_safe_join(target, packed, keys, "left").select(
-        *(F.when(applies, change[name]).otherwise(column(name)).alias(name) for name in target.columns)
-    )
+    judged = skew_safe_join(target, packed, keys, "left").withColumn("_changed", applies)
+    values = [F.when(F.col("_changed"), change[name]).otherwise(column(name)).alias(name) for name in target.columns]
     inserted = changes.join(target.select(*columns(keys)).distinct(), list(keys), "left_anti")
-    return updated.unionByName(inserted.select(*columns(target.columns)))
+    return judged.select(*values, "_changed").union(inserted.select(*columns(target.columns), F.lit(True)))
 
 
-def merge_into(changes: DataFrame, table: str, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """`upsert` into a stored table, which a failure leaves as it was. Returns the stored table."""
-    with staged(changes) as stored_changes:
-        return swap_table(upsert(changes.sparkSession.table(table), stored_changes, keys, version), table)
+def _in_parts(spec: TableSpec) -> TableSpec:
+    schema = T.StructType([*as_struct(spec.schema), T.StructField(PART, T.LongType())])
+    return replace(spec, schema=schema, partition_by=[PART])
+
+
+def _swap_in(spark: SparkSession, folder: str, table: str) -> None:
+    replace_partitions(spark.read.parquet(folder), table)
+    set_property(spark, table, _PENDING, "")
+    discard(folder)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from sparkprep.audit.schema import CHANGE_SCHEMA
-from sparkprep.plans.roster_merge import CURRENT_ROSTER, REJECTED_CHANGES, merge_roster_changes
+from sparkprep.plans.roster_merge import CURRENT_ROSTER, REJECTED_CHANGES, ROSTER_PARTS, merge_roster_changes
+from sparkprep.sinks.merge import define_parts
 from sparkprep.sinks.tables import define_table
 from sparkprep.streaming.feed import Feed
 
 
 def stream_upsert_roster(spark: SparkSession, feed: Feed, table: str, rejected_table: str) -> None:
     """Merge each batch into the table. Rows carry their version, so late and replayed changes have no effect."""
-    define_table(spark, table, CURRENT_ROSTER)
+    define_parts(spark, table, CURRENT_ROSTER, ROSTER_PARTS)
     define_table(spark, rejected_table, REJECTED_CHANGES)
     feed.run(
         feed.read(spark, CHANGE_SCHEMA),
