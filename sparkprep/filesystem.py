@@ -36,6 +36,11 @@ def file_info(location: str) -> fs.FileInfo:
     return store.get_file_info(path)
 
 
+def make_folder(location: str) -> None:
+    store, path = locate(location)
+    store.create_dir(path)
+
+
 def is_folder(location: str) -> bool:
     return file_info(location).type == fs.FileType.Directory
 

@@ -15,7 +15,8 @@ from sparkprep.quality.rules import Rule, check_filled, check_range, check_rules
 from sparkprep.sinks.tables import write_table
 from sparkprep.sources.inline import small_table
 from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, SOURCE_FILE, with_lineage
-from sparkprep.sources.records import csv_options, csv_schema, read_csv
+from sparkprep.sources.records import csv_schema, read_csv
+from sparkprep.workspace import scratch
 
 QUOTE_TYPES = {
     "quote_id": "bigint",
@@ -39,6 +40,7 @@ _SUMMARY_COMMENTS = {
 }
 
 
+@scratch()
 def run_price_summary(spark: SparkSession, folder: str, schema: str, *, stop: bool = True) -> DataFrame:
     """Append a folder of CSV quotes to bronze, then rebuild silver and the gold summary, which is returned.
 
@@ -60,7 +62,7 @@ def run_price_summary(spark: SparkSession, folder: str, schema: str, *, stop: bo
     quotes, rejected = read_csv(spark, folder, layout)
     bronze = write_table(with_lineage(quotes, batch_id), bronze_table, "append", "Bronze: price quotes as delivered.")
     write_table(with_lineage(rejected, batch_id), f"{schema}.rejected_quotes", "append")
-    delivered = spark.read.schema(layout).options(**csv_options()).csv(folder).count()
+    delivered = quotes.count() + rejected.count()
     gate(bronze.where(F.col(BATCH_ID) == batch_id), [Rule("bronze_complete", F.abs(F.count("*") - delivered))])
 
     silver = write_table(conform_quotes(bronze), f"{schema}.silver_quotes", comment="Silver: one typed row per quote.")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,9 +18,10 @@ from sparkprep.operators.aggregate import count_records
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.sources.inline import literal_table
-from sparkprep.sources.lineage import REJECTED_SCHEMA, SOURCE_FILE, Loaded, source_file
+from sparkprep.sources.lineage import REJECTED_SCHEMA, SOURCE_FILE, Loaded, source_file, with_source_file
 from sparkprep.sources.listing import match_files, matches_any
-from sparkprep.sources.records import read_csv, read_json, read_xml
+from sparkprep.sources.records import check_csv, csv_reader, read_csv, read_json, read_xml
+from sparkprep.sources.trees import is_hidden, with_hidden
 from sparkprep.sources.workbooks import read_workbooks
 from sparkprep.workspace import materialize
 
@@ -90,9 +92,7 @@ def file_outcomes(files: DataFrame, rows: Sequence[DataFrame], rejected: DataFra
     refused = rejected.where(F.col("record").isNull()).select(SOURCE_FILE, F.lit(True).alias("refused")).distinct()
     extension = F.lower(F.regexp_extract(SOURCE_FILE, r"\.([^./]*)\z", 1))
     known = extension.isin(*TEXT_KINDS)
-    # Spark's readers pass over files and folders whose names begin with a dot or an underscore.
-    hidden = F.col(SOURCE_FILE).rlike(r"(^|/)(\.|_[^/=]*(/|$))")
-    outcome = case_when([(~known, "unsupported"), (F.col("refused") | hidden, "unreadable")], "loaded")
+    outcome = case_when([(~known, "unsupported"), (F.col("refused"), "unreadable")], "loaded")
     return (
         files.select(F.col("file_path").alias(SOURCE_FILE))
         .join(counts, SOURCE_FILE, "left")
@@ -125,7 +125,11 @@ def dynamic_input(
     # Spark refuses a glob that matches nothing.
     found = files.agg(F.collect_set(name)).first()[0]
     if found:
-        rows, rejected = read_csv(spark, root, schema, [globs[value] for value in sorted(found)])
+        read, wanted = csv_reader(spark, as_struct(schema)), [globs[value] for value in sorted(found)]
+        # Spark would list each globbed file in a task of its own. A filter on the path drops files unopened.
+        scan = with_source_file(read(sorted({f"{root}/{posixpath.dirname(glob)}" for glob in wanted})), root)
+        visible = scan.where(matches_any(SOURCE_FILE, wanted) & ~is_hidden(SOURCE_FILE))
+        rows, rejected = check_csv(with_hidden(visible, files, root, read), as_struct(schema))
     else:
         rows = literal_table(spark, [], T.StructType([*text_struct([SOURCE_FILE]), *as_struct(schema)]))
         rejected = literal_table(spark, [], REJECTED_SCHEMA)

@@ -36,6 +36,11 @@ def source_file(root: str) -> Column:
     return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
+def with_source_file(scan: DataFrame, root: str) -> DataFrame:
+    """A batch or streaming file scan, led by its `source_file`."""
+    return scan.select(source_file(root).alias(SOURCE_FILE), "*")
+
+
 def rejections(df: DataFrame, reason: Column | str, record: Column | None = None) -> DataFrame:
     """Rows that have a `SOURCE_FILE`, in the shape of `REJECTED_SCHEMA`. A whole file has no `record`."""
     return df.select(SOURCE_FILE, F.lit(reason).alias("reason"), F.lit(record).cast("string").alias("record"))

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.filesystem import file_info, is_folder, locate, path_part, ship_to_tasks
+from sparkprep.filesystem import is_folder, locate, ship_to_tasks
 from sparkprep.functions.text import full_match
 from sparkprep.sources.inline import literal_table
 
@@ -65,13 +65,6 @@ def match_files(spark: SparkSession, root: str, globs: list[str]) -> DataFrame:
     return _described(entries).where(matches_any("file_path", globs))
 
 
-def empty_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The `file_path` of each empty file with the extension at or below `path`. Spark's readers skip these."""
-    if is_folder(path):
-        return list_files(spark, path, extension_glob(extension)).where("size_bytes = 0").select("file_path")
-    return literal_table(spark, [(path_part(path),)] if file_info(path).size == 0 else [], "file_path string")
-
-
 def _root_entry(spark: SparkSession, root: str) -> DataFrame:
     if not is_folder(root):
         raise FileNotFoundError(f"no such folder: {root}")
@@ -91,8 +84,10 @@ def _replace_folders_by_contents(
     store, base = locate(root)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
-        for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
-            found = store.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
+        unopened = [f"{base}/{name}".rstrip("/") for name in batch.filter(batch["is_folder"])["file_path"].to_pylist()]
+        while unopened:
+            found = store.get_file_info(fs.FileSelector(unopened.pop()))
+            unopened += [entry.path for entry in found if recursive and entry.type == fs.FileType.Directory]
             values = [
                 [entry.path[len(base) + 1 :] for entry in found],
                 [entry.type == fs.FileType.Directory for entry in found],

@@ -1,20 +1,21 @@
 """Reading CSV, JSON-lines and XML records with a declared schema.
 
 Each reader takes a file or a folder tree, of which it reads the files with its extension in any case. Rows
-begin with `_source_file`. Text is never trimmed, so ids keep their leading zeros.
+begin with `_source_file`. Text is never trimmed, so ids keep their leading zeros. Files are parsed once, into the
+shared folder, from where both the rows and the rejected records are read.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.functions.casts import from_text
-from sparkprep.functions.columns import any_of, column, columns, computed_once, named
+from sparkprep.functions.columns import any_of, case_when, column, columns, computed_once, named
 from sparkprep.functions.documents import (
     FAULT,
     as_struct,
@@ -25,22 +26,19 @@ from sparkprep.functions.documents import (
     xml_elements,
     xml_part,
 )
-from sparkprep.functions.text import empty_as_null, trim_white_space
-from sparkprep.sources.lineage import SOURCE_FILE, Loaded, rejections, source_file
-from sparkprep.sources.listing import empty_files, extension_glob, matches_any
+from sparkprep.functions.text import trim_white_space
+from sparkprep.sources.lineage import SOURCE_FILE, Loaded, rejections
+from sparkprep.sources.trees import readable_roots, scan_tree, tree_options
+from sparkprep.workspace import materialize
 
-# Standard CSV: quotes are doubled, backslashes are ordinary and quoted fields may span lines. Naming the line
-# separator stops Spark from rewriting the line breaks inside fields.
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n"}
+# Standard CSV: quotes are doubled, backslashes are ordinary and quoted fields may span lines. With CRLF named as
+# the line separator, a bare LF ends a record too, and Spark leaves the line breaks inside fields as they are.
+CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\r\n"}
 
+_MISTYPED = "a value does not fit its type"
 _WRITTEN_AS_TEXT = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
-def tree_options(extension: str) -> dict[str, str]:
-    """Reader options that pick the files with an extension from a whole folder tree."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": extension_glob(extension)}
-
-
 def csv_options() -> dict[str, str]:
     """Reader options for all CSV files of a folder tree."""
     return {**CSV_DIALECT, **tree_options("csv"), "columnNameOfCorruptRecord": FAULT}
@@ -57,24 +55,22 @@ def csv_schema(spark: SparkSession, path: str, infer: bool = False, keep_text: S
             return T.StringType()
         return T.LongType() if isinstance(field.dataType, T.IntegralType) else field.dataType
 
-    found = spark.read.options(**csv_options(), inferSchema=infer, ignoreTrailingWhiteSpace=True).csv(path)
+    reader = spark.read.options(**csv_options(), inferSchema=infer, ignoreTrailingWhiteSpace=True)
+    found = reader.csv(readable_roots(spark, path, "csv"))
     return T.StructType([T.StructField(field.name, chosen(field)) for field in found.schema])
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, globs: Sequence[str] = ()
-) -> Loaded:
-    """Read CSV files with a header, by position. Empty fields are null. `globs` narrows the files below `path`.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> Loaded:
+    """Read CSV files with a header, by position. Empty fields are null.
 
     A record is rejected if it has too few or too many fields, or a value that is not of its column's type.
     """
     struct = csv_schema(spark, path) if schema is None else as_struct(schema)
-    reader = spark.read.schema(csv_scan_schema(struct)).options(**csv_options())
-    if not globs:
-        return check_csv(scanned_csv(reader.csv(path), path), struct)
-    # Spark would list each globbed file in a task of its own. A filter on the path drops files before they are opened.
-    scan = reader.csv(sorted({f"{path}/{posixpath.dirname(glob)}" for glob in globs}))
-    return check_csv(scanned_csv(scan, path).where(matches_any(SOURCE_FILE, globs)), struct)
+    return check_csv(materialize(scan_tree(spark, path, "csv", csv_reader(spark, struct)).rows, "records"), struct)
+
+
+def csv_reader(spark: SparkSession, schema: T.StructType) -> Callable[[str | list[str]], DataFrame]:
+    return spark.read.schema(csv_scan_schema(schema)).options(**csv_options()).csv
 
 
 def csv_scan_schema(schema: T.StructType) -> T.StructType:
@@ -82,22 +78,12 @@ def csv_scan_schema(schema: T.StructType) -> T.StructType:
     return text_struct([*schema.names, FAULT])
 
 
-def scanned_csv(scan: DataFrame, root: str) -> DataFrame:
-    """A batch or streaming scan of `csv_scan_schema`, with source files and without the remains of CRLF ends."""
-    first, last = scan.columns[0], scan.columns[-2]
-    blank_line = column(first).eqNullSafe("\r") & trim_white_space(FAULT).eqNullSafe("")
-    records = scan.select(source_file(root).alias(SOURCE_FILE), "*").where(~blank_line)
-    text = column(last)
-    shortened = empty_as_null(F.left(text, F.length(text) - 1))
-    return records.withColumn(last, F.when(text.endswith("\r"), shortened).otherwise(text))
-
-
 def check_csv(records: DataFrame, schema: T.StructType) -> Loaded:
-    """Split the result of `scanned_csv` into typed rows and rejected records."""
+    """Split a scan of `csv_scan_schema`, with source files, into typed rows and rejected records."""
     texts = columns(schema.names)
     misshapen = F.col(FAULT).isNotNull()
     bad = misshapen | _mistyped(texts, schema)
-    reason = F.when(misshapen, "wrong number of fields").otherwise("a value does not fit its type")
+    reason = F.when(misshapen, "wrong number of fields").otherwise(_MISTYPED)
     return Loaded(
         records.where(~bad).select(SOURCE_FILE, *_typed(texts, schema)),
         rejections(records.where(bad), reason, F.coalesce(FAULT, F.to_json(F.struct(*texts)))),
@@ -114,20 +100,19 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> Loa
     dated = T.StructType([field for field in struct if isinstance(field.dataType, _WRITTEN_AS_TEXT)])
     as_written = T.StructType([T.StructField(f.name, T.StringType()) if f in dated else f for f in struct])
     document = F.col("_document")
-    lines = (
-        spark.read.options(**tree_options("json"))
-        .text(path, lineSep="\n")
-        .where(trim_white_space("value") != "")
-        .withColumn(SOURCE_FILE, source_file(path))
-        .withColumn("_document", computed_once(json_document("value", as_written)))
-    )
+    read = partial(spark.read.options(**tree_options("json")).text, lineSep="\n")
+    lines = scan_tree(spark, path, "json", read).rows.where(trim_white_space("value") != "")
+    lines = lines.withColumn("_document", computed_once(json_document("value", as_written)))
     values = {name: json_value(document, name) for name in struct.names}
-    broken = ~is_json_object("value", document)
-    bad = document[FAULT].isNotNull() | broken | _mistyped([values[name] for name in dated.names], dated)
+    mistyped = document[FAULT].isNotNull() | _mistyped([values[name] for name in dated.names], dated)
     values |= {field.name: from_text(values[field.name], field.dataType) for field in dated}
-    reason = F.when(broken, "not a complete JSON object").otherwise("a value does not fit its type")
-    rejected = rejections(lines.where(bad), reason, F.col("value"))
-    return Loaded(lines.where(~bad).select(SOURCE_FILE, *named(values)), rejected)
+    reasons = [(~is_json_object("value", document), "not a complete JSON object"), (mistyped, _MISTYPED)]
+    reason = F.col("_reason")
+    judged = lines.withColumn("_reason", computed_once(case_when(reasons)))
+    outputs = {"_record": F.when(reason.isNotNull(), F.col("value")), **values}
+    parsed = materialize(judged.select(SOURCE_FILE, reason, *named(outputs)), "records")
+    rejected = rejections(parsed.where(reason.isNotNull()), reason, F.col("_record"))
+    return Loaded(parsed.where(reason.isNull()).drop("_reason", "_record"), rejected)
 
 
 def read_xml(
@@ -141,15 +126,11 @@ def read_xml(
     struct = as_struct(schema)
     parts = [f"@{name}" if name in attributes else name for name in struct.names]
     document = F.col("_document")
-    files = (
-        spark.read.options(**tree_options("xml"))
-        .text(path, wholetext=True)
-        .withColumn(SOURCE_FILE, source_file(path))
-        .withColumn("_document", computed_once(xml_elements("value", row_tag, parts)))
-    )
+    whole, empty = scan_tree(spark, path, "xml", partial(spark.read.options(**tree_options("xml")).text, wholetext=True))
+    files = materialize(whole.select(SOURCE_FILE, xml_elements("value", row_tag, parts).alias("_document")), "records")
     elements = files.where(document[FAULT].isNull()).select(SOURCE_FILE, F.explode(document[row_tag]).alias("_row"))
     texts = elements.select(SOURCE_FILE, *(xml_part(F.col("_row"), part) for part in parts))
-    broken = files.where(document[FAULT].isNotNull()).select(SOURCE_FILE).union(empty_files(spark, path, "xml"))
+    broken = files.where(document[FAULT].isNotNull()).select(SOURCE_FILE).union(empty)
     return Loaded(
         texts.toDF(SOURCE_FILE, *struct.names).select(SOURCE_FILE, *_typed(columns(struct.names), struct)),
         rejections(broken, "not well-formed XML"),

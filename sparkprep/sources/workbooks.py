@@ -10,16 +10,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprep.filesystem import ship_to_tasks
 from sparkprep.functions.text import snake_case, trim_white_space
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.sources.inline import small_table
-from sparkprep.sources.lineage import SOURCE_FILE, Loaded, rejections, source_file
-from sparkprep.sources.listing import empty_files
-from sparkprep.sources.records import tree_options
+from sparkprep.sources.lineage import SOURCE_FILE, Loaded, rejections
+from sparkprep.sources.trees import scan_tree, tree_options
 from sparkprep.sources.xlsx import DAMAGE, read_sheets
 from sparkprep.workspace import materialize
 
@@ -29,14 +28,12 @@ SOURCE_SHEET = "source_sheet"
 # The most columns that a sheet can have.
 MAX_COLUMNS = 16_384
 
-_TEXTS = pa.list_(pa.string())
 _CELL_ROWS = pa.schema(
     {
         SOURCE_FILE: pa.string(),
         SOURCE_SHEET: pa.string(),
         SHEET_ROW: pa.int32(),
-        "header": _TEXTS,
-        "cells": _TEXTS,
+        "cells": pa.list_(pa.string()),
         "problem": pa.string(),
     }
 )
@@ -44,18 +41,19 @@ _BATCH_ROWS = 10_000
 
 
 def read_cells(spark: SparkSession, path: str, sheets: Sequence[str]) -> Loaded:
-    """The rows of the named sheets in each workbook at or below `path`, as `cells` under their sheet's `header`.
+    """The rows of the named sheets in each workbook at or below `path`, as `cells`.
 
     Row 1 is always there; later rows only if they have a non-empty cell. A workbook that is unreadable or lacks
     one of the sheets is rejected whole.
     """
-    files = spark.read.format("binaryFile").options(**tree_options("xlsx")).load(path)
-    unpacked = files.select(source_file(path).alias(SOURCE_FILE), "content").mapInArrow(
+    reader = spark.read.format("binaryFile").options(**tree_options("xlsx"))
+    files, empty_files = scan_tree(spark, path, "xlsx", reader.load)
+    unpacked = files.select(SOURCE_FILE, "content").mapInArrow(
         partial(_unpack, tuple(sheets)), spark.createDataFrame(_CELL_ROWS.empty_table()).schema
     )
     stored = materialize(unpacked, "cells")
     problem = F.col("problem")
-    empty = rejections(empty_files(spark, path, "xlsx").toDF(SOURCE_FILE), "unreadable: the file is empty")
+    empty = rejections(empty_files, "unreadable: the file is empty")
     rejected = rejections(stored.where(problem.isNotNull()), problem).union(empty)
     return Loaded(stored.where(problem.isNull()).drop("problem"), rejected)
 
@@ -67,10 +65,10 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str, headers: Mapping[
     names itself. Of two equal headers the leftmost counts. Missing columns and empty cells are null.
     """
     cells, rejected = read_cells(spark, path, [sheet])
-    trimmed = cells.withColumn("header", F.transform("header", lambda text: trim_white_space(text)))
+    trimmed = _header_rows(cells).withColumn("header", F.transform("cells", lambda text: trim_white_space(text)))
     if headers is None:
         headers = {header: header for header in _headers_in_use(trimmed) if header}
-    return Loaded(_data_rows(trimmed).select(SOURCE_FILE, SHEET_ROW, *_pick(headers)), rejected)
+    return Loaded(_pick(cells, trimmed, headers, SHEET_ROW), rejected)
 
 
 def stack_sheets(spark: SparkSession, path: str, sheets: Sequence[str], names: Sequence[str]) -> Loaded:
@@ -111,11 +109,11 @@ def under_standard_headers(sheets: Loaded) -> Loaded:
     """
     colliding = standard_headers(sheets.rows).where("collides")
     clashes = colliding.groupBy(SOURCE_FILE).agg(F.min("column_name").alias("name"))
-    clean = skew_safe_join(sheets.rows, clashes.select(SOURCE_FILE), [SOURCE_FILE], "left_anti")
-    renamed = clean.withColumn("header", F.transform("header", lambda text: snake_case(text)))
+    clean = skew_safe_join(_header_rows(sheets.rows), clashes.select(SOURCE_FILE), [SOURCE_FILE], "left_anti")
+    renamed = clean.withColumn("header", F.transform("cells", lambda text: snake_case(text)))
     names = {name: name or "_unnamed" for name in _headers_in_use(renamed)}
     return Loaded(
-        _data_rows(renamed).select(SOURCE_FILE, F.col(SHEET_ROW).alias(f"_{SHEET_ROW}"), *_pick(names)),
+        _pick(sheets.rows, renamed, names, f"_{SHEET_ROW}"),
         sheets.rejected.union(rejections(clashes, F.format_string("several headers become '%s'", "name"))),
     )
 
@@ -128,13 +126,17 @@ def _data_rows(cells: DataFrame) -> DataFrame:
     return cells.where(F.col(SHEET_ROW) > 1)
 
 
-def _pick(headers: Mapping[str, str]) -> list[Column]:
-    places = {name: F.array_position("header", header).cast("int") for header, name in headers.items()}
-    return [F.get("cells", place - 1).alias(name) for name, place in places.items()]
+def _pick(cells: DataFrame, header_rows: DataFrame, headers: Mapping[str, str], row_no: str) -> DataFrame:
+    """The data rows below `header_rows` under column names. Each header's place is found once per sheet."""
+    places = F.array(*(F.array_position("header", header).cast("int") - 1 for header in headers)).cast("array<int>")
+    sheet = [SOURCE_FILE, SOURCE_SHEET]
+    rows = skew_safe_join(_data_rows(cells), header_rows.select(*sheet, places.alias("places")), sheet)
+    values = [F.get("cells", F.col("places")[no]).alias(name) for no, name in enumerate(headers.values())]
+    return rows.select(SOURCE_FILE, F.col(SHEET_ROW).alias(row_no), *values)
 
 
-def _headers_in_use(cells: DataFrame) -> list[str]:
-    headers = _header_rows(cells).select(F.posexplode("header").alias("place", "name")).dropna()
+def _headers_in_use(header_rows: DataFrame) -> list[str]:
+    headers = header_rows.select(F.posexplode("header").alias("place", "name")).dropna()
     places = dict(small_table(headers.groupBy("name").min("place"), MAX_COLUMNS).collect())
     return sorted(places, key=lambda name: (places[name], name))
 
@@ -151,14 +153,10 @@ def _workbook_records(content: bytes, sheets: Sequence[str]) -> list[tuple]:
     try:
         found = read_sheets(content, sheets)
     except DAMAGE as error:
-        return [(None, None, None, None, f"unreadable: {error}")]
+        return [(None, None, None, f"unreadable: {error}")]
     if missing := [sheet for sheet in sheets if sheet not in found]:
-        return [(None, None, None, None, f"no sheet named {missing[0]}")]
-    return [
-        (sheet, row_no, rows.get(1, []), cells, None)
-        for sheet, rows in found.items()
-        for row_no, cells in {1: [], **rows}.items()
-    ]
+        return [(None, None, None, f"no sheet named {missing[0]}")]
+    return [(sheet, row_no, cells, None) for sheet, rows in found.items() for row_no, cells in {1: [], **rows}.items()]
 
 
 ship_to_tasks(__name__)

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.audit.conform import conform_log, conform_watchlist
 from sparkprep.audit.hits import match_watchlist
 from sparkprep.audit.repeats import comparable_lookups, repeat_groups
-from sparkprep.audit.schema import LOG_SCHEMA
+from sparkprep.audit.schema import LOG_SCHEMA, LOOKUP_PARTIES
 from sparkprep.functions.columns import as_rows
 from sparkprep.operators.aggregate import count_records, summarize
+from sparkprep.operators.joins import join_anti, join_semi
 from sparkprep.sinks.tables import TableSpec, append_by_date, clustered, define_table, replace_partitions, swap_table
 from sparkprep.streaming.feed import Feed
+from sparkprep.workspace import materialize
 
 _PARTIES = "actor string, actor_name string, subject_name string, subject_id string"
 
 STREAMED_HITS = TableSpec(
     "lookup_date date, seq bigint, actor string, subject_name string, subject_id string, "
-    "loaded_at timestamp_ntz, title string, batch_no bigint",
+    "loaded_at timestamp_ntz, title string, batch_id string",
     "Lookups of senior staff, in the batches in which they arrived.",
-    partition_by=["batch_no"],
+    partition_by=["batch_id"],
 )
 HIT_TALLIES = TableSpec(
-    "lookup_date date, batch_no bigint, kind string, value string, hits bigint",
+    "lookup_date date, batch_id string, kind string, value string, hits bigint",
     "Each batch's hits per day and user, and per day and tax id.",
     partition_by=["lookup_date"],
 )
@@ -45,8 +50,8 @@ def stream_watchlist_hits(spark: SparkSession, feed: Feed, roster: DataFrame, ta
     define_table(spark, table, STREAMED_HITS)
     watchlist = conform_watchlist(roster)
 
-    def append(log: DataFrame, batch_no: int) -> None:
-        hits = match_watchlist(conform_log(log), watchlist, "title").withColumn("batch_no", F.lit(batch_no))
+    def append(log: DataFrame, batch_id: str) -> None:
+        hits = match_watchlist(conform_log(log), watchlist, "title").withColumn("batch_id", F.lit(batch_id))
         replace_partitions(hits.select(*spark.table(table).columns), table)
 
     feed.run(feed.read(spark, LOG_SCHEMA), append, [table])
@@ -64,10 +69,10 @@ def stream_alert_counts(spark: SparkSession, feed: Feed, roster: DataFrame, tabl
         "subjects": F.count(F.when(kind == "subject_id", F.col("value"))),
     }
 
-    def recount(log: DataFrame, batch_no: int) -> None:
+    def recount(log: DataFrame, batch_id: str) -> None:
         values = match_watchlist(conform_log(log), watchlist).select(
             "lookup_date",
-            F.lit(batch_no).alias("batch_no"),
+            F.lit(batch_id).alias("batch_id"),
             as_rows({"kind": name, "value": F.col(name)} for name in ("actor", "subject_id")),
         )
         tallies = _remember(count_records(values, values.columns, "hits"), tally_table, HIT_TALLIES)
@@ -82,13 +87,21 @@ def stream_alert_counts(spark: SparkSession, feed: Feed, roster: DataFrame, tabl
 
 
 def stream_repeat_lookups(spark: SparkSession, feed: Feed, table: str, seen_table: str) -> None:
-    """Keep the table of same-day repeats current. A row that is delivered again is not a repeat."""
+    """Keep the table of same-day repeats current. A row that is delivered again is not a repeat.
+
+    A batch regroups only the lookups that it brings again, and rewrites only the days on which it finds repeats.
+    """
     define_table(spark, table, REPEAT_GROUPS)
     define_table(spark, seen_table, SEEN_LOOKUPS)
+    key = [*LOOKUP_PARTIES, "lookup_date"]
 
-    def regroup(log: DataFrame, _: int) -> None:
-        groups = repeat_groups(_remember(comparable_lookups(log), seen_table, SEEN_LOOKUPS))
-        replace_partitions(clustered(groups.hint("rebalance"), REPEAT_GROUPS), table)
+    def regroup(log: DataFrame, _: str) -> None:
+        arrived = materialize(comparable_lookups(log), "lookups")
+        touched = join_semi(_remember(arrived, seen_table, SEEN_LOOKUPS), arrived, key, key)
+        fresh = materialize(repeat_groups(touched), "repeats")
+        days = fresh.agg(F.collect_set("lookup_date")).first()[0]
+        others = join_anti(_on_days(log.sparkSession.table(table), days), fresh, key, key)
+        replace_partitions(clustered(materialize(others.unionByName(fresh), "days"), REPEAT_GROUPS), table)
 
     feed.run(feed.read(spark, LOG_SCHEMA), regroup, [table, seen_table])
 
@@ -98,5 +111,9 @@ def _remember(rows: DataFrame, table: str, spec: TableSpec) -> DataFrame:
 
     A replayed batch is appended twice, which callers must not count twice.
     """
-    days = [F.expr(f"DATE '{day}'") for day in append_by_date(rows, table, spec)]
-    return rows.sparkSession.table(table).where(F.col("lookup_date").isin(days))
+    days = append_by_date(rows, table, spec)
+    return _on_days(rows.sparkSession.table(table), days)
+
+
+def _on_days(df: DataFrame, days: Iterable[date]) -> DataFrame:
+    return df.where(F.col("lookup_date").isin([F.expr(f"DATE '{day}'") for day in days]))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkprep.workspace import scratch
+
+_FETCH_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,12 +31,32 @@ class Feed:
         # By default Spark ignores a file that was modified a week before the newest one that it has seen.
         return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", **options).load(self.folder)
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], tables: Sequence[str]) -> None:
-        """Pass each batch and its number to `handle`, which writes to `tables`."""
+    def run(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, str], object],
+        tables: Sequence[str],
+        fetch: Callable[[], object] = lambda: None,
+    ) -> None:
+        """Pass each batch and its id to `handle`, which writes to `tables`. Its intermediate data is removed.
+
+        Batch numbers restart with every checkpoint, so an id begins with that of the checkpoint's query: it is the same
+        in a replay and differs from those of all other feeds. `fetch` is called at the start and then once a minute.
+        """
+        query_id: Future[str] = Future()
+
+        @scratch()
+        def handle_batch(batch: DataFrame, batch_no: int) -> None:
+            handle(batch, f"{query_id.result()}-{batch_no:08}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", self.checkpoint)
         try:
-            writer.trigger(**trigger).start().awaitTermination()
+            fetch()
+            query = writer.trigger(**trigger).start()
+            query_id.set_result(query.id)
+            while not query.awaitTermination(_FETCH_SECONDS):
+                fetch()
         finally:
             # Batches run in a copy of the session, so this one may still hold the tables' earlier file lists.
             for table in tables:

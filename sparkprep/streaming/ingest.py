@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkprep.filesystem import make_folder
 from sparkprep.functions.documents import as_struct, text_struct
 from sparkprep.sinks.tables import TableSpec, define_table, replace_partitions
-from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, REJECTED_SCHEMA, SOURCE_FILE, with_lineage
-from sparkprep.sources.records import check_csv, csv_options, csv_scan_schema, scanned_csv
+from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, REJECTED_SCHEMA, SOURCE_FILE, with_lineage, with_source_file
+from sparkprep.sources.listing import extension_glob, list_files
+from sparkprep.sources.records import check_csv, csv_options, csv_scan_schema
+from sparkprep.sources.trees import from_mirror, mirror_hidden
 from sparkprep.streaming.feed import Feed
+from sparkprep.workspace import materialize
 
 
 def ingest_incremental(spark: SparkSession, feed: Feed, schema: T.StructType, table: str, rejected_table: str) -> None:
     """Append the records of the CSV files not seen before, with lineage, and set malformed ones aside.
 
-    Each batch is one partition of either table, so a batch that is replayed replaces itself.
+    Each batch is one partition of either table, so a batch that is replayed replaces itself and no other. Files
+    that Spark takes for hidden are read from copies in the checkpoint.
     """
     lineage = as_struct(f"{BATCH_ID} string, {INGESTED_AT} timestamp")
     targets = {
@@ -25,13 +32,15 @@ def ingest_incremental(spark: SparkSession, feed: Feed, schema: T.StructType, ta
     for name, (fields, comment) in targets.items():
         define_table(spark, name, TableSpec(T.StructType([*fields, *lineage]), comment, partition_by=[BATCH_ID]))
 
-    def append(records: DataFrame, batch_no: int) -> None:
-        records.persist()
-        try:
-            for rows, name in zip(check_csv(records, schema), targets):
-                replace_partitions(with_lineage(rows, f"batch-{batch_no:08}"), name)
-        finally:
-            records.unpersist()
+    def append(records: DataFrame, batch_id: str) -> None:
+        for rows, name in zip(check_csv(materialize(records, "records"), schema), targets):
+            replace_partitions(with_lineage(rows, batch_id), name)
+
+    def fetch_hidden() -> None:
+        mirror_hidden(list_files(spark, feed.folder, extension_glob("csv")), feed.folder, mirror.folder)
 
-    scan = feed.read(spark, csv_scan_schema(schema), "csv", **csv_options())
-    feed.run(scanned_csv(scan, feed.folder), append, list(targets))
+    mirror = replace(feed, folder=f"{feed.checkpoint}/hidden_files")
+    make_folder(mirror.folder)
+    visible, hidden = (source.read(spark, csv_scan_schema(schema), "csv", **csv_options()) for source in (feed, mirror))
+    scan = with_source_file(visible, feed.folder).union(from_mirror(hidden, mirror.folder))
+    feed.run(scan, append, list(targets), fetch_hidden)
