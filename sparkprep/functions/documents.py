@@ -7,18 +7,27 @@ wrappers accept a document only as a whole, so that a cut or doubled file never
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import ColumnOrName, column
+from sparkprep.functions.columns import ColumnOrName, case_when, column
 from sparkprep.functions.text import empty_as_null, regex_replace, trim_white_space
 
 FAULT = "_fault"
 OWN_TEXT = "#text"
 
+# The name of whatever is put around a document or into it. No text can know it, so none can imitate it.
+_OWN_NAME = f"_{secrets.token_hex(6)}"
+
+_CDATA = r"(?s:<!\[CDATA\[.*?]]>)"
+_REMARK = r"<!--(?:[^-]++|-(?!-))*+-->|(?s:<\?.*?\?>)"
+_BETWEEN_TAGS = rf"\s++|{_REMARK}"
+_ATTRIBUTES = r"""(?:\s++[^\s=/>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+"""
+
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": FAULT}
 _XML_OPTIONS = {
     "attributePrefix": "@",
@@ -38,47 +47,54 @@ def text_struct(names: Iterable[str]) -> T.StructType:
 
 def json_document(col: ColumnOrName, schema: T.StructType) -> Column:
     """Parse the text once, for `json_value` and `is_json_object`. Its `FAULT` is set if anything did not fit."""
-    return _from_wrapped_json(col, [T.StructField("values", T.ArrayType(schema))])
+    element = T.StructType([*schema, T.StructField(_OWN_NAME, T.BooleanType())])
+    return _from_wrapped_json(col, [T.StructField(_OWN_NAME, T.ArrayType(element))])
 
 
 def json_value(document: Column, name: str) -> Column:
-    return F.get(document["values"], 0)[name]
+    return F.get(document[_OWN_NAME], 0)[name]
 
 
 def is_json_object(col: ColumnOrName, document: Column) -> Column:
     """Whether the text is one complete JSON object and nothing more."""
     # A fault may be a mistyped value or broken syntax. Skipping over the text unread tells them apart.
     sound = document[FAULT].isNull() | _from_wrapped_json(col, [])[FAULT].isNull()
-    return F.size(document["values"]).eqNullSafe(1) & trim_white_space(col).startswith("{") & sound
+    followed_by_end_mark = F.get(document[_OWN_NAME], 1)[_OWN_NAME].isNotNull()
+    return followed_by_end_mark & trim_white_space(col).startswith("{") & sound
 
 
 def xml_elements(col: ColumnOrName, tag: str, parts: Iterable[str]) -> Column:
     """A struct of `tag`, the so-named elements directly below the root, and `FAULT`, set unless well-formed.
 
-    `parts` says what to read from each element: `@name` is an attribute, `OWN_TEXT` its text, and any
-    other name a child element. `xml_part` takes them out again.
+    `parts` says what to read from each element: `@name` is an attribute, `OWN_TEXT` its text up to its first child,
+    and any other name a child element. `xml_part` takes them out again.
     """
-    parts = list(parts)
-    text = column(col)
-    uncommented = regex_replace(text, r"(?s)(<!\[CDATA\[.*?]]>)|<!--.*?-->", "$1")
-    text = F.when(text.contains("<!--"), uncommented).otherwise(text)
     # The first tag and the very last one are renamed alike, so they pair up only if nothing follows the root.
-    text = regex_replace(text, r"\A\ufeff?((?:\s++|<[?!][^>]*>)*+<[^\s/>]+)", "$1-root")
-    text = regex_replace(text, r"</([^\s>]++)\s*+>(?:\s++|<\?[^>]*>)*+\z", "</$1-root>")
-    if OWN_TEXT in parts:
-        # Spark drops text that is only white space. A closing dot protects it until `xml_part`.
-        text = regex_replace(text, rf"</{re.escape(tag)}\s*>", ".$0")
-    schema = T.StructType([T.StructField(tag, T.ArrayType(text_struct(parts))), *text_struct([FAULT])])
+    text = regex_replace(col, rf"\A﻿?((?:{_BETWEEN_TAGS}|<!DOCTYPE[^>]*>)*+<[^\s/>]+)", f"$1{_OWN_NAME}")
+    text = regex_replace(text, rf"</([^\s>]++)(\s*+>(?:{_BETWEEN_TAGS})*+)\z", f"</$1{_OWN_NAME}$2")
+    after_empty_root = text.rlike(rf"{_OWN_NAME}{_ATTRIBUTES}/>(?!(?:{_BETWEEN_TAGS})*+\z)")
+
+    # Spark cuts text short at a remark. Taking remarks out could mend a broken document, so that is judged first.
+    has_remarks = text.rlike(r"<!--|(?!\A)<\?")
+    broken = after_empty_root | (has_remarks & F.from_xml(text, text_struct([FAULT]), _XML_OPTIONS)[FAULT].isNotNull())
+    text = case_when([(broken, "<"), (has_remarks, regex_replace(text, f"({_CDATA})|{_REMARK}", "$1"))], text)
+
+    names = [_OWN_NAME if part == OWN_TEXT else part for part in parts]
+    if _OWN_NAME in names:
+        # Spark drops an element's own text if it is blank or mixed with children, so it is given an element to itself.
+        opening = f"<{re.escape(tag)}{_ATTRIBUTES}>"
+        up_to_own_text = rf"\G((?:{_CDATA}|[^<]++|(?!{opening})<)*+{opening})((?:[^<]++|{_CDATA})*+)"
+        text = regex_replace(text, up_to_own_text, f"$1<{_OWN_NAME}>$2</{_OWN_NAME}>")
+    schema = T.StructType([T.StructField(tag, T.ArrayType(text_struct(names))), *text_struct([FAULT])])
     return F.from_xml(text, schema, _XML_OPTIONS)
 
 
 def xml_part(element: Column, part: str) -> Column:
     """One part of an element from `xml_elements`, untrimmed. Missing and empty parts are null."""
-    text = element[part]
-    return empty_as_null(F.left(text, F.length(text) - 1) if part == OWN_TEXT else text)
+    return empty_as_null(element[_OWN_NAME if part == OWN_TEXT else part])
 
 
 def _from_wrapped_json(col: ColumnOrName, fields: list[T.StructField]) -> Column:
-    """Inside a list, the parser has to read the text to its very end."""
-    wrapped = F.concat(F.lit('{"values":['), column(col), F.lit("]}"))
+    """The text is put in a list before an end mark, which the parser finds there only if it has read all the text."""
+    wrapped = F.concat(F.lit(f'{{"{_OWN_NAME}":['), column(col), F.lit(f',{{"{_OWN_NAME}":true}}]}}'))
     return F.from_json(wrapped, T.StructType([*fields, *text_struct([FAULT])]), _JSON_OPTIONS)
