@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import ColumnOrName, as_rows, column
-from sparkprep.operators.aggregate import count_distinct, summarize
-from sparkprep.operators.sets import side_by_side
+from sparkprep.functions.columns import ColumnOrName, all_of, any_of, as_rows, column, field_name
+from sparkprep.operators.aggregate import count_records, summarize
+from sparkprep.sources.inline import literal_table
 
 # Sketches of 2^14 hashes count exactly up to that many values, and within 0.8% (one sigma) beyond.
 _SKETCH_BITS = 14
@@ -19,25 +19,32 @@ _SKETCH_BITS = 14
 def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column with its exact counts of rows, nulls, empty texts and distinct values, and its range.
 
-    The extremes are found in the column's own type and then written as text, timestamps to the second.
+    The table is scanned once, into a count per column and value, from which every statistic follows. The extremes are
+    found in the column's own type and then written as text, timestamps to the second.
     """
-    fields = [df.schema[name] for name in cols or df.columns]
-    facts = {f"facts_{place}": _facts(field) for place, field in enumerate(fields)}
-    # Next to a distinct count, the extremes of text would force Spark to sort instead of hashing.
-    both = side_by_side(summarize(df, [], facts), count_distinct(df, [field.name for field in fields]))
-    records = (
-        {"column_name": field.name, "facts": F.col(name), "distinct_count": column(f"distinct_{field.name}")}
-        for name, field in zip(facts, fields)
-    )
-    return both.select(as_rows(records)).select(
-        "column_name",
-        "facts.row_count",
-        "facts.null_count",
-        "facts.empty_count",
-        "distinct_count",
-        "facts.min_value",
-        "facts.max_value",
-    )
+    fields = [df.schema[field_name(df, name)] for name in cols or df.columns]
+    slots = {kind: f"value_{no}" for no, kind in enumerate(dict.fromkeys(field.dataType for field in fields))}
+    nulls = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
+    cells = ({"place": place, **nulls, slots[field.dataType]: column(field.name)} for place, field in enumerate(fields))
+    counts = count_records(df.select(as_rows(cells)), ["place", *nulls])
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("records")))
+
+    def extreme(pick: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(_as_text(pick(slot), kind) for kind, slot in slots.items()))
+
+    is_null = all_of(F.col(slot).isNull() for slot in nulls)
+    facts = {
+        "row_count": F.sum("records"),
+        "null_count": rows_where(is_null),
+        "empty_count": rows_where(any_of(F.col(slots[kind]) == "" for kind in slots if isinstance(kind, T.StringType))),
+        "distinct_count": F.count_if(~is_null),
+        "min_value": extreme(F.min),
+        "max_value": extreme(F.max),
+    }
+    names = literal_table(df.sparkSession, enumerate(field.name for field in fields), "place int, column_name string")
+    return names.join(summarize(counts, ["place"], facts), "place", "left").drop("place").fillna(0)
 
 
 def profile_approximate(df: DataFrame, by: Sequence[str], distinct: Mapping[str, ColumnOrName]) -> DataFrame:
@@ -54,17 +61,6 @@ def profile_approximate(df: DataFrame, by: Sequence[str], distinct: Mapping[str,
     return summarize(df, by, {"row_count": F.count("*")} | {name: estimate(column(c)) for name, c in distinct.items()})
 
 
-def _facts(field: T.StructField) -> Column:
-    values = column(field.name)
-
-    def as_text(extreme: Column) -> Column:
-        is_time = isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType))
-        return F.substring_index(extreme.cast("string"), ".", 1) if is_time else extreme.cast("string")
-
-    return F.struct(
-        F.count("*").alias("row_count"),
-        F.count_if(values.isNull()).alias("null_count"),
-        F.count_if(values == "" if isinstance(field.dataType, T.StringType) else F.lit(False)).alias("empty_count"),
-        as_text(F.min(values)).alias("min_value"),
-        as_text(F.max(values)).alias("max_value"),
-    )
+def _as_text(value: Column, kind: T.DataType) -> Column:
+    is_time = isinstance(kind, (T.TimestampType, T.TimestampNTZType))
+    return F.substring_index(value.cast("string"), ".", 1) if is_time else value.cast("string")

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import any_of, as_rows, case_when, column, columns, named
+from sparkprep.functions.columns import all_of, any_of, as_rows, case_when, column, columns, named
 from sparkprep.operators.filters import drop_null_rows
 from sparkprep.operators.sets import union_by_name
+from sparkprep.operators.skew import skew_safe_join
 from sparkprep.sources.inline import literal_table
 from sparkprep.workspace import materialize
 
@@ -91,30 +92,32 @@ def compare_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) ->
 
 
 def compare_values(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key on both sides and shared `column_name` whose values differ, each side's lowest as text.
+    """For the keys on both sides, each `value` of a shared `column_name`, as text, that only one `side` has.
 
-    This finds the drift that totals cannot: trimmed names, lost accents, null for empty text. A repeated key is
-    not joined copy by copy; its lowest and highest value and whether it has nulls must agree.
+    This finds the drift that totals cannot: trimmed names, lost accents, null for empty text. A repeated key is not
+    joined copy by copy; `row_count` says how many of its rows have the value.
     """
     shared = [name for name in expected.columns if name in actual.columns and name not in keys]
-    sides = {"expected": expected, "actual": actual}
+    sides = {"only_expected": expected, "only_actual": actual}
     stacked = union_by_name(
-        drop_null_rows(df, keys).select(*columns([*keys, *shared]), F.lit(side).alias("_side"))
-        for side, df in sides.items()
+        drop_null_rows(df, keys).select(*columns([*keys, *shared]), F.lit(1).alias(side)) for side, df in sides.items()
     )
 
-    def span(name: str, side: str) -> Column:
-        here = F.col("_side") == side
-        text = F.when(here, column(name).cast("string"))
-        return F.struct(*named({"low": F.min(text), "high": F.max(text), "nulls": F.bool_or(here & text.isNull())}))
-
-    spans = [
-        F.struct(F.lit(name).alias("column_name"), *(span(name, side).alias(side) for side in sides)) for name in shared
-    ]
-    on_both_sides = F.min("_side") != F.max("_side")
-    per_key = stacked.groupBy(*columns(keys)).agg(F.when(on_both_sides, F.array(*spans)).alias("_spans"))
-    differing = per_key.select(*columns(keys), F.inline("_spans")).where("expected != actual")
-    return differing.withColumns({side: F.col(f"{side}.low") for side in sides})
+    def counted(df: DataFrame, by: Sequence[str]) -> DataFrame:
+        return df.groupBy(*columns(by)).agg(*(F.sum(side).alias(side) for side in sides))
+
+    # Equal rows are folded first, so only the keys with a difference are taken apart into cells.
+    one_sided = any_of(F.col(side).isNull() for side in sides)
+    variants = materialize(counted(stacked, [*keys, *shared]), "variants")
+    differs = F.bool_or(one_sided) & all_of(F.count(side) > 0 for side in sides)
+    suspects = variants.groupBy(*columns(keys)).agg(differs.alias("_differs")).where("_differs").drop("_differs")
+    texts = F.create_map(*(part for name in shared for part in (F.lit(name), column(name).cast("string"))))
+    cells = skew_safe_join(variants, materialize(suspects, "keys"), keys, "left_semi").select(
+        *columns(keys), *sides, F.explode(texts.cast("map<string, string>")).alias("column_name", "value")
+    )
+    side = F.coalesce(*(F.when(F.col(side).isNotNull(), side) for side in sides))
+    lacking = counted(cells, [*keys, "column_name", "value"]).where(one_sided)
+    return lacking.withColumns({"side": side, "row_count": F.coalesce(*sides)}).drop(*sides)
 
 
 def reconcile(

@@ -124,7 +124,7 @@ COMPARE_KEYS_SQL = f"{_WITH_COMPARISONS} SELECT * FROM by_key"
 
 
 def compare_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that differ between the rows that both sides have."""
+    """For the rows that both sides have, the cell values that only one of them has."""
     return reconcile.compare_values(*_both_sides(spark, data_dir), ["seq"])
 
 
@@ -133,11 +133,10 @@ texts AS (
     SELECT 'expected' AS side, seq, COLUMNS(* EXCLUDE (seq, export_batch))::VARCHAR FROM legacy_extract
     UNION ALL BY NAME SELECT 'actual' AS side, seq, COLUMNS(* EXCLUDE (seq, file_name))::VARCHAR FROM actual),
 cells AS (
-    SELECT side, seq, column_name, list_sort(list(DISTINCT cell)) AS seen
-    FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (side, seq)))) GROUP BY ALL)
-SELECT seq, column_name, e.seen[1] AS expected, a.seen[1] AS actual
-FROM cells e JOIN cells a USING (seq, column_name)
-WHERE e.side = 'expected' AND a.side = 'actual' AND e.seen IS DISTINCT FROM a.seen
+    SELECT * FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (side, seq))))
+    WHERE seq IN (SELECT seq FROM legacy_extract) AND seq IN (SELECT seq FROM actual))
+SELECT seq, column_name, cell AS value, 'only_' || min(side) AS side, count(*) AS row_count
+FROM cells GROUP BY seq, column_name, cell HAVING count(DISTINCT cells.side) = 1
 """
 
 
