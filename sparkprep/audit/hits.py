@@ -8,20 +8,17 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.audit.conform import conform_log, conform_watchlist, dated_lookups, not_terminated, senior_staff
 from sparkprep.audit.schema import LOG_COLUMNS
 from sparkprep.functions.dates import month_bounds
 from sparkprep.functions.ids import normalize_id
-from sparkprep.functions.text import cleanse_text, prefix_flag
+from sparkprep.functions.text import cleanse_text
 from sparkprep.operators.aggregate import count_records, summarize, top_groups
-from sparkprep.operators.filters import filter_date_range
 from sparkprep.operators.joins import join_inner, join_lookup, join_normalized
-from sparkprep.operators.macros import batch_macro
 from sparkprep.operators.ordering import first_n
-from sparkprep.workspace import materialize
 
 HIT_COLUMNS = ("lookup_date", *LOG_COLUMNS, "lookup_key")
 STAFF_DETAILS = ("full_name", "login", "tax_id", "email", "access_status", "title", "department", "manager")
@@ -96,15 +93,15 @@ def matching_disagreements(log: DataFrame, roster: DataFrame) -> DataFrame:
 def hits_per_control_row(log: DataFrame, roster: DataFrame, control: DataFrame) -> DataFrame:
     """Daily hits and users for each control row's `label`, title `prefix`, `start` and `end`.
 
-    The log is joined and counted once; each run only filters those counts.
+    The log is joined and counted once. Those counts then meet the control table, of any size, in an equi-join on the
+    beginnings of their titles.
     """
-    prefixes, start, end = control.agg(F.collect_set("prefix"), F.min("start"), F.max("end")).first()
-    staff = not_terminated(senior_staff(roster, prefixes)).select("full_name", "title")
+    lengths, start, end = control.agg(F.collect_set(F.length(F.upper("prefix"))), F.min("start"), F.max("end")).first()
+    staff = not_terminated(roster).where("title IS NOT NULL").select("full_name", F.upper("title").alias("title"))
     pairs = join_normalized(dated_lookups(log, start, end), staff, "subject_name", "full_name")
-    counts = materialize(count_records(pairs, ["lookup_date", "title", "actor"]), "hit_counts")
-
-    def audit(counted: DataFrame, run: Row) -> DataFrame:
-        own = filter_date_range(counted, "lookup_date", run.start, run.end).where(prefix_flag("title", [run.prefix]))
-        return summarize(own, ["lookup_date"], {"hits": F.sum("records"), "actors": F.count_distinct("actor")})
-
-    return batch_macro(counts, control, audit)
+    beginnings = F.transform(F.lit(lengths).cast("array<int>"), lambda length: F.left("title", length))
+    counts = count_records(pairs, ["lookup_date", "title", "actor"])
+    counts = counts.withColumn("beginning", F.explode(F.array_distinct(beginnings)))
+    claimed = join_inner(counts, control.select("label", "prefix", "start", "end"), "beginning", F.upper("prefix"))
+    measures = {"hits": F.sum("records"), "actors": F.count_distinct("actor")}
+    return summarize(claimed.where("lookup_date BETWEEN start AND `end`"), ["label", "lookup_date"], measures)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import ColumnOrName, column, columns
 from sparkprep.operators.sets import union_by_name
-from sparkprep.operators.skew import skew_safe_join
-from sparkprep.sources.inline import SMALL_TABLE_ROWS, small_table
+from sparkprep.operators.skew import fits_broadcast, row_salt, shuffle_tasks, skew_safe_join
+from sparkprep.workspace import materialize
 
 CLASH_PREFIX = "right_"
 
@@ -55,7 +56,7 @@ def join_tagged(left: DataFrame, right: DataFrame, left_on: Keys, right_on: Keys
     """A full outer join whose `tag` column says `matched`, `left_only` or `right_only`."""
     from_left = _join(left, right.withColumn("_found", F.lit(True)), left_on, right_on, "left")
     side = F.when(F.col("_found"), "matched").otherwise("left_only")
-    unclaimed = without_clashes(join_anti(right, left, right_on, left_on), left)
+    unclaimed = without_clashes(_right_only(left, right, left_on, right_on), left)
     return union_by_name(
         [from_left.select(side.alias(tag), "*").drop("_found"), unclaimed.withColumn(tag, F.lit("right_only"))]
     )
@@ -66,7 +67,7 @@ def join_split(left: DataFrame, right: DataFrame, left_on: Keys, right_on: Keys)
     return JoinOutputs(
         left_only=join_anti(left, right, left_on, right_on),
         matched=join_inner(left, right, left_on, right_on),
-        right_only=join_anti(right, left, right_on, left_on),
+        right_only=_right_only(left, right, left_on, right_on),
     )
 
 
@@ -80,14 +81,21 @@ def join_multiple(dfs: Iterable[DataFrame], on: Sequence[str], how: str = "full"
     return reduce(lambda left, right: left.join(right, list(on), how), dfs)
 
 
-def append_fields(target: DataFrame, source: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Repeat each target row once per row of a small source, with that row's columns.
+def append_fields(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Repeat each target row once per source row, with that row's columns.
 
-    The source travels as one constant array, so the target is neither joined nor shuffled. A source with
-    more than `max_rows` rows is refused.
+    A source that is measured to be small travels as one constant array, so the target is neither joined nor
+    shuffled. A larger one meets the target in a grid of tiles, each of which is a share of both.
     """
-    fields = small_table(without_clashes(source, target), max_rows)
-    return target.select("*", F.inline(fields.agg(F.collect_list(F.struct("*"))).scalar()))
+    fields = without_clashes(source, target)
+    if fits_broadcast(fields):
+        return target.select("*", F.inline(fields.agg(F.collect_list(F.struct("*"))).scalar()))
+    shares = math.isqrt(shuffle_tasks(target.sparkSession)) + 1
+
+    def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
+        return df.withColumn(own, row_salt(df, F.lit(shares))).withColumn(other, F.explode(F.lit(list(range(shares)))))
+
+    return tiled(target, "_row", "_col").join(tiled(fields, "_col", "_row"), ["_row", "_col"]).drop("_row", "_col")
 
 
 def find_replace(
@@ -127,6 +135,11 @@ def _distinct_keys(df: DataFrame, on: Keys) -> DataFrame:
     return df.withColumns(keys).select(*keys).distinct()
 
 
+def _right_only(left: DataFrame, right: DataFrame, left_on: Keys, right_on: Keys) -> DataFrame:
+    # The keys of the large side are stored, so that measuring them does not cost a scan of its own.
+    return _join_keyed(right, materialize(_distinct_keys(left, left_on), "keys"), right_on, "left_anti")
+
+
 def _join(left: DataFrame, right: DataFrame, left_on: Keys, right_on: Keys, how: str) -> DataFrame:
     return _join_keyed(left, without_clashes(right.withColumns(_key_columns(right_on)), left), left_on, how)
 

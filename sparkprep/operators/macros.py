@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkprep.operators.sets import union_by_name
-from sparkprep.sources.inline import small_table
-from sparkprep.workspace import discard, scratch_folder, store_in
+from sparkprep.workspace import discard, materialize, scratch_folder, store_in
 
-# Each run is one branch of a single plan. More parameter sets than this belong in a join.
-MAX_BATCH_RUNS = 1_000
+_RUNS_PER_PLAN = 100
 
 
 class NotConverged(RuntimeError):
@@ -22,13 +21,18 @@ class NotConverged(RuntimeError):
 def batch_macro(
     df: DataFrame, control: DataFrame, run: Callable[[DataFrame, Row], DataFrame], label: str = "label"
 ) -> DataFrame:
-    """Stack `run(df, parameters)` for each row of a small control table, tagged with that row's `label`."""
-    parameter_sets = small_table(control, MAX_BATCH_RUNS).collect()
-    if not parameter_sets:
+    """Stack `run(df, parameters)` for each row of a control table, tagged with that row's `label`.
+
+    The runs are planned a bundle at a time and their results stored, so any number of them works. Parameters that
+    only pick rows are better joined to them, which reads `df` once.
+    """
+    runs = (run(df, row).select(F.lit(row[label]).alias(label), "*") for row in control.toLocalIterator())
+    bundles = []
+    while bundle := list(islice(runs, _RUNS_PER_PLAN)):
+        bundles.append(materialize(union_by_name(bundle), "runs"))
+    if not bundles:
         raise ValueError("the control table has no rows")
-    return union_by_name(
-        run(df, parameters).select(F.lit(parameters[label]).alias(label), "*") for parameters in parameter_sets
-    )
+    return union_by_name(bundles)
 
 
 def iterate(

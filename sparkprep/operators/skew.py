@@ -83,12 +83,20 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
     if hot is None:
         return rows.join(lookup, list(on), how)
     salts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)))
-    # A row's input split parts even exact copies and, unlike a random number, is the same when a task is retried.
-    dealt = join_hot_keys(rows, hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    dealt = join_hot_keys(rows, hot, on, "left").withColumn("_salt", row_salt(rows, salts))
     repeated = join_hot_keys(lookup, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_parts").join(repeated.drop("_parts"), [*on, "_salt"], how).drop("_salt")
 
 
+def row_salt(df: DataFrame, salts: Column) -> Column:
+    """A number below `salts` that, unlike a random one, is the same when a task is retried.
+
+    A row's content parts the rows that arrive in one partition, and its partition parts exact copies.
+    """
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.hash(F.lit(0), *columns(hashable)).cast("bigint") + F.spark_partition_id(), salts).cast("int")
+
+
 def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
     """A value's size in a row: an eight-byte slot, plus its content if that varies in length."""
     if isinstance(kind, T.StructType):
