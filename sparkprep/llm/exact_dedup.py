@@ -35,9 +35,9 @@ _PARTS = f"doc {KEY_TYPE}, place int, parts int"
 def exact_duplicates(docs: DataFrame, fold_case: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add to each document `keep_id`, the largest id among those of equal text, their `group_size`, and `kept`.
 
-    With `fold_case`, A to Z equal a to z. Null text is empty. Exactly one document of each group is kept; one with a
-    null id only if it is alone. Rows that repeat both id and text are one document and come back once. Columns of
-    the added names are replaced, and an empty table gives an empty one.
+    With `fold_case`, A to Z equal a to z. Null text is empty. Exactly one document of each group is kept; null ids
+    count as the smallest, and a hash of the text breaks ties between equal ids. Rows that repeat both id and text are
+    one document and come back once. Columns of the added names are replaced, and an empty table gives an empty one.
     """
     corpus = keyed(docs)
     judged = skew_safe_join(corpus, _verdicts(corpus, fold_case, block_bytes), ["doc"])
@@ -54,17 +54,11 @@ def drop_exact_duplicates(docs: DataFrame, fold_case: bool = True, block_bytes:
 def _verdicts(corpus: DataFrame, fold_case: bool, block_bytes: int) -> DataFrame:
     with scratch() as keep:
         identities = materialize(_identities(_blocks(corpus, fold_case, block_bytes)), "identities")
-        groups = identities.groupBy("name").agg(F.max("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        judged = skew_safe_join(identities, materialize(groups.where("group_size > 1"), "groups"), ["name"], "left")
-        keep_id = F.coalesce("keep_id", "doc.doc_id")
-        return keep(
-            judged.select(
-                "doc",
-                keep_id.alias("keep_id"),
-                F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                keep_id.eqNullSafe(F.col("doc.doc_id")).alias("kept"),
-            )
-        )
+        groups = identities.groupBy("name").agg(F.max("doc").alias("last"), F.count("*").alias("size"))
+        judged = skew_safe_join(identities, materialize(groups.where("size > 1"), "groups"), ["name"], "left")
+        last, size = F.coalesce("last", "doc"), F.coalesce("size", F.lit(1))
+        verdict = {"keep_id": last["doc_id"], "group_size": size, "kept": last == F.col("doc")}
+        return keep(judged.withColumns(verdict).select("doc", *verdict))
 
 
 def _blocks(corpus: DataFrame, fold_case: bool, block_bytes: int) -> DataFrame:
