@@ -7,16 +7,23 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkprep.llm.classifier import train_classifiers
 from sparkprep.llm.decontamination import find_contamination
 from sparkprep.llm.exact_dedup import exact_duplicates
 from sparkprep.llm.language import identify_language, train_language_model
+from sparkprep.llm.likelihood import score_likelihood, train_masked_model
 from sparkprep.llm.near_dedup import near_duplicates
 from sparkprep.llm.packing import cut_pieces, pack_pieces
+from sparkprep.llm.quality import score_quality
+from sparkprep.llm.secrets import find_secrets
+from sparkprep.llm.substring_dedup import remove_repeats
+from sparkprep.llm.token_counts import UnigramVocabulary, count_tokens
 from sparkprep.llm.tokenizing import tokenizer_file
 from sparkprep.queries.tables import load
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +33,24 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "family")
 
 
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood under a masked model that was trained on all of them."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return score_likelihood(docs, train_masked_model(docs)).drop("text")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the benchmark items that it holds."""
     found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
     return found.select("doc_id", "contaminated", "item_ids", "similarity")
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with a public vocabulary's pieces and scores read as a unigram model."""
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
+    return count_tokens(load(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document's pieces in sequences of 4096 tokens, with a checksum for their ids."""
     pieces = cut_pieces(load(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
@@ -60,5 +79,46 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(load(spark, data_dir, "documents"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier one has, and a digest of the rest."""
+    return remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being well written and of being toxic, and whether it is `kept` for both.
+
+    Documents have no URL, so their source stands for the host and their language for its path. The labels of the third
+    that is `held_out` are not used.
+    """
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(~_held_out())
+    classifiers = train_classifiers(docs, labels, ["quality", "toxic"])
+    scored = score_quality(docs, classifiers, {"host": "source", "path": "lang"})
+    kept = (F.col("quality_score") >= 0.5) & (F.col("toxic_score") < 0.5)
+    return scored.withColumns({"kept": kept, "held_out": _held_out()})
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those found by pattern."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return find_secrets(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(counted, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != "random")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
