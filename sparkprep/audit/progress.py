@@ -53,6 +53,7 @@ class Progress:
             untimed &= seq > self.untimed_seq
 
         def reached() -> Progress:
-            return replace(self, reads=self.reads + 1, **{name: end for name, end in seen.get.items() if end is not None})
+            advanced = {name: end for name, end in seen.get.items() if end is not None}
+            return replace(self, reads=self.reads + 1, **advanced)
 
         return log.where(timed | untimed).observe(seen, *ends), reached

@@ -35,7 +35,7 @@ def regex_parse(df: DataFrame, col: str, pattern: str, names: Sequence[str], fla
 def parse_dates(
     df: DataFrame, col: str, name: str, outcome: str, formats: Sequence[str] = HAND_TYPED_FORMATS
 ) -> DataFrame:
-    """Add the date in a column of mixed `formats` as `name`, and as `outcome` whether it was parsed, blank or unreadable.
+    """Add the date in a column of mixed `formats` as `name`, and as `outcome` one of parsed, blank and unreadable.
 
     A blank end date means that something still goes on, whereas an unreadable one means that nobody knows.
     """

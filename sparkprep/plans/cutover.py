@@ -71,7 +71,8 @@ def _read_baseline(days: DataFrame, folder: str) -> DataFrame:
 
 
 def _compare_days(days: DataFrame, expected: DataFrame, actual: DataFrame) -> DataFrame:
-    unmatched = {side: F.sum(F.when(F.col("side") == side, F.col("row_count"))) for side in ("only_expected", "only_actual")}
+    sides = ("only_expected", "only_actual")
+    unmatched = {side: F.sum(F.when(F.col("side") == side, F.col("row_count"))) for side in sides}
     counts = [
         days,
         count_records(expected, ["lookup_date"], "expected_rows"),

@@ -18,7 +18,7 @@ from sparkprep.audit import checks
 from sparkprep.audit.hits import HIT_COLUMNS, match_watchlist
 from sparkprep.audit.reports import REPORT_SHEET, deliver_report
 from sparkprep.audit.roster import read_roster
-from sparkprep.audit.store import AuditTables, store_hits, store_log, store_roster, store_watchlist
+from sparkprep.audit.store import AuditTables, store_bad_dates, store_hits, store_log, store_roster, store_watchlist
 from sparkprep.functions.dates import report_path, run_window
 from sparkprep.operators.aggregate import count_records, summarize
 from sparkprep.operators.filters import filter_date_range, filter_recent
@@ -80,7 +80,7 @@ def bronze(spark: SparkSession, run: AuditRun) -> None:
 
 
 def silver(spark: SparkSession, run: AuditRun) -> None:
-    """Conform the window's lookups and the watchlist. Only bad dates that no earlier run found count against this one."""
+    """Conform the window's lookups and the watchlist. Only bad dates that no earlier run found can stop this one."""
     source, loaded_at = read_table(spark, run.log), F.col("loaded_at")
     searched = source.where(loaded_at.isNull() | (loaded_at >= run.loaded_since)) if run.loaded_since else source
     bad_dates = store_bad_dates(searched, run.tables, run.run_id)

@@ -51,7 +51,8 @@ def run_incremental_audit(log: DataFrame, roster: DataFrame, schema: str) -> Dat
     new = materialize(unread, "new_rows")
 
     set_aside = replace_partition(bad_dates(new), f"{schema}.incremental_bad_dates", bad_dates_spec(new), run_no)
-    hits = replace_partition(clustered(watchlist_hits(new, roster).hint("rebalance"), GOLD_HITS), gold, NEW_HITS, run_no)
+    found = watchlist_hits(new, roster).hint("rebalance")
+    hits = replace_partition(clustered(found, GOLD_HITS), gold, NEW_HITS, run_no)
     counts = side_by_side(
         count_records(new, name="new_rows"),
         count_records(set_aside, name="bad_dates"),

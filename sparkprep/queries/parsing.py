@@ -84,8 +84,8 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = union_by_name(
         df.unpivot([F.col(key).cast("string").alias("record_key")], names, "column_name", "raw_text")
         for df, key, names in ((log, "seq", ["date_text"]), (roster, "employee_no", ["hired_on", "left_on"]))
-    )
-    return parse.parse_dates(cells.select("column_name", "record_key", "raw_text"), "raw_text", "parsed_date", "outcome")
+    ).select("column_name", "record_key", "raw_text")
+    return parse.parse_dates(cells, "raw_text", "parsed_date", "outcome")
 
 
 PARSE_MIXED_DATES_SQL = f"""

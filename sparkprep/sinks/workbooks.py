@@ -42,7 +42,8 @@ class SheetFormat:
 def in_volumes(df: DataFrame, path_col: str, sheet: SheetFormat) -> DataFrame:
     """Move the rows beyond a workbook's limit to continuations: `a.xlsx` goes on in `a_part-2-of-3.xlsx`."""
     paged = paginate(df, sheet.max_rows, [path_col], sheet.order_by or df.columns, "_volume", "_volumes")
-    continued = F.regexp_replace(column(path_col), r"(?i)\.xlsx\z", F.format_string("_part-%d-of-%d$0", "_volume", "_volumes"))
+    numbered = F.format_string("_part-%d-of-%d$0", "_volume", "_volumes")
+    continued = F.regexp_replace(column(path_col), r"(?i)\.xlsx\z", numbered)
     path = F.when(F.col("_volume") > 1, continued).otherwise(column(path_col))
     return paged.withColumn(path_col, path).drop("_volume", "_volumes")
 
@@ -80,7 +81,8 @@ def write_reports(
 def write_workbooks(df: DataFrame, folder: str, path_col: str, sheet: SheetFormat) -> None:
     """Write one workbook per value of `path_col`, for rows that are known to respect the sheet's limit."""
     fields = [member for member in df.schema if member.name != path_col]
-    write = partial(_write_files, folder, sheet.name, [sheet.headers.get(member.name, member.name) for member in fields])
+    headers = [sheet.headers.get(member.name, member.name) for member in fields]
+    write = partial(_write_files, folder, sheet.name, headers)
     _pack(df.withColumn("_path", column(path_col)), _record(fields), sheet.order_by, write)
 
 

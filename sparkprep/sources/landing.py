@@ -20,7 +20,7 @@ from sparkprep.operators.skew import skew_safe_join
 from sparkprep.sources.inline import literal_table
 from sparkprep.sources.lineage import REJECTED_SCHEMA, SOURCE_FILE, Loaded, source_file, with_source_file
 from sparkprep.sources.listing import match_files, matches_any
-from sparkprep.sources.records import check_csv, csv_reader, read_csv, read_json, read_xml
+from sparkprep.sources.records import check_csv, csv_reader, csv_records, read_csv, read_json, read_xml
 from sparkprep.sources.trees import is_hidden, with_hidden
 from sparkprep.sources.workbooks import read_workbooks
 from sparkprep.workspace import materialize
@@ -129,7 +129,7 @@ def dynamic_input(
         # Spark would list each globbed file in a task of its own. A filter on the path drops files unopened.
         scan = with_source_file(read(sorted({f"{root}/{posixpath.dirname(glob)}" for glob in wanted})), root)
         visible = scan.where(matches_any(SOURCE_FILE, wanted) & ~is_hidden(SOURCE_FILE))
-        rows, rejected = check_csv(with_hidden(visible, files, root, read), as_struct(schema))
+        rows, rejected = check_csv(csv_records(with_hidden(visible, files, root, read)), as_struct(schema))
     else:
         rows = literal_table(spark, [], T.StructType([*text_struct([SOURCE_FILE]), *as_struct(schema)]))
         rejected = literal_table(spark, [], REJECTED_SCHEMA)

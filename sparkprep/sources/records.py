@@ -26,15 +26,16 @@ from sparkprep.functions.documents import (
     xml_elements,
     xml_part,
 )
-from sparkprep.functions.text import trim_white_space
+from sparkprep.functions.text import composite_key, empty_as_null, regex_replace, trim_white_space
 from sparkprep.sources.lineage import SOURCE_FILE, Loaded, rejections
 from sparkprep.sources.trees import readable_roots, scan_tree, tree_options
 from sparkprep.workspace import materialize
 
-# Standard CSV: quotes are doubled, backslashes are ordinary and quoted fields may span lines. With CRLF named as
-# the line separator, a bare LF ends a record too, and Spark leaves the line breaks inside fields as they are.
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\r\n"}
+# Standard CSV: quotes are doubled, backslashes are ordinary and quoted fields may span lines. Naming the line
+# separator stops Spark from rewriting the line breaks inside fields.
+CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n"}
 
+_SPARE = "_spare"
 _MISTYPED = "a value does not fit its type"
 _WRITTEN_AS_TEXT = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
@@ -66,7 +67,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     A record is rejected if it has too few or too many fields, or a value that is not of its column's type.
     """
     struct = csv_schema(spark, path) if schema is None else as_struct(schema)
-    return check_csv(materialize(scan_tree(spark, path, "csv", csv_reader(spark, struct)).rows, "records"), struct)
+    scan = scan_tree(spark, path, "csv", csv_reader(spark, struct)).rows
+    return check_csv(materialize(csv_records(scan), "records"), struct)
 
 
 def csv_reader(spark: SparkSession, schema: T.StructType) -> Callable[[str | list[str]], DataFrame]:
@@ -74,12 +76,28 @@ def csv_reader(spark: SparkSession, schema: T.StructType) -> Callable[[str | lis
 
 
 def csv_scan_schema(schema: T.StructType) -> T.StructType:
-    """CSV is scanned as text, with a column for the records that have the wrong number of fields."""
-    return text_struct([*schema.names, FAULT])
+    """CSV is scanned as text and with a spare column, for lack of which Spark hands over each record's raw text too."""
+    return text_struct([*schema.names, _SPARE, FAULT])
+
+
+def csv_records(scan: DataFrame) -> DataFrame:
+    """From a scan of `csv_scan_schema` with source files: the fields, and `FAULT` only if their number is wrong.
+
+    The raw text tells whether a carriage return at the end of the last field was quoted or is half of a line end.
+    """
+    _, *names, _, _ = scan.columns
+    raw, last = F.col(FAULT), column(names[-1])
+    bare = F.when(raw.contains('"'), regex_replace(raw, '(?<![^,])"(?:[^"]++|"")*+"', "")).otherwise(raw)
+    fault = F.when(F.size(F.split(bare, ",")) != len(names), raw)
+    mended = {
+        names[-1]: F.when(raw.endswith('"'), last).otherwise(empty_as_null(F.rtrim(last, F.lit("\r")))),
+        FAULT: F.when(raw.isNull(), composite_key([*names, _SPARE], ",")).otherwise(fault),
+    }
+    return scan.where(~raw.eqNullSafe("")).withColumns(mended).drop(_SPARE)
 
 
 def check_csv(records: DataFrame, schema: T.StructType) -> Loaded:
-    """Split a scan of `csv_scan_schema`, with source files, into typed rows and rejected records."""
+    """Split the result of `csv_records` into typed rows and rejected records."""
     texts = columns(schema.names)
     misshapen = F.col(FAULT).isNotNull()
     bad = misshapen | _mistyped(texts, schema)
@@ -126,7 +144,8 @@ def read_xml(
     struct = as_struct(schema)
     parts = [f"@{name}" if name in attributes else name for name in struct.names]
     document = F.col("_document")
-    whole, empty = scan_tree(spark, path, "xml", partial(spark.read.options(**tree_options("xml")).text, wholetext=True))
+    read = partial(spark.read.options(**tree_options("xml")).text, wholetext=True)
+    whole, empty = scan_tree(spark, path, "xml", read)
     files = materialize(whole.select(SOURCE_FILE, xml_elements("value", row_tag, parts).alias("_document")), "records")
     elements = files.where(document[FAULT].isNull()).select(SOURCE_FILE, F.explode(document[row_tag]).alias("_row"))
     texts = elements.select(SOURCE_FILE, *(xml_part(F.col("_row"), part) for part in parts))

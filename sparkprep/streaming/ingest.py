@@ -10,9 +10,16 @@ from pyspark.sql import types as T
 from sparkprep.filesystem import make_folder
 from sparkprep.functions.documents import as_struct, text_struct
 from sparkprep.sinks.tables import TableSpec, define_table, replace_partitions
-from sparkprep.sources.lineage import BATCH_ID, INGESTED_AT, REJECTED_SCHEMA, SOURCE_FILE, with_lineage, with_source_file
+from sparkprep.sources.lineage import (
+    BATCH_ID,
+    INGESTED_AT,
+    REJECTED_SCHEMA,
+    SOURCE_FILE,
+    with_lineage,
+    with_source_file,
+)
 from sparkprep.sources.listing import extension_glob, list_files
-from sparkprep.sources.records import check_csv, csv_options, csv_scan_schema
+from sparkprep.sources.records import check_csv, csv_options, csv_records, csv_scan_schema
 from sparkprep.sources.trees import from_mirror, mirror_hidden
 from sparkprep.streaming.feed import Feed
 from sparkprep.workspace import materialize
@@ -43,4 +50,4 @@ def ingest_incremental(spark: SparkSession, feed: Feed, schema: T.StructType, ta
     make_folder(mirror.folder)
     visible, hidden = (source.read(spark, csv_scan_schema(schema), "csv", **csv_options()) for source in (feed, mirror))
     scan = with_source_file(visible, feed.folder).union(from_mirror(hidden, mirror.folder))
-    feed.run(scan, append, list(targets), fetch_hidden)
+    feed.run(csv_records(scan), append, list(targets), fetch_hidden)

@@ -1,16 +1,20 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from sparkprep.filesystem import path_part
 from sparkprep.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from sparkprep.session import session_builder
 from sparkprep.sources.inline import literal_table
-from sparkprep.workspace import new_schema
+from sparkprep.workspace import new_schema, shared_folder
 
 ONE_MACHINE = {
     "spark.driver.memory": "4g",
+    # Tests run each generated class only briefly, so the optimising compiler would cost more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -44,6 +48,14 @@ def schema(spark):
     return new_schema(spark, "test")
 
 
+@pytest.fixture
+def leftovers(spark, schema):
+    """Lists what has appeared in the shared folder, beside the test's schema, since the test began."""
+    folder = Path(path_part(shared_folder(spark)))
+    before = set(folder.iterdir())
+    return lambda: set(folder.iterdir()) - before
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""

@@ -11,11 +11,18 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """A folder of sample tables. `odd`, a copy with nulls and repeated rows, is optional."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not os.path.isdir(folder):
+        pytest.skip("there is no odd copy of the tables")
+    return folder
 
 
 def table_rows(folder: str, table: str) -> list[dict]:

@@ -1,13 +1,11 @@
 import math
 import statistics
 
-import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sparkprep.operators import aggregate
 from sparkprep.operators.render import render_pages, render_tables
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, values_of
 
 
 def test_counts_of_an_empty_table_are_zero(table):
@@ -84,11 +82,25 @@ def test_tables_are_ordered_escaped_and_whole(table, any_size):
     head = "<table><tr><th>no</th><th>a&lt;b</th></tr>"
     long = head + "".join(f"<tr><td>{no}</td><td>x</td></tr>" for no in reversed(range(11))) + "</table>"
     odd = head + '<tr><td>2</td><td></td></tr><tr><td>1</td><td>&lt;b&gt; &amp; "\n</td></tr></table>'
-    assert_rows(render_tables(df, ["key"], ["no", "a<b"], [-F.col("no")]), [("long", 11, long), (None, 2, odd)])
+    assert_rows(render_tables(df, ["key"], ["no", "a<b"], [-F.col("no")]), [("long", 1, 11, long), (None, 1, 2, odd)])
 
 
-def test_an_oversized_table_is_refused_but_can_be_paged(spark, as_if_huge):
-    df = spark.range(10).withColumn("key", F.lit("all"))
-    with pytest.raises(SparkRuntimeException, match="use render_pages"):
-        render_tables(df, ["key"], ["id"], ["id"], max_bytes=100).collect()
-    assert_rows(render_pages(df, ["key"], ["id"], ["id"]).select("page_no", "rows"), [(1, 4), (2, 4), (3, 2)])
+def test_an_oversized_table_goes_on_in_parts_and_spares_the_others(spark):
+    df = spark.range(2_505).withColumn("key", F.col("id") < 2_500)
+    parts = render_tables(df, ["key"], ["id"], ["id"], max_bytes=30_000).select("key", "part_no", "rows")
+    assert_rows(parts, [(True, 1, 2_000), (True, 2, 500), (False, 1, 5)])
+
+
+def test_pages_are_full_in_order_and_complete(table, any_size):
+    df = table([("busy", no // 2) for no in range(7)] + [(None, 9)], "key string, no int")
+
+    def page(*numbers):
+        return "<table><tr><th>no</th></tr>" + "".join(f"<tr><td>{no}</td></tr>" for no in numbers) + "</table>"
+
+    expected = [("busy", 1, 3, 3, page(0, 0, 1)), ("busy", 2, 3, 3, page(1, 2, 2)), ("busy", 3, 3, 1, page(3))]
+    assert_rows(render_pages(df, ["key"], ["no"], ["no"], 3), [*expected, (None, 1, 1, 1, page(9))])
+
+
+def test_the_pages_of_a_hot_group_are_rendered_by_several_tasks(spark, as_if_huge):
+    pages = render_pages(spark.range(200).withColumn("key", F.col("id") < 200), ["key"], ["id"], ["id"], 5)
+    assert len(set(values_of(pages.withColumn("task", F.spark_partition_id()), "task"))) == 4

@@ -27,6 +27,12 @@ def test_reaching_the_limit_first_is_an_error(spark):
         iterate(spark.range(4), halve, unchanged, max_passes=2)
 
 
+def test_batch_macro_takes_more_runs_than_one_plan_holds(spark, monkeypatch):
+    monkeypatch.setattr("sparkprep.operators.macros._RUNS_PER_PLAN", 3)
+    runs = batch_macro(spark.range(10), spark.range(7).toDF("label"), lambda df, run: df.where(df.id == run.label))
+    assert_rows(runs, [(no, no) for no in range(7)])
+
+
 def test_batch_macro_tags_each_run(spark, table):
     control = table([("low", 1), ("high", 3), ("none", 0)], "label string, below int")
     runs = batch_macro(spark.range(5), control, lambda df, run: df.where(F.col("id") < run.below))

@@ -1,8 +1,11 @@
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sparkprep.audit.store import AuditTables
@@ -10,7 +13,9 @@ from sparkprep.cli import main
 from sparkprep.plans import daily_audit
 from sparkprep.plans.alerting import backfill_alerts
 from sparkprep.plans.daily_audit import AuditRun, resume_audit, run_audit
+from sparkprep.plans.detailed_audit import run_detailed_audit
 from sparkprep.plans.prices import monthly_price_indices, run_price_summary
+from sparkprep.plans.repeat_audit import run_repeat_audit
 from sparkprep.quality.rules import QualityError
 from sparkprep.sinks.tables import write_table
 from tests import brute_force
@@ -119,6 +124,63 @@ def test_a_bad_date_loaded_long_ago_need_not_stop_a_run(spark, new_run, tables):
     assert spark.table(tables.bad_dates).isEmpty() and spark.table(tables.log).count() == 13
 
 
+def test_loaded_since_never_changes_gold(spark, new_run, tables):
+    run_audit(spark, new_run(CLEAN_LOOKUPS, loaded_since=date(2030, 1, 1)), ["bronze", "silver", "gold"])
+    assert values_of(spark.table(tables.hits), "seq") == [1, 2, 3, 6]
+
+
+def test_a_later_run_reads_no_old_row_and_is_not_stopped_by_an_old_bad_date(spark, new_run, tables, tmp_path):
+    def load(name, lookups, day):
+        rows = log_of(spark, lookups).withColumn("loaded_at", F.lit(day).cast("timestamp_ntz")).toArrow()
+        pq.write_table(rows, tmp_path / "log" / name)
+
+    (tmp_path / "log").mkdir()
+    load("old.parquet", [(1, "u1", "Ana Lima", "30/01/2024"), (2, "u1", "Ana Lima", "32/01/2024")], "2024-01-31")
+    first = replace(new_run([], enforce=False), log=f"{tmp_path}/log", start=date(2024, 1, 30), end=date(2024, 1, 31))
+    run_audit(spark, first, ["bronze", "silver", "gold"])
+
+    # The old file's pages are wiped for the test, so reading any of its rows would fail. Its statistics stay.
+    content = (tmp_path / "log/old.parquet").read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    (tmp_path / "log/old.parquet").write_bytes(content[:4].ljust(len(content) - len(footer), b"\xff") + footer)
+    load("new.parquet", [(seq, "u1", "Ana Lima" if seq == 3 else "x", "01/03/2024") for seq in range(3, 99)], END)
+    run_audit(spark, replace(first, start=START, end=END, enforce=True, run_id="second"))
+    assert values_of(spark.table(tables.hits), "seq") == [1, 3]
+    assert values_of(spark.table(tables.bad_dates), "seq") == [2]
+
+
+def test_three_audits_deliver_every_row_beyond_the_limit_into_one_folder(spark, new_run, tables, tmp_path, leftovers):
+    run = new_run([(seq, "u1", "Ana Lima", "01/03/2024") for seq in range(1, 8)], workbook_rows=3)
+    sources = spark.table(run.log), spark.table(run.roster)
+    run_audit(spark, run, ["bronze", "silver", "gold", "report"])
+    run_repeat_audit(*sources, tables, END, run.report_folder, workbook_rows=3)
+    assert not leftovers()
+    run_detailed_audit(*sources, tables, END, run.report_folder, workbook_rows=3)
+
+    def delivered(path):
+        header, *rows = report_rows(path)
+        return [int(row[header.index("seq")]) for row in rows]
+
+    def volumes(stem, *contents):
+        names = [stem, *(f"{stem}_part-{no}-of-{len(contents)}" for no in range(2, len(contents) + 1))]
+        return {f"{name}.xlsx": content for name, content in zip(names, contents)}
+
+    detailed = volumes("2024/Março/01-03-2024", [1, 2, 3], [4, 5, 6], [7])
+    daily = volumes("2024/Março/2024-02-29_2024-03-01", *detailed.values())
+    written = {str(path.relative_to(run.report_folder)): delivered(path) for path in tmp_path.rglob("*.xlsx")}
+    assert written == detailed | daily | volumes("repeats/2024/Março/01-03-2024", [2, 3, 4], [5, 6, 7])
+    pages = spark.table(tables.messages).collect()
+    assert {page.report_path: list(map(int, re.findall("<tr><td>([0-9]+)", page.body))) for page in pages} == detailed
+
+
+def test_a_workbook_that_cannot_be_written_fails_its_stage_even_without_enforcement(spark, new_run, tmp_path):
+    run = new_run(CLEAN_LOOKUPS, enforce=False)
+    put_files(tmp_path, {"out": "a file where the folder should be"})
+    with pytest.raises(PythonException):
+        run_audit(spark, run)
+    assert outcomes(spark, run)[-2:] == [("report", "failed"), ("run", "failed")]
+
+
 def test_the_roster_may_be_a_csv_file_with_sheet_headers(spark, new_run, tables, tmp_path):
     put_files(tmp_path, {"staff.csv": "Matricula,Nome ,Status FA\r\n007,Ana Lima,DESLIGADO\r\ncut\r\n"})
     with pytest.raises(QualityError, match="nobody_active"):
@@ -145,7 +207,7 @@ def test_the_repeat_audit_keeps_older_dates_unless_asked_for_all(spark, new_run,
     for extra, expected in (("", [3]), (" --full-history", [3, 17]), ("", [3, 17])):
         command("repeat-audit", options + extra)
         assert values_of(spark.table(tables.repeat_hits), "seq") == expected
-        assert len(report_rows(tmp_path / "2024/Março/01-03-2024.xlsx")) == 2
+        assert len(report_rows(tmp_path / "repeats/2024/Março/01-03-2024.xlsx")) == 2
     assert values_of(spark.table(tables.repeats), "seq") == [3, 14]
 
 
@@ -184,11 +246,12 @@ def test_indices_compare_only_items_sold_in_consecutive_months(table):
     )
 
 
-def test_a_failed_reconciliation_ends_the_command_with_its_causes(spark, schema):
+def test_a_failed_reconciliation_ends_the_command_with_its_causes(spark, schema, leftovers):
     write_table(spark.range(2), f"{schema}.old")
     write_table(spark.range(3), f"{schema}.new")
     with pytest.raises(SystemExit, match="row_count, numeric_aggregations, row_diff, overall"):
         main(f"reconcile --table {schema}.new --baseline {schema}.old --keys id".split(), spark)
+    assert not leftovers()
 
 
 def test_a_merge_and_the_change_stream_keep_the_same_table(spark, schema, command, tmp_path):

@@ -33,6 +33,13 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, table, as_if_hug
     assert sum(per_task) == 64_000 and max(per_task) <= 16_000
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread_too(spark, table, as_if_huge, configure):
+    configure({GROUP_ROWS_SETTING: "1000", "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(64_000).withColumn("key", F.when(F.col("id") >= 0, "hot")).repartition("key")
+    joined = skew_safe_join(rows, table([("hot", 1)], "key string, value int"), ["key"])
+    assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) <= 16_000
+
+
 def test_a_lookup_is_broadcast_only_below_the_measured_limit(left, table, configure):
     configure({BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     small, large = (table([("a", ["x" * size])], "key string, texts array<string>") for size in (10, 1_000))
@@ -86,14 +93,17 @@ def test_join_multiple_keeps_the_keys_of_all_inputs(table):
     assert_rows(joins.join_multiple(inputs, ["key"]), [("a", 1, None, None), ("b", 1, 1, None), ("c", None, 1, 1)])
 
 
-def test_append_fields_needs_no_join_and_refuses_a_large_source(spark, table):
+def test_append_fields_needs_a_join_only_for_a_large_source(spark, table, configure):
     target, source = table([(1,), (2,)], "n int"), table([("a", None), ("a", None)], "s string, n int")
     appended = joins.append_fields(target, source)
     assert appended.columns == ["n", "s", "right_n"] and "Join" not in plan_of(appended)
     assert_rows(appended, [(n, "a", None) for n in (1, 1, 2, 2)])
     assert joins.append_fields(target, source.limit(0)).isEmpty()
-    with pytest.raises(ValueError, match="small table"):
-        joins.append_fields(target, spark.range(11), max_rows=10)
+    assert joins.append_fields(target, spark.range(20_000)).count() == 40_000
+    configure({BROADCAST_BYTES_SETTING: "-1"})
+    tiled = joins.append_fields(target, source)
+    assert tiled.columns == appended.columns and rows_of(tiled) == rows_of(appended)
+    assert "Cartesian" not in plan_of(tiled) and "NestedLoop" not in plan_of(tiled)
 
 
 def test_find_replace_replaces_whole_values_once(table, any_size):

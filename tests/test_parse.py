@@ -32,6 +32,7 @@ def test_json_parse_salvages_nothing_from_invalid_text(table):
     whole = '{"s": "x"}'
     texts = [whole[:-1], whole[:-3], whole + "}", whole + whole, f"{whole},{whole}", f"[{whole}]", "{'s': 'x'}"]
     texts += ['{"s": "x", "n": NaN}', '{"s": "x",}', "null", "7", "", " ", None]
+    texts += [whole + tail for tail in ("]} junk", "]}", '],"z":[1', '],"z":[{}', f'],"values":[{whole}')]
     parsed = parse.json_parse(documents(table, texts), "the.text", "s string, n int")
     assert_rows(parsed, [(place, False, None, None) for place in range(len(texts))])
 
@@ -69,6 +70,9 @@ def test_xml_parse_agrees_with_a_strict_parser(table):
         "<all><g>a</g><g>&nbsp;</g></all>",
         "<all><g>a</g><x></y></all>",
         None,
+        "<all><g><![CDATA[a</g>b<g>]]></g><g>a<b/>c</g><g level='>'>x<?pi <g>?>y</g><g><b>child</b></g></all>",
+        *(f"<all><g>a{fault}</g></all>" for fault in ("<!-- a -- b -->", "&am<!-- -->p;", "<?xml version='1.0'?>")),
+        *(one.replace("</all>", end) for end in ("</all-root> junk", "</all><!-- -- -->", "</all><!-- --> x <!-- -->")),
     ]
     expected = [
         (place, no, element.text, element.get("level") or None)
@@ -76,7 +80,7 @@ def test_xml_parse_agrees_with_a_strict_parser(table):
         if (root := brute_force.xml_root(text)) is not None
         for no, element in enumerate(root.findall("g"), 1)
     ]
-    assert len(expected) == 8
+    assert len(expected) == 12
     assert_rows(
         parse.xml_parse(documents(table, texts), "the.text", "g", {"name": "#text", "level": "@level"}), expected
     )

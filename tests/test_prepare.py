@@ -34,6 +34,19 @@ def test_later_formulas_see_earlier_results(table):
     assert_rows(prepare.formula(table([(1,), (None,)], "n int"), steps), [(6, 4), (None, None)])
 
 
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_fields_are_named_in_any_case_and_keep_their_own_spelling(table, configure, case_sensitive):
+    configure({"spark.sql.caseSensitive": case_sensitive})
+    df = table([(" a ", "7", None)], "Cargo string, `Admissão` string, Day date")
+    cleansed = prepare.cleanse(df, ["CARGO", "day"], case="upper")
+    chosen = prepare.select_fields(cleansed, ["DAY"], rename={"ADMISSÃO": "hired"}, cast={"admissão": "int"})
+    assert chosen.columns == ["Day", "Cargo", "hired"] and rows_of(chosen) == [(None, "A", 7)]
+    with pytest.raises(ValueError, match="Admissao"):
+        prepare.cleanse(df, ["Admissao"])
+    with pytest.raises(ValueError, match="'Cargo' fits several"):
+        prepare.cleanse(df.toDF("Cargo", "CARGO", "Day"), ["Cargo"])
+
+
 def test_blank_to_null_and_cleanse(table):
     df = table([(" a\t", " ", None), ("", "\u00a0", 3)], "`a.b` string, c string, n int")
     assert_rows(prepare.blank_to_null(df), [(" a\t", " ", None), (None, "\u00a0", 3)])

@@ -80,7 +80,16 @@ def test_compare_values_finds_drift_that_totals_miss(table):
         [(1, "é", 7), (1, "é", 7), (2, None, 1), (3, "x", 2), (3, None, 2), (4, "gone", 0)], "id int, s string, n int"
     )
     new = table([(1, "e", 7), (2, "", 2), (3, "x", 1), (None, "keyless", 0)], "id int, s string, n bigint")
-    expected = [(1, "s", "é", "e"), (2, "s", None, ""), (2, "n", "1", "2"), (3, "n", "2", "1"), (3, "s", "x", "x")]
+    lost = [(1, "s", "é", 2), (2, "s", None, 1), (2, "n", "1", 1), (3, "n", "2", 2), (3, "s", None, 1)]
+    gained = [(1, "s", "e", 1), (2, "s", "", 1), (2, "n", "2", 1), (3, "n", "1", 1)]
+    found = reconcile.compare_values(old, new, ["id"])
+    assert_rows(found.where("side = 'only_expected'").drop("side"), lost)
+    assert_rows(found.where("side = 'only_actual'").drop("side"), gained)
+
+
+def test_compare_values_sees_the_middle_values_of_a_repeated_key(table):
+    old, new = (table([(1, value) for value in values], "id int, s string") for values in ("abz", "acz"))
+    expected = [(1, "s", "b", "only_expected", 1), (1, "s", "c", "only_actual", 1)]
     assert_rows(reconcile.compare_values(old, new, ["id"]), expected)
 
 

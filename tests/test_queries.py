@@ -43,8 +43,10 @@ def senior_names(folder):
     return {row["full_name"].upper() for row in senior if row["full_name"]}
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query, sql", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, folder, query, sql):
+def test_query_matches_its_sql(spark, query, sql, tables):
+    folder = data_dir(tables)
     result = query(spark, folder)
     assert_matches_sql(result, sql, folder)
     plan = plan_of(result)

@@ -1,6 +1,9 @@
 """The files here, including the cut and malformed ones, are made up for the tests."""
 
+import csv
+import io
 import os
+import random
 from datetime import date, datetime
 
 import pytest
@@ -36,6 +39,38 @@ def test_csv_keeps_text_whole_and_sets_bad_records_aside(spark, tmp_path):
     assert {"1,few", "1,many,,"} < set(values_of(rejected, "record"))
 
 
+def test_csv_agrees_with_the_standard_library_on_line_breaks_in_any_field(spark, tmp_path):
+    chance, text = random.Random(1), io.StringIO()
+    rows = [["".join(chance.choices('\r\n", a\\', k=chance.randrange(4))) for _ in "ab"] for _ in range(2_000)]
+    for row in [["a", "b"], *rows]:
+        line = io.StringIO()
+        csv.writer(line).writerow(row)
+        text.write(line.getvalue()[:-2] + chance.choice(["\n", "\r\n"]))
+    found = records.read_csv(spark, put_files(tmp_path, {"x.csv": text.getvalue()}), "a string, b string").rows
+    assert_rows(found.drop("_source_file"), [(a or None, b or None) for a, b in rows])
+
+
+@pytest.mark.parametrize("kind", ["csv", "json", "xml", "xlsx"])
+def test_files_that_spark_takes_for_hidden_are_read_once(spark, tmp_path, kind):
+    contents = {"csv": "n\n1\n", "json": '{"n": "1"}', "xml": "<a><r><n>1</n></r></a>"}
+    contents["xlsx"] = workbook({"S": [["n"], ["1"]]})
+    names = [f"{stem}.{kind}" for stem in ("a", "_b", ".c", "_day/d", "v/.x y/v", "_k=1/e", "_k=2", "_metadata/f")]
+    root, layout = put_files(tmp_path, dict.fromkeys(names, contents[kind])), Layout("n string", "r", sheet="S")
+    rows, rejected = read_any(spark, root, layout, kind)
+    assert_rows(rows.select("_source_file", "n"), [(name, "1") for name in names])
+    assert rejected.isEmpty()
+    alone = f"{root}/_b.{kind}"
+    assert_rows(read_any(spark, alone, layout).rows.select("_source_file", "n"), [(alone, "1")])
+
+
+def test_hidden_files_give_their_header_and_can_be_picked(spark, tmp_path):
+    names = ["01/a.csv", "01/_b.csv", "_02/c.csv", "03/_d.csv"]
+    root = put_files(tmp_path, {name: f"n\n{no}\n" for no, name in enumerate(names, 1)})
+    assert_rows(records.read_csv(spark, f"{root}/03").rows, [("_d.csv", "4")])
+    picked = dynamic_input(spark, root, "{}/*.csv", ["01", "0[1]", "_02"], "n int").rows
+    assert_rows(picked.select("value", "n"), [("01", 1), ("01", 2), ("0[1]", 1), ("0[1]", 2), ("_02", 3)])
+
+
 def test_csv_records_can_be_counted_without_reading_a_column(spark, tmp_path):
     rows, rejected = records.read_csv(spark, put_files(tmp_path, {"x.csv": "a.b,c\r\n01,2\r\n3\r\n"}))
     assert (rows.count(), rejected.count()) == (1, 1)
@@ -69,12 +104,13 @@ def test_a_broken_xml_file_gives_no_rows_at_all(spark, tmp_path):
         "cut.xml": whole[:-9],
         "twice.xml": f"<all>{body}</all>" * 2,
         "empty.xml": "",
+        "trailing.xml": "<all/> junk",
     }
     rows, rejected = records.read_xml(spark, put_files(tmp_path, files), TYPED, "r", attributes=["id"])
     assert_rows(
         rows, [("good.XML", 1, " a & b ", MOMENT), ("good.XML", None, " ", None), ("good.XML", None, None, None)]
     )
-    assert values_of(rejected, "_source_file") == ["cut.xml", "empty.xml", "twice.xml"]
+    assert values_of(rejected, "_source_file") == ["cut.xml", "empty.xml", "trailing.xml", "twice.xml"]
 
 
 def test_the_listing_has_empty_hidden_and_deep_files(spark, tmp_path, configure):
@@ -213,7 +249,7 @@ def test_every_landed_file_is_accounted_for(spark, schema, tmp_path):
         "c.xml": ('<lookups><lookup seq="1"/></lookups>', "xml", "loaded", 1),
         "none.xml": ("<lookups/>", "xml", "loaded", 0),
         "empty.xml": ("", "xml", "unreadable", None),
-        "_hidden.csv": (f"{header}\n{record}\n", "csv", "unreadable", None),
+        "_hidden.csv": (f"{header}\n{record}\n", "csv", "loaded", 1),
         "d.xlsx": (workbook({"INDEX": [["Nome"], ["Ana"], [None, "x"]]}), "xlsx", "loaded", 2),
         "e.xlsx": (workbook({"Other": []}), "xlsx", "unreadable", None),
         "a.csv.tmp": ("", "unknown", "unsupported", None),
@@ -221,7 +257,7 @@ def test_every_landed_file_is_accounted_for(spark, schema, tmp_path):
     }
     root = put_files(tmp_path, {name: content for name, (content, *_) in files.items()})
     assert_rows(landing_load.load_landing(spark, root, schema), [(name, *facts) for name, (_, *facts) in files.items()])
-    assert values_of(spark.table(f"{schema}.landed_log"), "seq") == ["1", "not a number", "not a number", "text"]
+    assert values_of(spark.table(f"{schema}.landed_log"), "seq") == ["1", *["not a number"] * 3, "text"]
     assert values_of(spark.table(f"{schema}.landed_staff"), "full_name") == [None, "Ana"]
 
 

@@ -20,12 +20,12 @@ from tests.support import assert_rows, values_of
 class CrashingFeed(Feed):
     """Dies after a batch's writes but before the batch is marked as done."""
 
-    def run(self, stream, handle, tables):
-        def handle_then_crash(batch, batch_no):
-            handle(batch, batch_no)
+    def run(self, stream, handle, *others):
+        def handle_then_crash(batch, batch_id):
+            handle(batch, batch_id)
             raise OSError("crash after the writes")
 
-        super().run(stream, handle_then_crash, tables)
+        super().run(stream, handle_then_crash, *others)
 
 
 @pytest.fixture
@@ -66,6 +66,28 @@ def test_each_landed_file_is_ingested_once(spark, schema, feed):
     assert values_of(spark.table(rejected), "_source_file") == ["day 1/a.csv", "day 2/again.CSV"]
 
 
+def test_hidden_files_are_ingested_once_too(spark, schema, feed):
+    names = ["_b.csv", "_day/c.csv", "a.csv"]
+    for arrived in (names[:1], names):
+        put_files(Path(feed.folder), dict.fromkeys(arrived, "id\n1\n"))
+        ingest_incremental(spark, feed, as_struct("id string"), f"{schema}.bronze", f"{schema}.rejected")
+    assert values_of(spark.table(f"{schema}.bronze"), "_source_file") == names
+
+
+def test_two_feeds_into_the_same_tables_keep_each_others_rows(spark, schema, tmp_path):
+    def new_feed(no, kind):
+        return Feed(f"{tmp_path}/{no}/{'csv' if kind == 'csv' else 'log'}", f"{tmp_path}/{no}/{kind}_progress")
+
+    for no in (1, 2):
+        put_files(tmp_path / f"{no}/csv", {"a.csv": f"id\n{no}\n"})
+        arrive(new_feed(no, "hits"), log_of(spark, [(no, "u1", "Ana Lima", "01/03/2024")]))
+        ingest_incremental(spark, new_feed(no, "csv"), as_struct("id int"), f"{schema}.bronze", f"{schema}.rejected")
+        audit.stream_watchlist_hits(spark, new_feed(no, "hits"), roster_of(spark), f"{schema}.hits")
+        audit.stream_alert_counts(spark, new_feed(no, "counts"), roster_of(spark), f"{schema}.counts", f"{schema}.sums")
+    assert values_of(spark.table(f"{schema}.bronze"), "id") == values_of(spark.table(f"{schema}.hits"), "seq") == [1, 2]
+    assert_rows(spark.table(f"{schema}.counts"), [(END, 2, 1, 1)])
+
+
 def test_streamed_hits_are_neither_lost_nor_doubled(spark, schema, feed):
     def job(source):
         audit.stream_watchlist_hits(spark, source, roster_of(spark), f"{schema}.hits")
