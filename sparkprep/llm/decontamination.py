@@ -1,4 +1,4 @@
-"""Finding benchmark items in documents with SimHash (Charikar, 2002) and multi-index hashing (Norouzi and others, 2012).
+"""Finding benchmark items with SimHash (Charikar, 2002) and multi-index hashing (Norouzi and others, 2012).
 
 Windows as long as the items slide over every word of every document, and each gets a 64-bit fingerprint of its word
 pairs. Fingerprints are cut into four blocks. Two that differ in at most `radius` bits differ in at most

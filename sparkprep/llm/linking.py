@@ -65,7 +65,8 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, til
     )
     rest = skew_safe_join(reached, materialize(unsettled, "unsettled"), ["group"])
     loose = rest.where(~F.col("anchor").eqNullSafe(F.col("main")))
-    hosts, guests = _seats(rest, "block", _every("loose_blocks")), _seats(loose, _every("blocks"), _deal("loose_blocks"))
+    hosts = _seats(rest, "block", _every("loose_blocks"))
+    guests = _seats(loose, _every("blocks"), _deal("loose_blocks"))
     return _links(within).unionByName(_links(solve(hosts.unionByName(guests))))
 
 
@@ -101,7 +102,7 @@ def _links(solved: DataFrame) -> DataFrame:
 
 
 def _solve_tiles(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
-    """For the seats that reach another one or a pivot: the first node reached, `root`, and the first pivot, `anchor`."""
+    """For each seat that reaches another or a pivot: the first node reached, `root`, and the first pivot, `anchor`."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_tiles(batches):

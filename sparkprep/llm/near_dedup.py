@@ -24,6 +24,7 @@ from sparkprep.llm.components import star_components
 from sparkprep.llm.documents import keyed, rows_without
 from sparkprep.llm.linking import link_groups
 from sparkprep.llm.texts import gram_hashes, split_words, with_measures
+from sparkprep.operators.aggregate import summarize
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.workspace import materialize, scratch
 
@@ -47,6 +48,10 @@ class MinHash:
     seed: int = 0
     tile_values: int = 400_000
 
+    @property
+    def minima(self) -> int:
+        return self.bands * self.rows
+
     def sign(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.Array]:
         """Each text's number of distinct shingles and its signature, the low 16 bits of each minimum."""
         words = split_words(pc.ascii_lower(texts))
@@ -55,7 +60,7 @@ class MinHash:
         sizes = [len(run_bounds(np.sort(hashes[start:end]))) - 1 for start, end in pairwise(bounds.tolist())]
 
         # Multiply, add and shift is strongly universal on 32-bit keys (Dietzfelbinger, 1996).
-        functions = np.random.default_rng(self.seed).integers(1 << 64, size=(self.bands * self.rows, 2), dtype=np.uint64)
+        functions = np.random.default_rng(self.seed).integers(1 << 64, size=(self.minima, 2), dtype=np.uint64)
         keys, filled = hashes >> 32, np.flatnonzero(np.diff(bounds))
         minima, hashed, firsts = np.zeros((len(functions), len(texts)), np.uint64), np.empty_like(keys), bounds[filled]
         for place, (factor, term) in enumerate(functions):
@@ -66,7 +71,7 @@ class MinHash:
 
     def least_agreement(self) -> int:
         """How many minima two texts that should be linked all but surely have in common."""
-        count, share = self.bands * self.rows, self.percent / 100
+        count, share = self.minima, self.percent / 100
         chances = (math.comb(count, same) * share**same * (1 - share) ** (count - same) for same in range(count + 1))
         return sum(chance <= _SIGNATURE_MISS_RATE for chance in accumulate(chances))
 
@@ -147,7 +152,7 @@ def _signed(corpus: DataFrame, method: MinHash) -> DataFrame:
     # Node numbers are stable from the moment that they are stored.
     numbered = measured.withColumns({"digest": digest, "node": F.monotonically_increasing_id()})
     signed = materialize(numbered.drop("text"), "signatures")
-    texts = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("n"))
+    texts = summarize(signed.where("n_shingles > 0"), ["digest"], {"original": F.min("node"), "n": F.count("*")})
     copied = skew_safe_join(signed.select("digest", "node"), materialize(texts.where("n > 1"), "texts"), ["digest"])
     copies = materialize(copied.where("node != original").select("node", "original"), "copies")
     return skew_safe_join(signed, copies, ["node"], "left").withColumn("original", F.coalesce("original", "node"))
@@ -163,13 +168,13 @@ def _likely_links(originals: DataFrame, method: MinHash) -> DataFrame:
         return lambda row, others: (minima[others] == minima[row]).sum(axis=1, dtype=np.uint16) >= least
 
     signatures = originals.select("node", F.col("signature").alias("payload"))
-    return link_groups(members, signatures, compare_signatures, max(1, method.tile_values // (method.bands * method.rows)))
+    return link_groups(members, signatures, compare_signatures, max(1, method.tile_values // method.minima))
 
 
 def _confirmed_links(corpus: DataFrame, originals: DataFrame, clusters: DataFrame, method: MinHash) -> DataFrame:
     clustered = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
     # Short texts count for as much as a signature, which bounds the members of a tile.
-    weight = F.greatest("n_shingles", F.lit(method.bands * method.rows)).alias("weight")
+    weight = F.greatest("n_shingles", F.lit(method.minima)).alias("weight")
     members = skew_safe_join(originals.select("node", "doc", weight), materialize(clustered.distinct()), ["node"])
     members = materialize(members, "clustered")
     texts = skew_safe_join(corpus.select("doc", "text"), members.select("doc", "node"), ["doc"])

@@ -38,7 +38,7 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     """Add each `token`'s `encoding`, the smallest alphabet that holds it, and the battery's combined `p_value`.
 
     The tests are chi-squared uniformity of the symbols and of their kinds, runs above and below the middle of the
-    alphabet, and serial correlation. Both columns are null for a token that is null, a single symbol, or in no alphabet.
+    alphabet, and serial correlation. Both columns are null for a token that is null, one symbol, or in no alphabet.
     """
     token, n = F.col("token"), F.length("token").cast("double")
     fits = [((n > 1) & (F.ltrim(token, F.lit(alphabet)) == ""), name) for name, alphabet in ENCODINGS.items()]
@@ -93,8 +93,8 @@ def looking_random(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
 
 def _symbol_uniformity(values: Column, n: Column, size: Column) -> Column:
     """Chi-squared over all symbols, as a normal score by the cube root of Wilson and Hilferty (1931)."""
-    symbols = F.array_distinct(values)
-    squares = _sum(F.transform(symbols, lambda symbol: F.pow(F.size(values) - F.size(F.array_remove(values, symbol)), 2)))
+    counts = F.transform(F.array_distinct(values), lambda symbol: n - F.size(F.array_remove(values, symbol)))
+    squares = _sum(F.transform(counts, lambda count: count * count))
     statistic, variance = squares * size / n - n, 2 / (9 * (size - 1))
     return (F.cbrt(statistic / (size - 1)) - 1 + variance) / F.sqrt(variance)
 

@@ -42,7 +42,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         spans = found.where("kind != 'random'").unionByName(candidates)
         # A document has fewer spans than characters, which bounds this list.
         ordered = F.array_sort(F.collect_list(F.struct("start", _rank(), "end", "kind")))
-        listed = keep(spans.groupBy("doc").agg(F.transform(ordered, lambda span: span.dropFields("rank")).alias("spans")))
+        unranked = F.transform(ordered, lambda span: span.dropFields("rank"))
+        listed = keep(spans.groupBy("doc").agg(unranked.alias("spans")))
     everyone = skew_safe_join(corpus.select("doc"), listed, ["doc"], "left")
     return everyone.select("doc.doc_id", F.coalesce("spans", F.array().cast(_SPANS_TYPE)).alias("spans"))
 
@@ -50,10 +51,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 def _matches(corpus: DataFrame) -> DataFrame:
     """One row per `match`, with its `place` among those of its kind and the `gap` since the one before it."""
 
+    def after_gap(match: Column, gap: Column) -> Column:
+        return F.struct(match.alias("match"), F.length(gap).alias("gap"))
+
     def of_kind(kind: str, pattern: str) -> Column:
         def with_gaps(matches: Column) -> Column:
-            gaps = F.slice(F.split("text", pattern), 1, F.size(matches))
-            paired = F.zip_with(matches, gaps, lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")))
+            paired = F.zip_with(matches, F.slice(F.split("text", pattern), 1, F.size(matches)), after_gap)
             return F.struct(F.lit(kind).alias("kind"), F.when(F.size(matches) > 0, paired).alias("found"))
 
         return F.transform(F.array(F.regexp_extract_all("text", F.lit(pattern), 0)), with_gaps)

@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -19,9 +20,9 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     stored = [chance.getrandbits(64) for _ in range(60)] * 2
     queries = [chance.choice(stored) ^ sum(1 << bit for bit in chance.sample(range(64), no % 14)) for no in range(900)]
     batches = HammingIndex(np.array(stored, np.uint64), radius).search(np.array(queries, np.uint64))
-    assert {pair for batch in batches for pair in zip(*batch)} == {
-        (q, s) for q, query in enumerate(queries) for s, value in enumerate(stored) if (query ^ value).bit_count() <= radius
-    }
+    pairs = product(range(len(queries)), range(len(stored)))
+    expected = {(query, entry) for query, entry in pairs if (queries[query] ^ stored[entry]).bit_count() <= radius}
+    assert {pair for batch in batches for pair in zip(*batch)} == expected
 
 
 @pytest.mark.parametrize("sizes", [[2, 15, 255], [3, 700]])

@@ -69,7 +69,8 @@ def test_a_crowd_of_similar_members_needs_about_one_link_each(spark):
 
 
 def test_odd_texts(spark):
-    texts = [*odd_texts(), *odd_texts(), odd_texts()[-1] + " end", "A\tB ", "a b", "a b c", "É", "é", "la " * 5, "la " * 4]
+    texts = [*odd_texts(), *odd_texts(), odd_texts()[-1] + " end"]
+    texts += ["A\tB ", "a b", "a b c", "É", "é", "la " * 5, "la " * 4]
     judged = near_duplicates(with_clashing_columns(corpus(spark, enumerate(texts))))
     assert_rows(judged, brute_force.near_duplicates(dict(enumerate(texts))))
 
@@ -79,7 +80,8 @@ def test_repeated_rows_shared_ids_and_null_ids(spark):
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", F.lower("text")), [(1, "a"), (1, "b"), (None, "c"), (3, None), (4, None), (5, "d")])
+    expected = [(1, "a"), (1, "b"), (None, "c"), (3, None), (4, None), (5, "d")]
+    assert_rows(kept.select("doc_id", F.lower("text")), expected)
 
 
 def test_an_empty_table(spark):

@@ -53,7 +53,8 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     path = tokenizer_file("word_bpe_49k.json")
-    rows = [*enumerate(odd_texts(3_000)), (None, "no id"), (50, "twice"), (50, "twice"), (51, "a " * 63), (52, "a " * 64)]
+    rows = [*enumerate(odd_texts(3_000)), (None, "no id"), (50, "twice"), (50, "twice")]
+    rows += [(51, "a " * 63), (52, "a " * 64)]
     tokenizer = Tokenizer.from_file(path)
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
     expected = [(no, at // 64, at, ids[at : at + 64]) for no, ids in encoded for at in range(0, len(ids), 64)]

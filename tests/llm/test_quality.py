@@ -98,7 +98,8 @@ def test_url_levels(table):
 def test_odd_rows_odd_labels_and_empty_tables(table):
     rows = [(no // 2 or None, text, None if no % 3 else "http://a.example/") for no, text in enumerate(odd_texts() * 2)]
     docs = with_clashing_columns(table(rows, PAGES))
-    labels = with_clashing_columns(table([(2, 1, None), (2, 0, None), (3, 0, None), (None, 1, True), (99, 1, True)], LABELS))
+    verdicts = [(2, 1, None), (2, 0, None), (3, 0, None), (None, 1, True), (99, 1, True)]
+    labels = with_clashing_columns(table(verdicts, LABELS))
     for known in (labels, labels.limit(0)):
         classifiers = train_classifiers(docs, known, ["good", "rude"])
         assert [classifier.base_rate for classifier in classifiers.values()] == [0.5, 0.5]

@@ -62,7 +62,8 @@ def test_sequence_packing(spark, folder, texts):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
         for start in range(0, len(ids), 4096):
             piece = ids[start : start + 4096]
-            expected.append((doc_id, start // 4096, start, len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))))
+            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+            expected.append((doc_id, start // 4096, start, len(piece), checksum))
     packed = queries.sequence_packing(spark, folder)
     assert_rows(packed.drop("sequence_id", "offset"), expected)
     sizes = list(map(sum, brute_force.sequences_of(packed.collect())))
@@ -78,7 +79,8 @@ def test_near_dedup(spark, folder, texts):
 
 
 def test_substring_dedup(spark, folder, texts):
-    expected = [(no, size, size - len(kept), len(spans), digest(kept)) for no, size, spans, kept in brute_force.repeats(texts)]
+    repeats = brute_force.repeats(texts)
+    expected = [(no, size, size - len(kept), len(spans), digest(kept)) for no, size, spans, kept in repeats]
     assert_rows(queries.substring_dedup(spark, folder), expected)
 
 

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from sparkprep.llm.randomness import ENCODINGS, looking_random, with_randomness
@@ -26,7 +25,8 @@ ORDINARY = [
 
 def test_pattern_spans_agree_with_plain_regular_expressions(spark):
     chance = random.Random(1)
-    bits = ["Token", "api_KEY", "apikey", "passwd", "ſecret", "secret", *"=:=: \"'\n😀é.", "AKIA", "Q7" * 3, "0f" * 8, "abc"]
+    bits = ["Token", "api_KEY", "apikey", "passwd", "ſecret", "secret", *"=:=: \"'\n😀é."]
+    bits += ["AKIA", "Q7" * 3, "0f" * 8, "abc"]
     texts = ["".join(chance.choices(bits, k=80)) for _ in range(400)]
     texts += ["token=secret = abcdefghij", "token=1234567", "token=12345678", "a" * 31, "a" * 32, "AKIA" + "7" * 11]
     expected = [(no, brute_force.pattern_spans(text)) for no, text in enumerate(texts)]
@@ -37,7 +37,7 @@ def test_pattern_spans_agree_with_plain_regular_expressions(spark):
 
 def test_random_tokens_have_about_even_p_values_in_every_encoding(table):
     chance = random.Random(2)
-    rows = [(name, "".join(chance.choices(alphabet, k=200))) for name, alphabet in ENCODINGS.items() for _ in range(150)]
+    rows = [(name, "".join(chance.choices(symbols, k=200))) for name, symbols in ENCODINGS.items() for _ in range(150)]
     tested = with_randomness(table(rows, "made_as string, token string"))
     assert "Python" not in plan_of(tested)
     shares = [F.avg(F.expr(test).cast("int")) for test in ("encoding = made_as", "p_value < 0.01", "p_value > 0.5")]
@@ -59,8 +59,8 @@ def test_the_same_p_value_passes_among_keys_but_not_among_ordinary_tokens_of_its
     keys, crowd = [(no + 0.5) / 50 for no in range(50)], [0.004] * 300
     rows = [(20, p) for p in keys + crowd] + [(64, p) for p in [*keys, 0.004]]
     rows = [(length, p, no) for no, (length, p) in enumerate(rows)]
-    tested = table(rows + rows[-1:] * 300, "length int, p_value double, digest bigint").withColumn("encoding", F.lit("hex"))
-    lowest = looking_random(tested, 0.05).groupBy("length").agg(F.min("p_value"))
+    tested = table(rows + rows[-1:] * 300, "length int, p_value double, digest bigint")
+    lowest = looking_random(tested.withColumn("encoding", F.lit("hex")), 0.05).groupBy("length").agg(F.min("p_value"))
     assert_rows(lowest, [(20, 0.01), (64, 0.004)])
 
 

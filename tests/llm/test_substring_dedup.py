@@ -41,7 +41,8 @@ def test_batches_meet_in_any_order_and_levels_merge_like_a_counter(monkeypatch):
 
 def test_a_repeat_counts_from_fifty_bytes_and_only_after_a_smaller_id(spark):
     passage = "".join(map(chr, range(65, 115)))
-    rows = [(5, f"<{passage}>"), (3, f"{passage}-{passage}"), (7, f"({passage[:49]})"), (8, passage[:25]), (9, passage[25:])]
+    rows = [(5, f"<{passage}>"), (3, f"{passage}-{passage}"), (7, f"({passage[:49]})")]
+    rows += [(8, passage[:25]), (9, passage[25:])]
     found = remove_repeats(corpus(spark, [*rows, (10, passage * 2)]).coalesce(1))
     untouched = [(no, len(text), [], text.encode()) for no, text in rows[1:]]
     assert_rows(found, [(5, 52, [(1, 51)], b"<>"), (10, 100, [(0, 100)], b""), *untouched])
@@ -52,7 +53,7 @@ def test_shards_waves_and_frequent_passages_do_not_change_the_result(spark, sear
     chance = random.Random(2)
     pool, line = prose(chance, 600), prose(chance, 12)
     stretches = (pool[start : start + chance.randrange(200)] for start in chance.choices(range(len(pool)), k=300))
-    texts = [f"{prose(chance, 9)}{stretch}{line * (no % 3)}{prose(chance, no % 5)}" for no, stretch in enumerate(stretches)]
+    texts = [f"{prose(chance, 9)}{text}{line * (no % 3)}{prose(chance, no % 5)}" for no, text in enumerate(stretches)]
     rows = dict(zip(chance.sample(range(-(2**62), 2**62 - 1), 400), texts + texts[:1] * 100))
     assert_rows(remove_repeats(corpus(spark, rows.items()), search), brute_force.repeats(rows, search.window))
 

@@ -11,10 +11,12 @@ from tests.llm.brute_force import library_counts
 from tests.llm.samples import corpus, odd_texts, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
+SCORES_THAT_TIE = st.sampled_from([-1.0, -2.0, -3.0, -0.1, -0.2])
+
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(
-    st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0, -0.1, -0.2]), min_size=1),
+    st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), SCORES_THAT_TIE, min_size=1),
     st.booleans(),
     st.lists(st.text("aaabb é▁?\n", max_size=14), min_size=1, max_size=8),
 )
