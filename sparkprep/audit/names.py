@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.audit.conform import senior_staff
 from sparkprep.functions.ids import normalize_id
 from sparkprep.functions.text import full_match, sound_key
 from sparkprep.operators.aggregate import count_records
-from sparkprep.operators.learned_matching import NameModel, candidate_names, fit_name_model
+from sparkprep.operators.joins import join_semi
+from sparkprep.operators.learned_matching import (
+    CAUTIOUS_MODEL,
+    NameModel,
+    TooFewExamples,
+    candidate_names,
+    fit_name_model,
+)
 from sparkprep.operators.matching import fuzzy_match, match_groups, phonetic_match
-from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
-from sparkprep.operators.windows import multi_row_formula
 from sparkprep.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 PAIR = ("subject_name", "full_name")
 MAX_EDITS = 2
 
@@ -50,20 +59,21 @@ def spelling_groups(log: DataFrame) -> DataFrame:
     return match_groups(spellings, "spelling").select("spelling", "group_name", "group_size", "lookups")
 
 
-def learned_lookups(
-    log: DataFrame, roster: DataFrame, model: NameModel | None = None, min_score: float = 0.5
-) -> DataFrame:
+def learned_lookups(log: DataFrame, roster: DataFrame, model_table: str, min_score: float = 0.5) -> DataFrame:
     """The pairs of a looked-up name and a senior name that probably mean the same person.
 
-    Unless a `model` is given, one is learned from `labelled_pairs`. `beyond_rules` marks the pairs that neither
-    `misspelt_lookups` nor `sound_alike_lookups` finds.
+    The model in `model_table` is used. If there is none yet, one is learned from `labelled_pairs` and stored there.
+    `beyond_rules` marks the pairs that neither `misspelt_lookups` nor `sound_alike_lookups` finds.
     """
-    names = materialize(looked_up_names(log), "names")
+    spark, names = log.sparkSession, materialize(looked_up_names(log), "names")
     candidates = materialize(candidate_names(names, senior_names(roster), *PAIR), "candidates")
-    if candidates.isEmpty():
-        model = NameModel(weights={}, intercept=0.0)
-    elif model is None:
-        model = fit_name_model(labelled_pairs(candidates, log, roster), *PAIR, "same")
+    try:
+        if not spark.catalog.tableExists(model_table):
+            fit_name_model(labelled_pairs(candidates, log, roster), *PAIR, "same").save(spark, model_table)
+        model = NameModel.load(spark, model_table)
+    except TooFewExamples as shortage:
+        logger.warning("matching names by a fixed rule: %s", shortage)
+        model = CAUTIOUS_MODEL
     matches = model.score(candidates, *PAIR).where(F.col("score") >= min_score)
     beyond_rules = (F.levenshtein(*PAIR) > MAX_EDITS) & (sound_key("subject_name") != sound_key("full_name"))
     return matches.join(names, "subject_name").select(*PAIR, "score", beyond_rules.alias("beyond_rules"), "lookups")
@@ -73,32 +83,16 @@ def labelled_pairs(candidates: DataFrame, log: DataFrame, roster: DataFrame) ->
     """Training examples that need no labelling by hand, because most lookups carry a tax id beside the name.
 
     A candidate pair is the `same` person if its names ever share an id, and two people if both have ids but never
-    share one. Unlike names that share an id are no candidates, so wrong ids teach nothing. Few candidates differ,
-    so each known spelling is also paired with its owner's neighbours in the alphabetical list of all staff, who
-    tend to have the same first name.
+    share one. Unlike names that share an id are no candidates, so wrong ids teach nothing.
     """
     spellings = materialize(_with_tax_ids(log, "subject_name", "subject_id"), "spellings")
     seniors = _with_tax_ids(senior_staff(roster), "full_name", "tax_id")
-    sharing_an_id = skew_safe_join(spellings, seniors, ["tax_id"]).select(*PAIR).distinct()
-    same = materialize(candidates.join(sharing_an_id, list(PAIR), "left_semi"), "same")
-    neighbours = _alphabetical_neighbours(_with_tax_ids(roster, "full_name", "tax_id"))
-    near_misses = same.join(neighbours, "full_name").select("subject_name", F.explode("neighbours").alias("full_name"))
-    judged = candidates
+    sharing_an_id = skew_safe_join(spellings, seniors, ["tax_id"]).select(*PAIR, F.lit(True).alias("same")).distinct()
     for name, identified in zip(PAIR, (spellings, seniors)):
-        judged = judged.join(identified.select(name).distinct(), name, "left_semi")
-    pairs = union_by_name([same.withColumn("same", F.lit(True)), near_misses, judged])
-    return pairs.groupBy(*PAIR).agg((F.count("same") > 0).alias("same"))
+        candidates = join_semi(candidates, identified, name, name)
+    return candidates.join(sharing_an_id, list(PAIR), "left").fillna(False, "same")
 
 
 def _with_tax_ids(df: DataFrame, name: str, tax_id: str) -> DataFrame:
     identities = df.select(F.upper(name).alias(name), normalize_id(tax_id).alias("tax_id"))
     return identities.where((F.col(name) != "") & full_match("tax_id", "[0-9]+")).distinct()
-
-
-def _alphabetical_neighbours(staff: DataFrame) -> DataFrame:
-    def adjacent(window: WindowSpec) -> dict[str, Column]:
-        before, after = F.lag("full_name").over(window), F.lead("full_name").over(window)
-        return {"neighbours": F.array_compact(F.array(before, after))}
-
-    listed = staff.select("full_name", F.substring("full_name", 1, 2).alias("heading"))
-    return multi_row_formula(listed, ["heading"], ["full_name"], adjacent, before=1, after=1, distinct=True)

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from sparkprep.audit.names import learned_lookups
 from sparkprep.audit.schema import LOG_COLUMNS
 from sparkprep.audit.store import AuditTables
 from sparkprep.functions.documents import text_struct
@@ -92,6 +93,12 @@ def alert(spark: SparkSession, args: Arguments) -> None:
     run_alert(spark, _audit_tables(args), args.run_date, args.days, args.threshold).show(truncate=False)
 
 
+def match_names(spark: SparkSession, args: Arguments) -> None:
+    """Match looked-up names to senior staff with the schema's name model, which the first run learns."""
+    found = learned_lookups(read_table(spark, args.log), read_table(spark, args.roster), f"{args.schema}.name_model")
+    write_table(found, f"{args.schema}.name_matches")
+
+
 def reconcile(spark: SparkSession, args: Arguments) -> None:
     """Compare a table with a baseline, and fail if they differ."""
     actual = read_table(spark, args.table)
@@ -179,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--resume", action="store_true", help="begin at the first stage of --run-id that has not succeeded")
 
     add(incremental_audit, "--log", "--roster", "--schema")
+    add(match_names, "--log", "--roster", "--schema")
 
     option = add(cutover, "--log", "--roster", "--schema", "--baseline-folder")
     option("--start", type=date.fromisoformat, required=True)

@@ -1,7 +1,8 @@
 """Matching names with a similarity learned from examples.
 
-Edit distance and sound both miss a name whose words were reordered or left out, or that has several small
-faults at once. Candidates for these come from equi-joins; a logistic regression then weighs how they differ.
+Edit distance and sound both miss a name whose words were reordered, shortened or left out, or that has several
+small faults at once. Equi-joins give generous candidates, near namesakes among them; a logistic regression then
+weighs how they differ.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import column, computed_once
@@ -19,14 +20,21 @@ from sparkprep.functions.text import name_words
 from sparkprep.operators.matching import fuzzy_match
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
+from sparkprep.sinks.tables import write_table
+from sparkprep.sources.inline import literal_table
 from sparkprep.workspace import materialize
 
-# Portuguese name particles. Like initials, they come and go without changing who is meant.
+# Portuguese name particles, which come and go without changing who is meant.
 PARTICLES = ("DA", "DAS", "DE", "DO", "DOS")
 
+_INTERCEPT = "intercept"
 _WORDS = ("_left_words", "_right_words")
 
 
+class TooFewExamples(ValueError):
+    """The examples are all of one kind, so there is nothing to learn."""
+
+
 @dataclass(frozen=True)
 class NameModel:
     """The learned weight of each similarity. It is a few numbers, so it is easy to store, read and apply."""
@@ -41,17 +49,31 @@ class NameModel:
         probability = computed_once(F.round(1 / (1 + F.exp(-odds)), 4))
         return _with_words(pairs, left, right).withColumn("score", probability).drop(*_WORDS)
 
+    def save(self, spark: SparkSession, table: str) -> None:
+        rows = literal_table(spark, [*self.weights.items(), (_INTERCEPT, self.intercept)], "term string, weight double")
+        write_table(rows.coalesce(1), table, comment="The learned weights of the name similarities.")
+
+    @classmethod
+    def load(cls, spark: SparkSession, table: str) -> NameModel:
+        weights = dict(sorted(spark.table(table).collect()))
+        intercept = weights.pop(_INTERCEPT)
+        return cls(weights, intercept)
+
+
+# For want of examples: every word that was written must be close to one of the other name.
+CAUTIOUS_MODEL = NameModel({"worst_word": 20.0}, -14.0)
+
 
 def fit_name_model(examples: DataFrame, left: str, right: str, same: str) -> NameModel:
-    """Learn from pairs of names whose boolean column `same` says whether they mean one person."""
+    """Learn from pairs of a typed and a full name whose boolean column `same` says whether they mean one person."""
     similarities = _similarities()
     training = _with_words(examples, left, right).select(
         F.array(*similarities.values()).alias("features"), column(same).cast("double").alias("label")
     )
     training = materialize(training, "examples")
     if training.select("label").distinct().count() < 2:
-        raise ValueError("learning needs examples both of the same and of different people")
-    learner = LogisticRegression(regParam=0.001, tol=1e-4)
+        raise TooFewExamples("learning needs examples both of the same and of different people")
+    learner = LogisticRegression(regParam=0.0001, tol=1e-4, maxIter=40)
     fitted = learner.fit(training.withColumn("features", array_to_vector("features")))
     return NameModel(dict(zip(similarities, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
@@ -59,32 +81,35 @@ def fit_name_model(examples: DataFrame, left: str, right: str, same: str) -> Nam
 def candidate_names(left: DataFrame, right: DataFrame, left_on: str, right_on: str, max_distance: int = 3) -> DataFrame:
     """The distinct pairs of names worth scoring.
 
-    Without accents, punctuation, initials and particles, they are within `max_distance` edits, or they have the
-    same words in any order, one of them perhaps lacking one.
+    Without accents, punctuation, initials and particles, they are within `max_distance` edits, or the right name
+    has, in any order, all the words of the left one or all but one, and at least two.
     """
 
     def described(df: DataFrame, col: str, side: str) -> DataFrame:
-        names = df.select(column(col).alias(side), _main_words(col).alias("words"))
-        worded = materialize(names, "words").where("size(words) > 0")
+        names = df.select(column(col), F.filter(_main_words(col), lambda word: F.length(word) > 1))
+        worded = materialize(names.toDF(side, "words"), "words").where("size(words) > 0")
         return worded.withColumn(f"{side}_plain", F.array_join("words", " "))
 
-    def word_sets(names: DataFrame, side: str, leave_one_out: bool) -> DataFrame:
-        words = F.sort_array("words")
-        shorter = F.filter(F.transform(words, lambda word: F.array_remove(words, word)), lambda rest: F.size(rest) > 1)
-        sets = F.array_append(shorter, words) if leave_one_out else F.array(words)
-        return names.select(side, F.explode(sets).alias("words")).withColumn("words", F.array_join("words", " "))
+    def keyed(names: DataFrame, side: str, words: Column) -> DataFrame:
+        def pairs_from(word: Column) -> Column:
+            return F.transform(F.filter(words, lambda other: word < other), lambda other: F.concat_ws(" ", word, other))
+
+        pair = F.explode(F.flatten(F.transform(words, pairs_from))).alias("pair")
+        return names.select(side, F.col("words").alias(f"{side}_words"), pair)
 
     ours, theirs = described(left, left_on, "left"), described(right, right_on, "right")
+    # If at most one word is missing, two of any three are there.
+    words = F.array_distinct("words")
+    sharing = skew_safe_join(keyed(ours, "left", F.slice(words, 1, 3)), keyed(theirs, "right", words), ["pair"])
     found = [
         fuzzy_match(ours.drop("words"), theirs.drop("words"), "left_plain", "right_plain", max_distance),
-        skew_safe_join(word_sets(ours, "left", False), word_sets(theirs, "right", True), ["words"]),
-        skew_safe_join(word_sets(ours, "left", True), word_sets(theirs, "right", False), ["words"]),
+        sharing.where(F.size(F.array_except("left_words", "right_words")) <= 1),
     ]
     return union_by_name((pairs.select("left", "right") for pairs in found), distinct=True).toDF(left_on, right_on)
 
 
 def _main_words(col: str) -> Column:
-    return F.filter(name_words(col), lambda word: (F.length(word) > 1) & ~word.isin(*PARTICLES))
+    return F.filter(name_words(col), lambda word: ~word.isin(*PARTICLES))
 
 
 def _with_words(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -100,21 +125,26 @@ def _similarities() -> dict[str, Column]:
     def spelling(x: Column, y: Column) -> Column:
         return 1 - F.try_divide(F.levenshtein(x, y), F.greatest(F.length(x), F.length(y)))
 
-    def worst_word(words: Column, others: Column) -> Column:
-        best_fits = F.transform(words, lambda word: F.array_max(F.transform(others, lambda x: spelling(word, x))))
-        return F.array_min(best_fits)
+    def fit(typed: Column, full: Column) -> Column:
+        return F.when(F.startswith(full, typed), 1.0).otherwise(spelling(typed, full))
 
     def overlap(x: Column, y: Column) -> Column:
         return F.try_divide(F.size(F.array_intersect(x, y)), F.least(F.size(x), F.size(y)))
 
+    typed_fits = F.transform(a, lambda typed: F.array_max(F.transform(b, lambda full: fit(typed, full))))
+    full_fits = F.transform(b, lambda full: F.array_max(F.transform(a, lambda typed: fit(typed, full))))
+    run_together = [F.array_join(words, "") for words in (a, b)]
     measures = {
-        "spelling": spelling(F.array_join(a, " "), F.array_join(b, " ")),
+        "spelling": spelling(*run_together),
         "spelling_in_any_order": spelling(*(F.array_join(F.sort_array(words), " ") for words in (a, b))),
-        "first_word": spelling(F.get(a, 0), F.get(b, 0)),
-        "last_word": spelling(F.try_element_at(a, F.lit(-1)), F.try_element_at(b, F.lit(-1))),
-        "worst_word": F.greatest(worst_word(a, b), worst_word(b, a)),
+        "few_edits": F.greatest(1 - F.levenshtein(*run_together) / 5, F.lit(0.0)),
+        "worst_word": F.array_min(typed_fits),
+        "every_word_fits": F.floor(F.array_min(typed_fits)).cast("double"),
+        "first_word": F.get(full_fits, 0),
+        "last_word": F.try_element_at(full_fits, F.lit(-1)),
+        "least_covered_word": F.array_min(full_fits),
         "shared_words": overlap(a, b),
         "shared_sounds": overlap(*(F.transform(words, lambda word: F.soundex(word)) for words in (a, b))),
-        "same_word_count": (F.size(a) == F.size(b)).cast("double"),
+        "words_given": F.try_divide(F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))),
     }
     return {name: F.coalesce(measure, F.lit(0.0)) for name, measure in measures.items()}

@@ -8,6 +8,7 @@ from sparkprep.audit import names
 from sparkprep.audit.roster import management_chains
 from sparkprep.operators import spatial
 from sparkprep.queries.tables import load, log_and_roster
+from sparkprep.workspace import new_schema
 
 
 def _session_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,13 @@ def phonetic_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Looked-up names that a model learned from the log's own tax ids takes for a senior name."""
-    return names.learned_lookups(*log_and_roster(spark, data_dir))
+    return names.learned_lookups(*log_and_roster(spark, data_dir), f"{new_schema(spark, 'names')}.model")
+
+
+def learned_search_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortened and reordered names from the search screen that a learned model takes for a senior name."""
+    searches, roster = load(spark, data_dir, "name_searches"), load(spark, data_dir, "roster")
+    return names.learned_lookups(searches, roster, f"{new_schema(spark, 'names')}.model")
 
 
 def iterate_match_groups(spark: SparkSession, data_dir: str) -> DataFrame:

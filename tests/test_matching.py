@@ -70,7 +70,7 @@ def test_phonetic_match_needs_the_same_sounds_in_the_same_order(table, any_size)
     assert_rows(matching.phonetic_match(left, right, "name", "name"), [("E620 S200", "Erika Sousa", "Érica Souza")])
 
 
-def test_a_learned_model_finds_held_out_variants(spark):
+def test_a_learned_model_finds_held_out_variants(spark, schema):
     chance = random.Random(3)
 
     def word():
@@ -100,7 +100,7 @@ def test_a_learned_model_finds_held_out_variants(spark):
     roster = roster_of(spark, [(" ".join(person), "DIRETOR", "ATIVO", str(no)) for no, person in enumerate(people, 1)])
 
     held_out = [" ".join(person) for person in people[60:]]
-    matches = learned_lookups(log, roster).where(F.col("full_name").isin(held_out)).collect()
+    matches = learned_lookups(log, roster, f"{schema}.model").where(F.col("full_name").isin(held_out)).collect()
     found = {(match.subject_name, match.full_name) for match in matches}
     assert len(found & truth) >= 0.95 * len(truth)
     assert len(found & truth) >= 0.95 * len(found)

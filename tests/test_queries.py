@@ -7,10 +7,14 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkprep import queries
+from sparkprep.audit import names
+from sparkprep.operators.filters import filter_rows
+from sparkprep.operators.learned_matching import candidate_names
 from sparkprep.queries import matching, parsing, preparation, storage, validation
-from sparkprep.queries.tables import WITH_AUDIT_LAYERS
+from sparkprep.queries.tables import WITH_AUDIT_LAYERS, load
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of, rows_of, run_sql, table_rows
 
@@ -77,6 +81,18 @@ def test_learned_name_match_recovers_the_typos(spark, folder):
     assert len(found & typos) >= 0.95 * len(typos) and len(found) <= 1.2 * len(typos)
 
 
+def test_a_stored_name_model_rejects_the_near_namesakes_of_unseen_staff(spark, schema):
+    log, roster = (load(spark, data_dir("sf0.1"), name) for name in ("name_searches", "roster"))
+    seen, unseen = filter_rows(roster, F.crc32(F.upper("full_name")) % 2 == 0)
+    names.learned_lookups(log, seen, f"{schema}.model")
+    found = set(rows_of(names.learned_lookups(log.drop("subject_id"), unseen, f"{schema}.model").select(*names.PAIR)))
+
+    candidates = candidate_names(names.looked_up_names(log), names.senior_names(unseen), *names.PAIR)
+    outcomes = Counter((row.same, row[:2] in found) for row in names.labelled_pairs(candidates, log, unseen).collect())
+    assert outcomes[False, False] > max(500, 9 * outcomes[False, True])
+    assert outcomes[True, True] > 19 * max(outcomes[True, False], outcomes[False, True])
+
+
 def test_iterate_match_groups(spark):
     lookups = looked_up(data_dir("sf0.001"))
     groups = brute_force.groups_of(lookups, brute_force.close_pairs(lookups, lookups, 1))
