@@ -18,7 +18,7 @@ _PROPERTY = "audit.progress"
 class Progress:
     """The number of finished `reads`, the last row in load order, and the last `seq` among rows without a load time.
 
-    It goes by the time of loading, not by a lookup's own date, so a row is new exactly once however late it comes.
+    It goes by the order of loading, not by a lookup's own date, so a row is new exactly once however late it comes.
     """
 
     reads: int = 0
@@ -35,13 +35,15 @@ class Progress:
     def save(self, spark: SparkSession, table: str) -> None:
         set_property(spark, table, _PROPERTY, json.dumps(asdict(self)))
 
-    def unread(self, log: DataFrame) -> tuple[DataFrame, Callable[[], Progress]]:
+    def unread(self, log: DataFrame, by_seq: bool) -> tuple[DataFrame, Callable[[], Progress]]:
         """The rows after this point, and a function that gives the next point once they have been read.
 
-        The filter reaches the scan, where Parquet statistics skip the old files.
+        Where `seq` is known to rise with every load, go `by_seq` alone: Parquet statistics then skip the old files.
+        Spark cannot skip files by a timestamp without time zone, so going by load time reads past the old rows.
         """
         loaded_at, seq, seen = F.col("loaded_at"), F.col("seq"), Observation()
-        timed, untimed = loaded_at.isNotNull(), loaded_at.isNull()
+        timed = F.lit(False) if by_seq else loaded_at.isNotNull()
+        untimed = ~timed
         latest = F.max(F.when(timed, F.struct(loaded_at, seq)))
         ends = [latest.loaded_at.cast("string").alias("loaded_at"), latest.seq.alias("seq")]
         ends.append(F.max(F.when(untimed, seq)).alias("untimed_seq"))

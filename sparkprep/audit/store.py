@@ -101,7 +101,7 @@ def store_bad_dates(log: DataFrame, tables: AuditTables, run_id: str) -> DataFra
     """
     spark = log.sparkSession
     progress = Progress.of(spark, tables.bad_dates)
-    unread, reached = progress.unread(log)
+    unread, reached = progress.unread(log, by_seq=True)
     found = bad_dates(unread).withColumn("run_id", F.lit(run_id))
     if count := replace_partition(found, tables.bad_dates, bad_dates_spec(found), progress.reads + 1).count():
         logger.warning("%d newly loaded log rows have a bad date; see %s", count, tables.bad_dates)

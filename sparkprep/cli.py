@@ -67,7 +67,7 @@ def daily_audit(spark: SparkSession, args: Arguments) -> None:
 
 def incremental_audit(spark: SparkSession, args: Arguments) -> None:
     """Audit the log rows loaded since the last run, however late, and queue a message about new hits."""
-    run_incremental_audit(read_table(spark, args.log), read_table(spark, args.roster), args.schema)
+    run_incremental_audit(read_table(spark, args.log), read_table(spark, args.roster), args.schema, by_seq=args.by_seq)
 
 
 def cutover(spark: SparkSession, args: Arguments) -> None:
@@ -185,7 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--stages", nargs="+", choices=list(STAGES), default=list(STAGES))
     option("--resume", action="store_true", help="begin at the first stage of --run-id that has not succeeded")
 
-    add(incremental_audit, "--log", "--roster", "--schema")
+    option = add(incremental_audit, "--log", "--roster", "--schema")
+    option("--by-seq", action="store_true", help="seq rises with every load, so old files can be skipped")
+
     add(match_names, "--log", "--roster", "--schema")
 
     option = add(cutover, "--log", "--roster", "--schema", "--baseline-folder")

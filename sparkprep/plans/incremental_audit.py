@@ -42,12 +42,15 @@ RUNS = TableSpec(
 
 
 @scratch()
-def run_incremental_audit(log: DataFrame, roster: DataFrame, schema: str) -> DataFrame:
-    """Audit the newly loaded rows into the `incremental_` tables of `schema`. Returns the summaries of all runs."""
+def run_incremental_audit(log: DataFrame, roster: DataFrame, schema: str, *, by_seq: bool = False) -> DataFrame:
+    """Audit the newly loaded rows into the `incremental_` tables of `schema`. Returns the summaries of all runs.
+
+    New rows are told by their load time or, which is cheaper, `by_seq`. Keep to one of the two for a schema.
+    """
     spark, runs, gold = log.sparkSession, f"{schema}.incremental_runs", f"{schema}.incremental_hits"
     progress = Progress.of(spark, runs)
     run_no = progress.reads + 1
-    unread, reached = progress.unread(log)
+    unread, reached = progress.unread(log, by_seq)
     new = materialize(unread, "new_rows")
 
     set_aside = replace_partition(bad_dates(new), f"{schema}.incremental_bad_dates", bad_dates_spec(new), run_no)
