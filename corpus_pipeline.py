@@ -16,7 +16,7 @@ from sparkprep.llm.packing import cut_pieces, pack_pieces
 from sparkprep.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from sparkprep.llm.tokenizing import tokenizer_file
 from sparkprep.queries.tables import load
-from sparkprep.workspace import scratch
+from sparkprep.workspace import discard, scratch, scratch_folder, store_in
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +60,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again by the next."""
     *filters, (_, pack) = STAGES
-    with scratch() as keep_result:
-        docs = load(spark, sf_dir, "documents")
-        for _, stage in filters:
-            with scratch() as keep:
-                docs = keep(stage(spark, docs, sf_dir))
-        return keep_result(pack(spark, docs, sf_dir))
+    with scratch() as keep:
+        docs, folders = load(spark, sf_dir, "documents"), []
+        for name, stage in filters:
+            folders.append(scratch_folder(spark, name))
+            with scratch():
+                docs = store_in(stage(spark, docs, sf_dir), folders[-1])
+            for outdated in folders[:-1]:
+                discard(outdated)
+        return keep(pack(spark, docs, sf_dir))
