@@ -60,8 +60,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one of equal text that stays, and a digest of that text."""
     folded = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    judged = exact_duplicates(load(spark, data_dir, "documents"))
-    return judged.select("doc_id", "keep_id", "group_size", "kept", F.sha2(folded, 256).alias("text_sha256"))
+    docs = load(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(folded, 256))
+    return exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 EXACT_DEDUP_SQL = f"""
