@@ -5,13 +5,24 @@ Lists of unequal length are kept as one flat array plus `bounds`: list `i` is `f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Item = TypeVar("Item")
+
+
+def reuse_freed_memory() -> None:
+    """Have glibc recycle temporary arrays, which it does up to the largest size that it has seen freed.
+
+    Otherwise each one is mapped and faulted in afresh, which can cost as much as the arithmetic on it.
+    """
+    np.empty(16 << 20, np.uint8)
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -51,6 +62,19 @@ def slices_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def bundles(items: Iterable[Item], weigh: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists, each of which ends as soon as it weighs `limit`."""
+    bundle, weight = [], 0
+    for item in items:
+        bundle.append(item)
+        weight += weigh(item)
+        if weight >= limit:
+            yield bundle
+            bundle, weight = [], 0
+    if bundle:
+        yield bundle
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one. The constants are those of the SplitMix64 generator."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -58,6 +82,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def places_in(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each distinct value stands in a much longer array, or its length if nowhere. The short one is hashed."""
+    found = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), len(known))
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def as_lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 

@@ -25,7 +25,8 @@ from sparkprep.llm.texts import Measure, Words, gram_hashes, plain, split_words,
 MAX_BENCHMARK_BYTES = 16 << 20
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_IN_CACHE = 1 << 13
+_WORDS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 20
 _ITEM_OVERHEAD_BYTES = 64
 
@@ -60,25 +61,27 @@ class HammingIndex:
     """Finds all stored 64-bit fingerprints within `radius` bits of a query."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self.fingerprints, self.radius, self.tables = fingerprints, radius, []
-        values = np.arange(_BLOCK_VALUES).astype(np.uint16)
+        values = np.arange(_BLOCK_VALUES)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        for block in _blocks(fingerprints):
-            near = (block[:, None] ^ flips).ravel()
-            entries = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
-            counts = np.bincount(near, minlength=_BLOCK_VALUES)
-            self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+        near = (_block_keys(fingerprints)[:, None] ^ flips).ravel()
+        self.radius, self.counts = radius, np.bincount(near, minlength=_BLOCKS * _BLOCK_VALUES).astype(np.int32)
+        self.filled, self.starts = self.counts > 0, bounds_of(self.counts).astype(np.int32)
+        self.entries = (np.argsort(near) // (len(flips) * _BLOCKS)).astype(np.int32)
+        self.fingerprints = fingerprints
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of matching places in `queries` and among the stored ones. A pair may come once per block."""
-        for block, (filled, bounds, entries) in zip(_blocks(queries), self.tables):
-            hits = np.flatnonzero(filled.take(block))
-            values = block[hits].astype(np.intp)
-            starts, counts = bounds[values], bounds[values + 1] - bounds[values]
+        for first in range(0, len(queries), _WINDOWS_IN_CACHE):
+            some = queries[first : first + _WINDOWS_IN_CACHE]
+            keys = _block_keys(some)
+            hits = np.flatnonzero(self.filled.take(keys))
+            starts, counts = self.starts.take(keys[hits]), self.counts.take(keys[hits])
             for part in slices_of(counts, _PAIRS_AT_ONCE):
-                query, stored = np.repeat(hits[part], counts[part]), entries[ranges(starts[part], counts[part])]
-                close = np.bitwise_count(queries[query] ^ self.fingerprints[stored]) <= self.radius
-                yield query[close], stored[close]
+                query = np.repeat(hits[part] // _BLOCKS, counts[part])
+                stored = self.entries.take(ranges(starts[part], counts[part]))
+                close = np.bitwise_count(some[query] ^ self.fingerprints.take(stored)) <= self.radius
+                if close.any():
+                    yield first + query[close], stored[close]
 
 
 class BenchmarkIndex:
@@ -86,9 +89,9 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, method: WindowSearch) -> None:
         words = split_words(plain(items["text"].combine_chunks()))
-        spelled, hashes = _spelled(words), words.hashes()
+        hashes = words.hashes()
         self.method, self.item_ids = method, items["item_id"].to_pylist()
-        self.items = [spelled[start:end].tolist() for start, end in pairwise(words.bounds)]
+        self.items = [words.spelled(start, end) for start, end in pairwise(words.bounds)]
         holders = Counter(shingle for item in self.items for shingle in method.shingles(item))
         self.holders = {shingle: count for shingle, count in holders.items() if count > 1}
 
@@ -106,11 +109,11 @@ class BenchmarkIndex:
 
         def search(texts: pa.StringArray) -> tuple[list, list, list]:
             words = split_words(plain(texts))
-            spelled, best = _spelled(words), [{} for _ in range(len(texts))]
+            best = [{} for _ in range(len(texts))]
             for row, item, start in self._candidates(words, indexes):
                 if best[row].get(item) != 1:
                     end = min(start + len(self.items[item]), words.bounds[row + 1])
-                    similarity = self._similarity(item, spelled[max(start, words.bounds[row]) : end].tolist())
+                    similarity = self._similarity(item, words.spelled(max(start, words.bounds[row]), end))
                     if similarity >= max(self.method.min_similarity, best[row].get(item, 0)):
                         best[row][item] = similarity
             item_ids = [list(dict.fromkeys(self.item_ids[item] for item in sorted(found))) for found in best]
@@ -121,11 +124,11 @@ class BenchmarkIndex:
     def _candidates(self, words: Words, indexes: dict[int, HammingIndex]) -> Iterator[tuple[int, int, int]]:
         """The text, the item and the word at which it would start, for each window within the radius of an item."""
         hashes, rows = words.hashes(), owners_of(words.bounds)
-        for first in range(0, len(hashes) if indexes else 0, _WINDOWS_AT_ONCE):
+        for first in range(0, len(hashes) if indexes else 0, _WORDS_AT_ONCE):
             found = set()
-            stretch = hashes[first : first + _WINDOWS_AT_ONCE + max(indexes) - 1]
+            stretch = hashes[first : first + _WORDS_AT_ONCE + max(indexes) - 1]
             for size, fingerprints in window_fingerprints(stretch, list(indexes)):
-                for window, stored in indexes[size].search(fingerprints[:_WINDOWS_AT_ONCE]):
+                for window, stored in indexes[size].search(fingerprints[:_WORDS_AT_ONCE]):
                     in_one_text = rows[first + window] == rows[first + window + size - 1]
                     start, (item, offset) = first + window[in_one_text], self.origins[size][stored[in_one_text]].T
                     found.update(zip(rows[start].tolist(), item.tolist(), (start - offset).tolist()))
@@ -163,22 +166,28 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, method: WindowSearch =
     return judged.where("NOT contaminated").select("row.*")
 
 
-def window_fingerprints(word_hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+def window_fingerprints(word_hashes: np.ndarray, sizes: Sequence[int]) -> list[tuple[int, np.ndarray]]:
     """For each size, the SimHash of every window: the bitwise majority of its word pairs' hashes.
 
-    A window of one word has that word's hash. Running counts may wrap around, since only their differences matter.
+    A window of one word has that word's hash. The running counts of several bits share a machine word. They overflow
+    into each other, but their differences over a window are exact.
     """
-    bits = np.unpackbits(gram_hashes(word_hashes, 2).view(np.uint8)).reshape(-1, 64)
-    ones = np.zeros((len(bits) + 1, 64), np.min_scalar_type(max(sizes)))
-    np.cumsum(bits, axis=0, dtype=ones.dtype, out=ones[1:])
-    for size in sizes:
-        pairs = size - 1
-        yield size, np.packbits(ones[pairs:] - ones[:-pairs] > pairs // 2).view(np.uint64) if pairs else word_hashes
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(fingerprints).view(np.uint16).reshape(-1, _BLOCKS).T
-
-
-def _spelled(words: Words) -> np.ndarray:
-    return words.vocabulary.to_numpy(zero_copy_only=False)[words.ids]
+    counter = np.min_scalar_type(max(sizes))
+    pair_hashes = gram_hashes(word_hashes, 2)
+    found = {size: np.empty(max(len(word_hashes) - size + 1, 0), np.uint64) for size in sizes if size > 1}
+    for first in range(0, len(pair_hashes), _WINDOWS_IN_CACHE):
+        stretch = pair_hashes[first : first + _WINDOWS_IN_CACHE + max(sizes)]
+        bits = np.unpackbits(stretch.view(np.uint8)).reshape(-1, 64).astype(counter, copy=False).view(np.uint64)
+        ones = np.zeros((len(bits) + 1, bits.shape[1]), np.uint64)
+        np.cumsum(bits, axis=0, out=ones[1:])
+        for size, fingerprints in found.items():
+            majority = (ones[size - 1 :] - ones[: 1 - size]).view(counter) > (size - 1) // 2
+            fingerprints[first : first + len(majority)] = np.packbits(majority).view(np.uint64)
+    return [(size, found.get(size, word_hashes)) for size in sizes]
+
+
+def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
+    """The number and value of every block of every fingerprint as one integer."""
+    keys = np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, len(fingerprints))
+    keys += np.ascontiguousarray(fingerprints).view(np.uint16)
+    return keys

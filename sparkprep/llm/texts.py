@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, mixed, slices_of
+from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, mixed, reuse_freed_memory, slices_of
 
 CHUNK_BYTES = 1 << 20
 # Each row counts for at least this much, which bounds the rows in a chunk of empty texts.
@@ -32,8 +32,8 @@ class Words(NamedTuple):
     ids: np.ndarray
     bounds: np.ndarray
 
-    def spellings(self) -> list[str]:
-        return strings_of(self.vocabulary)
+    def spelled(self, start: int, end: int) -> list[str]:
+        return strings_of(self.vocabulary.take(self.ids[start:end]))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word of every text, the same in all tasks."""
@@ -72,6 +72,7 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.StringArray]]:
     """Runs of whole texts of about `size` bytes, each with its place in `texts`. Null becomes empty."""
+    reuse_freed_memory()
     for rows in slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, size):
         yield rows, texts[rows].fill_null("").cast(pa.string())
 
