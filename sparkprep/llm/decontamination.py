@@ -9,8 +9,8 @@ Each such candidate is then verified on the words themselves.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,40 +21,46 @@ from pyspark.sql import functions as F
 
 from sparkprep.llm.arrays import bounds_of, owners_of, ranges, slices_of
 from sparkprep.llm.texts import Measure, Words, gram_hashes, plain, split_words, with_measures
-
-MAX_BENCHMARK_BYTES = 16 << 20
+from sparkprep.operators.aggregate import summarize
+from sparkprep.operators.sets import union_by_name
+from sparkprep.operators.skew import skew_safe_join
+from sparkprep.workspace import materialize
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_IN_CACHE = 1 << 13
 _WORDS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 20
 _ITEM_OVERHEAD_BYTES = 64
+_FOUND = "contaminated boolean, item_ids array<bigint>, similarity double"
 
 
 @dataclass(frozen=True)
 class WindowSearch:
     """When a document holds an item, and how it is looked for.
 
-    A window as long as the item must have at least `min_similarity` of the weight of the item's shingles of
-    `shingle_words` words. A shingle weighs `log(1 + items / items that have it)`, so the template that many items
-    share counts for little.
+    A window as long as the item, widened by an eighth on each side for inserted words, must have at least
+    `min_similarity` of the weight of the item's shingles of `shingle_words` words. A shingle weighs
+    `log(1 + items / items that have it)`, so the template that many items share counts for little.
 
     Each distinct window size costs a pass over the words. Sizes are therefore rounded down to `size_bits` significant
     bits, by default by less than an eighth, and an item is indexed by its first and its last window of that size. An
     unchanged item is always found, and an edited one if a window is still within `radius` bits.
+
+    About `block_bytes` of items are broadcast at a time, which does not change the result.
     """
 
     min_similarity: float = 0.75
     shingle_words: int = 5
     radius: int = 11
     size_bits: int = 4
+    block_bytes: int = 2 << 20
 
     def window_size(self, item_words: int) -> int:
         dropped = max(item_words.bit_length() - self.size_bits, 0)
         return item_words >> dropped << dropped
 
-    def shingles(self, words: Sequence[str]) -> set[tuple[str, ...]]:
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
+    def shingles(self, words: Sequence[str]) -> set[str]:
+        return set(map(" ".join, zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words)))))))
 
 
 class HammingIndex:
@@ -85,15 +91,17 @@ class HammingIndex:
 
 
 class BenchmarkIndex:
-    """The items' words, shingle weights, and one `HammingIndex` per window size."""
+    """The words of some items, and one `HammingIndex` per window size.
+
+    `holders` counts, for each shingle that several have, the items among all `item_count` of the benchmark.
+    """
 
-    def __init__(self, items: pa.Table, method: WindowSearch) -> None:
+    def __init__(self, items: pa.Table, holders: Mapping[str, int], item_count: int, method: WindowSearch) -> None:
         words = split_words(plain(items["text"].combine_chunks()))
         hashes = words.hashes()
         self.method, self.item_ids = method, items["item_id"].to_pylist()
         self.items = [words.spelled(start, end) for start, end in pairwise(words.bounds)]
-        holders = Counter(shingle for item in self.items for shingle in method.shingles(item))
-        self.holders = {shingle: count for shingle, count in holders.items() if count > 1}
+        self.holders, self.item_count = holders, item_count
 
         windows = defaultdict(list)
         for item, (start, end) in enumerate(pairwise(words.bounds.tolist())):
@@ -112,8 +120,9 @@ class BenchmarkIndex:
             best = [{} for _ in range(len(texts))]
             for row, item, start in self._candidates(words, indexes):
                 if best[row].get(item) != 1:
-                    end = min(start + len(self.items[item]), words.bounds[row + 1])
-                    similarity = self._similarity(item, words.spelled(max(start, words.bounds[row]), end))
+                    size = len(self.items[item])
+                    end = min(start + size + size // 8, words.bounds[row + 1])
+                    similarity = self._similarity(item, words.spelled(max(start - size // 8, words.bounds[row]), end))
                     if similarity >= max(self.method.min_similarity, best[row].get(item, 0)):
                         best[row][item] = similarity
             item_ids = [list(dict.fromkeys(self.item_ids[item] for item in sorted(found))) for found in best]
@@ -137,7 +146,7 @@ class BenchmarkIndex:
     def _similarity(self, item: int, window: list[str]) -> float:
         """The share of the weight of an item's shingles that a window has."""
         own = self.method.shingles(self.items[item])
-        weights = {shingle: math.log1p(len(self.items) / self.holders.get(shingle, 1)) for shingle in own}
+        weights = {shingle: math.log1p(self.item_count / self.holders.get(shingle, 1)) for shingle in own}
         shared = math.fsum(weights[shingle] for shingle in own & self.method.shingles(window))
         return round(shared / math.fsum(weights.values()), 12)
 
@@ -145,19 +154,32 @@ class BenchmarkIndex:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, method: WindowSearch = WindowSearch()) -> DataFrame:
     """Add to every row whether it is `contaminated`, the sorted `item_ids` that it holds, and their best `similarity`.
 
-    `benchmark` has `item_id` and `text`. It is broadcast, so its distinct rows must be measured to fit
-    `MAX_BENCHMARK_BYTES`. Case and punctuation never matter. Null, empty and wordless texts match nothing on either
-    side, and a clean row has no items and similarity 0. A null item id is listed as null. Repeated rows stay
-    repeated, columns of the added names are replaced, and an empty table gives an empty one.
+    `benchmark` has `item_id` and `text`. If it is measured to fit one block, nothing is shuffled; otherwise the texts
+    are read once per block and the findings joined back. Case and punctuation never matter. Null, empty and wordless
+    texts match nothing on either side, and a clean row has no items and similarity 0. A null item id is listed as
+    null, last. Repeated items count once. Repeated rows stay repeated, columns of the added names are replaced, and
+    an empty table gives an empty one.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).toDF("item_id", "text")
     items = items.where("text IS NOT NULL").distinct()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search for at most {MAX_BENCHMARK_BYTES} at a time")
-    ordered = items.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-    schema = "contaminated boolean, item_ids array<bigint>, similarity double"
-    return with_measures(docs, schema, BenchmarkIndex(ordered, method).new_search)
+    item_count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()
+    blocks = (size or 0) // method.block_bytes + 1
+    indexes = _indexes(items, item_count, blocks, method)
+    if blocks == 1:
+        return with_measures(docs, _FOUND, next(indexes).new_search)
+
+    digest, texts = F.sha2(F.col("text").cast("string"), 256).alias("digest"), docs.select("text")
+    passes = (with_measures(texts, _FOUND, index.new_search).where("contaminated") for index in indexes)
+    hits = union_by_name(materialize(found.select(digest, "item_ids", "similarity"), "hits") for found in passes)
+    item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+    merged = summarize(hits, ["digest"], {"item_ids": item_ids, "similarity": F.max("similarity")})
+    rows = docs.drop("contaminated", "item_ids", "similarity").select(digest, F.struct("*").alias("row"))
+    return skew_safe_join(rows, materialize(merged, "hits"), ["digest"], "left").selectExpr(
+        "row.*",
+        "item_ids IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(similarity, 0) AS similarity",
+    )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, method: WindowSearch = WindowSearch()) -> DataFrame:
@@ -186,6 +208,24 @@ def window_fingerprints(word_hashes: np.ndarray, sizes: Sequence[int]) -> list[t
     return [(size, found.get(size, word_hashes)) for size in sizes]
 
 
+def _indexes(items: DataFrame, item_count: int, blocks: int, method: WindowSearch) -> Iterator[BenchmarkIndex]:
+    """The index of each block of the items, with shingle weights from all of them."""
+
+    def shingles(texts: pa.StringArray) -> list[list[list[str]]]:
+        words = split_words(plain(texts))
+        return [[list(method.shingles(words.spelled(start, end))) for start, end in pairwise(words.bounds)]]
+
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    dealt = materialize(with_measures(dealt, "shingles array<string>", lambda: shingles), "items")
+    held = dealt.select("block", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("items"), F.collect_set("block").alias("blocks"))
+    holders = materialize(holders.where("items > 1"), "holders")
+    for block in range(blocks):
+        own = dealt.where(F.col("block") == block).select("item_id", "text").toArrow().sort_by("item_id")
+        shared = holders.where(F.array_contains("blocks", block)).select("shingle", "items")
+        yield BenchmarkIndex(own, dict(shared.collect()), item_count, method)
+
+
 def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
     """The number and value of every block of every fingerprint as one integer."""
     keys = np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, len(fingerprints))

@@ -1,5 +1,6 @@
 import math
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -60,13 +61,16 @@ def test_edited_items_are_found_and_fragments_are_not(spark, table):
     assert find_contamination(clean, benchmark).where("contaminated").isEmpty()
 
 
-def test_a_template_that_all_items_share_weighs_little(spark, table):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10_000])
+def test_a_template_that_all_items_share_weighs_little(spark, table, block_bytes):
     chance = random.Random(3)
     template = prose(chance, 44)
     benchmark = table([(no, f"{template} q{no} {prose(chance, 7)}") for no in range(50)], ITEMS)
     docs = corpus(spark, [(1, f"{template} other {prose(chance, 7)}")])
-    assert not find_contamination(docs, benchmark, WindowSearch(radius=24)).first().contaminated
-    lenient = find_contamination(docs, benchmark, WindowSearch(min_similarity=0.1, radius=24)).first()
+    method = WindowSearch(radius=24, block_bytes=block_bytes)
+    assert_rows(find_contamination(docs, benchmark, method).drop("text"), [(1, False, [], 0.0)])
+    lenient = find_contamination(docs, benchmark, replace(method, min_similarity=0.1)).first()
+    assert lenient.item_ids == list(range(50))
     assert lenient.similarity == pytest.approx(40 * math.log(2) / (40 * math.log(2) + 8 * math.log(51)))
 
 
