@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sparkprep.llm.arrays import as_lists, bounds_of, from_lists
+from sparkprep.llm.arrays import as_binary, as_lists, bounds_of, from_binary, from_lists, places_in
 from sparkprep.llm.texts import split_words, strings_of
 
 Encoder = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
@@ -20,7 +20,8 @@ _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 # A control character that is put between words, so that one call can encode many of them.
 _DIVIDER = "\x01"
-_PROBE = f" It's  a\tPROBE,\r\nof 12 white-space\x0bkinds\x0c{_DIVIDER} ¿señor? é ́e ΟΔΟΣ 中文\n\n"
+# A tokenizer that encodes this differently word by word is given whole texts.
+_PROBE = f" It's  a\tPROBE. Yes, one.\r\nof 12 white-space\x0bkinds\x0c{_DIVIDER} ¿señor? é ́e ΟΔΟΣ 中文\n\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,14 +35,16 @@ def new_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encode_each(tokenizer, _PROBE.split()).flatten()
-    if len(_encode_each(tokenizer, [_DIVIDER]).flatten()) == 1 and by_word == _encode_each(tokenizer, [_PROBE]).flatten():
-        return _WordEncoder(tokenizer).encode
+    probe = pa.array([_PROBE, *(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())])
+    if len(_encode_each(tokenizer, [_DIVIDER]).flatten()) == 1:
+        by_word = _WordEncoder(tokenizer).encode
+        if as_lists(*by_word(probe)) == _encode_each(tokenizer, strings_of(probe)):
+            return by_word
     return lambda texts: from_lists(_encode_each(tokenizer, strings_of(texts)))
 
 
 class _WordEncoder:
-    """For tokenizers that cut at white space and drop it, so that a text's ids are those of its words."""
+    """For tokenizers that ignore case and cut at punctuation and white space, dropping the latter."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
@@ -49,13 +52,11 @@ class _WordEncoder:
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        found = pc.index_in(self.words, words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-
-        new = words.vocabulary.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
+        words = split_words(_with_fewer_spellings(texts))
+        places = places_in(words.vocabulary, self.words)
+        is_new = places == len(self.words)
+        new = words.vocabulary.filter(is_new)
+        places[is_new] += np.arange(len(new))
         calls = (strings_of(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
         known = pa.concat_arrays([self.ids, *map(self._encode_together, calls)])
         self.words, self.ids = pa.concat_arrays([self.words, new])[:_REMEMBERED_WORDS], known[:_REMEMBERED_WORDS]
@@ -71,6 +72,17 @@ class _WordEncoder:
         return as_lists(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
 
 
+def _with_fewer_spellings(texts: pa.StringArray) -> pa.StringArray:
+    """Turn `Word,` into `word ,`. Only ASCII between ASCII is touched, so Unicode normalisation is not affected."""
+    data, bounds = from_binary(pc.binary_join_element_wise(" ", texts, " ", ""))
+    data, small = data.copy(), data - ord("a") < 26
+    capitals = np.flatnonzero(data - ord("A") < 26)
+    data[capitals[small[capitals + 1] & (data[capitals - 1] <= ord(" "))]] += ord("a") - ord("A")
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[small[marks - 1]]
+    return as_binary(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds), pa.string())
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(np.array(list(map(len, ids)))))

@@ -42,7 +42,8 @@ def test_the_plan_for_trillions_of_pieces_is_small_and_tight():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     chance, path = random.Random(1), tokenizer_file(name)
-    bits = [*" \t\n\x0b\x1c\x85\xa0 ́\x01'Σİ1.😀", "'s", "it", "É", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    bits = [*" \t\n\x0b\x1c\x85\xa0 ́\x01'Σİ1.😀", "'s", "it", "It", "J", ",", "É"]
+    bits += ["<|endoftext|>", "<|Endoftext|>", "<|ENDOFTEXT|>"]
     encode, tokenizer = new_encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
     for _ in range(3):
         texts = ["".join(chance.choices(bits, k=size % 30)) for size in range(300)] + [prose(chance, 2_000)]
