@@ -27,18 +27,25 @@ _PIVOTS = 4
 _TILE = ("group", "block", "partner")
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, tile_weight: int) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Comparer,
+    tile_weight: int,
+    loners_among: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links `a`, `b` that connect exactly the nodes which all similar pairs within the groups would connect.
 
     `members` has the integers `group`, `node` and `weight`; a node may be in many groups. `payloads` has one `payload`
-    per `node`. A block weighs about `tile_weight`, and a tile holds two blocks at most.
+    per `node`. A block weighs about `tile_weight`, and a tile holds two blocks at most. `loners_among` is given the
+    nodes of all groups of several blocks, and returns those that need no link with any of the others.
     """
-    blocks = F.least(F.ceil(F.sum("weight") / tile_weight), F.count("*")).cast("int")
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"))
-    groups = materialize(groups.where("size > 1"), "groups")
-    dealt = skew_safe_join(members.select("group", "node"), groups, ["group"]).withColumn("block", _deal("blocks"))
-    dealt = materialize(dealt, "members")
+    dealt = _in_blocks(members, tile_weight)
     crowded = dealt.where("blocks > 1")
+    if loners_among and not crowded.isEmpty():
+        loners = materialize(loners_among(crowded.select("node").distinct()), "loners")
+        thinned = _in_blocks(skew_safe_join(crowded, loners, ["node"], "left_anti"), tile_weight)
+        dealt, crowded = dealt.where("blocks = 1").unionByName(thinned), thinned.where("blocks > 1")
 
     def solve(seats: DataFrame) -> DataFrame:
         return materialize(_solve_tiles(seats, payloads, comparer), "tiles")
@@ -84,6 +91,14 @@ def connect(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.
     return roots
 
 
+def _in_blocks(members: DataFrame, tile_weight: int) -> DataFrame:
+    """The members that are not alone, with their group's `size` and number of `blocks`, and their own `block`."""
+    blocks = F.least(F.ceil(F.sum("weight") / tile_weight), F.count("*")).cast("int")
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1")
+    sized = skew_safe_join(members.select("group", "node", "weight"), materialize(groups, "groups"), ["group"])
+    return materialize(sized.withColumn("block", _deal("blocks")), "members")
+
+
 def _deal(blocks: str) -> Column:
     return F.pmod(F.xxhash64("group", "node"), F.col(blocks)).cast("int")
 

@@ -9,7 +9,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -23,7 +23,7 @@ from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, owners_of, r
 from sparkprep.llm.components import star_components
 from sparkprep.llm.documents import keyed, rows_without
 from sparkprep.llm.linking import link_groups
-from sparkprep.llm.texts import gram_hashes, split_words, with_measures
+from sparkprep.llm.texts import gram_hashes, row_chunks, split_words, with_measures
 from sparkprep.operators.aggregate import summarize
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.workspace import materialize, scratch
@@ -52,11 +52,15 @@ class MinHash:
     def minima(self) -> int:
         return self.bands * self.rows
 
-    def sign(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.Array]:
-        """Each text's number of distinct shingles and its signature, the low 16 bits of each minimum."""
+    def shingle_hashes(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every shingle of every text, and their bounds."""
         words = split_words(pc.ascii_lower(texts))
         padded, starts, bounds = self._shingles(words.hashes(), words.bounds)
-        hashes = gram_hashes(padded, self.shingle_words)[starts]
+        return gram_hashes(padded, self.shingle_words)[starts], bounds
+
+    def sign(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.Array]:
+        """Each text's number of distinct shingles and its signature, the low 16 bits of each minimum."""
+        hashes, bounds = self.shingle_hashes(texts)
         sizes = [len(run_bounds(np.sort(hashes[start:end]))) - 1 for start, end in pairwise(bounds.tolist())]
 
         # Multiply, add and shift is strongly universal on 32-bit keys (Dietzfelbinger, 1996).
@@ -132,7 +136,7 @@ def _verdicts(corpus: DataFrame, method: MinHash) -> DataFrame:
         signed = _signed(corpus, method)
         originals = signed.where("node = original AND n_shingles > 0")
         with scratch() as keep_clusters:
-            clusters = keep_clusters(star_components(_likely_links(originals, method)))
+            clusters = keep_clusters(star_components(_likely_links(corpus, originals, method)))
         roots = star_components(_confirmed_links(corpus, originals, clusters, method))
 
         rooted = skew_safe_join(signed, roots.withColumnRenamed("node", "original"), ["original"], "left")
@@ -158,25 +162,56 @@ def _signed(corpus: DataFrame, method: MinHash) -> DataFrame:
     return skew_safe_join(signed, copies, ["node"], "left").withColumn("original", F.coalesce("original", "node"))
 
 
-def _likely_links(originals: DataFrame, method: MinHash) -> DataFrame:
+def _likely_links(corpus: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame:
     width, least = 2 * method.rows, method.least_agreement()
     bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(method.bands)]
-    members = originals.select(F.explode(F.array(*bands)).alias("group"), "node", F.lit(1).alias("weight"))
+    members = originals.withColumns({"group": F.explode(F.array(*bands)), "weight": F.lit(method.minima)})
 
     def compare_signatures(signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         minima = from_binary(signatures)[0].view(np.uint16).reshape(len(signatures), -1)
         return lambda row, others: (minima[others] == minima[row]).sum(axis=1, dtype=np.uint16) >= least
 
+    def loners_among(nodes: DataFrame) -> DataFrame:
+        return _loners(_texts_of(nodes, corpus, originals), method)
+
     signatures = originals.select("node", F.col("signature").alias("payload"))
-    return link_groups(members, signatures, compare_signatures, max(1, method.tile_values // method.minima))
+    return link_groups(members, signatures, compare_signatures, method.tile_values, loners_among)
 
 
 def _confirmed_links(corpus: DataFrame, originals: DataFrame, clusters: DataFrame, method: MinHash) -> DataFrame:
     clustered = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
+    texts = _texts_of(clustered.distinct(), corpus, originals)
     # Short texts count for as much as a signature, which bounds the members of a tile.
-    weight = F.greatest("n_shingles", F.lit(method.minima)).alias("weight")
-    members = skew_safe_join(originals.select("node", "doc", weight), materialize(clustered.distinct()), ["node"])
-    members = materialize(members, "clustered")
-    texts = skew_safe_join(corpus.select("doc", "text"), members.select("doc", "node"), ["doc"])
-    texts = materialize(texts.select("node", F.col("text").alias("payload")), "candidates")
-    return link_groups(members, texts, method.compare_sets, method.tile_values)
+    members = texts.withColumn("weight", F.greatest("n_shingles", F.lit(method.minima)))
+
+    def loners_among(nodes: DataFrame) -> DataFrame:
+        return _loners(skew_safe_join(texts, materialize(nodes, "crowd"), ["node"], "left_semi"), method)
+
+    payloads = texts.select("node", F.col("text").alias("payload"))
+    return link_groups(members, payloads, method.compare_sets, method.tile_values, loners_among)
+
+
+def _texts_of(nodes: DataFrame, corpus: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add `n_shingles` and the `text` to distinct nodes."""
+    named = materialize(nodes.join(originals.select("node", "doc", "n_shingles"), "node"), "nodes")
+    return materialize(skew_safe_join(corpus.select("doc", "text"), named, ["doc"]).drop("doc"), "candidates")
+
+
+def _loners(texts: DataFrame, method: MinHash) -> DataFrame:
+    """The nodes that have too many shingles of their own to be linked with any of the other texts.
+
+    This takes texts that merely share a long passage out of a crowd, in linear time.
+    """
+
+    def first_and_last_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in row_chunks(batches):
+            hashes, bounds = method.shingle_hashes(chunk)
+            order = np.argsort(hashes)
+            nodes, firsts = rows["node"].to_numpy()[owners_of(bounds)[order]], run_bounds(hashes[order])[:-1]
+            lowest, highest = np.minimum.reduceat(nodes, firsts), np.maximum.reduceat(nodes, firsts)
+            yield pa.record_batch({"shingle": hashes[order[firsts]].view(np.int64), "node": lowest, "last": highest})
+
+    owners = texts.select("node", "text").mapInArrow(first_and_last_owners, "shingle bigint, node bigint, last bigint")
+    private = summarize(owners, ["shingle"], {"node": F.min("node"), "last": F.max("last")}).where("node = last")
+    counted = private.groupBy("node").count().join(texts.select("node", "n_shingles"), "node")
+    return counted.where(100 * F.col("count") > (100 - method.percent) * F.col("n_shingles")).select("node")

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sparkprep.llm import linking
 from sparkprep.llm.components import star_components
-from sparkprep.llm.linking import link_groups
 from sparkprep.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm import brute_force
 from tests.llm.samples import corpus, edited, odd_texts, prose, with_clashing_columns
@@ -55,6 +55,20 @@ def test_crowded_buckets_and_clusters_lose_no_link(spark, as_if_huge):
     assert_rows(judged, brute_force.near_duplicates(dict(enumerate(texts))))
 
 
+def test_a_crowd_that_only_shares_a_passage_is_hardly_compared(spark, monkeypatch):
+    chance, seats, solve_tiles = random.Random(4), [], linking._solve_tiles
+
+    def counting(seated, *others):
+        seats.append(seated.count())
+        return solve_tiles(seated, *others)
+
+    monkeypatch.setattr(linking, "_solve_tiles", counting)
+    passage = prose(chance, 72)
+    docs = corpus(spark, [(no, f"{passage} {prose(chance, 28)}") for no in range(1_500)])
+    assert near_duplicates(docs, MinHash(tile_values=4_000)).where("NOT kept").isEmpty()
+    assert sum(seats) < docs.count()
+
+
 def test_a_crowd_of_similar_members_needs_about_one_link_each(spark):
     nodes = spark.range(3_000).toDF("node")
     members = nodes.withColumns({"group": F.lit(1).cast("bigint"), "weight": F.lit(1)})
@@ -63,7 +77,7 @@ def test_a_crowd_of_similar_members_needs_about_one_link_each(spark):
         assert len(payloads) < 200
         return lambda _, others: np.ones(len(others), bool)
 
-    links = link_groups(members, nodes.withColumn("payload", F.lit(0)), all_alike, 100)
+    links = linking.link_groups(members, nodes.withColumn("payload", F.lit(0)), all_alike, 100)
     assert links.count() < 3_300
     assert_rows(star_components(links).groupBy("root").count(), [(0, 2_999)])
 
