@@ -126,10 +126,9 @@ def _name_values(values: DataFrame, level: int) -> DataFrame:
     in_order = values.select("doc", "place", "parts", "value").orderBy("value", "doc.doc_id", "doc.variant", "place")
     stored = materialize(in_order.mapInArrow(name_runs, f"{_PARTS}, value binary, name bigint"), "names")
 
-    # Two blocks per shuffle partition bound both this list and the broadcast.
-    edges = sorted(stored.where("value IS NOT NULL").select("name", "value").collect())
-    first_names: dict[bytes, int] = {}
-    aliases = {(name, first_names.setdefault(bytes(value), name)) for name, value in edges}
+    # Two names per shuffle partition bound both this list and its broadcast.
+    edges = stored.where("value IS NOT NULL").groupBy("value").agg(F.collect_set("name").alias("names"))
+    aliases = edges.where("size(names) > 1").select(F.explode("names").alias("name"), F.array_min("names")).collect()
     renaming = literal_table(values.sparkSession, aliases, "name bigint, first_name bigint")
     renamed = stored.where("value IS NULL").join(F.broadcast(renaming), "name", "left")
     return renamed.select("doc", "place", "parts", F.coalesce("first_name", "name").alias("name"))
