@@ -51,13 +51,14 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", self.checkpoint)
+        fetch()
+        query = writer.trigger(**trigger).start()
+        query_id.set_result(query.id)
         try:
-            fetch()
-            query = writer.trigger(**trigger).start()
-            query_id.set_result(query.id)
             while not query.awaitTermination(_FETCH_SECONDS):
                 fetch()
         finally:
+            query.stop()
             # Batches run in a copy of the session, so this one may still hold the tables' earlier file lists.
             for table in tables:
                 stream.sparkSession.catalog.refreshTable(table)
