@@ -21,6 +21,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,6 +33,15 @@ def session_builder(app_name: str = "sparkprep") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 4 MB at a time from now on, unless the session has a size of its own.
+
+    A batch is held several times over, outside the heap and in the worker, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 << 20)
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete the shuffle files of each action in the block as it ends, not at some later collection."""
