@@ -9,18 +9,27 @@ and the repeats that it finds go back to their documents as byte ranges.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrays import as_binary, as_lists, bounds_of, from_binary, mixed, owners_of, ranges, run_bounds
+from sparkprep.llm import parcels
+from sparkprep.llm.arrays import (
+    as_binary,
+    as_lists,
+    bounds_of,
+    bundles,
+    from_binary,
+    mixed,
+    owners_of,
+    ranges,
+    reuse_freed_memory,
+    run_bounds,
+)
 from sparkprep.llm.documents import keyed
 from sparkprep.llm.suffix_index import Fragments, Spans, repeated_spans
 from sparkprep.llm.texts import row_chunks
@@ -30,10 +39,10 @@ from sparkprep.session import shuffles_removed
 from sparkprep.workspace import materialize
 
 _LAST_ID = 2**63 - 1
-_CHUNK_BYTES = 1 << 19
-_PARCEL_BUFFER_BYTES = 24 << 20
-_SPANS_PER_BATCH = 1 << 20
-_FREQUENT_BITS = 24
+_GRAM_BYTES = 12
+_CHUNK_BYTES = 1 << 17
+_SPANS_PER_BATCH = 1 << 19
+_MAX_SHARDS_PER_TASK = 64
 _MAX_FREQUENT_GRAMS = 1 << 20
 # A gram is frequent from this many sightings in the sample.
 _SIGHTINGS = 4
@@ -45,17 +54,19 @@ class RepeatSearch:
 
     There is one shard for about every `shard_bytes` of text, indexed in batches of `batch_bytes` of fragments.
     Fragments overlap and are three to four times as large as the text before compression, so the shards are
-    worked off in several `waves`, each of which frees its shuffle files before the next starts.
+    worked off in several `waves`, each of which frees its shuffle files before the next starts. A task sends
+    to at most `fan_out` destinations.
     """
 
     window: int = 50
     shard_bytes: int = 1 << 20
     batch_bytes: int = 1 << 20
     waves: int = 2
+    fan_out: int = 1024
 
     def __post_init__(self) -> None:
-        if self.window < 12:
-            raise ValueError("a window has at least 12 bytes")
+        if self.window < 16:
+            raise ValueError("a window has at least 16 bytes")
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -70,11 +81,9 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     rank = F.coalesce("doc.doc_id", F.lit(_LAST_ID)).alias("rank")
     corpus = keyed(docs).select("doc.doc_id", rank, "doc.variant", "text")
     size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(size / search.shard_bytes), 1)
     frequent = _frequent_grams(corpus, search)
     with shuffles_removed(docs.sparkSession):
-        waves = range(min(search.waves, shards))
-        found = [materialize(_repeats(corpus, search, frequent, shards, wave), "repeats") for wave in waves]
+        found = [materialize(_repeats(corpus, size, search, frequent, wave), "repeats") for wave in range(search.waves)]
 
     # A document has fewer ranges than bytes, which bounds this list.
     gathered = union_by_name(found).repartition("rank", "variant").groupBy("rank", "variant")
@@ -84,9 +93,9 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
 
 def _gram_hashes(data: np.ndarray, step: int = 1) -> np.ndarray:
-    """A 31-bit hash of the twelve bytes at every `step`-th position."""
-    hashes = np.zeros(len(range(0, len(data) - 11, step)), np.uint32)
-    for shift in (0, 4, 8) if len(hashes) else ():
+    """A 31-bit hash of the gram at every `step`-th position."""
+    hashes = np.zeros(len(range(0, len(data) - _GRAM_BYTES + 1, step)), np.uint32)
+    for shift in range(0, _GRAM_BYTES, 4) if len(hashes) else ():
         hashes += np.ndarray(len(hashes), "<u4", data, shift, (step,))
         hashes *= np.uint32(0x9E3779B1)
         hashes ^= hashes >> 15
@@ -94,7 +103,7 @@ def _gram_hashes(data: np.ndarray, step: int = 1) -> np.ndarray:
 
 
 def _frequent_grams(corpus: DataFrame, search: RepeatSearch) -> np.ndarray:
-    """The low hash bits of the grams that could fill an eighth of a shard, were they minimizers.
+    """By their low hash bits, whether grams could fill an eighth of a shard, were they minimizers.
 
     Such grams are ranked last. The windows around a common phrase are then spread by their rarer parts.
     """
@@ -107,119 +116,73 @@ def _frequent_grams(corpus: DataFrame, search: RepeatSearch) -> np.ndarray:
 
     counts = corpus.select("text").mapInArrow(sample, "gram int").groupBy("gram").count()
     top = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count")).limit(_MAX_FREQUENT_GRAMS)
-    return top.toArrow()["gram"].to_numpy() % (1 << _FREQUENT_BITS)
+    grams = top.toArrow()["gram"].to_numpy()
+    frequent = np.zeros(16 << len(grams).bit_length(), bool)
+    frequent[grams % len(frequent)] = True
+    return frequent
 
 
-def _repeats(corpus: DataFrame, search: RepeatSearch, frequent: np.ndarray, shards: int, wave: int) -> DataFrame:
+def _repeats(corpus: DataFrame, size: int, search: RepeatSearch, frequent: np.ndarray, wave: int) -> DataFrame:
     """The ranges that the shards of one wave remove from a document, as `edges`: start, end, start, end and so on."""
+    needed = size // (search.shard_bytes * search.waves) + 1
+    busy = min(shuffle_tasks(corpus.sparkSession), size // _CHUNK_BYTES + 1)
+    tasks = max(busy, math.ceil(needed / _MAX_SHARDS_PER_TASK))
+    shards = math.ceil(needed / tasks) * tasks
+    widths = parcels.route_widths(shards, search.fan_out)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_frequent = np.zeros(1 << _FREQUENT_BITS, bool)
-        is_frequent[frequent] = True
         chunks = row_chunks(batches, _CHUNK_BYTES)
-        cut = (_fragments(rows, texts, search, is_frequent, shards, wave) for rows, texts in chunks)
-        for tables in _bundles(filter(len, cut), lambda table: table["data"].nbytes, _PARCEL_BUFFER_BYTES):
-            yield _parcels(pa.concat_batches(tables), shards)
+        return parcels.packed((_fragments(*chunk, search, frequent, shards, wave) for chunk in chunks), widths[0])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (row.values() for batch in batches for row in batch.to_struct_array())
-        parcels = ((shard.as_py(), _unpack(parcel.as_py())) for shard, parcel in parcels)
-        found = (
-            spans
-            for shard, own in groupby(parcels, key=itemgetter(0))
-            for spans in _search_shard(shard, map(itemgetter(1), own), search)
-        )
-        for parts in _bundles(found, lambda spans: len(spans.start), _SPANS_PER_BATCH):
+        reuse_freed_memory()
+        found = (spans for route in parcels.by_route(batches) for spans in _search_shard(*route, search))
+        for parts in bundles(found, lambda spans: len(spans.start), _SPANS_PER_BATCH):
             yield _by_document(Spans(*map(np.concatenate, zip(*parts))))
 
-    sent = corpus.select("rank", "variant", "text").mapInArrow(send, "shard bigint, parcel binary")
-    received = sent.repartition(shuffle_tasks(corpus.sparkSession), "shard").sortWithinPartitions("shard")
+    sent = corpus.select("rank", "variant", "text").mapInArrow(send, parcels.SCHEMA)
+    received = parcels.delivered(sent, widths, shards, tasks)
     return received.mapInArrow(index, "rank bigint, variant bigint, edges array<int>")
 
 
-def _fragments(
-    rows: pa.RecordBatch, texts: pa.StringArray, search: RepeatSearch, is_frequent: np.ndarray, shards: int, wave: int
-) -> pa.RecordBatch:
-    """The runs of windows with one minimizer whose shard belongs to `wave`."""
-    data, bounds = from_binary(texts)
+def _minimizers(data: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
+    """The lowest gram hash in the window at each position."""
     lowest = _gram_hashes(data)
-    lowest |= is_frequent[lowest % len(is_frequent)].astype(np.uint32) << 31
-    covered, grams = 1, search.window - 11
+    lowest |= frequent.take(lowest & len(frequent) - 1).astype(np.uint32) << 31
+    covered, grams = 1, window - _GRAM_BYTES + 1
     while covered < grams:
         shift = min(covered, grams - covered)
         lowest, covered = np.minimum(lowest[:-shift], lowest[shift:]), covered + shift
+    return lowest
 
+
+def _fragments(
+    rows: pa.RecordBatch, texts: pa.StringArray, search: RepeatSearch, frequent: np.ndarray, shards: int, wave: int
+) -> parcels.Addressed:
+    """The runs of windows with one minimizer, if that belongs to `wave`."""
+    data, bounds = from_binary(texts)
+    lowest = _minimizers(data, search.window, frequent)
     windows_end = np.maximum(bounds[1:] - search.window + 1, bounds[:-1])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[run_bounds(lowest)] = is_cut[bounds] = is_cut[windows_end] = True
     cuts = np.flatnonzero(is_cut)
-    row = np.searchsorted(bounds, cuts[:-1], side="right") - 1
+    row = owners_of(np.searchsorted(cuts, bounds))
     runs = np.flatnonzero(cuts[:-1] < windows_end[row])
-    shard = (mixed(lowest[cuts[runs]].astype(np.uint64)) % shards).astype(np.int64)
-    runs, shard = runs[shard % search.waves == wave], shard[shard % search.waves == wave]
-
-    row, start, sizes = row[runs], cuts[runs], np.diff(cuts)[runs] + search.window - 1
-    return pa.record_batch(
-        {
-            "shard": shard,
-            "rank": rows["rank"].take(row),
-            "variant": rows["variant"].take(row),
-            "start": start - bounds[row],
-            "data": as_binary(data[ranges(start, sizes)], bounds_of(sizes)),
-        }
-    )
-
-
-def _parcels(fragments: pa.RecordBatch, shards: int) -> pa.RecordBatch:
-    """One compressed parcel per shard.
-
-    A fragment that an earlier document of the same bundle has too is a repeat for certain. It is sent without its
-    bytes under a negative shard number, so a passage that countless documents share reaches its shard once per bundle.
-    """
-    shard, rank, variant, start = (fragments[name].to_numpy() for name in ("shard", "rank", "variant", "start"))
-    sizes = np.diff(from_binary(fragments["data"])[1])
-    content = fragments["data"].dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(content), _LAST_ID)
-    np.minimum.at(earliest, content, rank)
-    shard = np.where(rank > earliest[content], -1 - rank % shards, shard)
-
-    order, compress = np.argsort(shard, kind="stable"), zstandard.ZstdCompressor(level=1).compress
-    runs, parcels = run_bounds(shard[order]), []
-    for first, last in pairwise(runs.tolist()):
-        own = order[first:last]
-        numbers = np.stack([np.diff(rank[own], prepend=0), variant[own], start[own], sizes[own]])
-        # Bytes of equal weight are put side by side, where their many zeros compress to nothing.
-        head = compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
-        body = compress(from_binary(fragments["data"].take(own))[0] if shard[own[0]] >= 0 else b"")
-        parcels.append(len(head).to_bytes(4, "little") + head + body)
-    return pa.record_batch({"shard": shard[order[runs[:-1]]], "parcel": pa.array(parcels, pa.binary())})
-
-
-def _unpack(parcel: bytes) -> Fragments:
-    body = 4 + int.from_bytes(parcel[:4], "little")
-    head, data = (np.frombuffer(zstandard.decompress(part), np.uint8) for part in (parcel[4:body], parcel[body:]))
-    rank_steps, variant, start, sizes = head.reshape(8, -1).T.copy().view(np.int64).reshape(4, -1)
-    return Fragments(Spans(np.cumsum(rank_steps), variant, start, start + sizes), data)
-
-
-def _search_shard(shard: int, parcels: Iterator[Fragments], search: RepeatSearch) -> Iterator[Spans]:
-    if shard < 0:
-        return (parcel.spans for parcel in parcels)
-    batches = _bundles(parcels, lambda parcel: len(parcel.data), search.batch_bytes)
-    return repeated_spans(map(Fragments.joined, batches), search.window)
+    its_wave, shard = np.divmod(mixed(lowest[cuts[runs]].astype(np.uint64)) % (shards * search.waves), shards)
+    runs, shard = runs[its_wave == wave], shard[its_wave == wave].astype(np.int64)
 
+    row, sizes = row[runs], np.diff(cuts)[runs] + search.window - 1
+    start = cuts[runs] - bounds[row]
+    spans = Spans(rows["rank"].to_numpy()[row], rows["variant"].to_numpy()[row], start, start + sizes)
+    return parcels.Addressed(shard, Fragments(spans, data.take(ranges(cuts[runs], sizes))))
 
-def _bundles(items: Iterable, weigh, limit: int) -> Iterator[list]:
-    """Consecutive items in lists, each of which ends as soon as it weighs `limit`."""
-    bundle, weight = [], 0
-    for item in items:
-        bundle.append(item)
-        weight += weigh(item)
-        if weight >= limit:
-            yield bundle
-            bundle, weight = [], 0
-    if bundle:
-        yield bundle
+
+def _search_shard(route: int, received: Iterator[bytes], search: RepeatSearch) -> Iterator[Spans]:
+    arrivals = (parcels.unpacked(parcel).fragments for parcel in received)
+    if route < 0:
+        return (fragments.spans for fragments in arrivals)
+    batches = bundles(arrivals, lambda fragments: len(fragments.data), search.batch_bytes)
+    return repeated_spans(map(Fragments.joined, batches), search.window)
 
 
 def _by_document(spans: Spans) -> pa.RecordBatch:

@@ -12,8 +12,6 @@ import numpy as np
 
 from sparkprep.llm.arrays import bounds_of, ranges, run_bounds
 
-_RADIX_BYTES = 15
-
 
 class Spans(NamedTuple):
     """Byte ranges in documents. `end` is exclusive."""
@@ -47,22 +45,24 @@ class Level(NamedTuple):
 def repeated_spans(batches: Iterable[Fragments], window: int) -> Iterator[Spans]:
     """The bytes covered by the windows that also occur in a document with a smaller id, in whichever batch.
 
-    Each batch gets its own suffix array, which is merge-scanned against the levels. Two levels of equally many batches
-    become one, like the digits of a binary counter, so a suffix takes part in a logarithmic number of scans. When the
-    batches end, the levels that have not met yet are scanned against each other.
+    Each batch gets its own suffix array, which is merge-scanned against every level, the smallest first. Two levels of
+    equally many batches stay merged, like the digits of a binary counter, so the number of levels is logarithmic.
     """
     levels: list[Level] = []
     for batch in batches:
-        level, repeats = _scan(Level(batch, suffix_array(batch, window), 1), window)
+        newest, repeats = _scan(Level(batch, suffix_array(batch, window), 1), window)
         yield repeats
-        while levels and levels[-1].batches == level.batches:
-            level, repeats = _scan(_merged(levels.pop(), level, window), window)
+        larger = []
+        for level in levels:
+            both, repeats = _scan(_merged(level, newest, window), window)
             yield repeats
-        levels.append(level)
-    while len(levels) > 1:
-        level, repeats = _scan(_merged(levels.pop(), levels.pop(), window), window)
-        levels.append(level)
-        yield repeats
+            if level.batches == newest.batches:
+                newest = both
+            else:
+                border = len(level.fragments.data)
+                larger.append(level._replace(suffixes=both.suffixes[both.suffixes < border]))
+                newest = newest._replace(suffixes=both.suffixes[both.suffixes >= border] - border)
+        levels = [newest, *larger]
 
 
 def suffix_array(fragments: Fragments, window: int) -> np.ndarray:
@@ -72,26 +72,30 @@ def suffix_array(fragments: Fragments, window: int) -> np.ndarray:
     """
     sizes = fragments.spans.end - fragments.spans.start
     suffixes = ranges(bounds_of(sizes)[:-1], sizes - window + 1)
-    places, digits = np.arange(len(suffixes), dtype=np.uint64), _at_each_byte(fragments.data, ">u8")
-    step = 8 - -(-len(suffixes).bit_length() // 8)
-    place_mask = np.uint64((1 << 64 - 8 * step) - 1)
-
-    shifts = range(0, min(_RADIX_BYTES, window - 7), step)
-    for shift in reversed(shifts):
-        keys = digits[suffixes + shift] & ~place_mask | places
+    heads = _at_each_byte(fragments.data, "S16")[suffixes].view(">u8").astype(np.uint64).reshape(-1, 2)
+
+    # A digit and the place of its suffix share one integer, since sorting values is much faster than sorting indices.
+    place_bits = len(suffixes).bit_length()
+    shifts = range(0, 128, 64 - place_bits)
+    digits = [_bits_from(heads, shift) >> place_bits << place_bits for shift in shifts]
+    order = places = np.arange(len(suffixes))
+    for digit in reversed(digits):
+        keys = digit.take(order) | places.view(np.uint64)
         keys.sort()
-        suffixes = suffixes[(keys & place_mask).view(np.int64)]
+        order = order.take(keys.view(np.int64) & (1 << place_bits) - 1)
 
     tied = np.zeros(len(suffixes) + 1, bool)
-    tied[1:-1] = True
-    for shift in shifts:
-        digit = digits[suffixes + shift] & ~place_mask
-        tied[1:-1] &= digit[1:] == digit[:-1]
-    in_tie = np.flatnonzero(tied[:-1] | tied[1:])
+    tied[1:-1] = np.logical_and.reduce([np.diff(digit.take(order)) == 0 for digit in digits])
+    suffixes, in_tie = suffixes.take(order), np.flatnonzero(tied[:-1] | tied[1:])
     suffixes[in_tie] = _in_order(fragments.data, suffixes[in_tie], window)
     return suffixes
 
 
+def _bits_from(heads: np.ndarray, shift: int) -> np.ndarray:
+    """The 64 bits from `shift` on of pairs of a high and a low integer."""
+    return heads[:, 0] << shift | heads[:, 1] >> 64 - shift if shift < 64 else heads[:, 1] << shift - 64
+
+
 def _at_each_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view with one overlapping value for each position of `data` at which a whole one starts."""
     return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=(1,))

@@ -15,7 +15,7 @@ def whole(doc_id, data):
     return Fragments(Spans(*(np.array([value]) for value in (doc_id, 0, 0, len(data)))), np.frombuffer(data, np.uint8))
 
 
-@pytest.mark.parametrize("window, size", [(12, 12), (12, 200), (50, 3_000), (50, 70_000)])
+@pytest.mark.parametrize("window, size", [(16, 16), (16, 200), (50, 3_000), (50, 70_000)])
 def test_suffixes_are_in_the_order_of_their_bytes(window, size):
     data = bytes(random.Random(size).choices(b"\0a\xff", [20, 1, 1], k=size))
     starts = suffix_array(whole(1, data), window).tolist()
@@ -31,12 +31,12 @@ def test_batches_meet_in_any_order_and_levels_merge_like_a_counter(monkeypatch):
         return merged(first, second, window)
 
     monkeypatch.setattr(suffix_index, "_merged", noting)
-    texts = {doc_id: "".join(chance.choices("ab", k=300)) for doc_id in chance.sample(range(7), 7)}
-    reports = repeated_spans((whole(doc_id, text.encode()) for doc_id, text in texts.items()), 14)
+    texts = {doc_id: "".join(chance.choices("ab", k=900)) for doc_id in chance.sample(range(7), 7)}
+    reports = repeated_spans((whole(doc_id, text.encode()) for doc_id, text in texts.items()), 17)
     found = {(no, at) for spans in reports for no, _, start, end in zip(*spans) for at in range(start, end)}
-    expected = brute_force.repeats(texts, 14)
+    expected = brute_force.repeats(texts, 17)
     assert found == {(no, at) for no, _, spans, _ in expected for span in spans for at in range(*span)}
-    assert merges == [(1, 1), (1, 1), (2, 2), (1, 1), (1, 2), (3, 4)]
+    assert merges == [(1, 1), (2, 1), (1, 1), (2, 2), (4, 1), (1, 1), (4, 2), (2, 1), (4, 1)]
 
 
 def test_a_repeat_counts_from_fifty_bytes_and_only_after_a_smaller_id(spark):
@@ -48,7 +48,7 @@ def test_a_repeat_counts_from_fifty_bytes_and_only_after_a_smaller_id(spark):
     assert_rows(found, [(5, 52, [(1, 51)], b"<>"), (10, 100, [(0, 100)], b""), *untouched])
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(23, shard_bytes=3_000, batch_bytes=500, waves=3)])
+@pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(23, 1_500, batch_bytes=500, waves=3, fan_out=3)])
 def test_shards_waves_and_frequent_passages_do_not_change_the_result(spark, search):
     chance = random.Random(2)
     pool, line = prose(chance, 600), prose(chance, 12)
