@@ -3,7 +3,8 @@
 Every window of the corpus is sent to the shard named by its minimizer, the short gram in it with the lowest hash
 (Roberts and others, 2004). Equal windows therefore meet in one shard, and neighbouring windows mostly travel
 together as one fragment. Each shard indexes its fragments batch by batch in a logarithmic family of suffix arrays,
-and the repeats that it finds go back to their documents as byte ranges.
+and the repeats that it finds go back to their documents as byte ranges. A shard that turns out too large is not
+indexed: its fragments are dealt anew by longer minimizers.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,20 +36,26 @@ from sparkprep.llm.arrays import (
 from sparkprep.llm.documents import keyed
 from sparkprep.llm.suffix_index import Fragments, Spans, repeated_spans
 from sparkprep.llm.texts import row_chunks
+from sparkprep.operators.filters import filter_rows
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import shuffle_tasks
 from sparkprep.session import shuffles_removed
 from sparkprep.workspace import materialize
 
 _LAST_ID = 2**63 - 1
-_GRAM_BYTES = 12
+_FIRST_GRAM_BYTES = 12
 _CHUNK_BYTES = 1 << 17
-_SPANS_PER_BATCH = 1 << 19
+_SCANS_PER_BATCH = 32
 _MAX_SHARDS_PER_TASK = 64
+# A shard is dealt anew if its compressed fragments are this many times `shard_bytes`; two is usual.
+_OVERFLOW_FACTOR = 6
 _MAX_FREQUENT_GRAMS = 1 << 20
 # A gram is frequent from this many sightings in the sample.
 _SIGHTINGS = 4
 
+# A row holds the ranges to remove from a document, as start, end, start, end and so on, or a fragment to deal anew.
+_OUTCOME = "rank bigint, variant bigint, edges array<int>, start bigint, text binary"
+
 
 @dataclass(frozen=True)
 class RepeatSearch:
@@ -68,6 +77,19 @@ class RepeatSearch:
         if self.window < 16:
             raise ValueError("a window has at least 16 bytes")
 
+    @property
+    def gram_sizes(self) -> list[int]:
+        """The lengths of the minimizers in each deal, in whole 32-bit words."""
+        return sorted({max(self.window * thirds // 12 * 4, _FIRST_GRAM_BYTES) for thirds in (0, 2, 3)})
+
+
+class _Deal(NamedTuple):
+    """How `size` bytes of text are dealt to shards: by grams of `gram` bytes, the `frequent` ones ranked last."""
+
+    size: int
+    gram: int
+    frequent: np.ndarray
+
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Remove each byte covered by a window of UTF-8 bytes that also starts in a document with a smaller id.
@@ -80,10 +102,16 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     rank = F.coalesce("doc.doc_id", F.lit(_LAST_ID)).alias("rank")
     corpus = keyed(docs).select("doc.doc_id", rank, "doc.variant", "text")
-    size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = _frequent_grams(corpus, search)
-    with shuffles_removed(docs.sparkSession):
-        found = [materialize(_repeats(corpus, size, search, frequent, wave), "repeats") for wave in range(search.waves)]
+    found, undecided = [], corpus.select("rank", "variant", F.lit(0).cast("bigint").alias("start"), "text")
+    for gram in search.gram_sizes:
+        size = undecided.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        if found and not size:
+            break
+        deal = _Deal(size, gram, _frequent_grams(undecided, gram, search))
+        with shuffles_removed(docs.sparkSession):
+            waves = [materialize(_repeats(undecided, deal, search, wave), "repeats") for wave in range(search.waves)]
+        decided, undecided = filter_rows(union_by_name(waves), "edges IS NOT NULL")
+        found.append(decided)
 
     # A document has fewer ranges than bytes, which bounds this list.
     gathered = union_by_name(found).repartition("rank", "variant").groupBy("rank", "variant")
@@ -92,17 +120,17 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     return marked.select("doc_id", "text", "edges").mapInArrow(_cut_out, schema)
 
 
-def _gram_hashes(data: np.ndarray, step: int = 1) -> np.ndarray:
-    """A 31-bit hash of the gram at every `step`-th position."""
-    hashes = np.zeros(len(range(0, len(data) - _GRAM_BYTES + 1, step)), np.uint32)
-    for shift in range(0, _GRAM_BYTES, 4) if len(hashes) else ():
+def _gram_hashes(data: np.ndarray, gram: int, step: int = 1) -> np.ndarray:
+    """A 31-bit hash of the `gram` bytes at every `step`-th position."""
+    hashes = np.zeros(len(range(0, len(data) - gram + 1, step)), np.uint32)
+    for shift in range(0, gram, 4) if len(hashes) else ():
         hashes += np.ndarray(len(hashes), "<u4", data, shift, (step,))
         hashes *= np.uint32(0x9E3779B1)
         hashes ^= hashes >> 15
     return hashes >> 1
 
 
-def _frequent_grams(corpus: DataFrame, search: RepeatSearch) -> np.ndarray:
+def _frequent_grams(corpus: DataFrame, gram: int, search: RepeatSearch) -> np.ndarray:
     """By their low hash bits, whether grams could fill an eighth of a shard, were they minimizers.
 
     Such grams are ranked last. The windows around a common phrase are then spread by their rarer parts.
@@ -111,7 +139,7 @@ def _frequent_grams(corpus: DataFrame, search: RepeatSearch) -> np.ndarray:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in row_chunks(batches):
-            grams = _gram_hashes(from_binary(texts)[0], step)
+            grams = _gram_hashes(from_binary(texts)[0], gram, step)
             yield pa.record_batch({"gram": grams.astype(np.int32)})
 
     counts = corpus.select("text").mapInArrow(sample, "gram int").groupBy("gram").count()
@@ -122,34 +150,42 @@ def _frequent_grams(corpus: DataFrame, search: RepeatSearch) -> np.ndarray:
     return frequent
 
 
-def _repeats(corpus: DataFrame, size: int, search: RepeatSearch, frequent: np.ndarray, wave: int) -> DataFrame:
-    """The ranges that the shards of one wave remove from a document, as `edges`: start, end, start, end and so on."""
-    needed = size // (search.shard_bytes * search.waves) + 1
-    busy = min(shuffle_tasks(corpus.sparkSession), size // _CHUNK_BYTES + 1)
+def _repeats(texts: DataFrame, deal: _Deal, search: RepeatSearch, wave: int) -> DataFrame:
+    """The `_OUTCOME` of the shards of one wave."""
+    needed = deal.size // (search.shard_bytes * search.waves) + 1
+    busy = min(shuffle_tasks(texts.sparkSession), deal.size // _CHUNK_BYTES + 1)
     tasks = max(busy, math.ceil(needed / _MAX_SHARDS_PER_TASK))
     shards = math.ceil(needed / tasks) * tasks
     widths = parcels.route_widths(shards, search.fan_out)
+    limit = _OVERFLOW_FACTOR * search.shard_bytes if deal.gram < search.gram_sizes[-1] else math.inf
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = row_chunks(batches, _CHUNK_BYTES)
-        return parcels.packed((_fragments(*chunk, search, frequent, shards, wave) for chunk in chunks), widths[0])
+        return parcels.packed((_fragments(*chunk, search, deal, shards, wave) for chunk in chunks), widths[0])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reuse_freed_memory()
-        found = (spans for route in parcels.by_route(batches) for spans in _search_shard(*route, search))
-        for parts in bundles(found, lambda spans: len(spans.start), _SPANS_PER_BATCH):
-            yield _by_document(Spans(*map(np.concatenate, zip(*parts))))
-
-    sent = corpus.select("rank", "variant", "text").mapInArrow(send, parcels.SCHEMA)
-    received = parcels.delivered(sent, widths, shards, tasks)
-    return received.mapInArrow(index, "rank bigint, variant bigint, edges array<int>")
-
-
-def _minimizers(data: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
+        found = []
+        for outcome in (part for route in parcels.by_route(batches) for part in _search_shard(*route, search, limit)):
+            if isinstance(outcome, Fragments):
+                yield _as_texts(outcome)
+                continue
+            found.append(outcome)
+            if len(found) == _SCANS_PER_BATCH:
+                yield _by_document(found)
+                found = []
+        if found:
+            yield _by_document(found)
+
+    sent = texts.select("rank", "variant", "start", "text").mapInArrow(send, parcels.SCHEMA)
+    return parcels.delivered(sent, widths, shards, tasks).mapInArrow(index, _OUTCOME)
+
+
+def _minimizers(data: np.ndarray, window: int, deal: _Deal) -> np.ndarray:
     """The lowest gram hash in the window at each position."""
-    lowest = _gram_hashes(data)
-    lowest |= frequent.take(lowest & len(frequent) - 1).astype(np.uint32) << 31
-    covered, grams = 1, window - _GRAM_BYTES + 1
+    lowest = _gram_hashes(data, deal.gram)
+    lowest |= deal.frequent.take(lowest & len(deal.frequent) - 1).astype(np.uint32) << 31
+    covered, grams = 1, window - deal.gram + 1
     while covered < grams:
         shift = min(covered, grams - covered)
         lowest, covered = np.minimum(lowest[:-shift], lowest[shift:]), covered + shift
@@ -157,11 +193,11 @@ def _minimizers(data: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarr
 
 
 def _fragments(
-    rows: pa.RecordBatch, texts: pa.StringArray, search: RepeatSearch, frequent: np.ndarray, shards: int, wave: int
+    rows: pa.RecordBatch, texts: pa.Array, search: RepeatSearch, deal: _Deal, shards: int, wave: int
 ) -> parcels.Addressed:
     """The runs of windows with one minimizer, if that belongs to `wave`."""
     data, bounds = from_binary(texts)
-    lowest = _minimizers(data, search.window, frequent)
+    lowest = _minimizers(data, search.window, deal)
     windows_end = np.maximum(bounds[1:] - search.window + 1, bounds[:-1])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[run_bounds(lowest)] = is_cut[bounds] = is_cut[windows_end] = True
@@ -172,25 +208,39 @@ def _fragments(
     runs, shard = runs[its_wave == wave], shard[its_wave == wave].astype(np.int64)
 
     row, sizes = row[runs], np.diff(cuts)[runs] + search.window - 1
-    start = cuts[runs] - bounds[row]
+    start = rows["start"].to_numpy()[row] + cuts[runs] - bounds[row]
     spans = Spans(rows["rank"].to_numpy()[row], rows["variant"].to_numpy()[row], start, start + sizes)
     return parcels.Addressed(shard, Fragments(spans, data.take(ranges(cuts[runs], sizes))))
 
 
-def _search_shard(route: int, received: Iterator[bytes], search: RepeatSearch) -> Iterator[Spans]:
-    arrivals = (parcels.unpacked(parcel).fragments for parcel in received)
+def _search_shard(route: int, mail: Iterator[bytes], search: RepeatSearch, limit: float) -> Iterator[Spans | Fragments]:
+    """The repeats in a shard or, if its parcels have more than `limit` bytes, all its fragments."""
     if route < 0:
-        return (fragments.spans for fragments in arrivals)
+        return (parcels.unpacked(parcel).fragments.spans for parcel in mail)
+    first = next(bundles(mail, len, limit))
+    arrivals = (parcels.unpacked(parcel).fragments for parcel in chain(first, mail))
+    if sum(map(len, first)) >= limit:
+        return arrivals
     batches = bundles(arrivals, lambda fragments: len(fragments.data), search.batch_bytes)
     return repeated_spans(map(Fragments.joined, batches), search.window)
 
 
-def _by_document(spans: Spans) -> pa.RecordBatch:
+def _by_document(found: list[Spans]) -> pa.RecordBatch:
+    spans = Spans(*map(np.concatenate, zip(*found)))
     order = np.lexsort((spans.variant, spans.doc_id))
-    rank, variant = spans.doc_id[order], spans.variant[order]
-    runs = run_bounds(rank, variant)
-    edges = np.stack([spans.start[order], spans.end[order]], axis=1).astype(np.int32).ravel()
-    return pa.record_batch({"rank": rank[runs[:-1]], "variant": variant[runs[:-1]], "edges": as_lists(edges, 2 * runs)})
+    runs = run_bounds(spans.doc_id[order], spans.variant[order])
+    edges = as_lists(np.stack([spans.start[order], spans.end[order]], axis=1).astype(np.int32).ravel(), 2 * runs)
+    return _outcome(Spans(*(values[order[runs[:-1]]] for values in spans)), edges, pa.nulls(len(edges), pa.binary()))
+
+
+def _as_texts(fragments: Fragments) -> pa.RecordBatch:
+    texts = as_binary(fragments.data, bounds_of(fragments.spans.end - fragments.spans.start))
+    return _outcome(fragments.spans, pa.nulls(len(texts), pa.list_(pa.int32())), texts)
+
+
+def _outcome(spans: Spans, edges: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    names = ["rank", "variant", "edges", "start", "text"]
+    return pa.record_batch([spans.doc_id, spans.variant, edges, spans.start, texts], names)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

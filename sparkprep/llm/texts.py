@@ -73,8 +73,9 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.StringArray]]:
     """Runs of whole texts of about `size` bytes, each with its place in `texts`. Null becomes empty."""
     reuse_freed_memory()
+    kind = pa.string() if pa.types.is_large_string(texts.type) else texts.type
     for rows in slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, size):
-        yield rows, texts[rows].fill_null("").cast(pa.string())
+        yield rows, texts[rows].fill_null("").cast(kind)
 
 
 def row_chunks(

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from sparkprep.llm import suffix_index
+from sparkprep.llm import substring_dedup, suffix_index
 from sparkprep.llm.substring_dedup import RepeatSearch, remove_repeats
 from sparkprep.llm.suffix_index import Fragments, Spans, repeated_spans, suffix_array
 from tests.llm import brute_force
@@ -58,6 +58,17 @@ def test_shards_waves_and_frequent_passages_do_not_change_the_result(spark, sear
     assert_rows(remove_repeats(corpus(spark, rows.items()), search), brute_force.repeats(rows, search.window))
 
 
+def test_shards_that_a_common_phrase_overfills_are_dealt_anew(spark, monkeypatch):
+    chance, deals = random.Random(3), []
+    monkeypatch.setattr(substring_dedup, "_frequent_grams", lambda _, gram, __: deals.append(gram) or np.zeros(1, bool))
+    phrase = prose(chance, 9)[:26]
+    texts = {no: f"{prose(chance, 5)}{phrase}{prose(chance, 5)}" for no in range(2_000)}
+    texts |= {no + 2_000: texts[no][3:] for no in range(0, 2_000, 7)}
+    found = remove_repeats(corpus(spark, texts.items()), RepeatSearch(shard_bytes=2_000))
+    assert_rows(found, brute_force.repeats(texts))
+    assert deals == [12, 32]
+
+
 def test_odd_texts(spark):
     texts = dict(enumerate([*odd_texts(100_000), *odd_texts(100_000), "é" + "y" * 50, "©" + "y" * 50]))
     assert_rows(remove_repeats(with_clashing_columns(corpus(spark, texts.items()))), brute_force.repeats(texts))
