@@ -5,6 +5,8 @@ Lists of unequal length are kept as one flat array plus `bounds`: list `i` is `f
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -24,6 +26,13 @@ def reuse_freed_memory() -> None:
     np.empty(16 << 20, np.uint8)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and would stay as large as their largest."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
@@ -62,7 +71,7 @@ def slices_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def bundles(items: Iterable[Item], weigh: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
+def bundles(items: Iterable[Item], weigh: Callable[[Item], int], limit: float) -> Iterator[list[Item]]:
     """Consecutive items in lists, each of which ends as soon as it weighs `limit`."""
     bundle, weight = [], 0
     for item in items:

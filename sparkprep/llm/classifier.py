@@ -44,10 +44,10 @@ def train_classifiers(
 ) -> dict[str, TextClassifier]:
     """Learn each of the 0/1 or boolean columns `names` of `labels`, which refers to documents by `doc_id`.
 
-    At most `max_examples` documents are used, picked by a hash of their id. Of their words, at most `max_markers` per
-    label are kept, those whose link with it is beyond chance. Null labels and wordless texts are skipped, and
-    conflicting labels of one id are decided by majority, a tie being positive. Without examples every text gets even
-    odds.
+    At most `max_examples` documents are used, picked by a hash of their id, and each label is trained by a task of its
+    own. Of their words, at most `max_markers` per label are kept, those whose link with it is beyond chance. Null
+    labels and wordless texts are skipped, and conflicting labels of one id are decided by majority, a tie being
+    positive. Without examples every text gets even odds.
     """
     verdicts = F.array(*(F.avg(column(name).cast("int")) >= 0.5 for name in names)).alias("verdicts")
     known = labels.groupBy("doc_id").agg(verdicts).join(docs.select("doc_id").distinct(), "doc_id")
@@ -61,17 +61,13 @@ def train_classifiers(
         return as_lists(style.ravel(), style_bounds), as_lists(words.vocabulary.take(words.ids), words.bounds)
 
     described = with_measures(examples, "style array<double>, words array<string>", lambda: as_columns)
-    sample = described.where("size(words) > 0").drop("text").toArrow().sort_by("doc_id")
-    return {name: _train(sample, place, max_markers) for place, name in enumerate(names)}
-
-
-def _train(sample: pa.Table, place: int, max_markers: int) -> TextClassifier:
-    verdicts = pc.list_element(sample["verdicts"], place)
-    labelled, positive = sample.filter(verdicts.is_valid()), verdicts.drop_null().to_numpy()
-    style = from_lists(labelled["style"])[0].reshape(-1, _STYLE_FEATURES)
-    markers, marked = _markers(labelled["words"].combine_chunks(), positive, max_markers)
-    base_rate = (positive.sum() + 1) / (len(positive) + 2)
-    return TextClassifier(markers, *_fit(style, marked, positive, base_rate), float(base_rate))
+    labelled = described.select("doc_id", "style", "words", F.posexplode("verdicts").alias("label", "positive"))
+    by_label = labelled.where("size(words) > 0 AND positive IS NOT NULL").groupBy("label")
+    schema = "label int, markers array<string>, weights array<double>, bias double, base_rate double"
+    classifiers = dict.fromkeys(names, TextClassifier(pa.array([], pa.string()), np.zeros(_STYLE_FEATURES), 0.0, 0.5))
+    for label, markers, weights, *rest in by_label.applyInArrow(lambda own: _train(own, max_markers), schema).collect():
+        classifiers[names[label]] = TextClassifier(pa.array(markers, pa.string()), np.array(weights), *rest)
+    return classifiers
 
 
 def describe(texts: pa.StringArray) -> tuple[np.ndarray, Words]:
@@ -100,6 +96,16 @@ def describe(texts: pa.StringArray) -> tuple[np.ndarray, Words]:
     return np.column_stack([np.sqrt(shares), *features]), Words(words.vocabulary, distinct & 0xFFFFFFFF, firsts)
 
 
+def _train(examples: pa.Table, max_markers: int) -> pa.Table:
+    examples = examples.sort_by("doc_id")
+    positive, style = examples["positive"].to_numpy(), from_lists(examples["style"])[0].reshape(-1, _STYLE_FEATURES)
+    markers, marked = _markers(examples["words"].combine_chunks(), positive, max_markers)
+    base_rate = (positive.sum() + 1) / (len(positive) + 2)
+    weights, bias = _fit(style, marked, positive, base_rate)
+    learned = {"markers": as_lists(markers, np.array([0, len(markers)])), "weights": [weights], "bias": [bias]}
+    return pa.table({"label": examples["label"][:1], **learned, "base_rate": [base_rate]})
+
+
 def _markers(words: pa.ListArray, positive: np.ndarray, limit: int) -> tuple[pa.StringArray, np.ndarray]:
     """The words whose G statistic exceeds what the best of so many reaches by chance, and which texts have them."""
     encoded, rows = words.flatten().dictionary_encode(), pc.list_parent_indices(words).to_numpy()
@@ -122,8 +128,6 @@ def _markers(words: pa.ListArray, positive: np.ndarray, limit: int) -> tuple[pa.
 def _fit(style: np.ndarray, marked: np.ndarray, positive: np.ndarray, base_rate: float) -> tuple[np.ndarray, float]:
     """Ridge logistic regression by damped Newton steps. The bias is drawn toward the base rate."""
     prior = math.log(base_rate / (1 - base_rate))
-    if not len(positive):
-        return np.zeros(_STYLE_FEATURES), prior
     centre, scale = style.mean(axis=0), np.maximum(style.std(axis=0), 0.02)
     inputs = np.column_stack([(style - centre) / scale, marked, np.ones(len(style))])
 

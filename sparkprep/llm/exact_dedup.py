@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, owners_of, ranges
 from sparkprep.llm.documents import KEY_TYPE, keyed, rows_without
-from sparkprep.llm.texts import row_chunks
+from sparkprep.llm.texts import map_batches, row_chunks
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.sources.inline import literal_table
@@ -78,7 +78,7 @@ def _blocks(corpus: DataFrame, fold_case: bool, block_bytes: int) -> DataFrame:
                 }
             )
 
-    return corpus.select("doc", "text").mapInArrow(cut, f"{_PARTS}, value binary")
+    return map_batches(corpus.select("doc", "text"), cut, f"{_PARTS}, value binary")
 
 
 def _identities(values: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _name_values(values: DataFrame, level: int) -> DataFrame:
             yield from (first, last)
 
     in_order = values.select("doc", "place", "parts", "value").orderBy("value", "doc.doc_id", "doc.variant", "place")
-    stored = materialize(in_order.mapInArrow(name_runs, f"{_PARTS}, value binary, name bigint"), "names")
+    stored = materialize(map_batches(in_order, name_runs, f"{_PARTS}, value binary, name bigint"), "names")
 
     # Two names per shuffle partition bound both this list and its broadcast.
     edges = stored.where("value IS NOT NULL").groupBy("value").agg(F.collect_set("name").alias("names"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from itertools import combinations
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrays import as_lists, bounds_of, from_binary, from_lists, owners_of, ranges, run_bounds, sums_of
-from sparkprep.llm.texts import plain, with_measures
+from sparkprep.llm.arrays import bounds_of, from_binary, owners_of, ranges, run_bounds, sums_of
+from sparkprep.llm.texts import plain, row_chunks, with_measures
+from sparkprep.session import prefer_small_arrow_batches
 from sparkprep.sources.inline import literal_table, small_table
 
 UNDETERMINED = "und"
@@ -113,6 +115,7 @@ def train_language_model(
     of its own, with `cost` weighing its errors. Labels that `families` does not list form one more family.
     """
     spark = docs.sparkSession
+    prefer_small_arrow_batches(spark)
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = small_table(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
@@ -133,19 +136,14 @@ def train_language_model(
         "contest int, lang string, sign int",
     )
 
-    def vector_columns(texts: pa.StringArray) -> tuple[pa.Array, pa.Array]:
-        features, values, bounds = _vectors(texts)
-        return as_lists(features, bounds), as_lists(values, bounds)
-
     def train(examples: pa.Table) -> pa.Table:
-        weights = _train_machine(examples.sort_by([("draw", "ascending"), ("sign", "ascending")]), cost)
+        weights = _train_machine(examples, cost)
         return pa.table({"contest": examples["contest"][:1], "weights": [weights.tobytes()]})
 
     sample = _sample(labelled, sizes, max(1, max_examples // max(1, sum(map(len, members.values())))))
     trained = (
-        with_measures(sample, "features array<int>, values array<float>", lambda: vector_columns)
-        .join(F.broadcast(entries), "lang")
-        .select("contest", "sign", "draw", "features", "values")
+        sample.join(F.broadcast(entries), "lang")
+        .select("contest", "sign", "draw", "text")
         .groupBy("contest")
         .applyInArrow(train, "contest int, weights binary")
     )
@@ -216,21 +214,28 @@ def _vectors(texts: pa.StringArray) -> _Vectors:
     return _Vectors((distinct % _FEATURES).astype(np.int32), values, bounds)
 
 
+def _examples(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The draw, sign, features and values of each text."""
+    for rows, texts in row_chunks([batch]):
+        features, values, bounds = _vectors(texts)
+        vectors = (np.split(flat, bounds[1:-1]) for flat in (features.astype(np.uint16), values))
+        yield from zip(rows["draw"].to_pylist(), rows["sign"].to_pylist(), *vectors)
+
+
 def _train_machine(examples: pa.Table, cost: float) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh and others, 2008)."""
-    (features, bounds), (values, _) = from_lists(examples["features"]), from_lists(examples["values"])
-    signs = examples["sign"].to_pylist()
-    weights, duals, ridge = np.zeros(_FEATURES, np.float32), [0.0] * len(signs), 0.5 / cost
+    rows = sorted((row for batch in examples.to_batches() for row in _examples(batch)), key=itemgetter(0, 1))
+    weights, duals, ridge = np.zeros(_FEATURES, np.float32), [0.0] * len(rows), 0.5 / cost
     shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
-        for row in shuffler.permutation(len(signs)).tolist():
-            own = slice(bounds[row], bounds[row + 1])
-            gradient = signs[row] * float(weights.take(features[own]) @ values[own]) - 1 + ridge * duals[row]
+        for row in shuffler.permutation(len(rows)).tolist():
+            _, sign, features, values = rows[row]
+            gradient = sign * float(weights.take(features) @ values) - 1 + ridge * duals[row]
             step = max(-duals[row], -gradient / (1 + ridge))
             if step:
                 duals[row] += step
-                weights[features[own]] += step * signs[row] * values[own]
+                weights[features] += step * sign * values
                 largest_step = max(largest_step, abs(step))
         if largest_step < 0.02:
             break

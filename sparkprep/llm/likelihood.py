@@ -3,7 +3,7 @@
 Every word is masked in turn and predicted from the words on both sides. As in class-based language models (Goodman,
 2001), its probability is that of its class, from a window network, times its share of that class, from exact counts
 over the corpus. The most frequent words are classes of their own, and the others are classed by their ending. A
-word outside the vocabulary is spelled out byte by byte, so that every possible word has a probability.
+word outside the vocabulary is spelled out by byte bigrams, so that every possible word has a probability.
 """
 
 from __future__ import annotations
@@ -18,16 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrays import from_binary, owners_of, sums_of
-from sparkprep.llm.texts import Measure, row_chunks, split_words, with_measures
+from sparkprep.llm.arrays import from_binary, owners_of, places_in, sums_of
+from sparkprep.llm.texts import Measure, map_batches, row_chunks, split_words, with_measures
 from sparkprep.llm.window_network import NetworkShape, WindowNetwork
 from sparkprep.workspace import staged
 
 _ENDING_LENGTH = 2
 _WORDS_PER_STEP = 2048
 _COUNTING_CHUNK_BYTES = 8 << 20
-# The first rounds of an epoch are short, so that the tasks agree on the roles of the hidden units early.
-_ROUND_BOUNDS = (0, 1, 4, 16)
+# The first phases of an epoch are short, so that the tasks agree on the roles of the hidden units early.
+_PHASE_BOUNDS = (0, 1, 4, 16)
 
 
 class Vocabulary(NamedTuple):
@@ -45,8 +45,8 @@ class Vocabulary(NamedTuple):
     byte_log_shares: np.ndarray
 
     def classify(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank, which is the size of the vocabulary if it is not listed, and its class."""
-        rank = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        """Each distinct word's rank, which is the size of the vocabulary if it is not listed, and its class."""
+        rank = places_in(words, self.words)
         by_ending = self.ending_classes(pc.utf8_slice_codeunits(words, -_ENDING_LENGTH))
         return rank, np.where(rank < self.own_classes, rank, by_ending)
 
@@ -54,9 +54,9 @@ class Vocabulary(NamedTuple):
         return self.own_classes + pc.index_in(endings, self.endings).fill_null(len(self.endings)).to_numpy()
 
     def log_shares(self, words: pa.StringArray, rank: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each word within its class. A space ends a spelling."""
-        data, bounds = from_binary(words)
-        spelling = sums_of(self.byte_log_shares[data], bounds) + self.byte_log_shares[ord(" ")]
+        """The log-probability of each word within its class."""
+        pairs, bounds = _byte_pairs(words)
+        spelling = sums_of(self.byte_log_shares[pairs], bounds)
         log_counts, listed = np.log(self.unlisted_counts[classes]) + spelling, rank < len(self.words)
         log_counts[listed] = np.log(self.word_counts[rank[listed]])
         return log_counts - np.log(self.class_counts[classes])
@@ -113,7 +113,7 @@ def train_masked_model(
 ) -> MaskedModel:
     """Count all words of all texts, then train the network on every one of them, `epochs` times.
 
-    Words are cut at ASCII white space and keep their case and punctuation. Each round of an epoch takes its own share
+    Words are cut at ASCII white space and keep their case and punctuation. Each phase of an epoch takes its own share
     of the texts. Every task trains a copy of the network on its part, and Spark averages the copies by the words
     that they saw (McMahan and others, 2017). The weights thus depend a little on the partitioning. Null and empty
     texts add nothing, and without any word the model only knows how to spell.
@@ -123,9 +123,9 @@ def train_masked_model(
     shares = vocabulary.class_counts / vocabulary.class_counts.sum()
     model = MaskedModel(vocabulary, shape, WindowNetwork.untrained(shape, shares, seed).weights)
     for epoch in range(epochs):
-        lot = F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(_ROUND_BOUNDS[-1]))
-        for low, high in pairwise(_ROUND_BOUNDS):
-            model = _train_round(texts.where(lot.between(low, high - 1)), model, rate, seed)
+        lot = F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(_PHASE_BOUNDS[-1]))
+        for low, high in pairwise(_PHASE_BOUNDS):
+            model = _train_phase(texts.where(lot.between(low, high - 1)), model, rate, seed)
     return model
 
 
@@ -150,29 +150,38 @@ def _count_vocabulary(texts: DataFrame, size: int, classes: int) -> Vocabulary:
         return top["word"].combine_chunks().cast(pa.string()), top["n"].to_numpy()
 
     total = F.sum("n").alias("n")
-    with staged(texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(total)) as counts:
+    with staged(map_batches(texts, count, "word string, n bigint").groupBy("word").agg(total)) as counts:
         # A word seen once would be predicted by its own count alone. The length limit bounds the model's size.
-        words, word_counts = most_frequent(counts.where("n > 1 AND octet_length(word) <= 64"), size)
+        eligible = F.expr("n > 1 AND octet_length(word) <= 64")
+        octaves = counts.groupBy(F.floor(F.log2("n")).alias("octave")).agg(F.count_if(eligible), total).collect()
+        # Only the words that are about frequent enough are ranked, however many there are.
+        reaching = {own: sum(words for octave, words, _ in octaves if octave >= own) for own, _, _ in octaves}
+        least = max((octave for octave, words in reaching.items() if words >= size), default=0)
+        words, word_counts = most_frequent(counts.where(eligible & (F.log2("n") >= least)), size)
         own_classes = min(classes // 2, len(words))
         others = counts.where(~F.col("word").isin(words[:own_classes].to_pylist()))
         by_ending = others.groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("word")).agg(total)
         endings, ending_counts = most_frequent(by_ending, classes - own_classes - 1)
-        all_words = counts.agg(total).first()[0] or 0
 
     # Each class of an ending, and that of the rest, gets one more occurrence for the words never seen.
     seen = [*word_counts[:own_classes], *(ending_counts + 1)]
     class_counts = np.full(classes, 1e-9)
-    class_counts[: len(seen) + 1] = [*seen, all_words + len(endings) - sum(seen) + 1]
-    byte_counts = np.bincount(from_binary(words)[0], minlength=256) + 1.0
-    byte_counts[ord(" ")] += len(words)
-    byte_log_shares = np.log(byte_counts / byte_counts.sum())
+    class_counts[: len(seen) + 1] = [*seen, sum(octave.n for octave in octaves) + len(endings) - sum(seen) + 1]
+    pair_counts = np.bincount(_byte_pairs(words)[0], minlength=1 << 16).reshape(256, 256) + 0.1
+    byte_log_shares = np.log(pair_counts / pair_counts.sum(axis=1, keepdims=True)).ravel()
 
     vocabulary = Vocabulary(words, own_classes, endings, word_counts, class_counts, class_counts, byte_log_shares)
     listed_counts = np.bincount(vocabulary.classify(words)[1], word_counts, classes)
     return vocabulary._replace(unlisted_counts=np.maximum(class_counts - listed_counts, 1))
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -> MaskedModel:
+def _byte_pairs(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the words together with the one before it, and their bounds. A space stands between words."""
+    data, bounds = from_binary(pc.binary_join_element_wise(words, " ", ""))
+    return np.roll(data, 1).astype(np.intp) << 8 | data, bounds
+
+
+def _train_phase(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -> MaskedModel:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, shuffler, seen = WindowNetwork(model.shape, model.weights), np.random.default_rng(seed), 0
         for _, chunk in row_chunks(batches):
@@ -181,12 +190,12 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -
             for start in range(0, len(order), _WORDS_PER_STEP):
                 step = order[start : start + _WORDS_PER_STEP]
                 # The rate falls as a task sees more words, so that its last weights are not those of a noisy step.
-                network.learn(windows[step], classes[step], rate / (1 + (seen + start) / 1e6))
+                network.learn(windows.take(step, axis=0), classes[step], rate / (1 + (seen + start) / 1e6))
             seen += len(order)
         if seen:
             places, sums = np.arange(len(network.weights)), network.weights.astype(np.float64) * seen
             yield pa.record_batch({"place": places, "sum": sums, "seen": np.full(len(places), seen)})
 
-    copies = texts.mapInArrow(train, "place bigint, sum double, seen bigint")
+    copies = map_batches(texts, train, "place bigint, sum double, seen bigint")
     averaged = copies.groupBy("place").agg((F.sum("sum") / F.sum("seen")).alias("weight")).toArrow().sort_by("place")
     return model._replace(weights=averaged["weight"].to_numpy().astype(np.float32)) if len(averaged) else model

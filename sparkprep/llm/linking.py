@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.arrays import run_bounds
+from sparkprep.llm.texts import map_batches
 from sparkprep.operators.skew import shuffle_tasks, skew_safe_join
 from sparkprep.workspace import materialize
 
@@ -134,7 +135,7 @@ def _solve_tiles(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> D
 
     tiles = skew_safe_join(payloads, seats, ["node"]).repartition(shuffle_tasks(seats.sparkSession), *_TILE)
     schema = "group bigint, node bigint, pivot boolean, root bigint, anchor bigint"
-    return tiles.sortWithinPartitions(*_TILE, "node").mapInArrow(solve, schema)
+    return map_batches(tiles.sortWithinPartitions(*_TILE, "node"), solve, schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

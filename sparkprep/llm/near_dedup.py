@@ -23,7 +23,7 @@ from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, owners_of, r
 from sparkprep.llm.components import star_components
 from sparkprep.llm.documents import keyed, rows_without
 from sparkprep.llm.linking import link_groups
-from sparkprep.llm.texts import gram_hashes, row_chunks, split_words, with_measures
+from sparkprep.llm.texts import gram_hashes, map_batches, row_chunks, split_words, with_measures
 from sparkprep.operators.aggregate import summarize
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.workspace import materialize, scratch
@@ -203,7 +203,7 @@ def _loners(texts: DataFrame, method: MinHash) -> DataFrame:
     This takes texts that merely share a long passage out of a crowd, in linear time.
     """
 
-    def first_and_last_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outer_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in row_chunks(batches):
             hashes, bounds = method.shingle_hashes(chunk)
             order = np.argsort(hashes)
@@ -211,7 +211,7 @@ def _loners(texts: DataFrame, method: MinHash) -> DataFrame:
             lowest, highest = np.minimum.reduceat(nodes, firsts), np.maximum.reduceat(nodes, firsts)
             yield pa.record_batch({"shingle": hashes[order[firsts]].view(np.int64), "node": lowest, "last": highest})
 
-    owners = texts.select("node", "text").mapInArrow(first_and_last_owners, "shingle bigint, node bigint, last bigint")
+    owners = map_batches(texts.select("node", "text"), outer_owners, "shingle bigint, node bigint, last bigint")
     private = summarize(owners, ["shingle"], {"node": F.min("node"), "last": F.max("last")}).where("node = last")
     counted = private.groupBy("node").count().join(texts.select("node", "n_shingles"), "node")
     return counted.where(100 * F.col("count") > (100 - method.percent) * F.col("n_shingles")).select("node")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.arrays import as_lists, bounds_of, owners_of, ranges
-from sparkprep.llm.texts import row_chunks
+from sparkprep.llm.texts import map_batches, row_chunks
 from sparkprep.llm.tokenizing import new_encoder
 from sparkprep.operators.ordering import POSITION, number_rows
 from sparkprep.operators.skew import skew_safe_join
@@ -61,7 +61,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>, ids_crc32 bigint"
-    return texts.mapInArrow(cut, schema)
+    return map_batches(texts, cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

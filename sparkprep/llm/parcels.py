@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.llm.arrays import as_binary, bounds_of, bundles, from_binary, run_bounds
 from sparkprep.llm.suffix_index import Fragments, Spans
+from sparkprep.llm.texts import map_batches
 
 SCHEMA = "route bigint, parcel binary"
 
@@ -82,7 +83,7 @@ def delivered(parcels: DataFrame, widths: list[int], shards: int, tasks: int) ->
         return rows.repartitionById(tasks, partition.cast("int")).sortWithinPartitions("route")
 
     for width, narrower in pairwise(widths):
-        parcels = shuffled(parcels, width).mapInArrow(partial(_relay, width, narrower), SCHEMA)
+        parcels = map_batches(shuffled(parcels, width), partial(_relay, width, narrower), SCHEMA)
     return shuffled(parcels, 1)
 
 

@@ -35,7 +35,7 @@ from sparkprep.llm.arrays import (
 )
 from sparkprep.llm.documents import keyed
 from sparkprep.llm.suffix_index import Fragments, Spans, repeated_spans
-from sparkprep.llm.texts import row_chunks
+from sparkprep.llm.texts import map_batches, row_chunks
 from sparkprep.operators.filters import filter_rows
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import shuffle_tasks
@@ -117,7 +117,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     gathered = union_by_name(found).repartition("rank", "variant").groupBy("rank", "variant")
     marked = corpus.join(gathered.agg(F.flatten(F.collect_list("edges")).alias("edges")), ["rank", "variant"], "left")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return marked.select("doc_id", "text", "edges").mapInArrow(_cut_out, schema)
+    return map_batches(marked.select("doc_id", "text", "edges"), _cut_out, schema)
 
 
 def _gram_hashes(data: np.ndarray, gram: int, step: int = 1) -> np.ndarray:
@@ -142,7 +142,7 @@ def _frequent_grams(corpus: DataFrame, gram: int, search: RepeatSearch) -> np.nd
             grams = _gram_hashes(from_binary(texts)[0], gram, step)
             yield pa.record_batch({"gram": grams.astype(np.int32)})
 
-    counts = corpus.select("text").mapInArrow(sample, "gram int").groupBy("gram").count()
+    counts = map_batches(corpus.select("text"), sample, "gram int").groupBy("gram").count()
     top = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count")).limit(_MAX_FREQUENT_GRAMS)
     grams = top.toArrow()["gram"].to_numpy()
     frequent = np.zeros(16 << len(grams).bit_length(), bool)
@@ -177,8 +177,8 @@ def _repeats(texts: DataFrame, deal: _Deal, search: RepeatSearch, wave: int) ->
         if found:
             yield _by_document(found)
 
-    sent = texts.select("rank", "variant", "start", "text").mapInArrow(send, parcels.SCHEMA)
-    return parcels.delivered(sent, widths, shards, tasks).mapInArrow(index, _OUTCOME)
+    sent = map_batches(texts.select("rank", "variant", "start", "text"), send, parcels.SCHEMA)
+    return map_batches(parcels.delivered(sent, widths, shards, tasks), index, _OUTCOME)
 
 
 def _minimizers(data: np.ndarray, window: int, deal: _Deal) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, mixed, reuse_freed_memory, slices_of
+from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, mixed, release_memory, reuse_freed_memory, slices_of
+from sparkprep.session import prefer_small_arrow_batches
 
 CHUNK_BYTES = 1 << 20
 # Each row counts for at least this much, which bounds the rows in a chunk of empty texts.
@@ -87,12 +89,27 @@ def row_chunks(
             yield batch[rows], texts
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` in small batches, after which the worker gives back the memory that the task needed."""
+
+    @wraps(function)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    prefer_small_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def with_measures(docs: DataFrame, schema: str, new_measure: Callable[[], Measure]) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same name.
 
     Each task calls `new_measure` once for a function that gives one array per column for a chunk of texts. Only
     `text` passes through Python, so Spark still prunes the other columns.
     """
+    prefer_small_arrow_batches(docs.sparkSession)
     added = T.StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
@@ -102,6 +119,8 @@ def with_measures(docs: DataFrame, schema: str, new_measure: Callable[[], Measur
             for _, texts in text_chunks(batch):
                 values = [pa.array(array, field.type) for array, field in zip(measure(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(values, fields=fields)
+        del measure
+        release_memory()
 
     measured = F.arrow_udf(measure_all, added)(F.col("text").cast("string"))
     return docs.drop(*added.names).select("*", F.inline(F.array(measured)))

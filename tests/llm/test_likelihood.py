@@ -27,7 +27,8 @@ def model(spark):
 def log_probabilities(model, text):
     """Those of each word, from one pass of the network over each window, built by hand."""
     words, reach = pa.array(text.split(), pa.string()), model.shape.reach
-    rank, classes = model.vocabulary.classify(words)
+    distinct = words.dictionary_encode()
+    rank, classes = (values[distinct.indices] for values in model.vocabulary.classify(distinct.dictionary))
     embedded = min(model.shape.own_embeddings, len(model.vocabulary.words))
     edge = [model.shape.boundary] * reach
     ids = [*edge, *(r if r < embedded else model.shape.own_embeddings + c for r, c in zip(rank, classes)), *edge]

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from sparkprep.filesystem import path_part
+from sparkprep.session import prefer_small_arrow_batches
 from sparkprep.workspace import discard, materialize, scratch, shared_folder
 
 
@@ -56,3 +57,12 @@ def test_a_folder_of_someone_else_is_never_discarded(tmp_path):
 @pytest.mark.parametrize("location", ["/a/b c", "/a/x/../b c/", "file:/a/b c", "file:///a/b c", "s3a://bucket/a/b c/"])
 def test_path_part(location):
     assert path_part(location) == "/a/b c"
+
+
+def test_small_arrow_batches_never_override_a_chosen_size(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    untouched, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "1000")
+    for session in (untouched, tuned):
+        prefer_small_arrow_batches(session)
+    assert (untouched.conf.get(setting), tuned.conf.get(setting)) == ("4194304", "1000")
