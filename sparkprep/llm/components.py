@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import as_rows
+from sparkprep.llm.storing import Store
 from sparkprep.operators.skew import skew_safe_join
 from sparkprep.workspace import materialize, scratch
 
 
-def star_components(links: DataFrame) -> DataFrame:
+def star_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """For links between integers `a` and `b`, each `node` with its `root`, the smallest node that it can reach.
 
     Roots have no row of their own. Links may repeat and run either way; loops and nulls are ignored. A node's smallest
@@ -20,11 +21,11 @@ def star_components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     with scratch() as keep:
         while True:
-            edges = materialize(edges.distinct(), "edges")
-            neighbours = materialize(_neighbours(edges), "neighbours")
+            edges = store(edges.distinct(), "edges")
+            neighbours = store(_neighbours(edges), "neighbours")
             if neighbours.where("smaller > 1 OR smaller > 0 AND larger > 0").isEmpty():
                 return keep(edges)
-            edges = _small_star(_large_star(edges, neighbours))
+            edges = _small_star(_large_star(edges, neighbours), store)
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def _large_star(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
     return skew_safe_join(edges, moves, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the least of them."""
-    least = materialize(edges.groupBy("node").agg(F.min("root").alias("least")), "least")
+    least = store(edges.groupBy("node").agg(F.min("root").alias("least")), "least")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return skew_safe_join(edges, least, ["node"]).select(moved.alias("node"), F.col("least").alias("root"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.arrays import run_bounds
+from sparkprep.llm.storing import Store
 from sparkprep.llm.texts import map_batches
 from sparkprep.operators.skew import shuffle_tasks, skew_safe_join
 from sparkprep.workspace import materialize
@@ -34,6 +35,7 @@ def link_groups(
     comparer: Comparer,
     tile_weight: int,
     loners_among: Callable[[DataFrame], DataFrame] | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Links `a`, `b` that connect exactly the nodes which all similar pairs within the groups would connect.
 
@@ -41,15 +43,16 @@ def link_groups(
     per `node`. A block weighs about `tile_weight`, and a tile holds two blocks at most. `loners_among` is given the
     nodes of all groups of several blocks, and returns those that need no link with any of the others.
     """
-    dealt = _in_blocks(members, tile_weight)
+    dealt = _in_blocks(members, tile_weight, store)
     crowded = dealt.where("blocks > 1")
     if loners_among and not crowded.isEmpty():
-        loners = materialize(loners_among(crowded.select("node").distinct()), "loners")
-        thinned = _in_blocks(skew_safe_join(crowded, loners, ["node"], "left_anti"), tile_weight)
-        dealt, crowded = dealt.where("blocks = 1").unionByName(thinned), thinned.where("blocks > 1")
+        loners = store(loners_among(crowded.select("node").distinct()), "loners")
+        if not loners.isEmpty():
+            thinned = _in_blocks(skew_safe_join(crowded, loners, ["node"], "left_anti"), tile_weight, store)
+            dealt, crowded = dealt.where("blocks = 1").unionByName(thinned), thinned.where("blocks > 1")
 
     def solve(seats: DataFrame) -> DataFrame:
-        return materialize(_solve_tiles(seats, payloads, comparer), "tiles")
+        return store(_solve_tiles(seats, payloads, comparer), "tiles")
 
     own_seats = _seats(dealt, "block")
     if crowded.isEmpty():
@@ -60,7 +63,7 @@ def link_groups(
     within = solve(own_seats.unionByName(_seats(pivots, _every("blocks"), pivot=True)))
 
     anchors = within.where("anchor IS NOT NULL AND NOT pivot").select("group", "node", "anchor")
-    reached = materialize(skew_safe_join(crowded, anchors, ["group", "node"], "left"), "reached")
+    reached = store(skew_safe_join(crowded, anchors, ["group", "node"], "left"), "reached")
     loose_blocks = F.ceil(F.col("blocks") * (1 - F.max("count") / F.col("size"))).cast("int")
     unsettled = (
         reached.where("anchor IS NOT NULL")
@@ -71,7 +74,11 @@ def link_groups(
         .where("loose_blocks > 0")
         .select("group", "main", "loose_blocks")
     )
-    rest = skew_safe_join(reached, materialize(unsettled, "unsettled"), ["group"])
+    unsettled = store(unsettled, "unsettled")
+    if unsettled.isEmpty():
+        return _links(within)
+
+    rest = skew_safe_join(reached, unsettled, ["group"])
     loose = rest.where(~F.col("anchor").eqNullSafe(F.col("main")))
     hosts = _seats(rest, "block", _every("loose_blocks"))
     guests = _seats(loose, _every("blocks"), _deal("loose_blocks"))
@@ -92,12 +99,12 @@ def connect(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.
     return roots
 
 
-def _in_blocks(members: DataFrame, tile_weight: int) -> DataFrame:
+def _in_blocks(members: DataFrame, tile_weight: int, store: Store) -> DataFrame:
     """The members that are not alone, with their group's `size` and number of `blocks`, and their own `block`."""
     blocks = F.least(F.ceil(F.sum("weight") / tile_weight), F.count("*")).cast("int")
     groups = members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1")
-    sized = skew_safe_join(members.select("group", "node", "weight"), materialize(groups, "groups"), ["group"])
-    return materialize(sized.withColumn("block", _deal("blocks")), "members")
+    sized = skew_safe_join(members.select("group", "node", "weight"), store(groups, "groups"), ["group"])
+    return store(sized.withColumn("block", _deal("blocks")), "members")
 
 
 def _deal(blocks: str) -> Column:

@@ -23,6 +23,7 @@ from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, owners_of, r
 from sparkprep.llm.components import star_components
 from sparkprep.llm.documents import keyed, rows_without
 from sparkprep.llm.linking import link_groups
+from sparkprep.llm.storing import Store, compact_store
 from sparkprep.llm.texts import gram_hashes, map_batches, row_chunks, split_words, with_measures
 from sparkprep.operators.aggregate import summarize
 from sparkprep.operators.skew import skew_safe_join
@@ -134,35 +135,41 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 def _verdicts(corpus: DataFrame, method: MinHash) -> DataFrame:
     with scratch() as keep:
         signed = _signed(corpus, method)
+        store = compact_store(signed.count() * method.bands)
+        signed = _with_originals(signed, store)
         originals = signed.where("node = original AND n_shingles > 0")
         with scratch() as keep_clusters:
-            clusters = keep_clusters(star_components(_likely_links(corpus, originals, method)))
-        roots = star_components(_confirmed_links(corpus, originals, clusters, method))
+            clusters = keep_clusters(star_components(_likely_links(corpus, originals, method, store), store))
+        roots = star_components(_confirmed_links(corpus, originals, clusters, method, store), store)
 
         rooted = skew_safe_join(signed, roots.withColumnRenamed("node", "original"), ["original"], "left")
         rooted = rooted.select("doc", "n_shingles", F.coalesce("root", "original").alias("root"))
         first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc"))["doc"]
         firsts = rooted.groupBy("root").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
-        judged = skew_safe_join(rooted, materialize(firsts, "firsts"), ["root"], "left")
+        judged = skew_safe_join(rooted, store(firsts, "firsts"), ["root"], "left")
         first = F.coalesce("first", "doc")
         kept = first == F.col("doc")
         return keep(judged.select("doc", "n_shingles", first["doc_id"].alias("component_id"), kept.alias("kept")))
 
 
 def _signed(corpus: DataFrame, method: MinHash) -> DataFrame:
-    """Each document as a numbered `node` with its signature, and the `original` node that stands for its very text."""
+    """Each document as a numbered `node` with its `signature` and the `digest` of its text."""
     measured = with_measures(corpus.select("doc", "text"), "n_shingles bigint, signature binary", lambda: method.sign)
     digest = F.unhex(F.sha2("text", 256))
     # Node numbers are stable from the moment that they are stored.
     numbered = measured.withColumns({"digest": digest, "node": F.monotonically_increasing_id()})
-    signed = materialize(numbered.drop("text"), "signatures")
+    return materialize(numbered.drop("text"), "signatures")
+
+
+def _with_originals(signed: DataFrame, store: Store) -> DataFrame:
+    """Add the `original` node that stands for each document's very text."""
     texts = summarize(signed.where("n_shingles > 0"), ["digest"], {"original": F.min("node"), "n": F.count("*")})
-    copied = skew_safe_join(signed.select("digest", "node"), materialize(texts.where("n > 1"), "texts"), ["digest"])
-    copies = materialize(copied.where("node != original").select("node", "original"), "copies")
+    copied = skew_safe_join(signed.select("digest", "node"), store(texts.where("n > 1"), "texts"), ["digest"])
+    copies = store(copied.where("node != original").select("node", "original"), "copies")
     return skew_safe_join(signed, copies, ["node"], "left").withColumn("original", F.coalesce("original", "node"))
 
 
-def _likely_links(corpus: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame:
+def _likely_links(corpus: DataFrame, originals: DataFrame, method: MinHash, store: Store) -> DataFrame:
     width, least = 2 * method.rows, method.least_agreement()
     bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(method.bands)]
     members = originals.withColumns({"group": F.explode(F.array(*bands)), "weight": F.lit(method.minima)})
@@ -172,28 +179,30 @@ def _likely_links(corpus: DataFrame, originals: DataFrame, method: MinHash) -> D
         return lambda row, others: (minima[others] == minima[row]).sum(axis=1, dtype=np.uint16) >= least
 
     def loners_among(nodes: DataFrame) -> DataFrame:
-        return _loners(_texts_of(nodes, corpus, originals), method)
+        return _loners(_texts_of(nodes, corpus, originals, store), method)
 
     signatures = originals.select("node", F.col("signature").alias("payload"))
-    return link_groups(members, signatures, compare_signatures, method.tile_values, loners_among)
+    return link_groups(members, signatures, compare_signatures, method.tile_values, loners_among, store)
 
 
-def _confirmed_links(corpus: DataFrame, originals: DataFrame, clusters: DataFrame, method: MinHash) -> DataFrame:
+def _confirmed_links(
+    corpus: DataFrame, originals: DataFrame, clusters: DataFrame, method: MinHash, store: Store
+) -> DataFrame:
     clustered = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
-    texts = _texts_of(clustered.distinct(), corpus, originals)
+    texts = _texts_of(clustered.distinct(), corpus, originals, store)
     # Short texts count for as much as a signature, which bounds the members of a tile.
     members = texts.withColumn("weight", F.greatest("n_shingles", F.lit(method.minima)))
 
     def loners_among(nodes: DataFrame) -> DataFrame:
-        return _loners(skew_safe_join(texts, materialize(nodes, "crowd"), ["node"], "left_semi"), method)
+        return _loners(skew_safe_join(texts, store(nodes, "crowd"), ["node"], "left_semi"), method)
 
     payloads = texts.select("node", F.col("text").alias("payload"))
-    return link_groups(members, payloads, method.compare_sets, method.tile_values, loners_among)
+    return link_groups(members, payloads, method.compare_sets, method.tile_values, loners_among, store)
 
 
-def _texts_of(nodes: DataFrame, corpus: DataFrame, originals: DataFrame) -> DataFrame:
+def _texts_of(nodes: DataFrame, corpus: DataFrame, originals: DataFrame, store: Store) -> DataFrame:
     """Add `n_shingles` and the `text` to distinct nodes."""
-    named = materialize(nodes.join(originals.select("node", "doc", "n_shingles"), "node"), "nodes")
+    named = store(nodes.join(originals.select("node", "doc", "n_shingles"), "node"), "nodes")
     return materialize(skew_safe_join(corpus.select("doc", "text"), named, ["doc"]).drop("doc"), "candidates")
 
 
