@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn from the rows that have a `lang`, and drop every text that is not clearly in one of those languages.
 
     Texts that are null or have no letter go. A row without `lang` is judged like any other; if no row has one,
-    nothing can be identified and nothing stays.
+    there is nothing to judge by and all other texts stay.
     """
     return keep_languages(docs, train_language_model(docs))
 

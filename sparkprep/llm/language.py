@@ -41,6 +41,7 @@ FAMILIES = {
 MAX_MODEL_BYTES = 256 << 20
 
 _UNLISTED_FAMILY = "unlisted"
+_LETTER = r"\p{L}"
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _MAX_EPOCHS = 30
@@ -117,7 +118,7 @@ def train_language_model(
     spark = docs.sparkSession
     prefer_small_arrow_batches(spark)
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sizes = small_table(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     members = _by_family(sorted(row.lang for row in sizes.collect()), families)
 
@@ -165,7 +166,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.3
 ) -> DataFrame:
-    """The rows, unchanged, whose text is identified with at least `min_score` as one of `languages`, or as any."""
+    """The rows, unchanged, whose text is identified with at least `min_score` as one of `languages`, or as any.
+
+    A model that had nothing to learn from is no evidence against a text. If any language will do, all texts that have
+    a letter then stay.
+    """
+    if languages is None and not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     wanted = F.col("family").isNotNull() if languages is None else F.col("lang_pred").isin(*languages)
     return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")

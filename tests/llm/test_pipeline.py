@@ -37,6 +37,11 @@ def test_a_run_packs_what_stays_and_leaves_only_its_result(spark, folder, leftov
     assert len(leftovers()) == 1
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark, table):
+    docs = table([(1, "plain words", None), (2, "слова", None), (3, "12 34", None), (4, None, None)], DOCUMENTS)
+    assert values_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [1, 2]
+
+
 def test_an_empty_table_passes_every_stage(spark, table, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table([], DOCUMENTS), folder).isEmpty()
