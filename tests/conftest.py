@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from sparkprep.filesystem import path_part
+from sparkprep.filesystem import make_folder, path_part
 from sparkprep.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from sparkprep.session import session_builder
 from sparkprep.sources.inline import literal_table
-from sparkprep.workspace import new_schema, shared_folder
+from sparkprep.workspace import new_folder, new_schema
 
 ONE_MACHINE = {
     "spark.driver.memory": "4g",
@@ -49,11 +49,15 @@ def schema(spark):
 
 
 @pytest.fixture
-def leftovers(spark, schema):
-    """Lists what has appeared in the shared folder, beside the test's schema, since the test began."""
-    folder = Path(path_part(shared_folder(spark)))
-    before = set(folder.iterdir())
-    return lambda: set(folder.iterdir()) - before
+def leftovers(spark, schema, monkeypatch):
+    """Lists what the test has left in the shared folder, beside its schema.
+
+    Other processes may use that folder too, so the test works in a part of its own.
+    """
+    own = new_folder(spark, "watched")
+    make_folder(own)
+    monkeypatch.setattr("sparkprep.workspace.shared_folder", lambda _: own)
+    return lambda: set(Path(path_part(own)).iterdir())
 
 
 @pytest.fixture
