@@ -6,6 +6,10 @@ filters return their input's columns, whatever they are, unchanged. An empty tab
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkprep.llm.decontamination import decontaminate
@@ -14,8 +18,10 @@ from sparkprep.llm.language import keep_languages, train_language_model
 from sparkprep.llm.near_dedup import drop_near_duplicates
 from sparkprep.llm.packing import cut_pieces, pack_pieces
 from sparkprep.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
+from sparkprep.llm.resuming import stored_once
 from sparkprep.llm.tokenizing import tokenizer_file
 from sparkprep.queries.tables import load
+from sparkprep.session import session_builder
 from sparkprep.workspace import discard, scratch, scratch_folder, store_in
 
 
@@ -55,6 +61,8 @@ STAGES = [
     ("decontamination", drop_benchmark_leaks),
     ("packing", pack_sequences),
 ]
+# The tables that a stage reads beside its documents.
+SIDE_TABLES = {"decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,3 +77,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             for outdated in folders[:-1]:
                 discard(outdated)
         return keep(pack(spark, docs, sf_dir))
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_folder: str) -> dict[str, str]:
+    """As `run`, but all results stay below `work_folder`. Returns the Parquet folder of each stage.
+
+    A stage that an earlier call finished on the same input is skipped. A run that was stopped therefore goes on with
+    the stage that it was in, and a new benchmark repeats only decontamination and packing.
+    """
+    docs, results = load(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        inputs = [docs, *(load(spark, sf_dir, table) for table in SIDE_TABLES.get(name, ()))]
+        results[name] = stored_once(partial(stage, spark, docs, sf_dir), inputs, f"{work_folder.rstrip('/')}/{name}")
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where."""
+    parser = argparse.ArgumentParser(description="Take raw documents to packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_folder", help="a shared folder for the stages' results; give it again to resume")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    for name, folder in run_resumable(spark, options.tables, options.work_folder).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -37,6 +37,17 @@ def test_a_run_packs_what_stays_and_leaves_only_its_result(spark, folder, leftov
     assert len(leftovers()) == 1
 
 
+def test_a_new_benchmark_repeats_only_the_stages_that_depend_on_it(spark, table, folder, leftovers):
+    first = corpus_pipeline.run_resumable(spark, folder, f"{folder}/work")
+    assert values_of(spark.read.parquet(first["packing"]).where("piece = 0"), "doc_id") == [None, 5, 6, 9]
+
+    table([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet", "overwrite")
+    second = corpus_pipeline.run_resumable(spark, folder, f"{folder}/work")
+    assert [name for name in first if first[name] != second[name]] == ["decontamination", "packing"]
+    assert values_of(spark.read.parquet(second["packing"]).where("piece = 0"), "doc_id") == [None, 5, 6, 8, 9]
+    assert not leftovers()
+
+
 def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark, table):
     docs = table([(1, "plain words", None), (2, "слова", None), (3, "12 34", None), (4, None, None)], DOCUMENTS)
     assert values_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [1, 2]
