@@ -3,12 +3,15 @@
 Every word is masked in turn and predicted from the words on both sides. As in class-based language models (Goodman,
 2001), its probability is that of its class, from a window network, times its share of that class, from exact counts
 over the corpus. The most frequent words are classes of their own, and the others are classed by their ending. A
-word outside the vocabulary is spelled out by byte bigrams, so that every possible word has a probability.
+word seen less than twice is spelled out by byte bigrams, so that every possible word has a probability.
+
+Tasks hold the counts of the most frequent words. Those of all other repeated words stay in a table and are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,22 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrays import from_binary, owners_of, places_in, sums_of
-from sparkprep.llm.texts import Measure, map_batches, row_chunks, split_words, with_measures
+from sparkprep.llm.arrays import as_lists, from_binary, owners_of, places_in, sums_of
+from sparkprep.llm.texts import Measure, Words, map_batches, row_chunks, split_words, with_measures
 from sparkprep.llm.window_network import NetworkShape, WindowNetwork
-from sparkprep.workspace import staged
+from sparkprep.operators.skew import skew_safe_join
+from sparkprep.workspace import materialize, staged
 
 _ENDING_LENGTH = 2
+_LISTED_WORD_BYTES = 64
 _WORDS_PER_STEP = 2048
 _COUNTING_CHUNK_BYTES = 8 << 20
 # The first phases of an epoch are short, so that the tasks agree on the roles of the hidden units early.
 _PHASE_BOUNDS = (0, 1, 4, 16)
+_SCORES = "n_words bigint, pseudo_log_likelihood double, mean_log_prob double"
+_SPELLED_SCORES = "n_words bigint, total double, words array<string>, times array<bigint>"
 
 
 class Vocabulary(NamedTuple):
     """The most frequent `words`, the most frequent first, and what the counts of all words say about each class.
 
     The first `own_classes` words are a class each. Then come the classes of the `endings`, and one for all the rest.
+    `unlisted_counts` is the part of each class that is left for the words seen less than twice.
     """
 
     words: pa.StringArray
@@ -47,14 +55,14 @@ class Vocabulary(NamedTuple):
     def classify(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct word's rank, which is the size of the vocabulary if it is not listed, and its class."""
         rank = places_in(words, self.words)
-        by_ending = self.ending_classes(pc.utf8_slice_codeunits(words, -_ENDING_LENGTH))
-        return rank, np.where(rank < self.own_classes, rank, by_ending)
+        return rank, np.where(rank < self.own_classes, rank, self.ending_classes(words))
 
-    def ending_classes(self, endings: pa.StringArray) -> np.ndarray:
+    def ending_classes(self, words: pa.StringArray) -> np.ndarray:
+        endings = pc.utf8_slice_codeunits(words, -_ENDING_LENGTH)
         return self.own_classes + pc.index_in(endings, self.endings).fill_null(len(self.endings)).to_numpy()
 
     def log_shares(self, words: pa.StringArray, rank: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each word within its class."""
+        """The log-probability of each word within its class, by its spelling if it is not listed."""
         pairs, bounds = _byte_pairs(words)
         spelling = sums_of(self.byte_log_shares[pairs], bounds)
         log_counts, listed = np.log(self.unlisted_counts[classes]) + spelling, rank < len(self.words)
@@ -68,13 +76,28 @@ class MaskedWords(NamedTuple):
     windows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
-    bounds: np.ndarray
+    words: Words
+    spelled: np.ndarray
+
+    def spelled_counts(self) -> tuple[pa.ListArray, pa.ListArray]:
+        """For each text, the distinct words that were scored by their spelling, and how often it has each."""
+        vocabulary, ids, bounds = self.words
+        rows = owners_of(bounds)[self.spelled].astype(np.int64)
+        keys, times = np.unique(rows << 32 | ids[self.spelled], return_counts=True)
+        edges = np.searchsorted(keys >> 32, np.arange(len(bounds)))
+        return as_lists(vocabulary.take(keys & 0xFFFFFFFF), edges), as_lists(times, edges)
 
 
 class MaskedModel(NamedTuple):
+    """`rare_words` has each repeated `word` that the vocabulary does not list, and is None if there is none.
+
+    A word's `gain` is its log-probability by its count less that by its spelling.
+    """
+
     vocabulary: Vocabulary
     shape: NetworkShape
     weights: np.ndarray
+    rare_words: DataFrame | None = None
 
     def mask(self, texts: pa.StringArray) -> MaskedWords:
         words, reach = split_words(texts), self.shape.reach
@@ -87,17 +110,22 @@ class MaskedModel(NamedTuple):
         padded[places] = inputs[words.ids]
         windows = np.stack([padded[places + shift] for shift in range(-reach, reach + 1) if shift], axis=1)
         log_shares = self.vocabulary.log_shares(words.vocabulary, rank, classes)
-        return MaskedWords(windows, classes[words.ids], log_shares[words.ids], words.bounds)
+        spelled = rank == len(self.vocabulary.words)
+        return MaskedWords(windows, classes[words.ids], log_shares[words.ids], words, spelled[words.ids])
 
-    def new_scorer(self) -> Measure:
+    def new_scorer(self, list_spelled: bool = False) -> Measure:
+        """Gives each text's size and its score before any gain, then their mean or else the words it spelled."""
         network = WindowNetwork(self.shape, self.weights)
 
-        def score(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-            windows, classes, scores, bounds = self.mask(texts)
+        def score(texts: pa.StringArray) -> tuple[np.ndarray | pa.Array, ...]:
+            masked = self.mask(texts)
+            windows, classes, scores, words, _ = masked
             for start in range(0, len(classes), _WORDS_PER_STEP):
                 step = slice(start, start + _WORDS_PER_STEP)
                 scores[step] += network.log_probabilities(windows[step], classes[step])
-            sizes, totals = np.diff(bounds), sums_of(scores, bounds)
+            sizes, totals = np.diff(words.bounds), sums_of(scores, words.bounds)
+            if list_spelled:
+                return sizes, totals, *masked.spelled_counts()
             return sizes, totals, pa.array(totals / np.maximum(sizes, 1), mask=sizes == 0)
 
         return score
@@ -117,16 +145,20 @@ def train_masked_model(
     of the texts. Every task trains a copy of the network on its part, and Spark averages the copies by the words
     that they saw (McMahan and others, 2017). The weights thus depend a little on the partitioning. Null and empty
     texts add nothing, and without any word the model only knows how to spell.
+
+    Tasks hold `vocabulary_size` words, or as many as the network tells apart if that is more; the size does not change
+    the scores. The other repeated words are materialized, so the model lasts as long as the enclosing `scratch` block.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    vocabulary = _count_vocabulary(texts, vocabulary_size, shape.classes)
+    size = max(vocabulary_size, shape.own_embeddings, shape.classes // 2)
+    vocabulary, rare_words = _count_vocabulary(texts, size, shape.classes)
     shares = vocabulary.class_counts / vocabulary.class_counts.sum()
     model = MaskedModel(vocabulary, shape, WindowNetwork.untrained(shape, shares, seed).weights)
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(_PHASE_BOUNDS[-1]))
         for low, high in pairwise(_PHASE_BOUNDS):
             model = _train_phase(texts.where(lot.between(low, high - 1)), model, rate, seed)
-    return model
+    return model._replace(rare_words=rare_words)
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -134,12 +166,29 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Logarithms are natural. The mean compares texts of unequal length; it is higher for more typical text. A null or
     wordless text has 0 words, a sum of 0 and a null mean. Repeated rows stay repeated, columns of the added names are
-    replaced, and an empty table gives an empty one.
+    replaced, and an empty table gives an empty one. If the model has `rare_words`, the texts are scored at once and
+    read again to join the scores back.
     """
-    return with_measures(docs, "n_words bigint, pseudo_log_likelihood double, mean_log_prob double", model.new_scorer)
-
-
-def _count_vocabulary(texts: DataFrame, size: int, classes: int) -> Vocabulary:
+    if model.rare_words is None:
+        return with_measures(docs, _SCORES, model.new_scorer)
+
+    digest = F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).alias("digest")
+    new_scorer = partial(model._replace(rare_words=None).new_scorer, list_spelled=True)
+    measured = with_measures(docs.select("text", digest), _SPELLED_SCORES, new_scorer).drop("text")
+    with staged(measured.withColumn("doc", F.monotonically_increasing_id())) as scored:
+        spelled = scored.select("doc", F.inline(F.arrays_zip("words", "times"))).toDF("doc", "word", "times")
+        counted = skew_safe_join(spelled, model.rare_words, ["word"])
+        gains = counted.groupBy("doc").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+        total = F.max(F.expr("total + coalesce(gain, 0)")).alias("total")
+        by_text = scored.join(gains, "doc", "left").groupBy("digest", "n_words").agg(total)
+        totals = materialize(by_text, "scores")
+    rows = docs.drop("n_words", "pseudo_log_likelihood", "mean_log_prob").select(digest, F.struct("*").alias("row"))
+    return skew_safe_join(rows, totals, ["digest"], "left").selectExpr(
+        "row.*", "n_words", "total AS pseudo_log_likelihood", "try_divide(total, n_words) AS mean_log_prob"
+    )
+
+
+def _count_vocabulary(texts: DataFrame, size: int, classes: int) -> tuple[Vocabulary, DataFrame | None]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in row_chunks(batches, _COUNTING_CHUNK_BYTES):
             words = split_words(chunk)
@@ -151,8 +200,9 @@ def _count_vocabulary(texts: DataFrame, size: int, classes: int) -> Vocabulary:
 
     total = F.sum("n").alias("n")
     with staged(map_batches(texts, count, "word string, n bigint").groupBy("word").agg(total)) as counts:
-        # A word seen once would be predicted by its own count alone. The length limit bounds the model's size.
-        eligible = F.expr("n > 1 AND octet_length(word) <= 64")
+        # A word seen once would be predicted by its own count alone. Long words are joined, to keep the list small.
+        repeated = F.col("n") > 1
+        eligible = repeated & (F.octet_length("word") <= _LISTED_WORD_BYTES)
         octaves = counts.groupBy(F.floor(F.log2("n")).alias("octave")).agg(F.count_if(eligible), total).collect()
         # Only the words that are about frequent enough are ranked, however many there are.
         reaching = {own: sum(words for octave, words, _ in octaves if octave >= own) for own, _, _ in octaves}
@@ -163,16 +213,65 @@ def _count_vocabulary(texts: DataFrame, size: int, classes: int) -> Vocabulary:
         by_ending = others.groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("word")).agg(total)
         endings, ending_counts = most_frequent(by_ending, classes - own_classes - 1)
 
-    # Each class of an ending, and that of the rest, gets one more occurrence for the words never seen.
-    seen = [*word_counts[:own_classes], *(ending_counts + 1)]
-    class_counts = np.full(classes, 1e-9)
-    class_counts[: len(seen) + 1] = [*seen, sum(octave.n for octave in octaves) + len(endings) - sum(seen) + 1]
-    pair_counts = np.bincount(_byte_pairs(words)[0], minlength=1 << 16).reshape(256, 256) + 0.1
-    byte_log_shares = np.log(pair_counts / pair_counts.sum(axis=1, keepdims=True)).ravel()
+        # Each class of an ending, and that of the rest, gets one more occurrence for the words never seen.
+        seen = [*word_counts[:own_classes], *(ending_counts + 1)]
+        class_counts = np.full(classes, 1e-9)
+        class_counts[: len(seen) + 1] = [*seen, sum(octave.n for octave in octaves) + len(endings) - sum(seen) + 1]
+        byte_log_shares = _byte_log_shares(counts.where(repeated))
+        vocabulary = Vocabulary(words, own_classes, endings, word_counts, class_counts, class_counts, byte_log_shares)
+
+        last_word, last_count = (words[-1].as_py(), int(word_counts[-1])) if len(words) else ("", 0)
+        ranks_lower = (F.col("n") < last_count) | ((F.col("n") == last_count) & (F.col("word") > last_word))
+        rare = counts.where(repeated & (ranks_lower | ~eligible))
+        rare_counts = _class_totals(rare, vocabulary)
+        listed_counts = np.bincount(vocabulary.classify(words)[1], word_counts, classes)
+        vocabulary = vocabulary._replace(unlisted_counts=np.maximum(class_counts - listed_counts - rare_counts, 1))
+        return vocabulary, materialize(_gains(rare, vocabulary), "rare_words") if rare_counts.any() else None
+
+
+def _byte_log_shares(words: DataFrame) -> np.ndarray:
+    """The log-probability of each byte after each other one, from the spelling of every `word`."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(_byte_pairs(batch["word"].cast(pa.string()))[0], minlength=1 << 16)
+
+    pair_counts = _summed(words.select("word"), count, 1 << 16).reshape(256, 256) + 0.1
+    return np.log(pair_counts / pair_counts.sum(axis=1, keepdims=True)).ravel()
+
+
+def _class_totals(rare: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often the rare words of each class occur."""
+    classes = len(vocabulary.class_counts)
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(vocabulary.ending_classes(batch["word"]), batch["n"].to_numpy(), classes)
+
+    return _summed(rare, count, classes)
+
+
+def _summed(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the `size` numbers that `count` gives for each batch."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(map(count, batches), np.zeros(size))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "n": sums[sums != 0]})
+
+    found = map_batches(rows, add, "place bigint, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(found["place"].to_numpy(), found["n"].to_numpy(), size)
+
+
+def _gains(rare: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What the count of each rare word adds to the log-probability that its spelling gives."""
+
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["word"].cast(pa.string())
+            classes = vocabulary.ending_classes(words)
+            by_count = np.log(batch["n"].to_numpy() / vocabulary.class_counts[classes])
+            by_spelling = vocabulary.log_shares(words, np.full(len(words), len(vocabulary.words)), classes)
+            yield pa.record_batch({"word": batch["word"], "gain": by_count - by_spelling})
 
-    vocabulary = Vocabulary(words, own_classes, endings, word_counts, class_counts, class_counts, byte_log_shares)
-    listed_counts = np.bincount(vocabulary.classify(words)[1], word_counts, classes)
-    return vocabulary._replace(unlisted_counts=np.maximum(class_counts - listed_counts, 1))
+    return map_batches(rare, gain, "word string, gain double")
 
 
 def _byte_pairs(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +284,7 @@ def _train_phase(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, shuffler, seen = WindowNetwork(model.shape, model.weights), np.random.default_rng(seed), 0
         for _, chunk in row_chunks(batches):
-            windows, classes, _, _ = model.mask(chunk)
+            windows, classes, *_ = model.mask(chunk)
             order = shuffler.permutation(len(classes))
             for start in range(0, len(order), _WORDS_PER_STEP):
                 step = order[start : start + _WORDS_PER_STEP]

@@ -82,6 +82,32 @@ def test_the_counts_cover_the_corpus_and_each_class_adds_up(model):
     assert total[vocabulary.own_classes :][: len(vocabulary.endings) + 1] == pytest.approx(1)
 
 
+def test_scores_do_not_depend_on_how_many_words_the_tasks_hold(spark, any_size):
+    chance, shape = random.Random(4), NetworkShape(own_embeddings=64)
+    texts = [prose(chance, 200) for _ in range(30)]
+    rows = [(None, text) for text in [*texts, texts[0], *odd_texts(100), odd_texts(0)[7]]]
+    docs = with_clashing_columns(corpus(spark, rows)).coalesce(1)
+    few, every = (train_masked_model(docs, shape, vocabulary_size=size) for size in (100, 100_000))
+    assert len(few.vocabulary.words) == 100 < len(every.vocabulary.words)
+
+    found, expected = score_likelihood(docs, few), score_likelihood(docs, every)
+    assert found.dtypes == expected.dtypes
+    in_order = (sorted(scored.collect(), key=lambda row: repr(row.text)) for scored in (found, expected))
+    for row, other in zip(*in_order, strict=True):
+        assert row[:-2] == other[:-2]
+        assert row[-2:] == (pytest.approx(other[-2:], rel=1e-7) if other.n_words else (0, None))
+
+
+def test_rare_and_long_words_are_scored_by_their_own_counts(spark):
+    counts = {"twice-ka": 2, "thrice-ka": 3, "long" * 30 + "ka": 40}
+    common = " ".join(f"w{no}" for no in range(100))
+    docs = corpus(spark, enumerate([common] * 5 + [f"{word} " * count for word, count in counts.items()]))
+    model = train_masked_model(docs, NetworkShape(own_embeddings=64), vocabulary_size=64)
+    scored = score_likelihood(corpus(spark, enumerate(counts)), model).collect()
+    per_occurrence = [row.pseudo_log_likelihood - math.log(counts[row.text]) for row in scored]
+    assert per_occurrence == pytest.approx([per_occurrence[0]] * 3)
+
+
 def test_odd_rows_and_an_empty_corpus(spark, model):
     docs = with_clashing_columns(corpus(spark, [(None, text) for text in odd_texts()]))
     for scorer in (model, train_masked_model(docs.limit(0))):
