@@ -4,23 +4,26 @@ Windows as long as the items slide over every word of every document, and each g
 pairs. Fingerprints are cut into four blocks. Two that differ in at most `radius` bits differ in at most
 `radius // 4` bits of some block, so tables of those block values find every item fingerprint within the radius.
 Each such candidate is then verified on the words themselves.
+
+No radius short of 64 bits reaches every window that would pass, and a text shorter than a window has no fingerprint.
+An exact lookup of each item's rarest shingles therefore supplies all remaining candidates.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.llm.arrays import bounds_of, owners_of, ranges, slices_of
-from sparkprep.llm.texts import Measure, Words, gram_hashes, plain, split_words, with_measures
+from sparkprep.llm.arrays import bounds_of, owners_of, ranges, run_bounds, slices_of
+from sparkprep.llm.texts import Measure, gram_hashes, plain, split_words, with_measures
 from sparkprep.operators.aggregate import summarize
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
@@ -30,9 +33,13 @@ _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_IN_CACHE = 1 << 13
 _WORDS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 20
+_FILTER_BITS = 22
 _ITEM_OVERHEAD_BYTES = 64
 _FOUND = "contaminated boolean, item_ids array<bigint>, similarity double"
 
+# The text, the item, and the start and end of some words to compare with it, which may reach beyond the text.
+_Stretches = Iterator[tuple[int, int, int, int]]
+
 
 @dataclass(frozen=True)
 class WindowSearch:
@@ -40,13 +47,14 @@ class WindowSearch:
 
     A window as long as the item, widened by an eighth on each side for inserted words, must have at least
     `min_similarity` of the weight of the item's shingles of `shingle_words` words. A shingle weighs
-    `log(1 + items / items that have it)`, so the template that many items share counts for little.
+    `log(1 + items / items that have it)`, so the template that many items share counts for little. A window ends where
+    its text does, so a text may be shorter than the item. Every text that meets this rule is found.
 
     Each distinct window size costs a pass over the words. Sizes are therefore rounded down to `size_bits` significant
-    bits, by default by less than an eighth, and an item is indexed by its first and its last window of that size. An
-    unchanged item is always found, and an edited one if a window is still within `radius` bits.
+    bits, by default by less than an eighth, and an item is indexed by its first and its last window of that size.
+    Copies without a window within `radius` bits are left to the shingle lookup.
 
-    About `block_bytes` of items are broadcast at a time, which does not change the result.
+    About `block_bytes` of items are broadcast at a time. None of these three settings changes the result.
     """
 
     min_similarity: float = 0.75
@@ -60,7 +68,14 @@ class WindowSearch:
         return item_words >> dropped << dropped
 
     def shingles(self, words: Sequence[str]) -> set[str]:
-        return set(map(" ".join, zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words)))))))
+        return set(_shingles(words, min(self.shingle_words, len(words))))
+
+    def anchors(self, weights: Mapping[str, float]) -> set[str]:
+        """The heaviest shingles of an item: so many that a window without any of them cannot pass."""
+        lightest = sorted(weights, key=weights.get)
+        # The margin covers the rounding of similarities.
+        needed = (self.min_similarity - 1e-9) * math.fsum(weights.values())
+        return {shingle for shingle, total in zip(lightest, accumulate(map(weights.get, lightest))) if total >= needed}
 
 
 class HammingIndex:
@@ -90,8 +105,25 @@ class HammingIndex:
                     yield first + query[close], stored[close]
 
 
+class ShingleIndex:
+    """Finds all stored 64-bit hashes that equal a query."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.entries = np.argsort(hashes)
+        self.hashes, self.filled = hashes[self.entries], np.zeros(1 << _FILTER_BITS, bool)
+        self.filled[hashes >> 64 - _FILTER_BITS] = True
+
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of matching places in `queries`, in ascending order, and among the stored ones."""
+        hits = np.flatnonzero(self.filled.take((queries >> 64 - _FILTER_BITS).view(np.int64)))
+        starts = np.searchsorted(self.hashes, queries[hits])
+        counts = np.searchsorted(self.hashes, queries[hits], "right") - starts
+        for part in slices_of(counts, _PAIRS_AT_ONCE):
+            yield np.repeat(hits[part], counts[part]), self.entries.take(ranges(starts[part], counts[part]))
+
+
 class BenchmarkIndex:
-    """The words of some items, and one `HammingIndex` per window size.
+    """The words of some items, one `HammingIndex` per window size, and one `ShingleIndex` per shingle size.
 
     `holders` counts, for each shingle that several have, the items among all `item_count` of the benchmark.
     """
@@ -102,27 +134,35 @@ class BenchmarkIndex:
         self.method, self.item_ids = method, items["item_id"].to_pylist()
         self.items = [words.spelled(start, end) for start, end in pairwise(words.bounds)]
         self.holders, self.item_count = holders, item_count
+        self.reaches = np.diff(words.bounds) + np.diff(words.bounds) // 8 * 2
 
-        windows = defaultdict(list)
+        windows, anchors = defaultdict(list), defaultdict(list)
         for item, (start, end) in enumerate(pairwise(words.bounds.tolist())):
             if size := method.window_size(end - start):
                 ((_, fingerprints),) = window_fingerprints(hashes[start:end], [size])
                 windows[size] += [(fingerprints[offset], (item, offset)) for offset in {0, end - start - size}]
+                length, wanted = min(method.shingle_words, end - start), method.anchors(self._weights(item))
+                own = dict(zip(_shingles(self.items[item], length), gram_hashes(hashes[start:end], length)))
+                anchors[length] += [(own[shingle], item) for shingle in wanted]
         self.fingerprints = {size: np.array([value for value, _ in found]) for size, found in windows.items()}
         self.origins = {size: np.array([origin for _, origin in found]) for size, found in windows.items()}
+        self.anchors = {size: np.array([value for value, _ in found]) for size, found in anchors.items()}
+        self.anchored = {size: np.array([item for _, item in found]) for size, found in anchors.items()}
 
     def new_search(self) -> Measure:
         """The function that judges chunks of texts. Its tables are built where it runs."""
         indexes = {size: HammingIndex(stored, self.method.radius) for size, stored in self.fingerprints.items()}
+        lookups = {size: ShingleIndex(stored) for size, stored in self.anchors.items()}
 
         def search(texts: pa.StringArray) -> tuple[list, list, list]:
             words = split_words(plain(texts))
+            hashes, rows = words.hashes(), owners_of(words.bounds)
             best = [{} for _ in range(len(texts))]
-            for row, item, start in self._candidates(words, indexes):
+            candidates = chain(self._close_windows(hashes, rows, indexes), self._around_anchors(hashes, rows, lookups))
+            for row, item, start, end in candidates:
                 if best[row].get(item) != 1:
-                    size = len(self.items[item])
-                    end = min(start + size + size // 8, words.bounds[row + 1])
-                    similarity = self._similarity(item, words.spelled(max(start - size // 8, words.bounds[row]), end))
+                    stretch = words.spelled(max(start, words.bounds[row]), min(end, words.bounds[row + 1]))
+                    similarity = self._similarity(item, stretch)
                     if similarity >= max(self.method.min_similarity, best[row].get(item, 0)):
                         best[row][item] = similarity
             item_ids = [list(dict.fromkeys(self.item_ids[item] for item in sorted(found))) for found in best]
@@ -130,9 +170,8 @@ class BenchmarkIndex:
 
         return search
 
-    def _candidates(self, words: Words, indexes: dict[int, HammingIndex]) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the word at which it would start, for each window within the radius of an item."""
-        hashes, rows = words.hashes(), owners_of(words.bounds)
+    def _close_windows(self, hashes: np.ndarray, rows: np.ndarray, indexes: dict[int, HammingIndex]) -> _Stretches:
+        """Where the item would stand, widened, for each window within the radius of an item."""
         for first in range(0, len(hashes) if indexes else 0, _WORDS_AT_ONCE):
             found = set()
             stretch = hashes[first : first + _WORDS_AT_ONCE + max(indexes) - 1]
@@ -141,14 +180,44 @@ class BenchmarkIndex:
                     in_one_text = rows[first + window] == rows[first + window + size - 1]
                     start, (item, offset) = first + window[in_one_text], self.origins[size][stored[in_one_text]].T
                     found.update(zip(rows[start].tolist(), item.tolist(), (start - offset).tolist()))
-            yield from found
-
-    def _similarity(self, item: int, window: list[str]) -> float:
-        """The share of the weight of an item's shingles that a window has."""
-        own = self.method.shingles(self.items[item])
-        weights = {shingle: math.log1p(self.item_count / self.holders.get(shingle, 1)) for shingle in own}
-        shared = math.fsum(weights[shingle] for shingle in own & self.method.shingles(window))
-        return round(shared / math.fsum(weights.values()), 12)
+            for row, item, start in found:
+                widened = start - len(self.items[item]) // 8
+                yield row, item, widened, widened + self.reaches[item]
+
+    def _around_anchors(self, hashes: np.ndarray, rows: np.ndarray, lookups: dict[int, ShingleIndex]) -> _Stretches:
+        """Stretches that hold every window with one of an item's anchors. Anchors close together share one."""
+        for size, lookup in lookups.items():
+            for place, stored in lookup.search(gram_hashes(hashes, size)):
+                in_one_text = rows[place] == rows[place + size - 1]
+                place, item = place[in_one_text], self.anchored[size][stored[in_one_text]]
+                order = np.argsort(item, kind="stable")
+                place, item = place[order], item[order]
+                row, reach = rows[place], self.reaches[item]
+                gaps = np.cumsum(np.diff(place, prepend=0) > reach)
+                start, end = place + size - reach, place + reach
+                for first, after in pairwise(run_bounds(item, row, gaps).tolist()):
+                    yield row[first], item[first], start[first], end[after - 1]
+
+    def _weights(self, item: int) -> dict[str, float]:
+        own = _shingles(self.items[item], min(self.method.shingle_words, len(self.items[item])))
+        return {shingle: math.log1p(self.item_count / self.holders.get(shingle, 1)) for shingle in own}
+
+    def _similarity(self, item: int, stretch: list[str]) -> float:
+        """The largest share of the weight of an item's shingles that a widened window in a stretch has."""
+        size, weights = min(self.method.shingle_words, len(self.items[item])), self._weights(item)
+        shingles, width = _shingles(stretch, size), int(self.reaches[item]) - size + 1
+        # Whole numbers keep the running sum exact, however long the stretch.
+        units = {shingle: int(math.ldexp(weight, 64)) for shingle, weight in weights.items()}
+        inside, shared, best = Counter(), 0, 0
+        for entering, leaving in zip(shingles, chain([None] * width, shingles)):
+            if leaving in units:
+                inside[leaving] -= 1
+                shared -= 0 if inside[leaving] else units[leaving]
+            if entering in units:
+                shared += 0 if inside[entering] else units[entering]
+                inside[entering] += 1
+                best = max(best, shared)
+        return round(best / sum(units.values()), 12)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, method: WindowSearch = WindowSearch()) -> DataFrame:
@@ -226,6 +295,10 @@ def _indexes(items: DataFrame, item_count: int, blocks: int, method: WindowSearc
         yield BenchmarkIndex(own, dict(shared.collect()), item_count, method)
 
 
+def _shingles(words: Sequence[str], size: int) -> list[str]:
+    return list(map(" ".join, zip(*(words[shift:] for shift in range(size)))))
+
+
 def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
     """The number and value of every block of every fingerprint as one integer."""
     keys = np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, len(fingerprints))

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 from itertools import product
 
@@ -15,6 +16,33 @@ from tests.support import assert_rows, rows_of
 ITEMS = "item_id bigint, text string"
 
 
+def judged_by_every_window(texts, items, min_similarity=0.75):
+    def shingles(words, size):
+        return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
+
+    items = [item.split() for item in items]
+    owned = [shingles(item, min(5, len(item))) for item in items]
+    holders = Counter(shingle for own in owned for shingle in own)
+
+    def weight(some):
+        return math.fsum(math.log1p(len(items) / holders[shingle]) for shingle in some)
+
+    for no, words in enumerate(map(str.split, texts)):
+        found = {}
+        for item_id, (item, own) in enumerate(zip(items, owned)):
+            size, width = min(5, len(item)), len(item) + len(item) // 8 * 2
+            starts = range(len(words) if own & shingles(words, size) else 0)
+            best = max((weight(own & shingles(words[at : at + width], size)) for at in starts), default=0)
+            if round(best / weight(own), 12) >= min_similarity:
+                found[item_id] = best / weight(own)
+        yield no, bool(found), list(found), pytest.approx(max(found.values(), default=0.0))
+
+
+def judged(spark, table, texts, items, method=WindowSearch()):
+    found = find_contamination(corpus(spark, enumerate(texts)).coalesce(1), table(enumerate(items), ITEMS), method)
+    return sorted(map(tuple, found.drop("text").collect()))
+
+
 @pytest.mark.parametrize("radius", [0, 3, 6, 11])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     chance = random.Random(radius)
@@ -74,6 +102,33 @@ def test_a_template_that_all_items_share_weighs_little(spark, table, block_bytes
     assert lenient.similarity == pytest.approx(40 * math.log(2) / (40 * math.log(2) + 8 * math.log(51)))
 
 
+@pytest.mark.parametrize("method", [WindowSearch(), WindowSearch(radius=0, block_bytes=10_000)])
+def test_cut_and_edited_copies_are_judged_as_by_brute_force(spark, table, method):
+    # The items and their damaged copies are made up for the test.
+    chance = random.Random(4)
+    template, questions = prose(chance, 20), [prose(chance, 30) for _ in range(30)]
+    items, copies = [prose(chance, size) for size in [24, 30, 40, 44, 59] * 6], list(questions)
+    for item in items:
+        words = item.split()
+        cut, at = len(words) // 5, chance.randrange(len(words))
+        changed = words[cut:], words[:-cut], [*words[:at], "new", *words[at:]], words[:at] + words[at + 1 :]
+        apart = f"{' '.join(words[:14])} {prose(chance, 30)} {' '.join(words[10:])}"
+        copies += [*map(" ".join, changed), apart, edited(chance, item, 1), edited(chance, item, 2)]
+    items += [f"{template} {question}" for question in questions]
+    texts = [f"{prose(chance, 30)} {copy} {prose(chance, 30)}" for copy in copies]
+
+    found = judged(spark, table, texts, items, method)
+    assert found == list(judged_by_every_window(texts, items))
+    assert sum(0.75 <= similarity <= 0.9 for *_, similarity in found) > 100
+
+
+def test_repetitive_texts_are_judged_as_by_brute_force(spark, table):
+    chance = random.Random(5)
+    items = [" ".join(chance.choices("ab", k=size)) for size in range(9, 40, 2)]
+    texts = [" ".join(chance.choices("aaabbbc", k=size)) for size in range(0, 150, 3)]
+    assert judged(spark, table, texts, items) == list(judged_by_every_window(texts, items))
+
+
 def test_odd_rows_on_both_sides(spark, table):
     item = "one two three four five six"
     benchmark = table([(7, item), (7, item), (2, item), (None, item), (3, None), (4, ""), (5, "?!")], ITEMS)
