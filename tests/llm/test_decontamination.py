@@ -129,6 +129,16 @@ def test_repetitive_texts_are_judged_as_by_brute_force(spark, table):
     assert judged(spark, table, texts, items) == list(judged_by_every_window(texts, items))
 
 
+def test_a_text_shorter_than_an_item_is_compared_with_it(spark, table):
+    chance = random.Random(6)
+    items = [prose(chance, size) for size in [40, 3, 8, 15, 16, 32, 59, 300]]
+    kept = slice(-1), slice(1, None), slice(-2), slice(2, -2), slice(-9), slice(-10)
+    texts = [" ".join(item.split()[part]) for item in items for part in kept]
+    found = judged(spark, table, texts, items)
+    assert found[0] == (0, True, [0], pytest.approx(35 / 36))
+    assert found == list(judged_by_every_window(texts, items))
+
+
 def test_odd_rows_on_both_sides(spark, table):
     item = "one two three four five six"
     benchmark = table([(7, item), (7, item), (2, item), (None, item), (3, None), (4, ""), (5, "?!")], ITEMS)
