@@ -46,6 +46,7 @@ _LAST_ID = 2**63 - 1
 _FIRST_GRAM_BYTES = 12
 _CHUNK_BYTES = 1 << 17
 _SCANS_PER_BATCH = 32
+_GATHERED_BYTES = 16 << 20
 _MAX_SHARDS_PER_TASK = 64
 # A shard is dealt anew if its compressed fragments are this many times `shard_bytes`; two is usual.
 _OVERFLOW_FACTOR = 6
@@ -53,8 +54,10 @@ _MAX_FREQUENT_GRAMS = 1 << 20
 # A gram is frequent from this many sightings in the sample.
 _SIGHTINGS = 4
 
-# A row holds the ranges to remove from a document, as start, end, start, end and so on, or a fragment to deal anew.
-_OUTCOME = "rank bigint, variant bigint, edges array<int>, start bigint, text binary"
+# A row holds the `Spans` to remove from the documents of one lane, as 64-bit integers, or a fragment to deal anew.
+_OUTCOME = "lane bigint, repeats binary, rank bigint, variant bigint, start bigint, text binary"
+# The ranges to remove from a document, as start, end, start, end and so on.
+_RANGES = "rank bigint, variant bigint, edges array<int>"
 
 
 @dataclass(frozen=True)
@@ -110,11 +113,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         deal = _Deal(size, gram, _frequent_grams(undecided, gram, search))
         with shuffles_removed(docs.sparkSession):
             waves = [materialize(_repeats(undecided, deal, search, wave), "repeats") for wave in range(search.waves)]
-        decided, undecided = filter_rows(union_by_name(waves), "edges IS NOT NULL")
-        found.append(decided)
+        decided, undecided = filter_rows(union_by_name(waves), "repeats IS NOT NULL")
+        found.append(decided.select("lane", "repeats"))
 
+    lanes = union_by_name(found).repartition("lane").sortWithinPartitions("lane")
     # A document has fewer ranges than bytes, which bounds this list.
-    gathered = union_by_name(found).repartition("rank", "variant").groupBy("rank", "variant")
+    gathered = map_batches(lanes, _by_document, _RANGES).repartition("rank", "variant").groupBy("rank", "variant")
     marked = corpus.join(gathered.agg(F.flatten(F.collect_list("edges")).alias("edges")), ["rank", "variant"], "left")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     return map_batches(marked.select("doc_id", "text", "edges"), _cut_out, schema)
@@ -172,10 +176,10 @@ def _repeats(texts: DataFrame, deal: _Deal, search: RepeatSearch, wave: int) ->
                 continue
             found.append(outcome)
             if len(found) == _SCANS_PER_BATCH:
-                yield _by_document(found)
+                yield _by_lane(found, search.fan_out)
                 found = []
         if found:
-            yield _by_document(found)
+            yield _by_lane(found, search.fan_out)
 
     sent = map_batches(texts.select("rank", "variant", "start", "text"), send, parcels.SCHEMA)
     return map_batches(parcels.delivered(sent, widths, shards, tasks), index, _OUTCOME)
@@ -225,22 +229,38 @@ def _search_shard(route: int, mail: Iterator[bytes], search: RepeatSearch, limit
     return repeated_spans(map(Fragments.joined, batches), search.window)
 
 
-def _by_document(found: list[Spans]) -> pa.RecordBatch:
+def _by_lane(found: list[Spans], lanes: int) -> pa.RecordBatch:
+    """One row for the repeats of all documents that hash to one lane.
+
+    A passage is scattered over the shards, so with a row per document, more tasks would mean more rows for each.
+    """
     spans = Spans(*map(np.concatenate, zip(*found)))
-    order = np.lexsort((spans.variant, spans.doc_id))
-    runs = run_bounds(spans.doc_id[order], spans.variant[order])
-    edges = as_lists(np.stack([spans.start[order], spans.end[order]], axis=1).astype(np.int32).ravel(), 2 * runs)
-    return _outcome(Spans(*(values[order[runs[:-1]]] for values in spans)), edges, pa.nulls(len(edges), pa.binary()))
+    lane = (mixed((spans.doc_id ^ spans.variant).view(np.uint64)) % lanes).astype(np.int64)
+    order = np.argsort(lane)
+    runs, numbers = run_bounds(lane[order]), np.stack(spans, axis=1)[order]
+    repeats = as_binary(numbers, runs * numbers.itemsize * len(spans))
+    no_fragment = [*[pa.nulls(len(repeats), pa.int64())] * 3, pa.nulls(len(repeats), pa.binary())]
+    return _outcome(lane[order[runs[:-1]]], repeats, *no_fragment)
 
 
 def _as_texts(fragments: Fragments) -> pa.RecordBatch:
-    texts = as_binary(fragments.data, bounds_of(fragments.spans.end - fragments.spans.start))
-    return _outcome(fragments.spans, pa.nulls(len(texts), pa.list_(pa.int32())), texts)
+    (doc_id, variant, start, end), data = fragments
+    no_repeats = pa.nulls(len(start), pa.int64()), pa.nulls(len(start), pa.binary())
+    return _outcome(*no_repeats, doc_id, variant, start, as_binary(data, bounds_of(end - start)))
+
+
+def _outcome(*values: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(values), ["lane", "repeats", "rank", "variant", "start", "text"])
 
 
-def _outcome(spans: Spans, edges: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    names = ["rank", "variant", "edges", "start", "text"]
-    return pa.record_batch([spans.doc_id, spans.variant, edges, spans.start, texts], names)
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `_RANGES` of the documents in a task's lanes."""
+    for bundle in bundles((from_binary(batch["repeats"])[0] for batch in batches), len, _GATHERED_BYTES):
+        numbers = np.concatenate(bundle).view(np.int64).reshape(-1, len(Spans._fields))
+        doc_id, variant, start, end = numbers[np.lexsort((numbers[:, 1], numbers[:, 0]))].T
+        runs = run_bounds(doc_id, variant)
+        edges = as_lists(np.stack([start, end], axis=1).astype(np.int32).ravel(), 2 * runs)
+        yield pa.record_batch({"rank": doc_id[runs[:-1]], "variant": variant[runs[:-1]], "edges": edges})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

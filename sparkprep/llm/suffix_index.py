@@ -35,10 +35,14 @@ class Fragments(NamedTuple):
 
 
 class Level(NamedTuple):
-    """The suffix array over the fragments of some `batches`. A window is in it only for its smallest document id."""
+    """The suffix array over the fragments of some `batches`. A window is in it only for its smallest document id.
+
+    `heads` are the first 16 bytes of each suffix. They settle most comparisons without a jump into the fragments.
+    """
 
     fragments: Fragments
     suffixes: np.ndarray
+    heads: np.ndarray
     batches: int
 
 
@@ -50,7 +54,7 @@ def repeated_spans(batches: Iterable[Fragments], window: int) -> Iterator[Spans]
     """
     levels: list[Level] = []
     for batch in batches:
-        newest, repeats = _scan(Level(batch, suffix_array(batch, window), 1), window)
+        newest, repeats = _scan(_first_level(batch, window), window)
         yield repeats
         larger = []
         for level in levels:
@@ -60,35 +64,49 @@ def repeated_spans(batches: Iterable[Fragments], window: int) -> Iterator[Spans]
                 newest = both
             else:
                 border = len(level.fragments.data)
-                larger.append(level._replace(suffixes=both.suffixes[both.suffixes < border]))
-                newest = newest._replace(suffixes=both.suffixes[both.suffixes >= border] - border)
+                old, new = np.flatnonzero(both.suffixes < border), np.flatnonzero(both.suffixes >= border)
+                larger.append(level._replace(suffixes=both.suffixes.take(old), heads=both.heads.take(old)))
+                newest = newest._replace(suffixes=both.suffixes.take(new) - border, heads=both.heads.take(new))
         levels = [newest, *larger]
 
 
 def suffix_array(fragments: Fragments, window: int) -> np.ndarray:
-    """The starts of all windows that lie within a fragment, in the order of their bytes.
+    """The starts of all windows that lie within a fragment, in the order of their bytes."""
+    return _first_level(fragments, window).suffixes
 
-    Radix passes order the first bytes, and only suffixes that are still tied then are compared in full.
-    """
+
+def _first_level(fragments: Fragments, window: int) -> Level:
+    """Radix passes order the heads, and only suffixes that are still tied then are compared in full."""
     sizes = fragments.spans.end - fragments.spans.start
     suffixes = ranges(bounds_of(sizes)[:-1], sizes - window + 1)
-    heads = _at_each_byte(fragments.data, "S16")[suffixes].view(">u8").astype(np.uint64).reshape(-1, 2)
+    heads = _at_each_byte(fragments.data, "S16")[suffixes]
+    halves = heads.view(">u8").astype(np.uint64).reshape(-1, 2)
 
     # A digit and the place of its suffix share one integer, since sorting values is much faster than sorting indices.
     place_bits = len(suffixes).bit_length()
     shifts = range(0, 128, 64 - place_bits)
-    digits = [_bits_from(heads, shift) >> place_bits << place_bits for shift in shifts]
+    digits = [_bits_from(halves, shift) >> place_bits << place_bits for shift in shifts]
     order = places = np.arange(len(suffixes))
     for digit in reversed(digits):
         keys = digit.take(order) | places.view(np.uint64)
         keys.sort()
         order = order.take(keys.view(np.int64) & (1 << place_bits) - 1)
+    return _untied(Level(fragments, suffixes.take(order), heads.take(order), 1), window)
+
 
-    tied = np.zeros(len(suffixes) + 1, bool)
-    tied[1:-1] = np.logical_and.reduce([np.diff(digit.take(order)) == 0 for digit in digits])
-    suffixes, in_tie = suffixes.take(order), np.flatnonzero(tied[:-1] | tied[1:])
-    suffixes[in_tie] = _in_order(fragments.data, suffixes[in_tie], window)
-    return suffixes
+def _ties(heads: np.ndarray) -> np.ndarray:
+    """Whether each head but the last equals the next."""
+    high, low = heads.view(np.uint64).reshape(-1, 2).T
+    return (high[1:] == high[:-1]) & (low[1:] == low[:-1])
+
+
+def _untied(level: Level, window: int) -> Level:
+    """Finish, in place, the order of a level that is sorted by its heads."""
+    tied = np.zeros(len(level.suffixes) + 1, bool)
+    tied[1:-1] = _ties(level.heads)
+    in_tie = np.flatnonzero(tied[:-1] | tied[1:])
+    level.suffixes[in_tie] = _in_order(level.fragments.data, level.suffixes[in_tie], window)
+    return level
 
 
 def _bits_from(heads: np.ndarray, shift: int) -> np.ndarray:
@@ -102,21 +120,22 @@ def _at_each_byte(data: np.ndarray, dtype: str) -> np.ndarray:
 
 
 def _in_order(data: np.ndarray, suffixes: np.ndarray, window: int) -> np.ndarray:
-    # The stable sort finds the sorted runs and merges them, so two suffix arrays cost one linear pass.
     return suffixes[np.argsort(_at_each_byte(data, f"S{window}")[suffixes], kind="stable")]
 
 
 def _merged(first: Level, second: Level, window: int) -> Level:
     fragments = Fragments.joined([first.fragments, second.fragments])
     both = np.concatenate([first.suffixes, second.suffixes + len(first.fragments.data)])
-    return Level(fragments, _in_order(fragments.data, both, window), first.batches + second.batches)
+    heads = np.concatenate([first.heads, second.heads])
+    # The stable sort finds the sorted runs and merges them, so two suffix arrays cost one linear pass.
+    order = np.argsort(heads, kind="stable")
+    return _untied(Level(fragments, both.take(order), heads.take(order), first.batches + second.batches), window)
 
 
 def _scan(level: Level, window: int) -> tuple[Level, Spans]:
     """Of each run of equal windows keep those of the smallest document id, and report the others."""
     (spans, data), suffixes = level.fragments, level.suffixes
-    tails, windows = _at_each_byte(data, "u8")[suffixes + (window - 8)], _at_each_byte(data, f"S{window}")
-    likely = np.flatnonzero(tails[1:] == tails[:-1])
+    likely, windows = np.flatnonzero(_ties(level.heads)), _at_each_byte(data, f"S{window}")
     as_before = np.zeros(len(suffixes) + 1, bool)
     as_before[likely + 1] = windows[suffixes[likely]] == windows[suffixes[likely + 1]]
 
@@ -132,4 +151,4 @@ def _scan(level: Level, window: int) -> tuple[Level, Spans]:
     fragment = fragment_at[first]
     start = spans.start[fragment] + first - bounds_of(sizes)[fragment]
     repeats = Spans(spans.doc_id[fragment], spans.variant[fragment], start, start + np.diff(stretches) - 1 + window)
-    return level._replace(suffixes=np.delete(suffixes, later)), repeats
+    return level._replace(suffixes=np.delete(suffixes, later), heads=np.delete(level.heads, later)), repeats

@@ -6,6 +6,7 @@ import pytest
 from sparkprep.llm import substring_dedup, suffix_index
 from sparkprep.llm.substring_dedup import RepeatSearch, remove_repeats
 from sparkprep.llm.suffix_index import Fragments, Spans, repeated_spans, suffix_array
+from sparkprep.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.samples import corpus, odd_texts, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -39,6 +40,29 @@ def test_batches_meet_in_any_order_and_levels_merge_like_a_counter(monkeypatch):
     assert merges == [(1, 1), (2, 1), (1, 1), (2, 2), (4, 1), (1, 1), (4, 2), (2, 1), (4, 1)]
 
 
+def test_merged_suffixes_are_in_order_beyond_their_heads():
+    texts = [bytes(random.Random(size).choices(b"\0a\xff", [20, 1, 1], k=size)) for size in (900, 500)]
+    levels = [suffix_index._first_level(part, 50) for part in map(whole, (1, 2), texts)]
+    data, merged = b"".join(texts), suffix_index._merged(*levels, 50)
+    starts = sorted([*range(851), *range(900, 1_351)], key=lambda at: data[at : at + 50])
+    assert merged.suffixes.tolist() == starts
+    assert merged.heads.tobytes() == b"".join(data[at : at + 16] for at in starts)
+
+
+def test_shards_report_in_few_rows_however_many_documents_repeat(spark, monkeypatch):
+    chance, reports = random.Random(4), []
+
+    def noting(df, label):
+        reports.append(materialize(df, label))
+        return reports[-1]
+
+    monkeypatch.setattr(substring_dedup, "materialize", noting)
+    passage = prose(chance, 20)
+    texts = {no: f"{prose(chance, 3)}{passage}" for no in range(300)}
+    assert_rows(remove_repeats(corpus(spark, texts.items()), RepeatSearch(fan_out=8)), brute_force.repeats(texts))
+    assert [report.count() for report in reports] == [8, 8]
+
+
 def test_a_repeat_counts_from_fifty_bytes_and_only_after_a_smaller_id(spark):
     passage = "".join(map(chr, range(65, 115)))
     rows = [(5, f"<{passage}>"), (3, f"{passage}-{passage}"), (7, f"({passage[:49]})")]
