@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.audit.schema import LOG_COLUMNS, LOG_SCHEMA
-from sparkprep.functions.columns import all_of, case_when
+from sparkprep.functions.columns import all_of, case_when, columns
 from sparkprep.operators.aggregate import count_records
 from sparkprep.operators.filters import Filtered, filter_rows
 from sparkprep.operators.skew import skew_safe_join
@@ -34,7 +34,7 @@ def start_log(log: DataFrame, table: str, part_rows: int = PART_ROWS) -> None:
     rows, quartiles = log.agg(F.count("*"), F.approx_percentile("seq", [0.25, 0.75])).first()
     low, high = quartiles or (0, 0)
     width = max(1, 2 * (high - low) // max(_MIN_PARTS, rows // part_rows))
-    unchanged = log.select(*LOG_COLUMNS).distinct().withColumn("outcome", F.lit("unchanged"))
+    unchanged = _without_copies(log.select(*LOG_COLUMNS)).withColumn("outcome", F.lit("unchanged"))
     store_in_parts(unchanged, table, STORED_LOG, f"seq div {width if high > low else part_rows}")
 
 
@@ -61,7 +61,7 @@ def merge_corrections(changes: DataFrame, table: str, rejected_table: str) -> Da
 
 def screen_corrections(changes: DataFrame) -> Filtered:
     """The distinct changes that can be merged, and those that cannot, with a `reason`."""
-    distinct = materialize(changes.distinct(), "corrections")
+    distinct = materialize(_without_copies(changes), "corrections")
     contested = count_records(distinct, ["seq"], "_versions").where("_versions > 1")
     reasons = [(F.col("seq").isNull(), "no seq"), (F.col("_versions").isNotNull(), "another change has this seq")]
     for field in (field for field in LOG_SCHEMA if field.name in changes.columns):
@@ -70,3 +70,11 @@ def screen_corrections(changes: DataFrame) -> Filtered:
     judged = skew_safe_join(distinct, contested, ["seq"], "left").withColumn("reason", case_when(reasons))
     accepted, rejected = filter_rows(judged.drop("_versions"), "reason IS NULL")
     return Filtered(accepted.drop("reason"), rejected)
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, compared only after the shuffle.
+
+    Copies are rare, so a plain `distinct` would hold each input split in memory, uncompressed, and save nothing.
+    """
+    return rows.repartition(*columns(rows.columns)).distinct()

@@ -13,7 +13,7 @@ from sparkprep.functions.columns import all_of, any_of, column, columns
 from sparkprep.functions.documents import as_struct
 from sparkprep.operators.aggregate import count_records
 from sparkprep.operators.ordering import sort_rows
-from sparkprep.operators.skew import skew_safe_join
+from sparkprep.operators.skew import group_rows, hot_keys, join_hot_keys, shuffle_tasks, skew_safe_join
 from sparkprep.sinks.tables import (
     TableSpec,
     define_table,
@@ -27,7 +27,9 @@ from sparkprep.workspace import discard, materialize, new_folder, scratch
 
 PART = "_part"
 
-_PART_RULE, _PENDING = "merge.part", "merge.pending"
+_PART_RULE, _PENDING, _KEY_COUNT = "merge.part", "merge.pending", "merge.keyCount"
+# A task is given this many bare keys in place of one whole row.
+_KEYS_PER_ROW = 10
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
@@ -89,11 +91,12 @@ def merge_into(changes: DataFrame, table: str, keys: Sequence[str], version: Seq
     if touched := merged.where("_changed").agg(F.collect_set(PART)).first()[0]:
         folder = new_folder(spark, "merge")
         try:
-            rewritten = merged.where(F.col(PART).isin(touched)).drop("_changed")
-            sort_rows(rewritten, [PART, *keys]).write.parquet(folder)
+            keys_first = columns([*keys, *merged.drop("_changed", *keys).columns])
+            merged.where(F.col(PART).isin(touched)).select(*keys_first).write.parquet(folder)
         except Exception:
             discard(folder)
             raise
+        set_property(spark, table, _KEY_COUNT, str(len(keys)))
         set_property(spark, table, _PENDING, folder)
         _swap_in(spark, folder, table)
     return spark.table(table).drop(PART)
@@ -112,16 +115,33 @@ def _merged(target: DataFrame, changes: DataFrame, keys: Sequence[str], version:
     packed = changes.select(*columns(keys), F.struct(*columns(target.columns)).alias("_change"))
     judged = skew_safe_join(target, packed, keys, "left").withColumn("_changed", applies)
     values = [F.when(F.col("_changed"), change[name]).otherwise(column(name)).alias(name) for name in target.columns]
-    inserted = changes.join(target.select(*columns(keys)).distinct(), list(keys), "left_anti")
+    inserted = changes.join(_stored_keys(target, keys), list(keys), "left_anti")
     return judged.select(*values, "_changed").union(inserted.select(*columns(target.columns), F.lit(True)))
 
 
+def _stored_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's distinct keys, dealt to tasks by their number.
+
+    Spark sizes tasks by compressed bytes, and bare keys compress so well that one task would get over ten million.
+    """
+    spark, stored = target.sparkSession, target.select(*columns(keys))
+    tasks = stored.count() // (_KEYS_PER_ROW * group_rows(spark)) + 1
+    if tasks == 1:
+        return stored.distinct()
+    if (hot := hot_keys(stored, keys)) is not None:
+        stored = join_hot_keys(stored, hot, keys, "left_anti").union(hot.drop("_parts"))
+    return stored.repartition(max(tasks, shuffle_tasks(spark)), *columns(keys)).distinct()
+
+
 def _in_parts(spec: TableSpec) -> TableSpec:
     schema = T.StructType([*as_struct(spec.schema), T.StructField(PART, T.LongType())])
     return replace(spec, schema=schema, partition_by=[PART])
 
 
 def _swap_in(spark: SparkSession, folder: str, table: str) -> None:
-    replace_partitions(spark.read.parquet(folder), table)
+    """Sort the waiting rows into their parts. Without that shuffle, each writer would sort a whole input split."""
+    rows = spark.read.parquet(folder)
+    keys = rows.columns[: int(table_properties(spark, table).get(_KEY_COUNT, 0))]
+    replace_partitions(sort_rows(rows, [PART, *keys]), table)
     set_property(spark, table, _PENDING, "")
     discard(folder)

@@ -1,8 +1,10 @@
 """The jobs that build on what earlier runs stored, or on what an old system left."""
 
+import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,14 +12,16 @@ from sparkprep.audit.hits import watchlist_hits
 from sparkprep.audit.reports import deliver_report
 from sparkprep.audit.store import AuditTables
 from sparkprep.filesystem import path_part
+from sparkprep.plans import log_merge
 from sparkprep.plans.cutover import validate_cutover
 from sparkprep.plans.daily_audit import AuditRun
 from sparkprep.plans.incremental_audit import run_incremental_audit
 from sparkprep.plans.log_merge import merge_corrections, start_log
 from sparkprep.quality.rules import QualityError
+from sparkprep.sinks import merge
 from sparkprep.sinks.tables import write_table
 from tests.samples import CLEAN_LOOKUPS, END, START, log_of, put_files, roster_of
-from tests.support import assert_rows, rows_of, values_of
+from tests.support import assert_rows, plan_of, rows_of, values_of
 
 CORRECTIONS = "seq bigint, actor string, flag bigint"
 
@@ -86,6 +90,27 @@ def test_a_merge_that_dies_in_a_swap_is_completed_by_the_next(spark, schema, tab
     assert_rows(merged.select("seq", "actor"), [(seq, "changed" if seq == 2 else "u") for seq in range(0, 80, 2)])
 
 
+def test_no_step_of_a_merge_holds_a_whole_input_split(spark, schema, table, monkeypatch):
+    first_steps = []
+
+    def watch(module, name):
+        store = getattr(module, name)
+
+        def noting(df, *arguments):
+            first_steps.append(re.findall(r"^\(\d+\) (Exchange|Sort|HashAggregate)", plan_of(df), re.MULTILINE)[:1])
+            return store(df, *arguments)
+
+        monkeypatch.setattr(module, name, noting)
+
+    for step in ((log_merge, "store_in_parts"), (log_merge, "materialize"), (merge, "replace_partitions")):
+        watch(*step)
+    start_log(log_of(spark, [(seq, "u", "x", "01/03/2024") for seq in range(0, 80, 2)]), f"{schema}.log")
+    merged = merge_corrections(table([(3, "new", 0), (1, "new", 0)], CORRECTIONS), f"{schema}.log", f"{schema}.bad")
+    assert first_steps == [["Exchange"]] * 3
+    files = [pq.ParquetFile(path_part(name)).read()["seq"].to_pylist() for name in merged.inputFiles()]
+    assert [seq for file in sorted(files) for seq in file] == sorted([1, 3, *range(0, 80, 2)])
+
+
 def test_a_cutover_needs_every_workbook_and_fails_on_a_lost_row(spark, schema, tmp_path, leftovers):
     log = write_table(log_of(spark, CLEAN_LOOKUPS), f"{schema}.log")
     roster = write_table(roster_of(spark), f"{schema}.roster")

@@ -140,6 +140,16 @@ def test_upsert_updates_every_match_and_inserts_the_rest(table, any_size):
             upsert(target, unusable, ["the.key"])
 
 
+def test_upsert_deals_many_stored_keys_to_many_tasks(spark, configure):
+    configure({"spark.sparkprep.groupRows": "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    target = spark.range(1_000).selectExpr("least(id, 899) AS `the.key`", "'old' AS value")
+    changes = spark.range(899, 1_899).selectExpr("id AS `the.key`", "'new' AS value")
+    rows = rows_of(upsert(target, changes, ["the.key"]).withColumn("task", F.spark_partition_id()))
+    keys = sorted([*range(1_899), *[899] * 100])
+    assert [row[:2] for row in rows] == [(key, "old" if key < 899 else "new") for key in keys]
+    assert len({task for key, _, task in rows if key > 899}) >= 10
+
+
 def test_merges_respect_versions_and_a_failure_changes_nothing(spark, schema, table):
     name, layout = f"{schema}.t", "key string, version int, value string"
     tables.write_table(table([("a", None, "first"), ("b", 5, "newest")], layout), name, comment="Kept.")
