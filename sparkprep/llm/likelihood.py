@@ -25,6 +25,7 @@ from sparkprep.llm.arrays import as_lists, from_binary, owners_of, places_in, su
 from sparkprep.llm.texts import Measure, Words, map_batches, row_chunks, split_words, with_measures
 from sparkprep.llm.window_network import NetworkShape, WindowNetwork
 from sparkprep.operators.skew import skew_safe_join
+from sparkprep.session import shuffles_removed
 from sparkprep.workspace import materialize, staged
 
 _ENDING_LENGTH = 2
@@ -151,7 +152,8 @@ def train_masked_model(
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
     size = max(vocabulary_size, shape.own_embeddings, shape.classes // 2)
-    vocabulary, rare_words = _count_vocabulary(texts, size, shape.classes)
+    with shuffles_removed(docs.sparkSession):
+        vocabulary, rare_words = _count_vocabulary(texts, size, shape.classes)
     shares = vocabulary.class_counts / vocabulary.class_counts.sum()
     model = MaskedModel(vocabulary, shape, WindowNetwork.untrained(shape, shares, seed).weights)
     for epoch in range(epochs):
@@ -175,9 +177,11 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     digest = F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).alias("digest")
     new_scorer = partial(model._replace(rare_words=None).new_scorer, list_spelled=True)
     measured = with_measures(docs.select("text", digest), _SPELLED_SCORES, new_scorer).drop("text")
-    with staged(measured.withColumn("doc", F.monotonically_increasing_id())) as scored:
+    numbered = measured.withColumn("doc", F.monotonically_increasing_id())
+    with shuffles_removed(docs.sparkSession), staged(numbered) as scored:
         spelled = scored.select("doc", F.inline(F.arrays_zip("words", "times"))).toDF("doc", "word", "times")
-        counted = skew_safe_join(spelled, model.rare_words, ["word"])
+        # The rare words grow with the corpus, so they are not gathered in one process for a broadcast.
+        counted = skew_safe_join(spelled, model.rare_words, ["word"], may_broadcast=False)
         gains = counted.groupBy("doc").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
         total = F.max(F.expr("total + coalesce(gain, 0)")).alias("total")
         by_text = scored.join(gains, "doc", "left").groupBy("digest", "n_words").agg(total)

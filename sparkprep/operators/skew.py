@@ -69,15 +69,17 @@ def join_hot_keys(df: DataFrame, hot: DataFrame, keys: Sequence[str], how: str)
     return df.join(F.broadcast(hot), same_key, how).drop(*hot.columns[: len(keys)])
 
 
-def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_safe_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, may_broadcast: bool = True
+) -> DataFrame:
     """Equi-join on shared column names without sending all `rows` of one key to one task.
 
-    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled: the rows of each
-    hot key are dealt over several salts, and that key's lookup rows are repeated once per salt.
+    With `may_broadcast`, a lookup that is measured to be small is broadcast. Otherwise both sides are shuffled: the
+    rows of each hot key are dealt over several salts, and that key's lookup rows are repeated once per salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows; use join_split")
-    if fits_broadcast(lookup):
+    if may_broadcast and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     hot = hot_keys(rows, on)
     if hot is None:

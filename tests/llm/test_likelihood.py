@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sparkprep.llm import likelihood
 from sparkprep.llm.likelihood import score_likelihood, train_masked_model
 from sparkprep.llm.window_network import NetworkShape, WindowNetwork
+from sparkprep.workspace import materialize
 from tests.llm.samples import corpus, odd_texts, prose, with_clashing_columns
+from tests.support import plan_of
 
 
 def sentences(chance, count):
@@ -108,6 +111,23 @@ def test_rare_and_long_words_are_scored_by_their_own_counts(spark):
     assert per_occurrence == pytest.approx([per_occurrence[0]] * 3)
 
 
+def test_rare_words_are_joined_by_a_shuffle_whose_files_are_freed_at_once(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, freed = {}, {}
+
+    def noting(df, label):
+        plans[label] = plan_of(df)
+        freed[label] = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+        return materialize(df, label)
+
+    monkeypatch.setattr(likelihood, "materialize", noting)
+    docs = corpus(spark, enumerate([" ".join(f"w{no}" for no in range(100))] * 2))
+    model = train_masked_model(docs, NetworkShape(own_embeddings=64), vocabulary_size=64)
+    assert [row.n_words for row in score_likelihood(docs, model).collect()] == [100, 100]
+    assert "Join" in plans["scores"] and "Broadcast" not in plans["scores"]
+    assert freed == {"rare_words": "true", "scores": "true"}
+
+
 def test_odd_rows_and_an_empty_corpus(spark, model):
     docs = with_clashing_columns(corpus(spark, [(None, text) for text in odd_texts()]))
     for scorer in (model, train_masked_model(docs.limit(0))):
