@@ -7,6 +7,7 @@ get the same name exactly if they are equal: no hash is trusted, and no row hold
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import count
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.arrays import as_binary, bounds_of, from_binary, owners_of, ranges
@@ -22,7 +23,6 @@ from sparkprep.llm.documents import KEY_TYPE, keyed, rows_without
 from sparkprep.llm.texts import map_batches, row_chunks
 from sparkprep.operators.sets import union_by_name
 from sparkprep.operators.skew import skew_safe_join
-from sparkprep.sources.inline import literal_table
 from sparkprep.workspace import materialize, scratch
 
 BLOCK_BYTES = 1024
@@ -126,9 +126,20 @@ def _name_values(values: DataFrame, level: int) -> DataFrame:
     in_order = values.select("doc", "place", "parts", "value").orderBy("value", "doc.doc_id", "doc.variant", "place")
     stored = materialize(map_batches(in_order, name_runs, f"{_PARTS}, value binary, name bigint"), "names")
 
-    # Two names per shuffle partition bound both this list and its broadcast.
+    # Two names per shuffle partition bound this list.
     edges = stored.where("value IS NOT NULL").groupBy("value").agg(F.collect_set("name").alias("names"))
-    aliases = edges.where("size(names) > 1").select(F.explode("names").alias("name"), F.array_min("names")).collect()
-    renaming = literal_table(values.sparkSession, aliases, "name bigint, first_name bigint")
-    renamed = stored.where("value IS NULL").join(F.broadcast(renaming), "name", "left")
-    return renamed.select("doc", "place", "parts", F.coalesce("first_name", "name").alias("name"))
+    split_runs = [sorted(names) for (names,) in edges.where("size(names) > 1").select("names").collect()]
+    return stored.where("value IS NULL").select("doc", "place", "parts", _first_name(split_runs).alias("name"))
+
+
+def _first_name(split_runs: list[list[int]]) -> Column:
+    """A row's `name`, or the first name of its run if that began in an earlier partition.
+
+    Only the run of rank 1 can have begun earlier, so one entry per partition is enough.
+    """
+    mask, name = (1 << _PARTITION_BITS) - 1, F.col("name")
+    continued = {alias >> _RANK_BITS & mask: first for first, *aliases in split_runs for alias in aliases}
+    entries = [continued.get(partition) for partition in range(max(continued, default=0) + 1)]
+    partition = F.shiftright(name, _RANK_BITS).bitwiseAND(mask).cast("int")
+    earlier = F.get(F.from_json(F.lit(json.dumps(entries)), "array<bigint>"), partition)
+    return F.coalesce(F.when(name % (1 << _RANK_BITS) == 1, earlier), name)
