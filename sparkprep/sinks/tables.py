stream_repeat_lookups: pass over each batch fewer times

Symptom: Each batch was read six times and joined to both stored tables, even when they held none of its days.
Evidence: On 1.3 million log rows the query read 13,866,071 rows in 42 scans and 79 stages, shuffled 592 MB and broadcast 134 MB of text keys; the largest task held 151 MB.
Fix: Note a batch's days while it is written, join it only to a table that holds one of them, append it without a sampling pass, and choose the groups to recount by a hash of the key. Groups are still counted and replaced by their exact key.
Effect: at 1 GB of input CPU 1106 -> 665 s, shuffle 5.38 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 6.54 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 596 -> 294 MB; at 6 GB of input CPU 4387 -> 2558 s, shuffle 32.64 -> 34.30 GB, spill 0.00 -> 0.00 GB, read 50.64 -> 41.42 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 579 -> 470 MB; with hot keys, at 1 GB of input CPU 1007 -> 930 s, shuffle 5.26 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 6.24 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 596 -> 294 MB.

@@ -23,13 +23,14 @@ _PARTITIONED = "# Partition Information"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, their meaning and how its files are laid out."""
+    """A table's columns, their meaning and how its files are laid out; see `clustered` for `in_ranges`."""
 
     schema: T.StructType | str
     comment: str
     column_comments: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    in_ranges: bool = True
 
 
 def define_table(spark: SparkSession, name: str, spec: TableSpec) -> None:
@@ -83,9 +84,12 @@ def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Arrange rows for a write, in equal ranges of the partition and sort columns.
 
     A quiet day lands in one task and a busy one in many, whose files cover separate ranges, so that Parquet
-    statistics can skip them. Spark finds the ranges from a sample, which reads `df` once more.
+    statistics can skip them. Spark finds the ranges from a sample, which reads `df` once more. A table that is
+    not `in_ranges` saves that read: its rows are dealt by partition, and adaptive execution splits the busy ones.
     """
     layout = [*spec.partition_by, *spec.sort_by]
+    if layout and not spec.in_ranges:
+        return df.hint("rebalance", *columns(spec.partition_by)).sortWithinPartitions(*columns(layout))
     return sort_rows(df, layout) if layout else df
 
 
@@ -103,6 +107,18 @@ def append_by_date(df: DataFrame, name: str, spec: TableSpec) -> set[date]:
     return written()
 
 
+def dates_held(spark: SparkSession, name: str, days: set[date]) -> set[date]:
+    """Those of `days` for which a table that is partitioned by one date column has a partition. No row is read."""
+    return days.intersection(_stored_dates(spark, name))
+
+
+def observe_dates(df: DataFrame, col: str) -> tuple[DataFrame, Callable[[], set[date]]]:
+    """The same rows, and a function that gives their dates once they are written, without another scan."""
+    seen = Observation()
+    rows = df.observe(seen, F.collect_set(column(col)).cast("array<string>").alias("days"))
+    return rows, lambda: set(map(date.fromisoformat, seen.get["days"]))
+
+
 def replace_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions that `df` has rows for. They are swapped only after every task succeeded."""
     if _PARTITIONED not in describe_table(df.sparkSession, name):
@@ -184,9 +200,7 @@ def _insert(df: DataFrame, name: str, overwrite: Literal["static", "dynamic"] |
 def _noting_dates(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Callable[[], set[date]]]:
     """The clustered rows, and a function that gives their dates once they are written, without another scan."""
     (col,) = spec.partition_by
-    seen = Observation()
-    rows = clustered(df, spec).observe(seen, F.collect_set(column(col)).cast("array<string>").alias("days"))
-    return rows, lambda: set(map(date.fromisoformat, seen.get["days"]))
+    return observe_dates(clustered(df, spec), col)
 
 
 def _stored_dates(spark: SparkSession, name: str) -> list[date]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.audit.conform import conform_log, conform_watchlist
@@ -15,7 +15,16 @@ from sparkprep.audit.schema import LOG_SCHEMA, LOOKUP_PARTIES
 from sparkprep.functions.columns import as_rows
 from sparkprep.operators.aggregate import count_records, summarize
 from sparkprep.operators.joins import join_anti, join_semi
-from sparkprep.sinks.tables import TableSpec, append_by_date, clustered, define_table, replace_partitions, swap_table
+from sparkprep.sinks.tables import (
+    TableSpec,
+    append_by_date,
+    clustered,
+    dates_held,
+    define_table,
+    observe_dates,
+    replace_partitions,
+    swap_table,
+)
 from sparkprep.streaming.feed import Feed
 from sparkprep.workspace import materialize
 
@@ -36,7 +45,10 @@ DAILY_COUNTS = TableSpec(
     "lookup_date date, hits bigint, actors bigint, subjects bigint", "The alert's exact counts for each day so far."
 )
 SEEN_LOOKUPS = TableSpec(
-    f"seq bigint, {_PARTIES}, lookup_date date", "Every dated lookup that has arrived.", partition_by=["lookup_date"]
+    f"seq bigint, {_PARTIES}, lookup_date date",
+    "Every dated lookup that has arrived.",
+    partition_by=["lookup_date"],
+    in_ranges=False,
 )
 REPEAT_GROUPS = TableSpec(
     f"first_seq bigint, {_PARTIES}, lookup_date date, repeats bigint, last_seq bigint",
@@ -90,22 +102,40 @@ def stream_repeat_lookups(spark: SparkSession, feed: Feed, table: str, seen_tabl
     """Keep the table of same-day repeats current. A row that is delivered again is not a repeat.
 
     A batch regroups only the lookups that it brings again, and rewrites only the days on which it finds repeats.
+    It is joined to a table only if that already holds one of those days.
     """
     define_table(spark, table, REPEAT_GROUPS)
     define_table(spark, seen_table, SEEN_LOOKUPS)
     key = [*LOOKUP_PARTIES, "lookup_date"]
 
     def regroup(log: DataFrame, _: str) -> None:
-        arrived = materialize(comparable_lookups(log), "lookups")
-        touched = join_semi(_remember(arrived, seen_table, SEEN_LOOKUPS), arrived, key, key)
-        fresh = materialize(repeat_groups(touched), "repeats")
-        days = fresh.agg(F.collect_set("lookup_date")).first()[0]
-        others = join_anti(_on_days(log.sparkSession.table(table), days), fresh, key, key)
-        replace_partitions(clustered(materialize(others.unionByName(fresh), "days"), REPEAT_GROUPS), table)
+        session = log.sparkSession
+        arrived, days = _materialize_with_days(comparable_lookups(log), "lookups")
+        seen_before = dates_held(session, seen_table, days)
+        touched = _remember(arrived, seen_table, SEEN_LOOKUPS)
+        if seen_before:
+            touched = join_semi(touched, arrived, _fingerprint(), _fingerprint())
+
+        groups, repeat_days = _materialize_with_days(repeat_groups(touched), "repeats")
+        if held := dates_held(session, table, repeat_days):
+            others = join_anti(_on_days(session.table(table), held), _on_days(groups, held), key, key)
+            groups = materialize(others.unionByName(groups), "days")
+        if repeat_days:
+            replace_partitions(clustered(groups, REPEAT_GROUPS), table)
 
     feed.run(feed.read(spark, LOG_SCHEMA), regroup, [table, seen_table])
 
 
+def _fingerprint() -> Column:
+    """A lookup's key in eight bytes, to choose the groups to recount. A collision recounts one more, to no effect."""
+    return F.xxhash64(*LOOKUP_PARTIES, "lookup_date")
+
+
+def _materialize_with_days(rows: DataFrame, label: str) -> tuple[DataFrame, set[date]]:
+    observed, days = observe_dates(rows, "lookup_date")
+    return materialize(observed, label), days()
+
+
 def _remember(rows: DataFrame, table: str, spec: TableSpec) -> DataFrame:
     """Append a batch's rows and return all that the table holds for their days.
 

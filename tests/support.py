@@ -81,3 +81,15 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def plans_given_to(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> list[str]:
+    """A list that gets the plan of the first argument each time a function or method is called."""
+    plans, call = [], getattr(owner, name)
+
+    def noting(df: DataFrame, *arguments: object, **options: object) -> object:
+        plans.append(plan_of(df))
+        return call(df, *arguments, **options)
+
+    monkeypatch.setattr(owner, name, noting)
+    return plans

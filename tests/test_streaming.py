@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sparkprep.audit.schema import CHANGE_SCHEMA
 from sparkprep.functions.documents import as_struct
+from sparkprep.sinks import tables
 from sparkprep.streaming import audit
 from sparkprep.streaming.feed import Feed
 from sparkprep.streaming.ingest import ingest_incremental
 from sparkprep.streaming.roster import stream_upsert_roster
 from tests.samples import END, LOOKUPS, START, log_of, put_files, roster_of
-from tests.support import assert_rows, values_of
+from tests.support import assert_rows, plans_given_to, values_of
 
 
 class CrashingFeed(Feed):
@@ -133,6 +135,34 @@ def test_a_redelivery_in_a_later_batch_is_no_repeat(spark, schema, feed):
     assert_rows(groups, [(2, "", END, 2, 9), (6, "u", START, 1, 7)])
 
 
+def test_a_batch_of_new_days_is_neither_sampled_nor_joined(spark, schema, feed, monkeypatch):
+    appended, stored = plans_given_to(monkeypatch, tables, "_insert"), plans_given_to(monkeypatch, audit, "materialize")
+    for seq, day in ((1, "29/02/2024"), (3, "01/03/2024")):
+        arrive(feed, log_of(spark, [(seq, "u", "x", day), (seq + 1, "u", "x", day)]))
+    audit.stream_repeat_lookups(spark, feed, f"{schema}.repeats", f"{schema}.seen")
+    assert_rows(spark.table(f"{schema}.repeats").select("first_seq", "lookup_date"), [(1, START), (3, END)])
+    assert "rangepartitioning" not in appended[0]
+    assert len(stored) == 4 and not any("Join" in plan for plan in stored)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeats_are_exact_on_odd_batches_whatever_the_fingerprints(spark, schema, feed, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(audit, "_fingerprint", lambda: F.length("actor"))
+    day = "01/03/2024"
+    batches = [
+        [(1, "a", "x", day), (2, "a", "x", day), (3, "b", "x", day), (4, "c", "x", day), *[(5, None, None, day)] * 2],
+        [],
+        [(6, "a", "x", None), (7, "a", "x", "31/02/2024")],
+        [(8, "b", "x", day), (9, "", "", day), (None, "d", "x", day), (10, "d", "x", day)],
+    ]
+    for lookups in batches:
+        arrive(feed, log_of(spark, lookups))
+    audit.stream_repeat_lookups(spark, feed, f"{schema}.repeats", f"{schema}.seen")
+    groups = spark.table(f"{schema}.repeats").select("first_seq", "actor", "repeats", "last_seq")
+    assert_rows(groups, [(1, "a", 1, 2), (3, "b", 1, 8), (5, "", 1, 9)])
+
+
 def test_an_older_change_never_overwrites_a_newer_one(spark, schema, table, feed):
     def changes(*rows):
         given = [
