@@ -8,10 +8,9 @@ from pyspark.sql import types as T
 
 from sparkprep.audit.schema import LOG_COLUMNS, LOG_SCHEMA
 from sparkprep.functions.columns import all_of, case_when, columns
-from sparkprep.operators.aggregate import count_records
 from sparkprep.operators.filters import Filtered, filter_rows
 from sparkprep.operators.skew import skew_safe_join
-from sparkprep.sinks.merge import merge_into, parts_for, store_in_parts
+from sparkprep.sinks.merge import contested_keys, merge_into, parts_for, store_in_parts
 from sparkprep.sinks.tables import TableSpec, define_table, write_table
 from sparkprep.workspace import materialize, scratch
 
@@ -55,14 +54,15 @@ def merge_corrections(changes: DataFrame, table: str, rejected_table: str) -> Da
     same = all_of(old[name].eqNullSafe(F.col(name)) for name in given)
     outcome = F.when(old.isNull() | (old.outcome == "inserted"), "inserted").otherwise("updated")
     values = [(F.col(f.name).cast(f.dataType) if f.name in given else old[f.name]).alias(f.name) for f in LOG_SCHEMA]
-    effective = accepted.join(stored, "seq", "left").where(~same).select(*values, outcome.alias("outcome"))
-    return merge_into(effective, table, ["seq"])
+    differing = accepted.join(stored, "seq", "left").where(~same)
+    effective = differing.select(*values, outcome.alias("outcome"), old.isNotNull().alias("_matched"))
+    return merge_into(effective, table, ["seq"], matched="_matched")
 
 
 def screen_corrections(changes: DataFrame) -> Filtered:
     """The distinct changes that can be merged, and those that cannot, with a `reason`."""
     distinct = materialize(_without_copies(changes), "corrections")
-    contested = count_records(distinct, ["seq"], "_versions").where("_versions > 1")
+    contested = contested_keys(distinct, ["seq"], "_versions")
     reasons = [(F.col("seq").isNull(), "no seq"), (F.col("_versions").isNotNull(), "another change has this seq")]
     for field in (field for field in LOG_SCHEMA if field.name in changes.columns):
         value = F.col(field.name)

@@ -38,7 +38,15 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], version:
     Changes must have complete, unique keys; the target need not. With `version` columns, a row is replaced
     only by a change that sorts after it, so late and repeated changes have no effect.
     """
-    return _merged(target, changes, keys, version).drop("_changed")
+    return _merged(target, changes, keys, version, known=target).drop("_changed")
+
+
+def contested_keys(changes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The keys that a merge would refuse because several changes have them, with their number in `name`.
+
+    They are stored, since each use would otherwise scan and shuffle the keys of all changes again.
+    """
+    return materialize(count_records(changes, keys, name).where(column(name) > 1), "contested")
 
 
 def define_parts(spark: SparkSession, table: str, spec: TableSpec, part_rule: str) -> None:
@@ -75,20 +83,28 @@ def parts_for(changes: DataFrame, table: str) -> DataFrame:
 
 
 @scratch()
-def merge_into(changes: DataFrame, table: str, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def merge_into(
+    changes: DataFrame, table: str, keys: Sequence[str], version: Sequence[str] = (), *, matched: str | None = None
+) -> DataFrame:
     """`upsert` into a stored table, and return that. A failed merge loses no row and can be repeated.
 
     Of a table in parts, only those in which a row really changes are rewritten. They go to the shared folder first,
     which is noted on the table until all are in place. Any other table is rewritten whole.
+
+    A caller that has compared the changes with the table, and kept only those that alter it, names in `matched` their
+    column that says whether the key is stored. The table is then not searched again for changed parts and new keys.
     """
     spark, changes = changes.sparkSession, materialize(changes, "changes")
-    merged = _merged(parts_for(changes, table), changes, keys, version)
+    target = parts_for(changes, table)
+    merged = _merged(target, changes, keys, version, known=changes.where(column(matched)) if matched else target)
     part_rule = table_properties(spark, table).get(_PART_RULE)
     if part_rule is None:
         return swap_table(merged.drop("_changed"), table)
 
-    merged = merged.withColumn(PART, F.expr(part_rule).cast("bigint"))
-    if touched := merged.where("_changed").agg(F.collect_set(PART)).first()[0]:
+    part = F.expr(part_rule).cast("bigint")
+    merged = merged.withColumn(PART, part)
+    changed = changes if matched else merged.where("_changed")
+    if touched := changed.agg(F.collect_set(part)).first()[0]:
         folder = new_folder(spark, "merge")
         try:
             keys_first = columns([*keys, *merged.drop("_changed", *keys).columns])
@@ -102,8 +118,10 @@ def merge_into(changes: DataFrame, table: str, keys: Sequence[str], version: Seq
     return spark.table(table).drop(PART)
 
 
-def _merged(target: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The result of `upsert`, and whether each row has `_changed`."""
+def _merged(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str], known: DataFrame
+) -> DataFrame:
+    """The result of `upsert`, and whether each row has `_changed`. A change is new unless `known` has its key."""
     unusable = (F.col("records") > 1) | any_of(key.isNull() for key in columns(keys))
     if offender := count_records(changes, keys).where(unusable).first():
         raise ValueError(f"changes need complete and unique keys, but there is {offender.asDict()}")
@@ -115,7 +133,7 @@ def _merged(target: DataFrame, changes: DataFrame, keys: Sequence[str], version:
     packed = changes.select(*columns(keys), F.struct(*columns(target.columns)).alias("_change"))
     judged = skew_safe_join(target, packed, keys, "left").withColumn("_changed", applies)
     values = [F.when(F.col("_changed"), change[name]).otherwise(column(name)).alias(name) for name in target.columns]
-    inserted = changes.join(_stored_keys(target, keys), list(keys), "left_anti")
+    inserted = changes.join(_stored_keys(known, keys), list(keys), "left_anti")
     return judged.select(*values, "_changed").union(inserted.select(*columns(target.columns), F.lit(True)))
 
 

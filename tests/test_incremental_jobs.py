@@ -21,7 +21,7 @@ from sparkprep.quality.rules import QualityError
 from sparkprep.sinks import merge
 from sparkprep.sinks.tables import write_table
 from tests.samples import CLEAN_LOOKUPS, END, START, log_of, put_files, roster_of
-from tests.support import assert_rows, plan_of, rows_of, values_of
+from tests.support import assert_rows, plan_of, plans_given_to, rows_of, values_of
 
 CORRECTIONS = "seq bigint, actor string, flag bigint"
 
@@ -75,6 +75,34 @@ def test_corrections_rewrite_only_their_parts_and_only_once(spark, schema, table
     assert not leftovers()
 
 
+def test_corrections_are_compared_with_the_stored_log_only_once(schema, table, stored_log, monkeypatch):
+    changes = table([(2, "changed", 1), (3, "new", 0)], CORRECTIONS)
+    collected, counted = (plans_given_to(monkeypatch, type(changes), action) for action in ("collect", "count"))
+    compared = plans_given_to(monkeypatch, merge, "materialize")
+    merge_corrections(changes, stored_log, f"{schema}.rejected")
+    scan = f"Scan parquet spark_catalog.{stored_log}"
+    assert sum(scan in plan for plan in [*collected, *counted, *compared]) == 1
+
+
+def test_contested_corrections_are_not_counted_again_for_each_use(table):
+    accepted, rejected = log_merge.screen_corrections(table([(1, "a", 1), (1, "b", 1), (2, "a", 1)], CORRECTIONS))
+    assert "Aggregate" not in plan_of(accepted) + plan_of(rejected)
+    assert values_of(accepted, "seq") == [2] and values_of(rejected, "seq") == [1, 1]
+
+
+def test_corrections_meet_repeated_and_missing_ids_in_the_stored_log(spark, schema, table, any_size):
+    name, rejected = f"{schema}.log", f"{schema}.rejected"
+    stored = [(1, "a"), (1, "b"), (None, "c"), (2, None), (2, None), (3, "")]
+    start_log(log_of(spark, stored), name)
+    assert merge_corrections(table([], CORRECTIONS), name, rejected).count() == 5
+    changes = [(1, "a", 1), (2, "", 1), (3, "", 1), (None, "d", 1), (90, None, None), (91, "new", 1)]
+    merge_corrections(table(changes, CORRECTIONS), name, rejected)
+    merged = merge_corrections(table([(91, "newer", 1)], CORRECTIONS), name, rejected)
+    expected = [*[(1, "a", "updated")] * 2, (None, "c", "unchanged"), (2, "", "updated"), (3, "", "unchanged")]
+    expected += [(90, None, "inserted"), (91, "newer", "inserted")]
+    assert_rows(merged.select("seq", "actor", "outcome"), expected)
+
+
 def test_a_merge_that_dies_in_a_swap_is_completed_by_the_next(spark, schema, table, stored_log, monkeypatch):
     def lose_the_part(*_):
         for name in spark.table(stored_log).inputFiles():
