@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,8 +103,9 @@ def store_bad_dates(log: DataFrame, tables: AuditTables, run_id: str) -> DataFra
     spark = log.sparkSession
     progress = Progress.of(spark, tables.bad_dates)
     unread, reached = progress.unread(log, by_seq=True)
-    found = bad_dates(unread).withColumn("run_id", F.lit(run_id))
-    if count := replace_partition(found, tables.bad_dates, bad_dates_spec(found), progress.reads + 1).count():
+    found, written = _counted(bad_dates(unread).withColumn("run_id", F.lit(run_id)))
+    replace_partition(found, tables.bad_dates, bad_dates_spec(found), progress.reads + 1)
+    if count := written():
         logger.warning("%d newly loaded log rows have a bad date; see %s", count, tables.bad_dates)
     reached().save(spark, tables.bad_dates)
     return spark.table(tables.bad_dates).where(F.col("run_id") == run_id)
@@ -117,9 +119,9 @@ def bad_dates_spec(rows: DataFrame) -> TableSpec:
 
 def store_watchlist(roster: DataFrame, tables: AuditTables) -> DataFrame:
     """Replace the silver watchlist."""
-    watchlist = conform_watchlist(roster)
+    watchlist, written = _counted(conform_watchlist(roster))
     stored = write_table(watchlist, tables.watchlist, comment="Silver: senior staff, terminated or not.")
-    if stored.isEmpty():
+    if not written():
         logger.warning("the watchlist is empty, so the audit can find nothing")
     return stored
 
@@ -132,3 +134,9 @@ def store_hits(
     found = hits.hint("rebalance")
     stored = replace_range(found, table, spec, *window) if window else write_clustered(found, table, spec)
     return stored.select(*HIT_COLUMNS)
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that gives their number once they are written, without reading them back."""
+    seen = Observation()
+    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from sparkprep.audit.store import AuditTables
+from sparkprep.audit.store import AuditTables, store_bad_dates, store_watchlist
 from sparkprep.cli import main
 from sparkprep.plans import daily_audit
 from sparkprep.plans.alerting import backfill_alerts
@@ -20,7 +20,7 @@ from sparkprep.quality.rules import QualityError
 from sparkprep.sinks.tables import write_table
 from tests import brute_force
 from tests.samples import CLEAN_LOOKUPS, END, LOOKUPS, STAFF, START, log_of, put_files, roster_of, workbook
-from tests.support import assert_rows, data_dir, rows_of, values_of
+from tests.support import assert_rows, data_dir, plans_given_to, rows_of, values_of
 
 QUOTE_HEADER = "quote_id,product_id,outlet_id,area,category,class_code,quoted_on,price_text,quantity,quote_status\n"
 
@@ -116,6 +116,29 @@ def test_a_stopped_run_resumes_from_stored_silver_and_keeps_history(spark, new_r
     assert values_of(spark.table(tables.hits), "seq") == [1, 2, 3, 6, 16]
 
 
+def test_silver_reads_back_only_what_its_gate_checks(spark, new_run, tables, monkeypatch):
+    run = new_run(LOOKUPS, enforce=False)
+    write_table(roster_of(spark), tables.roster)
+    actions = [plans_given_to(monkeypatch, type(spark.range(0)), name) for name in ("count", "isEmpty", "toArrow")]
+    daily_audit.silver(spark, run)
+    plans = "".join(plan for noted in actions for plan in noted)
+    scanned = re.findall(r"^\(\d+\) Scan parquet spark_catalog\.(\S+)", plans, re.MULTILINE)
+    assert sorted(scanned) == [tables.bad_dates, tables.watchlist]
+    assert_rows(spark.table(tables.checks).where("NOT passed").select("check_name", "violations"), [("bad_dates", 1)])
+
+
+def test_silver_warns_of_each_bad_date_and_of_an_empty_watchlist(spark, tables, caplog):
+    assert store_bad_dates(log_of(spark, []), tables, "first").isEmpty()
+    odd = log_of(spark, [*[(1, None, None, None)] * 2, (2, "u", "x", ""), (3, "u", "x", "01/03/2024")])
+    assert values_of(store_bad_dates(odd, tables, "second"), "seq") == [1, 1, 2]
+    for staff, watched in (([], 0), ([(None, "DIR", None)] * 2, 2), ([("Ivo Cruz", None, None)], 0)):
+        assert store_watchlist(roster_of(spark, staff), tables).count() == watched
+    assert [record.getMessage() for record in caplog.records if record.name == "sparkprep.audit.store"] == [
+        f"3 newly loaded log rows have a bad date; see {tables.bad_dates}",
+        *["the watchlist is empty, so the audit can find nothing"] * 2,
+    ]
+
+
 def test_a_bad_date_loaded_long_ago_need_not_stop_a_run(spark, new_run, tables):
     run = new_run([], loaded_since=START)
     long_ago = F.lit("2020-01-01").cast("timestamp_ntz")
